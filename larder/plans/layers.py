@@ -1,0 +1,69 @@
+"""All layers derived straight from a folder of extracts, without storing any of them."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.plans.customers import clean_customers
+from larder.plans.marts import build_dimension, build_fact, staged
+from larder.plans.orders import clean_orders
+from larder.plans.prices import PRICE_FILE_COLUMNS, clean_prices, price_per_year
+from larder.plans.products import clean_products
+from larder.sources.csv_files import parse_csv_documents
+from larder.sources.extracts import read_extract, spread
+
+
+class Layers:
+    """Each table as a lazy DataFrame, so that a report reads and computes only what it uses."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def extract(self, name: str) -> DataFrame:
+        return read_extract(self._spark, self._data_dir, name)
+
+    @cached_property
+    def bronze_orders(self) -> DataFrame:
+        return spread(self.extract("raw_orders"))
+
+    @cached_property
+    def silver_orders(self) -> DataFrame:
+        return clean_orders(self.bronze_orders)
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return clean_customers(self.extract("raw_customers"), self.extract("city_fixes"))
+
+    @cached_property
+    def silver_products(self) -> DataFrame:
+        return clean_products(self.extract("raw_products"))
+
+    @cached_property
+    def silver_prices(self) -> DataFrame:
+        return clean_prices(self.extract("raw_prices"), self.silver_products)
+
+    @cached_property
+    def yearly_prices(self) -> DataFrame:
+        return price_per_year(self.silver_prices)
+
+    @cached_property
+    def next_bronze_prices(self) -> DataFrame:
+        """The rows of the price drop that is waiting to be loaded."""
+        return parse_csv_documents(self.extract("price_files"), PRICE_FILE_COLUMNS)
+
+    @cached_property
+    def next_silver_prices(self) -> DataFrame:
+        return clean_prices(self.next_bronze_prices, self.silver_products)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return build_dimension(staged("customers", self.silver_customers))
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return build_dimension(staged("products", self.silver_products))
+
+    @cached_property
+    def mart_fact_orders(self) -> DataFrame:
+        return build_fact(staged("orders", self.silver_orders), staged("pricing", self.yearly_prices))
