@@ -1,5 +1,5 @@
 """Sales reports and models on top of the silver tables and the star schema.
 
-Each is a function of DataFrames, for use on stored tables, and has a companion of
-``(spark, data_dir)`` that runs it on a folder of extracts.
+Each is a function of DataFrames, with a companion of ``(spark, data_dir)`` that runs it on the
+stored tables of a lakehouse or straight on a folder of extracts.
 """

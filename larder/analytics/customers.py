@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import month_number
 from larder.functions.numbers import total
+from larder.layers import open_layers
 from larder.operators.dedup import latest_by
 from larder.operators.joins import lookup
 from larder.operators.kmeans import standardised, with_cluster
 from larder.operators.periods import validity_periods
 from larder.plans.customers import VERSION_ORDER, tidy_customers
 from larder.plans.gold import with_product
-from larder.plans.layers import Layers
 from larder.plans.orders import ORDER_DATE
 from larder.session import materialize
 
@@ -107,26 +107,26 @@ def _with_recency(per_customer: DataFrame) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned customer dimension, for reporting past orders as things then stood."""
-    return customer_versions(Layers(spark, data_dir).extract("raw_customers"))
+    return customer_versions(open_layers(spark, data_dir).extract("raw_customers"))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has ordered, and how long ago."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return value_customers(layers.mart_fact_orders, layers.silver_customers)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new customers who order in every later month."""
-    return retention_by_cohort(Layers(spark, data_dir).silver_orders)
+    return retention_by_cohort(open_layers(spark, data_dir).silver_orders)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of ordering customers by division and month, with totals."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return estimate_active_customers(layers.silver_orders, layers.silver_products)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordering customers in four segments."""
-    return segment_customers(Layers(spark, data_dir).silver_orders)
+    return segment_customers(open_layers(spark, data_dir).silver_orders)

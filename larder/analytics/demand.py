@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import total
-from larder.plans.layers import Layers
+from larder.layers import open_layers
 from larder.plans.orders import ORDER_DATE
 from larder.session import materialize
 
@@ -109,9 +109,9 @@ def _best_candidate(products: DataFrame, candidates: int) -> int:
 
 def rolling_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily units with trailing totals."""
-    return trailing_demand(Layers(spark, data_dir).silver_orders)
+    return trailing_demand(open_layers(spark, data_dir).silver_orders)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-week forecast per product, tested on the four latest weeks."""
-    return forecast_weekly_units(Layers(spark, data_dir).silver_orders)
+    return forecast_weekly_units(open_layers(spark, data_dir).silver_orders)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.audits.prices import find_spikes
+from larder.layers import open_layers
 from larder.operators.joins import as_of_join
 from larder.operators.periods import validity_periods
 from larder.plans.gold import with_product
-from larder.plans.layers import Layers
 from larder.plans.orders import LINE_KEY, ORDER_DATE
 from larder.plans.prices import list_prices
 from larder.session import materialize
@@ -67,16 +67,16 @@ def estimate_elasticity(lines: DataFrame, prices: DataFrame, products: DataFrame
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly price history as validity periods per product."""
-    return periods_of_prices(Layers(spark, data_dir).silver_prices)
+    return periods_of_prices(open_layers(spark, data_dir).silver_prices)
 
 
 def revenue_at_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's revenue at the price of its own date and at the price of its year."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return revalue_lines(layers.mart_fact_orders, layers.silver_prices)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent ordered quantities change when a price rises by one, per division."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return estimate_elasticity(layers.silver_orders, layers.silver_prices, layers.silver_products)

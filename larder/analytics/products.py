@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.layers import open_layers
 from larder.operators.baskets import frequent_pairs
 from larder.operators.joins import lookup
 from larder.operators.naive_bayes import predict_labels
 from larder.operators.ranking import top_k
 from larder.plans.gold import with_customer, with_product
-from larder.plans.layers import Layers
 from larder.plans.orders import LINE_KEY, ORDER_DATE, ORDER_KEY
 from larder.plans.products import DIVISIONS, OTHER_DIVISION
 from larder.session import materialize
@@ -83,21 +83,21 @@ def suggest_categories(products: DataFrame) -> DataFrame:
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products in each city and quarter."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return best_sellers(layers.silver_orders, layers.silver_customers, layers.silver_products)
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the unusually large line quantities of each product."""
-    return quantity_quantiles(Layers(spark, data_dir).silver_orders)
+    return quantity_quantiles(open_layers(spark, data_dir).silver_orders)
 
 
 def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """The products that are ordered together."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return ordered_together(layers.silver_orders, layers.silver_products, min_baskets)
 
 
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for the products in division Other, and for the others as a test of the method."""
-    return suggest_categories(Layers(spark, data_dir).silver_products)
+    return suggest_categories(open_layers(spark, data_dir).silver_products)

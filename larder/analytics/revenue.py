@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import month_number
 from larder.functions.numbers import total
+from larder.layers import open_layers
 from larder.operators.ranking import running_totals
 from larder.plans.gold import with_customer, with_product
-from larder.plans.layers import Layers
 from larder.plans.orders import ORDER_DATE
 
 
@@ -103,21 +103,21 @@ def split_revenue_change(fact: DataFrame) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema summarised by year, division and city, with every subtotal."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return summarise_revenue(layers.mart_fact_orders, layers.silver_customers, layers.silver_products)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per division against the month before and the year before."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return growth_by_month(layers.mart_fact_orders, layers.silver_products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The A, B or C class of each product in each year."""
-    return classify_products(Layers(spark, data_dir).mart_fact_orders)
+    return classify_products(open_layers(spark, data_dir).mart_fact_orders)
 
 
 def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's yearly change in revenue is due to price, and how much to volume."""
-    return split_revenue_change(Layers(spark, data_dir).mart_fact_orders)
+    return split_revenue_change(open_layers(spark, data_dir).mart_fact_orders)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import wide_hash
+from larder.layers import open_layers
 from larder.operators.joins import lookup
-from larder.plans.layers import Layers
 from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
@@ -98,19 +98,19 @@ def header_drift(files: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> D
 
 def order_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each bronze order row ended up, by source file."""
-    return account_for_rows(Layers(spark, data_dir).bronze_orders)
+    return account_for_rows(open_layers(spark, data_dir).bronze_orders)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order files that came again under another name, which tracking by name cannot notice."""
-    return find_redeliveries(Layers(spark, data_dir).extract("raw_orders"))
+    return find_redeliveries(open_layers(spark, data_dir).extract("raw_orders"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the lines of each order month arrive, and so how long the month stays open."""
-    return arrival_delays(Layers(spark, data_dir).bronze_orders)
+    return arrival_delays(open_layers(spark, data_dir).bronze_orders)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the landed order files: which are new, since when, and whether they move."""
-    return header_drift(Layers(spark, data_dir).extract("order_files"))
+    return header_drift(open_layers(spark, data_dir).extract("order_files"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.layers import open_layers
 from larder.operators.graph import linked_groups, links_by_shared_key
 from larder.operators.similarity import links_within_one_edit
-from larder.plans.layers import Layers
 from larder.plans.products import fix_spelling
 from larder.session import materialize
 
@@ -35,9 +35,9 @@ def group_similar_customers(customers: DataFrame) -> DataFrame:
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids that are one product, issued again or renamed."""
-    return group_reissued_products(Layers(spark, data_dir).extract("raw_products"))
+    return group_reissued_products(open_layers(spark, data_dir).extract("raw_products"))
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that are probably one shop, registered several times."""
-    return group_similar_customers(Layers(spark, data_dir).silver_customers)
+    return group_similar_customers(open_layers(spark, data_dir).silver_customers)

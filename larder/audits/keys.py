@@ -5,12 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.layers import open_layers
 from larder.operators.columns import union_all
 from larder.operators.dedup import repeated_keys
 from larder.operators.joins import lookup
 from larder.operators.profile import heavy_values, profile_key
 from larder.operators.ranking import top_k
-from larder.plans.layers import Layers
 from larder.plans.orders import ORDER_DATE
 from larder.plans.products import PLACEHOLDER_IDS
 
@@ -66,12 +66,12 @@ def shared_codes(products: DataFrame) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of order and product with most silver lines, which break the fact's line id."""
-    return most_repeated(Layers(spark, data_dir).silver_orders, ["order_id", "product_id"])
+    return most_repeated(open_layers(spark, data_dir).silver_orders, ["order_id", "product_id"])
 
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of customers, products and orders before and after cleaning."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return profile_keys(
         [
             ("raw_customers", layers.extract("raw_customers"), "customer_id"),
@@ -86,17 +86,17 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on silver lines that no customer or product has, marking the known placeholders."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return find_orphans(layers.silver_orders, layers.silver_customers, layers.silver_products)
 
 
 def product_code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that share a code, which makes the code unsafe as a join key."""
-    return shared_codes(Layers(spark, data_dir).silver_products)
+    return shared_codes(open_layers(spark, data_dir).silver_products)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The raw customer and product ids that dominate bronze orders."""
-    orders = Layers(spark, data_dir).extract("raw_orders")
+    orders = open_layers(spark, data_dir).extract("raw_orders")
     heavy = heavy_values(orders, ["customer_id", "product_id"], min_share)
     return heavy.withColumnRenamed("row_count", "row_estimate")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import year_text
+from larder.layers import open_layers
 from larder.operators.joins import lookup
 from larder.operators.ranking import exact_median
-from larder.plans.layers import Layers
 from larder.plans.orders import LINE_KEY, ORDER_DATE
 from larder.plans.prices import YEARLY_KEY
 
@@ -83,26 +83,26 @@ def _lines_per_product_year(lines: DataFrame) -> DataFrame:
 
 def price_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fact lines that found a price."""
-    return match_rate(Layers(spark, data_dir).mart_fact_orders)
+    return match_rate(open_layers(spark, data_dir).mart_fact_orders)
 
 
 def price_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that prices or orders cover, and how well the prices cover the orders."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return coverage_by_year(layers.silver_orders, layers.yearly_prices)
 
 
 def price_join_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of the join from orders to yearly prices, and the cause of each miss."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return explain_price_misses(layers.silver_orders, layers.yearly_prices, layers.silver_products)
 
 
 def price_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
     """The prices that pass validation but would distort revenue."""
-    return find_spikes(Layers(spark, data_dir).silver_prices, factor)
+    return find_spikes(open_layers(spark, data_dir).silver_prices, factor)
 
 
 def fact_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first rows of the priced fact by its key, and so the same ones on every run."""
-    return Layers(spark, data_dir).mart_fact_orders.orderBy(*LINE_KEY).limit(rows)
+    return open_layers(spark, data_dir).mart_fact_orders.orderBy(*LINE_KEY).limit(rows)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import parse_date, strip_weekday
 from larder.functions.text import shape_of
+from larder.layers import open_layers
 from larder.operators.columns import with_opaque_columns
 from larder.operators.profile import infer_types, profile_text
 from larder.plans.customers import CITIES, CITY_TYPOS
-from larder.plans.layers import Layers
 from larder.plans.orders import ORDER_COLUMNS, ORDER_DATE, ORDER_DATE_FORMATS
 from larder.plans.prices import MONTH_FORMATS, PRICE_FILE_COLUMNS
 
@@ -55,20 +55,20 @@ def suggest_cities(bronze_customers: DataFrame, max_edits: int = 2) -> DataFrame
 
 def raw_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and lengths of each text column of bronze orders."""
-    return profile_text(Layers(spark, data_dir).bronze_orders, ORDER_COLUMNS)
+    return profile_text(open_layers(spark, data_dir).bronze_orders, ORDER_COLUMNS)
 
 
 def unparsed_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of unreadable dates, which show what formats would be worth accepting."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return unreadable_dates(layers.extract("raw_orders"), layers.extract("raw_prices"))
 
 
 def city_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed additions to the list of city typos."""
-    return suggest_cities(Layers(spark, data_dir).extract("raw_customers"))
+    return suggest_cities(open_layers(spark, data_dir).extract("raw_customers"))
 
 
 def price_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of the waiting price drop, which show the files that force one to text."""
-    return infer_types(Layers(spark, data_dir).next_bronze_prices, PRICE_FILE_COLUMNS, "file_name")
+    return infer_types(open_layers(spark, data_dir).next_bronze_prices, PRICE_FILE_COLUMNS, "file_name")

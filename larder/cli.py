@@ -1,0 +1,222 @@
+"""The command line: one command for each job, and one that runs any query."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder import analytics, audits, jobs, streaming, warehouse
+from larder.jobs.dimensions import refresh_silver_customers, refresh_silver_products
+from larder.jobs.gold import run_gold_job, run_gold_lines_job, run_nightly
+from larder.jobs.orders import release_quarantine, run_orders_job
+from larder.jobs.pricing import run_pricing_job
+from larder.lakehouse import BRONZE_EXTRACTS, ORDERS, Lakehouse
+from larder.layers import StoredLayers
+from larder.operators.checks import ChecksFailedError
+from larder.session import build_session
+from larder.sources.tables import TableNotFoundError
+from larder.streaming.orders import OrderStreams
+from larder.warehouse.checks import run_checks_job
+from larder.warehouse.export import run_export_job
+from larder.warehouse.load import run_load_job
+from larder.warehouse.models import FACT, build_models, mart_table
+from larder.warehouse.rebuild import rebuild, reconcile_counts
+from larder.warehouse.remote import Connection, run_push_job
+from larder.warehouse.restatement import restate_revenue
+from larder.warehouse.settings import MissingSettingsError, Warehouse
+
+log = logging.getLogger("larder")
+
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """The library's functions from ``(spark, data_dir)`` to a DataFrame, by name."""
+    found = {}
+    for package in (jobs, streaming, warehouse, audits, analytics):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            found.update({name: function for name, function in functions if _is_query(function)})
+    return dict(sorted(found.items()))
+
+
+def _is_query(function: Callable[..., object]) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+class Commands:
+    """Each public method is a command. The warehouse is named by ``LARDER_WAREHOUSE_*`` variables."""
+
+    def __init__(self, options: argparse.Namespace) -> None:
+        self._options = options
+
+    @cached_property
+    def _spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session(f"larder {self._options.command}")
+
+    @cached_property
+    def _lake(self) -> Lakehouse:
+        options = self._options
+        return Lakehouse(self._spark, options.root, options.catalog, options.environment)
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse.from_environment(self._spark)
+
+    def adopt(self) -> None:
+        """Start the bronze tables from a folder of extracts."""
+        self._lake.adopt_extracts(self._options.data, *BRONZE_EXTRACTS)
+
+    def orders(self) -> None:
+        """Take newly landed order files to silver and quarantine."""
+        run_orders_job(self._lake, self._options.source)
+
+    def dimensions(self) -> None:
+        """Rewrite silver customers and products."""
+        refresh_silver_customers(self._lake)
+        refresh_silver_products(self._lake)
+
+    def pricing(self) -> None:
+        """Take the landed price drop to the yearly prices."""
+        run_pricing_job(self._lake)
+
+    def gold(self) -> None:
+        """Bring the gold fact with one row per order up to date."""
+        run_gold_job(self._lake, self._options.source)
+
+    def gold_lines(self) -> None:
+        """Bring the gold fact with one row per order line up to date."""
+        run_gold_lines_job(self._lake, self._options.source)
+
+    def nightly(self) -> None:
+        """Run orders, then gold."""
+        run_nightly(self._lake, self._options.source)
+
+    def release(self) -> None:
+        """Clear the quarantined lines that have a valid version in silver."""
+        release_quarantine(self._lake, self._options.source).groupBy("released").count().show()
+
+    def stream(self) -> None:
+        """Run one stream over the bronze orders that it has not seen."""
+        streams, stored = OrderStreams(self._lake, self._options.source), StoredLayers(self._lake)
+        match self._options.target:
+            case "silver":
+                streams.to_silver()
+            case "revenue":
+                streams.to_daily_revenue(stored.silver_products, stored.yearly_prices)
+            case "distinct":
+                streams.to_distinct_rows()
+            case "feed":
+                dimensions = (stored.silver_customers, stored.silver_products, stored.yearly_prices)
+                streams.to_live_feed(*dimensions)
+            case "monitor":
+                streams.to_ingest_monitor()
+
+    def export(self) -> None:
+        """Export four lakehouse tables to the warehouse's stage."""
+        run_export_job(self._lake, self._warehouse)
+
+    def load(self) -> None:
+        """Load the staged files into the warehouse."""
+        added = run_load_job(self._warehouse, self._options.force, self._options.replace)
+        log.info("rows loaded: %s", added)
+
+    def push(self) -> None:
+        """Copy the exports to the outside warehouse named by LARDER_REMOTE_* variables."""
+        run_push_job(self._warehouse, Connection.from_environment())
+
+    def models(self) -> None:
+        """Build the staging views and the marts."""
+        build_models(self._warehouse)
+
+    def checks(self) -> None:
+        """Check the marts; exit with 1 if a check fails."""
+        run_checks_job(self._warehouse)
+
+    def restate(self) -> None:
+        """Bring the fact's revenue in line with the lakehouse's yearly prices."""
+        fact = mart_table(self._warehouse, FACT)
+        restated = restate_revenue(fact, self._lake.yearly_prices().read())
+        log.info("lines restated: %d", restated.count())
+
+    def rebuild(self) -> None:
+        """Drop and rebuild everything that derives from bronze."""
+        rebuild(self._lake, self._warehouse)
+        reconcile_counts(self._lake, self._warehouse).show()
+
+    def query(self) -> None:
+        """Run a query on a folder of extracts or on a lakehouse's home folder."""
+        result = find_queries()[self._options.name](self._spark, self._options.data)
+        if self._options.out:
+            result.write.parquet(self._options.out)
+        else:
+            result.show(truncate=40)
+
+    def queries(self) -> None:
+        """List the queries."""
+        for name, query in find_queries().items():
+            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--root", required=True, help="the folder that holds all environments")
+    lake.add_argument("--catalog", default=Lakehouse.catalog)
+    lake.add_argument("--environment", default=Lakehouse.environment)
+    source = argparse.ArgumentParser(add_help=False, parents=[lake])
+    source.add_argument("--source", default=ORDERS, help="the name of the order feed")
+
+    parser = argparse.ArgumentParser(prog="larder")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(run: Callable[[Commands], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, parents=parents, help=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
+    add(Commands.adopt, lake).add_argument("--data", required=True, help="the folder of extracts")
+    add(Commands.orders, source)
+    add(Commands.dimensions, lake)
+    add(Commands.pricing, lake)
+    add(Commands.gold, source)
+    add(Commands.gold_lines, source)
+    add(Commands.nightly, source)
+    add(Commands.release, source)
+    stream = add(Commands.stream, source)
+    stream.add_argument("target", choices=["silver", "revenue", "distinct", "feed", "monitor"])
+    add(Commands.export, lake)
+    load = add(Commands.load)
+    load.add_argument("--force", action="store_true", help="load files that were loaded before")
+    load.add_argument("--replace", action="store_true", help="empty the tables first")
+    add(Commands.push)
+    add(Commands.models)
+    add(Commands.checks)
+    add(Commands.restate, lake)
+    add(Commands.rebuild, lake)
+    query = add(Commands.query)
+    query.add_argument("name", choices=find_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="the folder to read")
+    query.add_argument("--out", help="a new folder for the whole result; else a few rows are shown")
+    add(Commands.queries)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.run(Commands(options))
+    except (ChecksFailedError, MissingSettingsError, TableNotFoundError) as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -9,10 +9,10 @@ from larder.jobs.dimensions import refresh_silver_customers, refresh_silver_prod
 from larder.jobs.incremental import pending_refresh
 from larder.jobs.orders import refresh_silver_orders, run_orders_job
 from larder.lakehouse import CITY_FIXES, CUSTOMERS, ORDERS, PRODUCTS, Lakehouse
+from larder.layers import open_layers
 from larder.operators.dedup import require_unique
 from larder.plans.customers import clean_customers
 from larder.plans.gold import GOLD_COLUMNS, outdated_lines, wide_lines, wide_orders
-from larder.plans.layers import Layers
 from larder.plans.orders import LINE_KEY, ORDER_DATE, ORDER_KEY
 from larder.plans.products import clean_products
 from larder.session import materialize, run_together
@@ -105,7 +105,7 @@ def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table with one row per order line."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     gold = Lakehouse.scratch(spark).gold_lines()
     merge_gold_lines(gold, layers.silver_orders, layers.silver_customers, layers.silver_products)
     return gold.read()
@@ -115,7 +115,7 @@ def late_dimension_repair(
     spark: SparkSession, data_dir: str, cutoff: str = REPLAY_CUTOFF
 ) -> DataFrame:
     """The gold lines that change once the customers and products read from ``cutoff`` on are in."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     customers, products = (
         layers.extract(name).where(read_before(cutoff)) for name in ("raw_customers", "raw_products")
     )
@@ -131,7 +131,7 @@ def late_dimension_repair(
 
 def zorder_gold(spark: SparkSession, data_dir: str, min_files: int = 16) -> DataFrame:
     """The order-grain fact with the ``data_file`` of each row, after Z-ordering the whole table."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     gold = Lakehouse.scratch(spark).table("gold", "fact_orders")
     gold.overwrite(wide_orders(layers.silver_orders, layers.silver_customers, layers.silver_products))
     gold.optimize(GOLD_ZORDER, files=max(min_files, gold.read().count() // _ROWS_PER_FILE))

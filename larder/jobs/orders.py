@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.lakehouse import BY_ORDER_DATE, ORDERS, Lakehouse
+from larder.layers import open_layers
 from larder.operators.joins import same_keys
-from larder.plans.layers import Layers
 from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
@@ -108,7 +108,7 @@ def orders_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both tables after the simple load, told apart by ``is_valid_customer``."""
     lake = Lakehouse.scratch(spark)
     silver, quarantine = lake.table("silver", ORDERS), lake.table("silver", "orders_quarantine")
-    append_orders(Layers(spark, data_dir).bronze_orders, silver, quarantine)
+    append_orders(open_layers(spark, data_dir).bronze_orders, silver, quarantine)
     rows = silver.read().withColumn("is_valid_customer", F.lit(True))
     if quarantine.exists():
         rows = rows.unionByName(quarantine.read())
@@ -123,7 +123,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_change_feed(spark: SparkSession, data_dir: str, cutoff: str = REPLAY_CUTOFF) -> DataFrame:
     """The lines that the rows read from ``cutoff`` on insert into silver or correct there."""
-    bronze = Layers(spark, data_dir).bronze_orders
+    bronze = open_layers(spark, data_dir).bronze_orders
     silver = Lakehouse.scratch(spark).silver_orders()
     silver.merge(clean_orders(bronze.where(read_before(cutoff))), LINE_KEY, known_unique=True)
     at_cutoff = silver.version
@@ -135,5 +135,5 @@ def order_change_feed(spark: SparkSession, data_dir: str, cutoff: str = REPLAY_C
 def clustered_orders(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Silver orders with the ``data_file`` of each; the files cover consecutive date ranges."""
     table = Lakehouse.scratch(spark).table("silver", ORDERS, replace(BY_ORDER_DATE, files=files))
-    table.overwrite(Layers(spark, data_dir).silver_orders)
+    table.overwrite(open_layers(spark, data_dir).silver_orders)
     return table.read().select(*ORDER_COLUMNS, F.col("_metadata.file_path").alias("data_file"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.dimensions import refresh_silver_products
 from larder.lakehouse import PRICES, PRODUCTS, Lakehouse
-from larder.plans.layers import Layers
+from larder.layers import open_layers
 from larder.plans.prices import (
     HISTORY_COLUMNS,
     PRICE_FILE_COLUMNS,
@@ -65,13 +65,13 @@ def silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table with one price per product and year."""
     table = Lakehouse.scratch(spark).yearly_prices()
-    merge_yearly_prices(table, Layers(spark, data_dir).silver_prices)
+    merge_yearly_prices(table, open_layers(spark, data_dir).silver_prices)
     return table.read()
 
 
 def price_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that the waiting drop adds to the history, changes in it or removes from it."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     history = Lakehouse.scratch(spark).price_history()
     history.overwrite(layers.silver_prices.select(*HISTORY_COLUMNS))
     before_drop = history.version

@@ -9,6 +9,7 @@ from larder.plans.orders import ORDER_DATE
 from larder.session import scratch_folder
 from larder.sources.catalog import require_identifier
 from larder.sources.extracts import EXTRACT_SCHEMAS, extract_path
+from larder.sources.files import Location
 from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
 
@@ -47,6 +48,12 @@ class Lakehouse:
         require_identifier(self.catalog, "catalog")
         require_identifier(self.environment, "environment")
 
+    @classmethod
+    def at(cls, spark: SparkSession, home: str) -> Self:
+        """The lakehouse whose :attr:`home` is the given folder."""
+        root, environment, catalog = str(Location(spark, home)).rsplit("/", 2)
+        return cls(spark, root, catalog, environment)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty lakehouse that lasts as long as the application."""
@@ -59,15 +66,20 @@ class Lakehouse:
             self.bronze(source).adopt(extract_path(data_dir, extract), EXTRACT_SCHEMAS[extract])
         return self
 
+    @property
+    def home(self) -> str:
+        """The folder that holds the layers."""
+        return f"{self.root}/{self.environment}/{self.catalog}"
+
     @property
     def landing_root(self) -> str:
-        return f"{self._home}/landing"
+        return f"{self.home}/landing"
 
     def landing(self, source: str) -> str:
         return f"{self.landing_root}/{require_identifier(source, 'source')}"
 
     def table(self, layer: str, name: str, layout: Layout = Layout()) -> Table:
-        path = f"{self._home}/{layer}/{require_identifier(name, 'table')}"
+        path = f"{self.home}/{layer}/{require_identifier(name, 'table')}"
         return Table(self.spark, path, f"{self.catalog}.{layer}.{name}", layout)
 
     def bronze(self, source: str) -> Table:
@@ -99,7 +111,3 @@ class Lakehouse:
 
     def gold_lines(self, source: str = ORDERS) -> Table:
         return self.table("gold", f"fact_{source}_lines", BY_ORDER_MONTH)
-
-    @property
-    def _home(self) -> str:
-        return f"{self.root}/{self.environment}/{self.catalog}"

@@ -1,20 +1,22 @@
-"""All layers derived straight from a folder of extracts, without storing any of them."""
+"""The tables that reports read, either stored in a lakehouse or derived from extracts."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.lakehouse import BRONZE_EXTRACTS, PRICES, Lakehouse
 from larder.plans.customers import clean_customers
 from larder.plans.marts import build_dimension, build_fact, staged
 from larder.plans.orders import clean_orders
 from larder.plans.prices import PRICE_FILE_COLUMNS, clean_prices, price_per_year
 from larder.plans.products import clean_products
-from larder.sources.csv_files import parse_csv_documents
+from larder.sources.csv_files import parse_csv_documents, read_csv_drop
 from larder.sources.extracts import read_extract, spread
+from larder.sources.files import Location
 
 
 class Layers:
-    """Each table as a lazy DataFrame, so that a report reads and computes only what it uses."""
+    """Each table derived lazily from extracts, so that a report computes only what it uses."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -67,3 +69,46 @@ class Layers:
     @cached_property
     def mart_fact_orders(self) -> DataFrame:
         return build_fact(staged("orders", self.silver_orders), staged("pricing", self.yearly_prices))
+
+
+class StoredLayers(Layers):
+    """The same tables, read from where the jobs of a lakehouse have stored them."""
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake.spark, lake.home)
+        self._lake = lake
+
+    def extract(self, name: str) -> DataFrame:
+        sources = {extract: source for source, extract in BRONZE_EXTRACTS.items()}
+        return self._lake.bronze(sources[name]).read() if name in sources else super().extract(name)
+
+    @cached_property
+    def silver_orders(self) -> DataFrame:
+        return self._lake.silver_orders().read()
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return self._lake.silver_customers().read()
+
+    @cached_property
+    def silver_products(self) -> DataFrame:
+        return self._lake.silver_products().read()
+
+    @cached_property
+    def silver_prices(self) -> DataFrame:
+        return self._lake.silver_prices().read()
+
+    @cached_property
+    def yearly_prices(self) -> DataFrame:
+        return self._lake.yearly_prices().read()
+
+    @cached_property
+    def next_bronze_prices(self) -> DataFrame:
+        return read_csv_drop(self._spark, self._lake.landing(PRICES), PRICE_FILE_COLUMNS)
+
+
+def open_layers(spark: SparkSession, data_dir: str) -> Layers:
+    """The tables of a folder, which holds either extracts or the layers of a lakehouse."""
+    if (Location(spark, data_dir) / "bronze").exists():
+        return StoredLayers(Lakehouse.at(spark, data_dir))
+    return Layers(spark, data_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import month_number
-from larder.operators.columns import with_opaque_columns
 
 
 def same_keys(keys: Sequence[str], left: str, right: str) -> list[Column]:
@@ -32,9 +31,10 @@ def lookup(
     There is no broadcast hint, because dimensions grow with the data. Spark broadcasts one that
     it measures as small, and otherwise shuffles both sides and splits the partitions of hot keys.
     It splits them only if both sides come straight from a shuffle, which a dimension that was
-    just aggregated by its key does not; opaque keys make sure that it does.
+    just aggregated by its key does not. Passing the keys through a function that leaves them as
+    they are hides that partitioning.
     """
-    dimension = with_opaque_columns(dimension, **{key: F.col(key) for key in keys})
+    dimension = dimension.withColumns({key: F.greatest(key, key) for key in keys})
     joined = rows.join(dimension, list(keys), how)
     if not defaults:
         return joined

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.operators.columns import as_schema, conform, no_rows, union_all, widened
+from larder.operators.columns import as_schema, conform, union_all, widened
 from larder.operators.dedup import latest_by, require_unique
 from larder.operators.joins import without_keys
 from larder.operators.layout import cluster, with_zorder_key
@@ -258,8 +258,6 @@ class Table:
         return folder if _is_adopted(folder) else f"{self.path}/{folder}"
 
     def _scan(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, snapshot.schema)
         paths = [literal_path(self._address(folder)) for folder in sorted(folders)]
         return self.spark.read.schema(snapshot.schema).parquet(*paths)
 

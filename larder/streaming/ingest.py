@@ -12,6 +12,14 @@ from larder.streaming.sinks import drain, unwritten_batch
 
 _OPEN_RUN = "open ingest run"
 
+_LANDING_OPTIONS = {
+    # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
+    "maxFileAge": "36500d",
+    # Takes in subfolders. Without it, one name with a character such as "[" also makes Spark read
+    # every other file of the batch twice.
+    "recursiveFileLookup": "true",
+}
+
 
 def ingest_landing(
     folder: str, bronze: Table, columns: Sequence[str], max_files_per_batch: int | None = None
@@ -35,11 +43,9 @@ def ingest_landing(
             with parsed_by_header(lines, read_at) as rows:
                 bronze.append(rows, {**progress, **open_run})
 
-    reader = spark.readStream
+    reader = spark.readStream.options(**_LANDING_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
-    text = reader.option("maxFileAge", "36500d").text(literal_path(folder))
-    drain(file_lines(text), "ingest", [bronze], write_batch)
+    drain(file_lines(reader.text(literal_path(folder))), "ingest", [bronze], write_batch)
     if bronze.progress.get(_OPEN_RUN):
         bronze.record_progress({_OPEN_RUN: None})

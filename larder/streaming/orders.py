@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import total
 from larder.jobs.incremental import pending_refresh
 from larder.lakehouse import BY_ORDER_MONTH, ORDERS, Lakehouse
+from larder.layers import open_layers
 from larder.plans.gold import with_customer, with_product
-from larder.plans.layers import Layers
 from larder.plans.marts import with_revenue
 from larder.plans.orders import (
     LINE_KEY,
@@ -187,7 +187,7 @@ def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed after streaming the order extract into it."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     dimensions = (layers.silver_customers, layers.silver_products, layers.yearly_prices)
     return _streams(spark, data_dir).to_live_feed(*dimensions).read()
 
@@ -199,6 +199,6 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per day and division after streaming the order extract."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     streams = _streams(spark, data_dir)
     return streams.to_daily_revenue(layers.silver_products, layers.yearly_prices).read()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.layers import Layers, open_layers
 from larder.operators.checks import Check, check_report, enforce, offending_values
-from larder.plans.layers import Layers
 from larder.sources.catalog import publish_table
 from larder.sources.tables import Table
 from larder.warehouse.models import FACT, MART_MODELS, mart_table
@@ -55,9 +55,9 @@ def _marts(layers: Layers) -> dict[str, DataFrame]:
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each declared check passes, warns or fails."""
-    return check_report(_marts(Layers(spark, data_dir)), MART_CHECKS)
+    return check_report(_marts(open_layers(spark, data_dir)), MART_CHECKS)
 
 
 def mart_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All values behind the checks that do not pass, to be fixed at their source."""
-    return offending_values(_marts(Layers(spark, data_dir)), MART_CHECKS)
+    return offending_values(_marts(open_layers(spark, data_dir)), MART_CHECKS)

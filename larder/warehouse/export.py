@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.lakehouse import Lakehouse
+from larder.layers import Layers, open_layers
 from larder.operators.profile import describe_tables
-from larder.plans.layers import Layers
 from larder.session import run_together
 from larder.sources.tables import Table
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
@@ -58,7 +58,7 @@ def warehouse_sources(layers: Layers) -> dict[str, DataFrame]:
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and nulls of each column, as read back from the four exported folders."""
     warehouse = Warehouse.scratch(spark)
-    export(warehouse, warehouse_sources(Layers(spark, data_dir)))
+    export(warehouse, warehouse_sources(open_layers(spark, data_dir)))
     columns = describe_tables({name: exported(warehouse, name).read() for name in SOURCE_SCHEMAS})
     return columns.select(
         F.col("table_name").alias("folder"), "column_name", "row_count", "null_count"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.lakehouse import BY_ORDER_MONTH
+from larder.layers import open_layers
 from larder.operators.columns import conform, union_all
-from larder.plans.layers import Layers
 from larder.plans.marts import STAGED_COLUMNS, build_dimension, build_fact
 from larder.session import run_together
 from larder.sources.catalog import publish_table, publish_view
@@ -114,19 +114,19 @@ def scratch_mart(spark: SparkSession, name: str, **sources: DataFrame) -> Table:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension."""
-    customers = Layers(spark, data_dir).silver_customers
+    customers = open_layers(spark, data_dir).silver_customers
     return scratch_mart(spark, "dim_customers", customers=customers).read()
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension."""
-    products = Layers(spark, data_dir).silver_products
+    products = open_layers(spark, data_dir).silver_products
     return scratch_mart(spark, "dim_products", products=products).read()
 
 
 def mart_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: one row per order line, with the year's price and the revenue."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return scratch_mart(spark, FACT, orders=layers.silver_orders, pricing=layers.yearly_prices).read()
 
 
@@ -135,7 +135,7 @@ def warehouse_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     fills = [
         partial(warehouse.source(name).overwrite, conform(rows, SOURCE_SCHEMAS[name]))
-        for name, rows in warehouse_sources(Layers(spark, data_dir)).items()
+        for name, rows in warehouse_sources(open_layers(spark, data_dir)).items()
     ]
     run_together(spark, fills)
     build_models(warehouse)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs.pricing import merge_yearly_prices
 from larder.lakehouse import Lakehouse
-from larder.plans.layers import Layers
+from larder.layers import open_layers
 from larder.plans.marts import with_revenue
 from larder.plans.orders import LINE_KEY
 from larder.session import materialize
@@ -39,7 +39,7 @@ def restate_revenue(fact: Table, yearly_prices: DataFrame) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact lines whose price and revenue the waiting price drop changes."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     prices = Lakehouse.scratch(spark).yearly_prices()
     merge_yearly_prices(prices, layers.silver_prices)
     fact = scratch_mart(spark, FACT, orders=layers.silver_orders, pricing=prices.read())
