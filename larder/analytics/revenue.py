@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import month_number
 from larder.functions.numbers import total
 from larder.layers import open_layers
+from larder.operators.cubes import cube_with_distinct_count
 from larder.operators.ranking import running_totals
 from larder.plans.gold import with_customer, with_product
 from larder.plans.orders import ORDER_DATE
@@ -18,17 +19,13 @@ def _order_year() -> Column:
 def summarise_revenue(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Totals by year, division and city in all eight groupings; null marks what is totalled over."""
     lines = with_product(with_customer(fact, customers, "city"), products, "division")
-    return (
-        lines.select("*", _order_year())
-        .cube("year", "division", "city")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count("price_inr").alias("priced_lines"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("order_qty").alias("units"),
-            total("revenue").alias("revenue"),
-        )
+    dimensions = ("year", "division", "city")
+    counts = {"line_count": F.count("*"), "priced_lines": F.count("price_inr")}
+    amounts = {"units": F.sum("order_qty"), "revenue": total("revenue")}
+    cube = cube_with_distinct_count(
+        lines.select("*", _order_year()), dimensions, counts | amounts, counted="order_id"
     )
+    return cube.select(*dimensions, *counts, F.col("distinct_count").alias("order_count"), *amounts)
 
 
 def growth_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,40 +11,74 @@ from larder.functions.text import matches
 
 _LEADING_WEEKDAY = r"(?i)\A\s*(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,?\s*"
 
-# The text that each field of a date format stands for.
-_FIELD_PATTERNS = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MMMM": "(?i:january|february|march|april|may|june|july|august|september|october|november"
-    "|december)",
-    "MMM": "(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
-}
+_MONTHS = "january february march april may june july august september october november december"
+_SHORT_MONTHS = [month[:3] for month in _MONTHS.split()]
 
 
-def _pattern_of(date_format: str) -> str:
-    pieces = re.findall(r"[A-Za-z]+|[^A-Za-z]+", date_format)
-    if unknown := [piece for piece in pieces if piece.isalpha() and piece not in _FIELD_PATTERNS]:
-        raise ValueError(f"date format {date_format!r} has unsupported fields: {unknown}")
-    return "".join(_FIELD_PATTERNS.get(piece, re.escape(piece)) for piece in pieces)
+class _Piece(NamedTuple):
+    """The text that a field or separator of a date format stands for; its width may vary."""
+
+    pattern: str
+    width: int | None
+
+
+_FIELDS = {
+    "yyyy": _Piece("(?!0000)[0-9]{4}", 4),
+    "MMMM": _Piece(f"(?i:{'|'.join(_MONTHS.split())})", None),
+    "MMM": _Piece(f"(?i:{'|'.join(_SHORT_MONTHS)})", 3),
+    "MM": _Piece("[0-9]{2}", 2),
+    "M": _Piece("[0-9]{1,2}", None),
+    "dd": _Piece("[0-9]{2}", 2),
+    "d": _Piece("[0-9]{1,2}", None),
+}
 
 
 def parse_date(text: Column, formats: Sequence[str]) -> Column:
     """The real date that the text spells exactly in one of the formats, else null.
 
-    A parser only sees text of its own shape. Each failed parse costs a JVM exception, which makes
-    trying every format in turn several times slower.
+    The fields are cut out and cast as an ISO date. That is much cheaper than ``try_to_date``, which
+    costs a JVM exception for each format that does not fit, and it involves no time zone.
     """
-    return F.coalesce(
-        *[F.when(matches(text, _pattern_of(fmt)), F.try_to_date(text, fmt)) for fmt in formats]
-    )
+    return F.coalesce(*[_parse_one_format(text, date_format) for date_format in formats])
+
+
+def _parse_one_format(text: Column, date_format: str) -> Column:
+    names = re.findall(r"y+|M+|d+|[A-Za-z]+|[^A-Za-z]+", date_format)
+    if unknown := [name for name in names if name.isalpha() and name not in _FIELDS]:
+        raise ValueError(f"date format {date_format!r} has unsupported fields: {unknown}")
+    if sorted(name[0] for name in names if name in _FIELDS) != sorted("yMd"):
+        raise ValueError(f"date format {date_format!r} must have one year, month and day")
+    pieces = [_FIELDS.get(name, _Piece(re.escape(name), len(name))) for name in names]
+    fields = {name[0]: _cut(text, pieces, at) for at, name in enumerate(names) if name in _FIELDS}
+    if "MMM" in date_format:
+        short_name = F.lower(F.substring(fields["M"], 1, 3))
+        fields["M"] = F.find_in_set(short_name, F.lit(",".join(_SHORT_MONTHS)))
+    iso_text = F.concat_ws("-", fields["y"], fields["M"], fields["d"])
+    return F.when(matches(text, _pattern(pieces)), iso_text.try_cast("date"))
+
+
+def _cut(text: Column, pieces: list[_Piece], at: int) -> Column:
+    """One piece of a text that fits all the pieces, by its position wherever that is fixed."""
+    from_start, to_end = ([p.width for p in part] for part in (pieces[: at + 1], pieces[at:]))
+    if all(from_start):
+        return F.substring(text, sum(from_start[:-1]) + 1, pieces[at].width)
+    if all(to_end):
+        return F.substring(text, -sum(to_end), pieces[at].width)
+    if at == 0 and all(to_end[1:]):
+        return F.substring(text, 1, F.length(text) - sum(to_end[1:]))
+    before, after = _pattern(pieces[:at]), _pattern(pieces[at + 1 :])
+    return F.regexp_extract(text, rf"\A{before}({pieces[at].pattern}){after}\z", 1)
+
+
+def _pattern(pieces: list[_Piece]) -> str:
+    return "".join(piece.pattern for piece in pieces)
 
 
 def strip_weekday(text: Column) -> Column:
     """Remove a leading weekday such as ``Tuesday, `` or ``wed. ``."""
-    return F.regexp_replace(text, _LEADING_WEEKDAY, "")
+    # Most dates start with a digit, and a comparison is far cheaper than a replacement.
+    starts_with_digit = (text >= "0") & (text < chr(ord("9") + 1))
+    return F.when(starts_with_digit, text).otherwise(F.regexp_replace(text, _LEADING_WEEKDAY, ""))
 
 
 def year_text(date: Column | str) -> Column:

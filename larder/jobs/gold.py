@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.jobs.dimensions import refresh_silver_customers, refresh_silver_products
-from larder.jobs.incremental import pending_refresh
+from larder.jobs.incremental import Refresh, pending_refresh
 from larder.jobs.orders import refresh_silver_orders, run_orders_job
 from larder.lakehouse import CITY_FIXES, CUSTOMERS, ORDERS, PRODUCTS, Lakehouse
 from larder.layers import open_layers
@@ -43,7 +43,7 @@ def refresh_gold_inputs(lake: Lakehouse) -> None:
 def run_gold_job(lake: Lakehouse, source: str = ORDERS) -> None:
     """Merge the changed months of silver into the order-grain fact, then lay them out anew."""
     gold = lake.gold_orders(source)
-    if refresh := pending_refresh(gold, *_silver_tables(lake, source)):
+    if refresh := _stale_part(gold, lake, source):
         _require_unique_dimensions(*refresh.dimensions)
         orders = wide_orders(refresh.facts, *refresh.dimensions)
         gold.merge(
@@ -55,7 +55,7 @@ def run_gold_job(lake: Lakehouse, source: str = ORDERS) -> None:
 def run_gold_lines_job(lake: Lakehouse, source: str = ORDERS) -> None:
     """Merge the changed months of silver into the line-grain fact."""
     gold = lake.gold_lines(source)
-    if refresh := pending_refresh(gold, *_silver_tables(lake, source)):
+    if refresh := _stale_part(gold, lake, source):
         merge_gold_lines(gold, refresh.facts, *refresh.dimensions, progress=refresh.progress)
 
 
@@ -81,18 +81,23 @@ def repair_gold_lines(gold: Table, customers: DataFrame, products: DataFrame) ->
     return repaired
 
 
-def _silver_tables(lake: Lakehouse, source: str) -> tuple[Table, Table, Table]:
-    return lake.silver_orders(source), lake.silver_customers(), lake.silver_products()
+def _stale_part(gold: Table, lake: Lakehouse, source: str) -> Refresh | None:
+    dimensions = {"customer_id": lake.silver_customers(), "product_id": lake.silver_products()}
+    return pending_refresh(gold, lake.silver_orders(source), **dimensions)
 
 
 def _require_unique_dimensions(customers: DataFrame, products: DataFrame) -> None:
-    require_unique(customers, ["customer_id"], "the customer dimension")
-    require_unique(products, ["product_id"], "the product dimension")
+    checks = [
+        partial(require_unique, customers, ["customer_id"], "the customer dimension"),
+        partial(require_unique, products, ["product_id"], "the product dimension"),
+    ]
+    run_together(customers.sparkSession, checks)
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A scratch lakehouse in which the extracts have been taken through silver to gold."""
-    lake = Lakehouse.scratch(spark).adopt_extracts(data_dir, ORDERS, CUSTOMERS, CITY_FIXES, PRODUCTS)
+    lake = Lakehouse.scratch(spark)
+    lake.adopt_extracts(data_dir, ORDERS, CUSTOMERS, CITY_FIXES, PRODUCTS)
     refresh_gold_inputs(lake)
     run_gold_job(lake)
     return lake
@@ -114,11 +119,10 @@ def gold_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_dimension_repair(
     spark: SparkSession, data_dir: str, cutoff: str = REPLAY_CUTOFF
 ) -> DataFrame:
-    """The gold lines that change once the customers and products read from ``cutoff`` on are in."""
+    """The gold lines that the customers and products read from ``cutoff`` on change."""
     layers = open_layers(spark, data_dir)
-    customers, products = (
-        layers.extract(name).where(read_before(cutoff)) for name in ("raw_customers", "raw_products")
-    )
+    customers = layers.extract("raw_customers").where(read_before(cutoff))
+    products = layers.extract("raw_products").where(read_before(cutoff))
     gold = Lakehouse.scratch(spark).gold_lines()
     merge_gold_lines(
         gold,
@@ -130,9 +134,10 @@ def late_dimension_repair(
 
 
 def zorder_gold(spark: SparkSession, data_dir: str, min_files: int = 16) -> DataFrame:
-    """The order-grain fact with the ``data_file`` of each row, after Z-ordering the whole table."""
+    """The order-grain fact with the ``data_file`` of each row, after Z-ordering all of it."""
     layers = open_layers(spark, data_dir)
+    orders = wide_orders(layers.silver_orders, layers.silver_customers, layers.silver_products)
     gold = Lakehouse.scratch(spark).table("gold", "fact_orders")
-    gold.overwrite(wide_orders(layers.silver_orders, layers.silver_customers, layers.silver_products))
+    gold.overwrite(orders)
     gold.optimize(GOLD_ZORDER, files=max(min_files, gold.read().count() // _ROWS_PER_FILE))
     return gold.read().select(*GOLD_COLUMNS, F.col("_metadata.file_path").alias("data_file"))

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from larder.operators.joins import lookup
+from larder.sources.extracts import INGEST_COLUMNS
 from larder.sources.tables import Table
 
 
@@ -17,23 +19,34 @@ class Refresh:
     progress: dict[str, int]
 
 
-def pending_refresh(target: Table, facts: Table, *dimensions: Table) -> Refresh | None:
+def pending_refresh(target: Table, facts: Table, **dimensions: Table) -> Refresh | None:
     """What ``target`` must recompute, or ``None`` if it is current.
 
-    That is the months of ``facts`` that changed since the target last read them, or all months if a
-    dimension changed too. The inputs are fixed at their present versions.
+    That is the months of ``facts`` that changed since the target last read them, and the months
+    that refer to a dimension row that changed. Each dimension is passed under the name of the key
+    that joins it. The inputs are fixed at their present versions.
     """
     seen = target.progress
-    versions = {table.name: table.version for table in (facts, *dimensions)}
-    changed = {name for name, version in versions.items() if seen.get(name) != version}
-    if not changed:
+    now = {table.name: table.version for table in (facts, *dimensions.values())}
+    if now.items() <= seen.items():
         return None
-    months = facts.changed_months(seen.get(facts.name, 0), versions[facts.name])
-    if changed != {facts.name}:
-        months |= facts.changed_months(0, versions[facts.name])
+    months = facts.changed_months(seen.get(facts.name, 0), now[facts.name])
+    for key, table in dimensions.items():
+        others = facts.changed_months(0, now[facts.name]) - months
+        if table.name not in seen:
+            months |= others
+        elif others and seen[table.name] != now[table.name]:
+            changes = table.changes(seen[table.name], view=_attributes, until=now[table.name])
+            rows = facts.read(now[facts.name], others)
+            months |= facts.months_of(lookup(rows, changes.select(key), [key], how="left_semi"))
     return Refresh(
         months,
-        facts.read(versions[facts.name], months),
-        [table.read(versions[table.name]) for table in dimensions],
-        versions,
+        facts.read(now[facts.name], months),
+        [table.read(now[table.name]) for table in dimensions.values()],
+        now,
     )
+
+
+def _attributes(dimension: DataFrame) -> DataFrame:
+    """A dimension without the columns that change whenever an extract lists a row again."""
+    return dimension.drop(*INGEST_COLUMNS)

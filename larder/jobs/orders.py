@@ -18,7 +18,7 @@ from larder.plans.orders import (
     route,
 )
 from larder.session import cached, materialize, run_together
-from larder.sources.extracts import INGEST_COLUMNS, REPLAY_CUTOFF, read_before, spread
+from larder.sources.extracts import INGEST_COLUMNS, REPLAY_CUTOFF, read_before
 from larder.sources.tables import Table
 from larder.streaming.ingest import ingest_landing
 
@@ -39,8 +39,7 @@ def refresh_silver_orders(lake: Lakehouse, source: str = ORDERS) -> None:
     version = bronze.version
     tables = (lake.silver_orders(source), lake.quarantine(source))
     covered = [table.progress.get(bronze.name, 0) for table in tables]
-    new_rows = spread(bronze.read_added(min(covered), version))
-    with cached(judged_lines(new_rows)) as lines:
+    with cached(judged_lines(bronze.read_added(min(covered), version))) as lines:
         merges = [
             partial(table.merge, rows, LINE_KEY, known_unique=True, progress={bronze.name: version})
             for table, rows, table_covers in zip(tables, route(lines), covered)

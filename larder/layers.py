@@ -11,7 +11,7 @@ from larder.plans.orders import clean_orders
 from larder.plans.prices import PRICE_FILE_COLUMNS, clean_prices, price_per_year
 from larder.plans.products import clean_products
 from larder.sources.csv_files import parse_csv_documents, read_csv_drop
-from larder.sources.extracts import read_extract, spread
+from larder.sources.extracts import read_extract
 from larder.sources.files import Location
 
 
@@ -27,7 +27,7 @@ class Layers:
 
     @cached_property
     def bronze_orders(self) -> DataFrame:
-        return spread(self.extract("raw_orders"))
+        return self.extract("raw_orders")
 
     @cached_property
     def silver_orders(self) -> DataFrame:

@@ -84,9 +84,9 @@ def _offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     def cells(role: Literal["table", "parent"]) -> list[DataFrame]:
         by_table: dict[str, list[Column]] = {}
         for position, check in enumerate(checks):
-            value = F.col(check.column).cast("string").alias("value")
             if table := getattr(check, role):
-                by_table.setdefault(table, []).append(F.struct(F.lit(position).alias("check"), value))
+                cell = F.struct(F.lit(position).alias("check"), _value(check).alias("value"))
+                by_table.setdefault(table, []).append(cell)
         return [tables[name].select(F.inline(F.array(*row))) for name, row in by_table.items()]
 
     # Values are counted before they meet their parents, so a hot key joins as a single row.
@@ -101,6 +101,12 @@ def _offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     return counted.join(union_all(parents), ["check", "value"], "left_anti") if parents else counted
 
 
+def _value(check: Check) -> Column:
+    """The checked value as text. One that only has to be there is not spelled out."""
+    value = F.col(check.column)
+    return F.when(value.isNotNull(), "") if check.name == "not_null" else value.cast("string")
+
+
 def _is_check(checks: Sequence[Check], name: str) -> Column:
     return F.col("check").isin([index for index, check in enumerate(checks) if check.name == name])
 

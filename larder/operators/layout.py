@@ -5,12 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from larder.functions.text import quoted
 
-_SAMPLE_ROWS = 10_000
-_MAX_BITS_PER_COLUMN = 10
+_MIN_BITS, _MAX_BITS = 4, 12
+_ROWS_PER_CELL = 1_000
+_SAMPLES_PER_RANK = 20
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -29,32 +30,35 @@ def with_zorder_key(rows: DataFrame, columns: Sequence[str], name: str) -> DataF
     """Add a sort key that keeps rows close together if they are close in all of the columns.
 
     The key interleaves the bits of each value's quantile rank, so text and skewed columns weigh as
-    much as uniform numbers. Ranks come from a binary search among sampled quantiles: each step
+    much as uniform numbers. Ranks come from a binary search in a sample of bounded size: each step
     halves the range of one column and yields the next bit. Nulls rank lowest.
     """
-    bits = min(_MAX_BITS_PER_COLUMN, 62 // len(columns))
-    quantiles = _sampled_quantiles(rows, columns, 2**bits)
+    row_count = max(rows.count(), 1)
+    bits = _bits_per_column(row_count, len(columns))
+    fraction = min(1.0, _SAMPLES_PER_RANK * 2**bits / row_count)
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0).toArrow()
+    ascending = {column: sample[column].drop_null().sort().to_pylist() for column in columns}
     ranks = {column: f"_rank_{index}" for index, column in enumerate(columns)}
-    keyed = rows.withColumns({name: F.lit(0).cast("long"), **dict.fromkeys(ranks.values(), F.lit(0))})
-    for bit in reversed(range(bits)):
-        key, narrowed = F.col(name), {}
+
+    keyed = rows.withColumns(dict.fromkeys([name, *ranks.values()], F.lit(0)))
+    for step in range(bits):
+        key, narrowed = F.col(name).cast("bigint"), {}
         for column, rank in ranks.items():
-            middle = F.col(rank) + 2**bit
-            is_upper = F.col(column) >= F.get(quantiles[column], middle)
-            narrowed[rank] = F.when(is_upper, middle).otherwise(F.col(rank))
-            key = key * 2 + F.when(is_upper, 1).otherwise(0)
+            middles = _middles(ascending[column], 2**step, rows.schema[column].dataType)
+            bit = F.when(F.col(column) >= F.get(middles, rank), 1).otherwise(0)
+            key, narrowed[rank] = key * 2 + bit, F.col(rank) * 2 + bit
         keyed = keyed.withColumns({name: key, **narrowed})
     return keyed.drop(*ranks.values())
 
 
-def _sampled_quantiles(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, Column]:
-    """``count`` ascending cut points per column, as constant arrays, from a fixed-size sample."""
-    fraction = min(1.0, _SAMPLE_ROWS / max(rows.count(), 1))
-    sample = rows.select(*columns).sample(fraction=fraction, seed=0).collect()
-    quantiles = {}
-    for column in columns:
-        values = sorted(row[column] for row in sample if row[column] is not None)
-        cuts = [values[step * len(values) // count] for step in range(count)] if values else []
-        array_type = ArrayType(rows.schema[column].dataType)
-        quantiles[column] = F.from_json(F.lit(json.dumps(cuts, default=str)), array_type)
-    return quantiles
+def _bits_per_column(row_count: int, columns: int) -> int:
+    """Enough bits that the rows with one key are a small part of any file."""
+    needed = (row_count // _ROWS_PER_CELL).bit_length() // columns
+    return min(max(needed, _MIN_BITS), _MAX_BITS, 62 // columns)
+
+
+def _middles(ascending: list, ranges: int, data_type: DataType) -> Column:
+    """The middle value of each of some equally full ranges, as a constant array."""
+    positions = [(2 * index + 1) * len(ascending) // (2 * ranges) for index in range(ranges)]
+    middles = [ascending[position] for position in positions if ascending]
+    return F.from_json(F.lit(json.dumps(middles, default=str)), ArrayType(data_type))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from larder.functions.dates import parse_date, year_text
 from larder.functions.numbers import magnitude
 from larder.operators.columns import with_opaque_columns
-from larder.operators.dedup import latest_by
 from larder.operators.joins import lookup
 from larder.sources.extracts import INGEST_COLUMNS
 
@@ -42,13 +41,12 @@ def clean_prices(bronze: DataFrame, products: DataFrame) -> DataFrame:
 
 def price_per_year(prices: DataFrame) -> DataFrame:
     """One price per product and year: the latest that is not zero, or zero if all are."""
-    dated = prices.where(F.col("month").isNotNull()).select(
-        *HISTORY_COLUMNS,
-        year_text("month").alias("year"),
-        (F.col("gross_price") > 0).alias("_is_priced"),
-    )
-    return latest_by(dated, YEARLY_KEY, ["_is_priced", "month", "gross_price"]).select(
-        "product_id", "product_code", "year", F.col("gross_price").alias("price_inr")
+    preferred = F.max(F.struct(F.col("gross_price") > 0, "month", "gross_price"))["gross_price"]
+    return (
+        prices.where(F.col("month").isNotNull())
+        .groupBy("product_id", year_text("month").alias("year"))
+        .agg(F.max("product_code").alias("product_code"), preferred.alias("price_inr"))
+        .select("product_id", "product_code", "year", "price_inr")
     )
 
 

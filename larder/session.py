@@ -14,11 +14,18 @@ from larder.sources.files import Location
 # No result depends on these settings; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split the partition of a hot join key, even if a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where each partition of the dimension is measured below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Settings that can only be given before a session starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batches and passes repeat their plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -27,30 +34,55 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "larder", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
+    """A session with the recommended settings, unless ``settings`` or the cluster say otherwise."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the duration of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="larder-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts until the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/larder-{uuid.uuid4().hex}")
+    return _temporary_folder(spark, shared_folder(spark))
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = Location(spark, f"{parent}/larder-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
     return str(folder)
 

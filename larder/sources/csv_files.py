@@ -5,7 +5,7 @@ and one bad value would change the type of a whole column. Empty and missing fie
 surplus fields are ignored, and blank lines are skipped.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -29,6 +29,10 @@ def utc_now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat()
 
 
+def text_schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
 def read_csv_drop(
     spark: SparkSession, folder: str, columns: Sequence[str], name_pattern: str = "*.csv"
 ) -> DataFrame:
@@ -39,17 +43,20 @@ def read_csv_drop(
     return rows.select(*columns, _read_timestamp(utc_now()), *_file_columns())
 
 
-def parse_csv_documents(files: DataFrame, columns: Sequence[str], suffix: str = ".csv") -> DataFrame:
+def parse_csv_documents(
+    files: DataFrame, columns: Sequence[str], suffix: str = ".csv"
+) -> DataFrame:
     """Like :func:`read_csv_drop`, for files held in a table with ``file_name`` and ``content``."""
+    numbered_lines = F.posexplode(F.split("content", "\n")).alias("number", "line")
     lines = (
         files.where(F.col("file_name").endswith(suffix))
         .withColumn("file_size", F.octet_length("content").cast("bigint"))
-        .select("file_name", "file_size", F.posexplode(F.split("content", r"\r?\n|\r\z")))
-        .where((F.col("pos") > 0) & ~_is_blank(F.col("col")))
-    )
-    return lines.withColumn("fields", F.from_csv("col", text_schema(columns), _DIALECT)).select(
-        "fields.*", _read_timestamp(utc_now()), "file_name", "file_size"
+        .select("file_name", "file_size", numbered_lines)
+        .where("number > 0")
+        .withColumn("line", _without_final_cr(F.col("line")))
     )
+    positions = {name: F.lit(position) for position, name in enumerate(columns)}
+    return _records(lines, positions, len(columns), utc_now())
 
 
 def header_names(first_line: Column) -> Column:
@@ -58,9 +65,9 @@ def header_names(first_line: Column) -> Column:
 
 
 def file_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source, batch or stream, with what :func:`parsed_by_header` needs."""
+    """The rows of Spark's text source, batch or stream, as :func:`parsed_by_header` needs them."""
     return text.select(
-        F.col("value").alias("line"),
+        _without_final_cr(F.col("value")).alias("line"),
         F.col("_metadata.file_path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         *_file_columns(),
@@ -78,8 +85,10 @@ def parsed_by_header(lines: DataFrame, read_at: str) -> Iterator[DataFrame]:
     # A split is read from its start on every attempt, so the least number in a file's first split
     # always marks its first line.
     with cached(lines.withColumn("number", F.monotonically_increasing_id())) as numbered:
-        first_lines = numbered.where("in_first_split").groupBy("file_path").agg(
-            F.min("number").alias("header_number"), F.min_by("line", "number").alias("header")
+        first_lines = (
+            numbered.where("in_first_split")
+            .groupBy("file_path")
+            .agg(F.min("number").alias("header_number"), F.min_by("line", "number").alias("header"))
         )
         names = F.transform(header_names(F.col("header")), lambda name: F.btrim(name, F.lit('"')))
         with cached(first_lines.withColumn("names", names).drop("header")) as headers:
@@ -89,21 +98,11 @@ def parsed_by_header(lines: DataFrame, read_at: str) -> Iterator[DataFrame]:
 def _named_fields(numbered: DataFrame, headers: DataFrame, read_at: str) -> DataFrame:
     last_positions = _last_positions(headers)
     names = [name for name in last_positions if name not in INGEST_COLUMNS]
-    fields = [f"field_{index}" for index in range(max(last_positions.values(), default=0) + 1)]
-    positions = F.array(*[F.array_position("names", name) - 1 for name in names])
-    located = headers.withColumn("positions", positions.cast("array<int>")).drop("names")
-    records = (
-        lookup(numbered, located, ["file_path"], how="inner")
-        .where((F.col("number") != F.col("header_number")) & ~_is_blank(F.col("line")))
-        .withColumn("parsed", F.from_csv("line", text_schema(fields), _DIALECT))
-        .withColumn("fields", F.array("parsed.*"))
-    )
-    return records.select(
-        *[F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(names)],
-        _read_timestamp(read_at),
-        "file_name",
-        "file_size",
-    )
+    in_file = F.array(*[F.array_position("names", name) - 1 for name in names])
+    located = headers.withColumn("positions", in_file.cast("array<int>")).drop("names")
+    lines = lookup(numbered, located, ["file_path"], how="inner").where("number != header_number")
+    positions = {name: F.col("positions")[index] for index, name in enumerate(names)}
+    return _records(lines, positions, max(last_positions.values(), default=0) + 1, read_at)
 
 
 def _last_positions(headers: DataFrame) -> dict[str, int]:
@@ -121,12 +120,25 @@ def _last_positions(headers: DataFrame) -> dict[str, int]:
     return dict(found)
 
 
-def text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
+def _records(
+    lines: DataFrame, positions: Mapping[str, Column], width: int, read_at: str
+) -> DataFrame:
+    """The fields at the named positions, all below ``width``, of each line that is not blank."""
+    line = F.col("line")
+    # Only quotes need the CSV parser, which raises an exception for each line of another width.
+    has_quotes = line.contains('"')
+    parsed = F.from_csv(line, text_schema([f"field_{index}" for index in range(width)]), _DIALECT)
+    split = (
+        lines.where(line.rlike(r"[^ \t]"))
+        .withColumn("parsed", F.when(has_quotes, parsed))
+        .withColumn("fields", F.when(has_quotes, F.array("parsed.*")).otherwise(F.split(line, ",")))
+    )
+    values = [F.nullif(F.get("fields", at), F.lit("")).alias(n) for n, at in positions.items()]
+    return split.select(*values, _read_timestamp(read_at), "file_name", "file_size")
 
 
-def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t")) == ""
+def _without_final_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _read_timestamp(read_at: str) -> Column:
@@ -135,5 +147,5 @@ def _read_timestamp(read_at: str) -> Column:
 
 def _file_columns() -> list[Column]:
     # Spark reports the name as part of a URI. A plus stands for itself there, not for a space.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return [F.url_decode(encoded).alias("file_name"), F.col("_metadata.file_size").alias("file_size")]
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.col("_metadata.file_size").alias("file_size")]

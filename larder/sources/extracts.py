@@ -45,16 +45,3 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_before(cutoff: str) -> Column:
     """Whether a bronze row was read before a UTC time."""
     return F.col("read_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
-
-
-def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a Parquet scan out to all cores if it has too few splits to keep half of them busy.
-
-    Order text compresses so well that a night's rows are a few splits but much parsing. A large
-    input is returned as it is. A stream has no splits yet, and is judged by ``sized_like``.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    if not 0 < splits <= cores // 2:
-        return scan
-    return scan.repartition(cores, F.shiftright("_metadata.row_index", 8))

@@ -9,12 +9,15 @@ reader may still be using is changed or removed::
     orders/v000001/_month=202502/part-....parquet
     orders/v000002/_table.json                      January from v000001, February from v000002
     orders/v000002/_month=202502/part-....parquet
+    customers/v000001/_table.json
+    customers/v000001/rows/part-....parquet         a table that is not filed by month
 """
 
 import json
 import re
 import uuid
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,7 @@ MONTH = "_month"
 NO_MONTH = 0
 
 _MANIFEST = "_table.json"
+_ALL_ROWS = "rows"
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,7 @@ class Snapshot:
     """One version of a table.
 
     Attributes:
+        published_at: the UTC time at which the version's rows were complete.
         schema: none before the first write and after a drop.
         folders: the month of each data folder, by its path within the table or its full address.
         progress: how far the table's writers have got, published in one step with their rows.
@@ -64,6 +69,7 @@ class Snapshot:
 
     version: int = 0
     operation: str = "none"
+    published_at: str = ""
     schema: StructType | None = None
     layout: Layout = Layout()
     folders: dict[str, int] = field(default_factory=dict)
@@ -93,8 +99,8 @@ class Snapshot:
 def read_snapshot(table: Location, version: int | None = None) -> Snapshot:
     """A version of the table, by default the latest. Version 0 is the table before any write."""
     if version is None:
-        names = table.child_names()
-        version = max((int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)), default=0)
+        homes = [name for name in table.child_names() if re.fullmatch(r"v\d{6,}", name)]
+        version = max((int(home[1:]) for home in homes), default=0)
     if version == 0:
         return Snapshot()
     return Snapshot.from_json((table / f"{Snapshot(version).home}/{_MANIFEST}").read_text())
@@ -110,12 +116,13 @@ def publish_snapshot(table: Location, snapshot: Snapshot, rows: DataFrame | None
     pending = table / f"_pending-{uuid.uuid4().hex}"
     written = {}
     if rows is not None and snapshot.layout.month_of is None:
-        rows.write.parquet(str(pending))
-        written = {name: NO_MONTH}
+        rows.write.parquet(f"{pending}/{_ALL_ROWS}")
+        written = {f"{name}/{_ALL_ROWS}": NO_MONTH}
     elif rows is not None:
         rows.write.partitionBy(MONTH).parquet(str(pending))
         months = sorted(child for child in pending.child_names() if child.startswith(f"{MONTH}="))
         written = {f"{name}/{child}": int(child.removeprefix(f"{MONTH}=")) for child in months}
-    complete = replace(snapshot, folders={**snapshot.folders, **written})
+    now = datetime.now(UTC).isoformat(timespec="seconds")
+    complete = replace(snapshot, published_at=now, folders={**snapshot.folders, **written})
     (pending / _MANIFEST).write_text(complete.to_json())
     pending.rename(table / name)

@@ -17,7 +17,6 @@ from larder.operators.dedup import latest_by, require_unique
 from larder.operators.joins import without_keys
 from larder.operators.layout import cluster, with_zorder_key
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
-from larder.sources.extracts import spread
 from larder.sources.files import Location, literal_path
 from larder.sources.snapshots import (
     MONTH,
@@ -77,6 +76,23 @@ class Table:
         snapshot = self._existing()
         return [self._address(folder) for folder in snapshot.folders or [snapshot.home]]
 
+    def history(self, count: int) -> list[Snapshot]:
+        """The latest ``count`` versions, newest first."""
+        return [self.snapshot(version) for version in range(self.version, 0, -1)[:count]]
+
+    def unused_paths(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest versions needs, for a retention job to remove.
+
+        Keep enough versions to cover the longest pause of any job that follows the table's changes.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        versions = self.history(self.version)
+        kept = {folder for snapshot in versions[:keep_versions] for folder in snapshot.folders}
+        older = {folder for snapshot in versions[keep_versions:] for folder in snapshot.folders}
+        unused = [self._location / name for name in sorted(older - kept) if not _is_adopted(name)]
+        return [str(folder) for folder in unused if folder.exists()]
+
     def read(self, version: int | None = None, months: Collection[int] | None = None) -> DataFrame:
         """The rows of a version, by default the latest, or only those filed under some months."""
         snapshot = self._existing(version)
@@ -98,11 +114,10 @@ class Table:
         adopted = [literal_path(f).rpartition("/") for f in snapshot.folders if _is_adopted(f)]
         patterns = [f"{parent}/{{{name}}}" for parent, _, name in adopted]
         patterns.append(f"{literal_path(self.path)}/v[0-9]*")
-        stored = self._scan(snapshot, snapshot.folders)
-        return union_all(spread(reader.parquet(pattern), sized_like=stored) for pattern in patterns)
+        return union_all(map(reader.parquet, patterns))
 
     def months_of(self, rows: DataFrame) -> set[int]:
-        """The months under which this table would file the rows; the calendar bounds their number."""
+        """The months under which this table would file the rows, which the calendar keeps few."""
         layout = self.snapshot().layout
         if layout.month_of is None:
             return {NO_MONTH}
@@ -118,13 +133,15 @@ class Table:
         since: int,
         keys: Sequence[str] = (),
         view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        until: int | None = None,
     ) -> DataFrame:
-        """The row changes from version ``since`` to the latest, reading only months that differ.
+        """The row changes from version ``since`` to ``until``, by default the latest.
 
         With ``keys`` this is a :func:`change_feed`, without them :func:`row_changes`. Both versions
-        pass through ``view`` first, for example to leave out audit columns.
+        pass through ``view`` first, for example to leave out audit columns. Only the months that
+        differ are read.
         """
-        version = self.version
+        version = until or self.version
         months = self.changed_months(since, version)
         before, after = view(self.read(since, months)), view(self.read(version, months))
         return change_feed(before, after, keys) if keys else row_changes(before, after)
@@ -279,7 +296,11 @@ class Table:
         self._publish(kept, operation, _arrange(conform(rows, schema), base.layout), progress)
 
     def _publish(
-        self, base: Snapshot, operation: str, rows: DataFrame | None = None, progress: Progress = None
+        self,
+        base: Snapshot,
+        operation: str,
+        rows: DataFrame | None = None,
+        progress: Progress = None,
     ) -> None:
         snapshot = replace(
             base,

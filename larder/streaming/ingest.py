@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from larder.session import overriding
 from larder.sources.csv_files import file_lines, parsed_by_header, text_schema, utc_now
 from larder.sources.extracts import INGEST_SCHEMA
 from larder.sources.files import Location, literal_path
@@ -18,8 +19,15 @@ _LANDING_OPTIONS = {
     # Takes in subfolders. Without it, one name with a character such as "[" also makes Spark read
     # every other file of the batch twice.
     "recursiveFileLookup": "true",
+    # A carriage return on its own is part of a value.
+    "lineSep": "\n",
 }
 
+# Spark looks up each file of a batch in a task of its own, which for small files takes longer than
+# reading them.
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LOOKUP_TASKS = 32
+
 
 def ingest_landing(
     folder: str, bronze: Table, columns: Sequence[str], max_files_per_batch: int | None = None
@@ -46,6 +54,8 @@ def ingest_landing(
     reader = spark.readStream.options(**_LANDING_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    drain(file_lines(reader.text(literal_path(folder))), "ingest", [bronze], write_batch)
+    lookup_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LOOKUP_TASKS)
+    with overriding(spark, {_LOOKUP_TASKS: lookup_tasks}):
+        drain(file_lines(reader.text(literal_path(folder))), "ingest", [bronze], write_batch)
     if bronze.progress.get(_OPEN_RUN):
         bronze.record_progress({_OPEN_RUN: None})

@@ -3,7 +3,7 @@
 import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.session import overriding
 from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.sources.files import Location
 from larder.sources.tables import Table
@@ -57,20 +58,8 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def session_settings(settings: Mapping[str, object]) -> Iterator[None]:
-    conf = SparkSession.active().conf
-    earlier = {name: conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                conf.unset(name)
-            else:
-                conf.set(name, value)
+def session_settings(settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    return overriding(SparkSession.active(), settings)
 
 
 @contextmanager

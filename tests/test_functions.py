@@ -1,7 +1,7 @@
 """Expressions read what they should, and give null instead of failing on anything else."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Column
@@ -44,8 +44,21 @@ def test_other_spellings_and_impossible_dates_are_null():
 
 def test_more_date_formats_can_be_accepted():
     assert_maps(lambda text: parse_date(text, ["MMM d, yyyy"]), {"Jul 1, 2025": date(2025, 7, 1)})
+    formats = ["M/d/yyyy", "d MMMM yyyy", "yyyyMMdd", "yyyy.M.d"]
+    spellings = ["7/1/2025", "07/01/2025", "1 july 2025", "20250701", "2025.7.01"]
+    refused = ["13/1/2025", "7/0/2025", "31 June 2025", "2025x7x1"]
+    expected = dict.fromkeys(spellings, date(2025, 7, 1)) | dict.fromkeys(refused)
+    assert_maps(lambda text: parse_date(text, formats), expected)
     with pytest.raises(ValueError, match="HH"):
         parse_date(F.col("text"), ["yyyy-MM-dd HH"])
+    with pytest.raises(ValueError, match="one year, month and day"):
+        parse_date(F.col("text"), ["yyyy-MM"])
+
+
+def test_every_day_of_a_leap_year_survives_a_round_trip():
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(366)]
+    spellings = ["%Y/%m/%d", "%d-%m-%Y", "%d/%m/%Y", "%B %d, %Y", "%A, %B %d, %Y"]
+    assert_maps(order_date, {day.strftime(text): day for day in days for text in spellings})
 
 
 def test_quantities_are_positive_plain_numbers():

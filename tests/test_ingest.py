@@ -50,6 +50,8 @@ def test_fields_stay_text_as_they_were_sent(ingest):
         "short": ("short", None),
         "#1,null,surplus": ("#1", "null"),
         "a,b": ("a", "b"),
+        "lone\rreturn,": ("lone\rreturn", None),
+        '"lone\rreturn",1': ("lone\rreturn", "1"),
     }
     content = "a,b\n\n" + "\n\n".join([*lines, *lines])
     rows = ingest({"100% é+.csv": content})

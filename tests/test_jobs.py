@@ -120,6 +120,21 @@ def test_late_customer_reaches_old_gold_rows(shop):
     assert bag(shop.gold_orders().read()) == bag(wide_orders(orders, customers, products))
 
 
+def test_changed_dimension_rewrites_only_the_months_that_refer_to_it(shop):
+    gold = shop.gold_orders()
+
+    def months_rewritten_after(day: int, customer: tuple) -> set[int]:
+        version = gold.version
+        shop.bronze(CUSTOMERS).append(bronze("raw_customers", [customer], day))
+        refresh_silver_customers(shop)
+        run_gold_job(shop)
+        assert bag(gold.read()) == bag(wide_orders(*silver_tables(shop)))
+        return gold.changed_months(version)
+
+    assert months_rewritten_after(1, (1, "KIOSK", "New Delhi")) == set()
+    assert months_rewritten_after(2, (1, "kiosk", "Bengaluru")) == {202501}
+
+
 def test_gold_refuses_a_dimension_that_would_multiply_lines(shop):
     shop.silver_products().append(shop.silver_products().read())
     for job in (run_gold_job, run_gold_lines_job):

@@ -11,7 +11,6 @@ from larder.operators.dedup import latest_by
 from larder.operators.joins import lookup
 from larder.operators.merge import upsert
 from larder.operators.ranking import top_k
-from larder.sources.extracts import read_extract, spread
 from tests.helpers import executed_plan, session_settings
 
 # Makes small test tables look too large to broadcast, and their hot partitions worth splitting.
@@ -53,7 +52,7 @@ def test_small_upsert_does_not_shuffle_the_target(spark, skewed):
 
 def test_order_dates_are_parsed_once_however_often_they_are_tested(spark, data_dirs):
     fact = Layers(spark, data_dirs["sample"]).mart_fact_orders
-    assert executed_plan(fact).count("MMMM dd, yyyy") == 1
+    assert executed_plan(fact).count("january|february") == 1
 
 
 def test_report_reads_only_the_columns_it_needs(spark, data_dirs):
@@ -61,7 +60,5 @@ def test_report_reads_only_the_columns_it_needs(spark, data_dirs):
     assert "file_name" not in columns and "read_timestamp" not in columns
 
 
-def test_input_with_enough_splits_is_not_shuffled_to_spread_it(spark, data_dirs):
-    with session_settings({"spark.sql.files.maxPartitionBytes": 100}):
-        scan = read_extract(spark, data_dirs["sample"], "raw_orders")
-        assert spread(scan) is scan
+def test_cleaning_orders_takes_a_single_shuffle(spark, data_dirs):
+    assert executed_plan(Layers(spark, data_dirs["sample"]).silver_orders).count("Exchange") == 1

@@ -116,6 +116,16 @@ def test_truncate_drop_and_restore_remove_no_file(table, tmp_path):
     assert set(Path(tmp_path).rglob("*.parquet")) == files
 
 
+def test_unused_paths_are_those_that_no_kept_version_reads(table):
+    for value in ("second", "third"):
+        table.merge(frame(SCHEMA, [(2, FEB, value)]), KEY)
+    februaries = [f"{table.path}/v00000{version}/_month=202502" for version in (1, 2)]
+    assert [table.unused_paths(keep) for keep in (1, 2, 3)] == [februaries, februaries[:1], []]
+    assert [snapshot.version for snapshot in table.history(2)] == [3, 2]
+    with pytest.raises(ValueError, match="current version"):
+        table.unused_paths(0)
+
+
 def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     frame(SCHEMA, ROWS).write.parquet(str(tmp_path / "theirs"))
     table = Table(spark, str(tmp_path / "ours"))
@@ -124,4 +134,5 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     assert bag(table.read_added(since=1)) == bag([(4, MAR, "d")])
     table.delete(frame(SCHEMA, ROWS), KEY)
     assert table.read().count() == 1
+    assert table.unused_paths(keep_versions=1) == [f"{table.path}/v000002/rows"]
     assert bag(spark.read.parquet(str(tmp_path / "theirs"))) == bag(ROWS)
