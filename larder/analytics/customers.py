@@ -7,12 +7,12 @@ from larder.functions.dates import month_number
 from larder.functions.numbers import total
 from larder.layers import open_layers
 from larder.operators.dedup import latest_by
-from larder.operators.joins import lookup
+from larder.operators.joins import as_of_join, lookup
 from larder.operators.kmeans import standardised, with_cluster
 from larder.operators.periods import validity_periods
 from larder.plans.customers import VERSION_ORDER, tidy_customers
 from larder.plans.gold import with_product
-from larder.plans.orders import ORDER_DATE
+from larder.plans.orders import ORDER_COLUMNS, ORDER_DATE
 from larder.session import materialize
 
 
@@ -26,6 +26,15 @@ def customer_versions(bronze_customers: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_version(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each line with its customer as known at the end of its day; nulls if none was known yet."""
+    dated = versions.withColumn("known_on", F.to_date("valid_from"))
+    last_of_day = latest_by(dated, ["customer_id", "known_on"], ["version"])
+    return as_of_join(lines, last_of_day, ["customer_id"], ORDER_DATE, "known_on").select(
+        *ORDER_COLUMNS, F.col("version").alias("customer_version"), "customer_name", "city"
+    )
+
+
 def value_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency and revenue of each known customer, whether or not they ever ordered."""
     amounts = {
@@ -47,14 +56,15 @@ def retention_by_cohort(lines: DataFrame) -> DataFrame:
     """How many of the customers who first ordered in a month order in each month from then on."""
     active = lines.select("customer_id", F.trunc(ORDER_DATE, "month").alias("month")).distinct()
     cohort_month = F.min("month").over(Window.partitionBy("customer_id"))
-    counts = active.withColumn("cohort_month", cohort_month).groupBy("cohort_month", "month").count()
+    in_cohort = active.withColumn("cohort_month", cohort_month)
     # From here on there is one row per pair of months.
-    counts = materialize(counts)
+    counts = materialize(in_cohort.groupBy("cohort_month", "month").count())
     all_months = F.sequence("cohort_month", "last_month", F.make_ym_interval(months=F.lit(1)))
     calendar = (
         counts.where("month = cohort_month")
         .withColumn("last_month", counts.agg(F.max("month")).scalar())
-        .select("cohort_month", F.col("count").alias("cohort_size"), F.explode(all_months).alias("month"))
+        .withColumn("month", F.explode(all_months))
+        .select("cohort_month", "month", F.col("count").alias("cohort_size"))
     )
     return lookup(calendar, counts, ["cohort_month", "month"], {"count": 0}).select(
         "cohort_month",
@@ -65,16 +75,19 @@ def retention_by_cohort(lines: DataFrame) -> DataFrame:
     )
 
 
-def estimate_active_customers(lines: DataFrame, products: DataFrame, precision: int = 14) -> DataFrame:
+def estimate_active_customers(
+    lines: DataFrame, products: DataFrame, precision: int = 14
+) -> DataFrame:
     """Distinct ordering customers per division and month, and over all of either or both.
 
-    Each line enters one HyperLogLog sketch of ``2 ** precision`` registers; the totals are unions of
-    those sketches. The default gives a standard error below one percent.
+    Each line enters one HyperLogLog sketch of ``2 ** precision`` registers; the totals are unions
+    of those sketches. The default gives a standard error below one percent.
     """
+    sketch = F.hll_sketch_agg("customer_id", precision)
     cells = (
         with_product(lines, products, "division")
         .groupBy("division", F.trunc(ORDER_DATE, "month").alias("month"))
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", precision).alias("sketch"))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
     )
     return cells.cube("division", "month").agg(
         total("lines").alias("line_count"),
@@ -110,6 +123,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_versions(open_layers(spark, data_dir).extract("raw_customers"))
 
 
+def orders_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines under the name and city that their customer had at the time."""
+    layers = open_layers(spark, data_dir)
+    versions = customer_versions(layers.extract("raw_customers"))
+    return with_customer_version(layers.silver_orders, versions)
+
+
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has ordered, and how long ago."""
     layers = open_layers(spark, data_dir)

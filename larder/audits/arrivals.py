@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import wide_hash
@@ -61,10 +61,9 @@ def find_redeliveries(bronze: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
 
 def arrival_delays(bronze: DataFrame, late_days: int = 1, very_late_days: int = 7) -> DataFrame:
     """Per order month, how late valid lines first arrive and for how long they are sent again."""
-    lines = (
-        valid_rows(bronze)
-        .groupBy(*LINE_KEY)
-        .agg(F.min("read_timestamp").alias("first_read"), F.max("read_timestamp").alias("last_read"))
+    versions = valid_rows(bronze).groupBy(*LINE_KEY)
+    lines = versions.agg(
+        F.min("read_timestamp").alias("first_read"), F.max("read_timestamp").alias("last_read")
     )
     delay = F.date_diff("first_read", ORDER_DATE)
     return lines.groupBy(F.trunc(ORDER_DATE, "month").alias("order_month")).agg(
@@ -77,12 +76,43 @@ def arrival_delays(bronze: DataFrame, late_days: int = 1, very_late_days: int =
     )
 
 
+def judge_daily_volume(bronze: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """The files and rows read on each day, and whether their ``volume`` was usual.
+
+    ``usual_rows`` is the mean of the same weekday in the ``weeks`` before. A day is ``high`` or
+    ``low`` if it differs from that by more than ``factor``, and ``missing`` if nothing came.
+    """
+    seen = bronze.groupBy(F.to_date("read_timestamp").alias("seen_on")).agg(
+        F.count_distinct("file_name").alias("file_count"), F.count("*").alias("row_count")
+    )
+    # From here on there is one row per day. Each also stands for the empty days that follow it.
+    until = F.coalesce(F.date_sub(F.lead("seen_on").over(Window.orderBy("seen_on")), 1), "seen_on")
+    days = seen.withColumn("days", F.sequence("seen_on", until)).withColumn("day", F.explode("days"))
+    counts = [
+        F.when(F.col("day") == F.col("seen_on"), F.col(name)).otherwise(0).alias(name)
+        for name in ("file_count", "row_count")
+    ]
+    earlier_weeks = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    volume = (
+        F.when(rows == 0, "missing")
+        .when(rows > factor * usual, "high")
+        .when(usual > factor * rows, "low")
+        .otherwise("usual")
+    )
+    return (
+        days.select("day", *counts)
+        .withColumn("usual_rows", F.avg(rows).over(earlier_weeks))
+        .withColumn("volume", volume)
+    )
+
+
 def header_drift(files: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """When and where each column name appears in the headers of files held in a table."""
     names = header_names(F.substring_index("content", "\n", 1))
-    named = files.select("file_name", "modified_at", F.posexplode(names).alias("index", "column_name"))
     return (
-        named.where(F.col("column_name") != "")
+        files.select("file_name", "modified_at", F.posexplode(names).alias("index", "column_name"))
+        .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(
             F.count_distinct("file_name").alias("file_count"),
@@ -103,7 +133,7 @@ def order_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order files that came again under another name, which tracking by name cannot notice."""
-    return find_redeliveries(open_layers(spark, data_dir).extract("raw_orders"))
+    return find_redeliveries(open_layers(spark, data_dir).bronze_orders)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +141,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(open_layers(spark, data_dir).bronze_orders)
 
 
+def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the order feed brought nothing, or far less or more than usual."""
+    return judge_daily_volume(open_layers(spark, data_dir).bronze_orders)
+
+
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the landed order files: which are new, since when, and whether they move."""
     return header_drift(open_layers(spark, data_dir).extract("order_files"))

@@ -22,6 +22,11 @@ def is_digits(text: Column) -> Column:
     return text.isNotNull() & matches(text, "[0-9]+")
 
 
+def unpadded(text: Column) -> Column:
+    """The text without outer spaces, tabs and line breaks."""
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def replace_exact(value: Column, replacements: Mapping[str, str], default: Column) -> Column:
     """The replacement listed for exactly this value, else ``default``."""
     listed = [F.when(value == old, F.lit(new)) for old, new in replacements.items()]

@@ -10,8 +10,21 @@ from larder.plans.customers import clean_customers
 from larder.plans.products import clean_products
 from larder.sources.extracts import INGEST_COLUMNS, read_extract
 from larder.sources.tables import Table
+from larder.streaming.ingest import ingest_landing
 
-_CUSTOMER_COLUMNS = ("customer_id", "customer_name", "city", "store_format")
+_FILE_COLUMNS = {
+    CUSTOMERS: ("customer_id", "customer_name", "city"),
+    PRODUCTS: ("product_id", "product_name", "category"),
+}
+_CUSTOMER_COLUMNS = (*_FILE_COLUMNS[CUSTOMERS], "store_format")
+
+
+def run_dimensions_job(lake: Lakehouse) -> None:
+    """Ingest newly landed customer and product files, then rewrite both silver tables."""
+    for source, columns in _FILE_COLUMNS.items():
+        ingest_landing(lake.landing(source), lake.bronze(source), columns)
+    refresh_silver_customers(lake)
+    refresh_silver_products(lake)
 
 
 def refresh_silver_customers(lake: Lakehouse) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from larder.plans.orders import ORDER_DATE
 from larder.session import scratch_folder
-from larder.sources.catalog import require_identifier
+from larder.sources.catalog import is_identifier, publish_schema, publish_table, require_identifier
 from larder.sources.extracts import EXTRACT_SCHEMAS, extract_path
 from larder.sources.files import Location
 from larder.sources.snapshots import Layout
@@ -27,6 +27,8 @@ BRONZE_EXTRACTS = {
     PRICES: "raw_prices",
 }
 
+LAYERS = ("bronze", "silver", "gold")
+
 BY_ORDER_MONTH = Layout(month_of=ORDER_DATE)
 BY_ORDER_DATE = Layout(month_of=ORDER_DATE, cluster_by=(ORDER_DATE,))
 
@@ -79,9 +81,31 @@ class Lakehouse:
         return f"{self.landing_root}/{require_identifier(source, 'source')}"
 
     def table(self, layer: str, name: str, layout: Layout = Layout()) -> Table:
+        require_identifier(layer, "layer")
         path = f"{self.home}/{layer}/{require_identifier(name, 'table')}"
         return Table(self.spark, path, f"{self.catalog}.{layer}.{name}", layout)
 
+    def tables(self) -> list[Table]:
+        """All tables that exist."""
+        found = [
+            self.table(layer, name)
+            for layer in LAYERS
+            for name in sorted(Location(self.spark, f"{self.home}/{layer}").child_names())
+            if is_identifier(name)
+        ]
+        return [table for table in found if table.exists()]
+
+    def publish(self) -> None:
+        """Offer each table's current version to SQL as ``<environment>_<catalog>_<layer>.<name>``.
+
+        Spark's own catalog has only two levels, and all environments may share it.
+        """
+        for table in self.tables():
+            _, layer, name = table.name.split(".")
+            schema = f"{self.environment}_{self.catalog}_{layer}"
+            publish_schema(self.spark, schema, f"{self.home}/{layer}")
+            publish_table(table, f"{schema}.{name}")
+
     def bronze(self, source: str) -> Table:
         return self.table("bronze", source)
 

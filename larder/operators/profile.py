@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import parse_date
 from larder.functions.numbers import SIGNED_NUMBER, total
-from larder.functions.text import matches, quoted
+from larder.functions.text import allow_list, matches, quoted, unpadded
 from larder.operators.columns import union_all
 
-_WHITE_SPACE = " \t\r\n"
-
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``table_name``."""
@@ -44,7 +42,8 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_key(rows: DataFrame, key: str) -> DataFrame:
     """One row that tells how far a column is from being a key."""
     is_key, held = F.col(key).isNotNull(), F.col("count")
-    return rows.groupBy(key).count().agg(
+    rows_per_key = rows.groupBy(key).count()
+    return rows_per_key.agg(
         total(held).alias("row_count"),
         total(F.when(~is_key, held)).alias("null_keys"),
         F.count(key).alias("distinct_keys"),
@@ -56,7 +55,7 @@ def profile_key(rows: DataFrame, key: str) -> DataFrame:
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, padded values, exact distinct values and lengths of each text column."""
     value, held = F.col("value"), F.col("count")
-    trimmed = F.btrim(value, F.lit(_WHITE_SPACE))
+    trimmed = unpadded(value)
     values = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
     # A row of no weight for each column keeps it in the profile of an empty table.
     listed = rows.sparkSession.range(1, numPartitions=1).select(
@@ -75,22 +74,33 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def infer_types(rows: DataFrame, columns: Sequence[str], per: str) -> DataFrame:
-    """The narrowest type that all values of each text column fit, per group and, with null, overall."""
+    """The narrowest type of each text column, per group and, with a null group, overall."""
     value = F.col("value")
+    return (
+        rows.unpivot(per, list(columns), "column_name", "value")
+        .groupingSets([[per, "column_name"], ["column_name"]], per, "column_name")
+        .agg(F.count(value).alias("value_count"), _narrowest_type(value).alias("inferred_type"))
+    )
+
+
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast each text column to the narrowest type that loses none of its values."""
+    texts = {name: F.col(quoted(name)) for name in columns}
+    types = rows.agg(*map(_narrowest_type, texts.values())).first()
+    return rows.withColumns({name: texts[name].cast(kind) for name, kind in zip(texts, types)})
+
+
+def _narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of bigint, double, date and string that all non-null values fit."""
 
     def all_fit(fits: Column) -> Column:
-        return F.bool_and(F.when(value.isNotNull(), fits))
+        return F.bool_and(F.when(text.isNotNull(), fits))
 
-    inferred_type = (
-        F.when(all_fit(matches(value, "-?[0-9]{1,18}")), "bigint")
-        .when(all_fit(matches(value, SIGNED_NUMBER)), "double")
-        .when(all_fit(parse_date(value, ["yyyy-MM-dd"]).isNotNull()), "date")
-        .otherwise("string")
-    )
     return (
-        rows.unpivot(per, list(columns), "column_name", "value")
-        .groupingSets([[per, "column_name"], ["column_name"]], per, "column_name")
-        .agg(F.count(value).alias("value_count"), inferred_type.alias("inferred_type"))
+        F.when(all_fit(matches(text, "-?[0-9]{1,18}")), "bigint")
+        .when(all_fit(matches(text, SIGNED_NUMBER)), "double")
+        .when(all_fit(parse_date(text, ["yyyy-MM-dd"]).isNotNull()), "date")
+        .otherwise("string")
     )
 
 
@@ -102,7 +112,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
     """
     sketch = rows.stat.freqItems(list(columns), support=min_share / 2).first()
     candidates_only = rows.select(
-        *[F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, sketch)]
+        *[allow_list(F.col(name), found).alias(name) for name, found in zip(columns, sketch)]
     )
     counted = (
         candidates_only.unpivot([], list(columns), "key_column", "key_value")

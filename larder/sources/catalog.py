@@ -6,30 +6,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from larder.sources.files import literal_path
+from larder.sources.files import Location, literal_path
 from larder.sources.tables import Table
 
 
+class InvalidNameError(ValueError):
+    """A name would not be safe in SQL or as a folder name."""
+
+
+def is_identifier(name: str) -> bool:
+    """Whether a name is safe in SQL and as a folder name."""
+    return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
+
+
 def require_identifier(name: str, role: str) -> str:
-    """Return a name that is safe in SQL and as a folder name, or raise ``ValueError``."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{role} name {name!r} must be a letter, then letters, digits or '_'")
+    """Return a safe name, or raise an error that says what it was meant for."""
+    if not is_identifier(name):
+        rule = "a letter, then letters, digits or '_'"
+        raise InvalidNameError(f"{role} name {name!r} must be {rule}")
     return name
 
 
-def publish_table(table: Table) -> None:
-    """Point the catalog entry ``table.name`` at the table's current version.
+def publish_schema(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a schema whose tables lie in ``folder``, unless it exists."""
+    location = str(Location(spark, folder)).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def publish_table(table: Table, name: str | None = None) -> None:
+    """Point a catalog entry, by default ``table.name``, at the table's current version.
 
     The entry is external, so replacing it touches no files. A managed table that happens to have
     the name would lose its data, and is refused.
     """
-    spark, catalog = table.spark, table.spark.catalog
-    if catalog.tableExists(table.name):
-        if catalog.getTable(table.name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{table.name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {table.name}")
+    name, catalog = name or table.name, table.spark.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} exists and is not an external table")
+        table.spark.sql(f"DROP TABLE {name}")
     catalog.createTable(
-        table.name, _location(table), "parquet", table.snapshot().schema, recursiveFileLookup="true"
+        name, _location(table), "parquet", table.snapshot().schema, recursiveFileLookup="true"
     )
 
 
@@ -46,5 +62,6 @@ def _location(table: Table) -> str:
     paths = table.data_paths()
     if len(paths) == 1:
         return literal_path(paths[0])
-    folders = ",".join(posixpath.relpath(path, table.path) for path in paths)
-    return f"{literal_path(table.path)}/{{{folders}}}"
+    parent = posixpath.commonprefix(paths).rpartition("/")[0]
+    folders = ",".join(literal_path(path.removeprefix(f"{parent}/")) for path in paths)
+    return f"{literal_path(parent)}/{{{folders}}}"

@@ -11,6 +11,7 @@ from larder.sources.csv_files import utc_now
 from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.sources.files import literal_path
 from larder.sources.listing import list_parquet_files
+from larder.sources.tables import Table
 from larder.warehouse.export import current_files_folder
 from larder.warehouse.history import with_load_state
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
@@ -19,7 +20,9 @@ _LOG_SCHEMA = EXTRACT_SCHEMAS["load_log"]
 _LOG_VERSION = "load log version"
 
 
-def run_load_job(warehouse: Warehouse, force: bool = False, replace: bool = False) -> dict[str, int]:
+def run_load_job(
+    warehouse: Warehouse, force: bool = False, replace: bool = False
+) -> dict[str, int]:
     """Load the four staged folders, and return the rows added to each table.
 
     Args:
@@ -37,6 +40,17 @@ def run_load_job(warehouse: Warehouse, force: bool = False, replace: bool = Fals
     return dict(zip(SOURCE_SCHEMAS, added))
 
 
+def load_log(warehouse: Warehouse, name: str) -> DataFrame:
+    """One row per attempt to load a file into the named table."""
+    if version := warehouse.source(name).progress.get(_LOG_VERSION):
+        return _log_table(warehouse, name).read(version)
+    return no_rows(warehouse.spark, _LOG_SCHEMA)
+
+
+def _log_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(warehouse.schema, f"{name}_load_log")
+
+
 class Loader:
     """Loads one warehouse table, which it creates if absent, and keeps the log of its loads.
 
@@ -49,15 +63,13 @@ class Loader:
         self._warehouse = warehouse
         self._name = name
         self._files_per_step = files_per_step
-        self._log = warehouse.table(warehouse.schema, f"{name}_load_log")
+        self._log = _log_table(warehouse, name)
         self.table = warehouse.source(name)
         self.table.create(SOURCE_SCHEMAS[name])
 
     def history(self) -> DataFrame:
         """One row per attempt to load a file."""
-        if version := self.table.progress.get(_LOG_VERSION):
-            return self._log.read(version)
-        return no_rows(self.table.spark, _LOG_SCHEMA)
+        return load_log(self._warehouse, self._name)
 
     def load(self, force: bool = False) -> int:
         """Append the staged files not yet loaded, or with ``force`` all; return the rows added.
@@ -66,13 +78,15 @@ class Loader:
         published on its own, so that a stopped load of a large folder keeps what it has done.
         """
         folder = current_files_folder(self._warehouse, self._name)
-        files = list_parquet_files(self.table.spark, folder).withColumn("table_name", F.lit(self._name))
+        files = list_parquet_files(self.table.spark, folder)
+        files = files.withColumn("table_name", F.lit(self._name))
         if not force and _LOG_VERSION in self.table.progress:
             files = with_load_state(files, self.history()).where("must_load")
         files = materialize(files)
         added, last_path = 0, ""
         while True:
-            step = files.where(F.col("path") > last_path).orderBy("path").limit(self._files_per_step)
+            waiting = files.where(F.col("path") > last_path)
+            step = waiting.orderBy("path").limit(self._files_per_step)
             paths = [row.path for row in step.collect()]
             if paths:
                 added += self._load_step(step.withColumn("forced", F.lit(force)), paths)

@@ -1,4 +1,4 @@
-"""Building the star schema: staging views over the loaded tables, and mart tables over the views."""
+"""Building the star schema: staging views over the loaded tables, and marts over the views."""
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -41,6 +41,14 @@ def build_models(warehouse: Warehouse) -> None:
     build_marts(warehouse, publish_staging(warehouse), MART_MODELS)
 
 
+def publish_models(warehouse: Warehouse) -> None:
+    """Offer the models that an earlier session built to SQL, for catalogs that do not last."""
+    publish_staging(warehouse)
+    warehouse.create_namespace(MARTS)
+    for name in MART_MODELS:
+        publish_table(mart_table(warehouse, name))
+
+
 def staging_view(warehouse: Warehouse, source: str) -> str:
     """The catalog name of a source's staging view."""
     return f"{warehouse.namespace(STAGING)}.stg_{source}"
@@ -127,7 +135,8 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: one row per order line, with the year's price and the revenue."""
     layers = open_layers(spark, data_dir)
-    return scratch_mart(spark, FACT, orders=layers.silver_orders, pricing=layers.yearly_prices).read()
+    fact = scratch_mart(spark, FACT, orders=layers.silver_orders, pricing=layers.yearly_prices)
+    return fact.read()
 
 
 def warehouse_models_build(spark: SparkSession, data_dir: str) -> DataFrame:

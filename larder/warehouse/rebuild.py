@@ -17,7 +17,7 @@ from larder.warehouse.models import MART_MODELS, build_models, mart_table, stagi
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
 
 
-def rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
+def run_rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
     """Drop the derived tables and build them again from bronze, which is left as it is.
 
     Every rebuild starts from nothing, so one that was stopped can simply be started again. The
@@ -83,5 +83,5 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every layer after rebuilding all of them from the extracts."""
     lake = Lakehouse.scratch(spark).adopt_extracts(data_dir, *BRONZE_EXTRACTS)
     warehouse = Warehouse.scratch(spark)
-    rebuild(lake, warehouse)
+    run_rebuild(lake, warehouse)
     return reconcile_counts(lake, warehouse)

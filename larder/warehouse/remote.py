@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
+from pyspark.sql import DataFrame, SparkSession
+
 from larder.operators.columns import conform
 from larder.warehouse.export import exported
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse, required_settings
@@ -39,13 +41,37 @@ class Connection:
         options = {**required_settings(_VARIABLES, environment), **extra}
         return cls(environment.get(_FORMAT_VARIABLE, "jdbc"), options)
 
+    def row_count(self, spark: SparkSession, table: str) -> int:
+        """The rows of an outside table, counted by the warehouse itself."""
+        reader = spark.read.format(self.format).options(**self.options)
+        return int(reader.load(query=f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
+
+    def write(self, rows: DataFrame, table: str, replace: bool) -> None:
+        """Add rows to an outside table from the executors, emptying it first if asked to."""
+        writer = rows.write.format(self.format).options(**{"truncate": "true", **self.options})
+        writer.save(mode="overwrite" if replace else "append", dbtable=table)
+
+
+class IncompleteCopyError(RuntimeError):
+    """An outside table has not gained exactly the rows that were sent."""
+
 
-def run_push_job(warehouse: Warehouse, connection: Connection) -> None:
-    """Append the current exports to the outside tables ``<database>.<schema>.<name>``.
+def run_push_job(
+    warehouse: Warehouse, connection: Connection, replace: bool = False
+) -> dict[str, int]:
+    """Copy the current exports into the existing outside tables ``<database>.<schema>.<name>``.
 
-    The executors write in parallel. An export is a full copy, so the outside tables should be empty.
+    Each task commits its own rows, so one that is run again after the loss of its executor can
+    send them twice. The outside counts are therefore checked, and a push with ``replace``, which
+    empties each table first, puts any difference right. Returns the rows copied to each table.
     """
+    copied = {}
     for name, schema in SOURCE_SCHEMAS.items():
+        table = f"{warehouse.database}.{warehouse.schema}.{name}"
         rows = conform(exported(warehouse, name).read(), schema)
-        writer = rows.write.format(connection.format).options(**connection.options)
-        writer.save(mode="append", dbtable=f"{warehouse.database}.{warehouse.schema}.{name}")
+        kept = 0 if replace else connection.row_count(warehouse.spark, table)
+        connection.write(rows, table, replace)
+        copied[name] = connection.row_count(warehouse.spark, table) - kept
+        if copied[name] != (sent := rows.count()):
+            raise IncompleteCopyError(f"{table} gained {copied[name]} rows instead of {sent}")
+    return copied

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from larder.session import scratch_folder
-from larder.sources.catalog import require_identifier
+from larder.sources.catalog import publish_schema, require_identifier
 from larder.sources.extracts import INGEST_SCHEMA
 from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
@@ -40,7 +40,9 @@ class MissingSettingsError(LookupError):
     """Environment variables that a job needs are unset or empty."""
 
 
-def required_settings(variables: Mapping[str, str], environment: Mapping[str, str]) -> dict[str, str]:
+def required_settings(
+    variables: Mapping[str, str], environment: Mapping[str, str]
+) -> dict[str, str]:
     """The value of each setting's variable. An error names all that are missing, not just one."""
     if missing := [name for name in variables.values() if not environment.get(name)]:
         raise MissingSettingsError(f"set {', '.join(missing)}")
@@ -76,7 +78,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse under a name of its own, whose files last as long as the application."""
+        """An empty warehouse under a name of its own, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}")
 
     def staged_folder(self, name: str) -> str:
@@ -86,8 +88,7 @@ class Warehouse:
         return f"{self.database}_{schema}"
 
     def create_namespace(self, schema: str) -> None:
-        location = self._folder(schema).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(schema)} LOCATION '{location}'")
+        publish_schema(self.spark, self.namespace(schema), self._folder(schema))
 
     def table(self, schema: str, name: str, layout: Layout = Layout()) -> Table:
         path = f"{self._folder(schema)}/{require_identifier(name, 'table')}"

@@ -9,22 +9,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from larder.sources.extracts import EXTRACT_SCHEMAS, extract_path
+from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
 
+SPECS = SqlSpecs(LIBRARY_FOLDER)
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement in DuckDB, with each extract as a view."""
+
+def expected_rows(name: str, data_dir: str, specs: SqlSpecs = SPECS) -> pa.Table:
+    """The result of the named statement in DuckDB, with each extract as a view."""
     with duckdb.connect() as connection:
-        for name in EXTRACT_SCHEMAS:
-            path = Path(extract_path(data_dir, name))
+        for extract in EXTRACT_SCHEMAS:
+            path = Path(extract_path(data_dir, extract))
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
-        return connection.sql(statement).to_arrow_table()
+            connection.read_parquet(str(files)).create_view(extract)
+        return connection.sql(specs.statement(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any order; sums may differ in their last digits."""
     computed = actual.toArrow()
-    assert [(f.name, f.type) for f in computed.schema] == [(f.name, f.type) for f in expected.schema]
+    assert computed.column_names == expected.column_names
+    assert computed.schema.types == expected.schema.types
     assert computed.num_rows == expected.num_rows
     doubles = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
     exact = [name for name in expected.column_names if name not in doubles]
@@ -38,4 +42,4 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         else:
             same = same & pc.equal(computed[name], expected[name]).fill_null(True).to_numpy()
         first = np.flatnonzero(~same)[:3]
-        assert same.all(), (name, computed.take(first).to_pylist(), expected.take(first).to_pylist())
+        assert same.all(), (name, [rows.take(first).to_pylist() for rows in (computed, expected)])

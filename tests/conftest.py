@@ -24,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "larder tests",
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

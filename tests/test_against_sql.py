@@ -6,11 +6,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from larder.cli import find_queries
-from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
-from tests.comparison import assert_same_rows, run_sql
+from larder.queries import find_queries
+from tests.comparison import SPECS, assert_same_rows, expected_rows
 
-SPECS = SqlSpecs(LIBRARY_FOLDER)
 QUERIES = find_queries()
 
 # Estimates and layouts have no single right result, and are tested by their properties instead.
@@ -32,7 +30,7 @@ def comparisons(
     """The selected comparisons, run a few at a time since each leaves most cores idle."""
 
     def compare(name: str, data: str) -> None:
-        expected = run_sql(SPECS.statement(name), data_dirs[data])
+        expected = expected_rows(name, data_dirs[data])
         assert_same_rows(QUERIES[name](spark, data_dirs[data]), expected)
 
     selected = [

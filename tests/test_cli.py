@@ -1,15 +1,16 @@
 """The command line, from extracts to checked marts."""
 
+import uuid
+
 import pytest
 
 from larder.cli import main
-from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
+from larder.lakehouse import CUSTOMERS
+from larder.sources.extracts import extract_path, read_extract
 from larder.warehouse.checks import report_table
 from larder.warehouse.rebuild import reconcile_counts
-from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import stopped_before_publishing
-
-SPECS = SqlSpecs(LIBRARY_FOLDER)
+from tests.comparison import assert_same_rows, expected_rows
+from tests.helpers import bag, frame, stopped_before_publishing
 
 
 @pytest.fixture
@@ -20,8 +21,20 @@ def place(lake, warehouse, monkeypatch) -> list[str]:
     return ["--root", lake.root, "--environment", lake.environment]
 
 
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Run a command and return the result that it wrote."""
+
+    def run(*arguments: str):
+        out = str(tmp_path / uuid.uuid4().hex)
+        assert main([*arguments, "--out", out]) == 0
+        return spark.read.parquet(out)
+
+    return run
+
+
 def test_stopped_rebuild_is_started_again_and_reports_read_its_tables(
-    spark, lake, warehouse, place, data_dirs, tmp_path
+    spark, lake, warehouse, place, data_dirs, result_of
 ):
     extracts = data_dirs["odd"]
     assert main(["adopt", *place, "--data", extracts]) == 0
@@ -29,14 +42,53 @@ def test_stopped_rebuild_is_started_again_and_reports_read_its_tables(
     with stopped_before_publishing(report_table(warehouse)):
         main(["rebuild", *place])
     assert main(["rebuild", *place]) == 0
-    assert_same_rows(reconcile_counts(lake, warehouse), run_sql(SPECS.statement("full_rebuild"), extracts))
+    assert_same_rows(reconcile_counts(lake, warehouse), expected_rows("full_rebuild", extracts))
 
     assert main(["checks"]) == 1
-    assert_same_rows(report_table(warehouse).read(), run_sql(SPECS.statement("mart_checks"), extracts))
+    assert_same_rows(report_table(warehouse).read(), expected_rows("mart_checks", extracts))
+
+    cube = result_of("query", "revenue_cube", "--data", lake.home)
+    assert_same_rows(cube, expected_rows("revenue_cube", extracts))
+    for name, table in {
+        "silver_orders": "test_retail_silver.orders",
+        "mart_fact_orders": f"{warehouse.database}_marts.mart_fact_orders",
+    }.items():
+        rows = result_of("sql", f"SELECT * FROM {table}", "--warehouse", *place)
+        assert_same_rows(rows, expected_rows(name, extracts))
+    loaded = result_of("loads", "orders").groupBy().sum("row_count")
+    assert bag(loaded) == bag([(lake.silver_orders().read().count(),)])
+
+
+def test_sql_sees_adopted_and_appended_rows_together(spark, lake, place, data_dirs, result_of):
+    extracts = data_dirs["sample"]
+    lake.adopt_extracts(extracts, CUSTOMERS)
+    updates = extract_path(extracts, "customer_updates")
+    assert main(["append", "bronze.customers", "--data", updates, *place]) == 0
+    rows = result_of("sql", "SELECT * FROM test_retail_bronze.customers", *place)
+    expected = expected_rows("append_evolving", extracts)
+    assert_same_rows(rows.select(expected.column_names), expected)
+    described = result_of("describe", "bronze.customers", *place)
+    nulls = dict(described.select("column_name", "null_count").collect())
+    assert nulls["customer_name"] >= read_extract(spark, extracts, "customer_updates").count()
+
+
+def test_versions_can_be_listed_compared_and_restored(lake, place, result_of, capsys):
+    def printed(*arguments: str) -> list[list[str]]:
+        assert main([*arguments, *place]) == 0
+        return [line.split() for line in capsys.readouterr().out.splitlines()]
 
-    out = str(tmp_path / "cube")
-    assert main(["query", "revenue_cube", "--data", lake.home, "--out", out]) == 0
-    assert_same_rows(spark.read.parquet(out), run_sql(SPECS.statement("revenue_cube"), extracts))
+    table = lake.table("gold", "notes")
+    for note in ("first", "second"):
+        table.overwrite(frame("id int, note string", [(1, note)]))
+    changes = result_of("changes", "gold.notes", *place, "--since", "1", "--keys", "id")
+    assert bag(changes) == bag([(1, "first", "update_preimage"), (1, "second", "update_postimage")])
+    assert [line[:2] for line in printed("tables")] == [["retail.gold.notes", "2"]]
+    assert printed("unused", "--keep", "1") == [f"{table.path}/v000001/rows".split()]
+    assert printed("drop", "gold.notes") == printed("tables") == []
+    printed("restore", "gold.notes", "1")
+    assert bag(table.read()) == bag([(1, "first")])
+    operations = [line[-1] for line in printed("history", "gold.notes", "--last", "3")]
+    assert operations == ["restore", "drop", "overwrite"]
 
 
 def test_missing_settings_and_tables_are_reported_without_a_trace(lake, caplog):
@@ -44,6 +96,8 @@ def test_missing_settings_and_tables_are_reported_without_a_trace(lake, caplog):
     assert "LARDER_WAREHOUSE_ROOT" in caplog.text
     assert main(["gold", "--root", lake.root]) == 1
     assert "retail.silver.orders does not exist" in caplog.text
+    assert main(["drop", "../silver.orders", "--root", lake.root]) == 1
+    assert "layer name" in caplog.text
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

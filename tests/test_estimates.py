@@ -17,8 +17,7 @@ from larder.analytics.products import category_suggestions, quantity_quantiles,
 from larder.layers import Layers
 from larder.plans.products import clean_products
 from larder.session import materialize
-from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
-from tests.comparison import run_sql
+from tests.comparison import expected_rows
 from tests.helpers import bag, bronze, frame, session_settings
 
 LINES = "order_id string, order_placement_date date, customer_id string, product_id string, order_qty double"
@@ -40,7 +39,7 @@ def lines(request, spark, data_root, data_dirs) -> DataFrame:
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_active_customers_are_close_to_the_exact_counts(spark, data_dirs, data):
-    exact = run_sql(SqlSpecs(LIBRARY_FOLDER).statement("active_customers"), data_dirs[data]).to_pandas()
+    exact = expected_rows("active_customers", data_dirs[data]).to_pandas()
     both = to_pandas(approx_active_customers(spark, data_dirs[data])).merge(exact, how="outer")
     assert len(both) == len(exact)
     assert ((both.customer_estimate - both.customers).abs() <= np.maximum(1, 0.03 * both.customers)).all()

@@ -2,10 +2,11 @@
 
 import hashlib
 import os
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from larder.operators.profile import with_inferred_types
 from larder.plans.prices import PRICE_FILE_COLUMNS
 from larder.sources.csv_files import parse_csv_documents, read_csv_drop
 from larder.sources.extracts import read_extract
@@ -104,6 +105,13 @@ def test_price_files_read_the_same_from_a_folder_as_from_a_table(spark, data_dir
     assert bag(from_folder.drop("read_timestamp")) == bag(from_table.drop("read_timestamp"))
 
 
+def test_drop_can_be_typed_from_its_values(spark, tmp_path):
+    land(tmp_path, {"1.csv": "a,b,c,d\n1,2025-01-01,1,1", "2.csv": "a,b,c,d\n-2,,0.5,1e3"})
+    typed = with_inferred_types(read_csv_drop(spark, str(tmp_path), "abcd"), "abcd").select(*"abcd")
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "date", "double", "string"]
+    assert bag(typed) == bag([(1, date(2025, 1, 1), 1.0, "1"), (-2, None, 0.5, "1e3")])
+
+
 def test_listing_shows_every_file_of_the_root_or_of_one_folder(spark, tmp_path):
     files = {"orders/empty.csv": "", "orders/_é 1%.gz": "é\r\n", "prices/old/.a": "x", "top.txt": "x"}
     root = tmp_path / "drop zone"

@@ -2,7 +2,11 @@
 
 import pytest
 
-from larder.jobs.dimensions import refresh_silver_customers, refresh_silver_products
+from larder.jobs.dimensions import (
+    refresh_silver_customers,
+    refresh_silver_products,
+    run_dimensions_job,
+)
 from larder.jobs.gold import repair_gold_lines, run_gold_job, run_gold_lines_job, run_nightly
 from larder.jobs.orders import append_orders, release_quarantine, run_orders_job
 from larder.jobs.pricing import run_pricing_job
@@ -135,6 +139,16 @@ def test_changed_dimension_rewrites_only_the_months_that_refer_to_it(shop):
     assert months_rewritten_after(2, (1, "kiosk", "Bengaluru")) == {202501}
 
 
+def test_lakehouse_can_start_from_landed_dimension_files(lake):
+    land(lake.landing(CUSTOMERS), {"1.csv": "customer_id,customer_name,city\n1,kiosk,NewDelhi"})
+    run_dimensions_job(lake)
+    land(lake.landing(CUSTOMERS), {"0.csv": "CITY,customer_id,customer_name\nHyderbad,1,gym"})
+    land(lake.landing(PRODUCTS), {"1.csv": "product_id,product_name,category\n20,Bar,energy bars"})
+    run_dimensions_job(lake)
+    assert bag(lake.silver_customers().read().select("customer")) == bag([("Gym-Hyderabad",)])
+    assert bag(lake.silver_products().read().select("division")) == bag([("Nutrition Bars",)])
+
+
 def test_gold_refuses_a_dimension_that_would_multiply_lines(shop):
     shop.silver_products().append(shop.silver_products().read())
     for job in (run_gold_job, run_gold_lines_job):

@@ -12,12 +12,9 @@ from larder.jobs.orders import clustered_orders
 from larder.operators.layout import cluster
 from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
-from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, expected_rows
 from tests.helpers import bag, frame
 
-SPECS = SqlSpecs(LIBRARY_FOLDER)
-
 
 def with_files(table: Table) -> DataFrame:
     return table.read().withColumn("data_file", F.col("_metadata.file_path"))
@@ -37,7 +34,7 @@ def mean_reach(rows: pd.DataFrame, column: str) -> float:
 
 def test_clustered_orders_are_silver_in_separate_date_ranges(spark, data_dirs):
     stored = clustered_orders(spark, data_dirs["sample"], files=60)
-    expected = run_sql(SPECS.statement("silver_orders"), data_dirs["sample"])
+    expected = expected_rows("silver_orders", data_dirs["sample"])
     assert_same_rows(stored.drop("data_file"), expected.select(stored.columns[:-1]))
     assert_separate_ranges(stored, "order_placement_date", min_files=60)
 
@@ -61,7 +58,7 @@ def test_value_with_a_third_of_the_rows_is_spread_over_files(spark):
 
 def test_zordered_gold_is_narrow_in_date_and_customer(spark, data_dirs):
     stored = zorder_gold(spark, data_dirs["sample"])
-    expected = run_sql(SPECS.statement("gold_fact_orders"), data_dirs["sample"])
+    expected = expected_rows("gold_fact_orders", data_dirs["sample"])
     assert_same_rows(stored.drop("data_file"), expected)
     rows = stored.toArrow().to_pandas()
     sizes = rows.data_file.value_counts()

@@ -7,10 +7,9 @@ import pytest
 from larder.lakehouse import ORDERS
 from larder.layers import Layers
 from larder.sources.extracts import EXTRACT_SCHEMAS
-from larder.sql_specs import LIBRARY_FOLDER, SqlSpecs
 from larder.streaming import orders, sinks
 from larder.streaming.orders import OrderStreams
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, expected_rows
 from tests.helpers import bronze, frame
 from tests.odd_extracts import odd_extracts
 
@@ -61,10 +60,9 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, lake, data_
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         stop_after_each_write(patch)
         run()
-    specs = SqlSpecs(LIBRARY_FOLDER)
-    assert_same_rows(run().read(), run_sql(specs.statement(name), data_dirs["odd"]))
+    assert_same_rows(run().read(), expected_rows(name, data_dirs["odd"]))
     if name == "stream_silver_orders":
-        held = run_sql(specs.statement("orders_quarantine"), data_dirs["odd"])
+        held = expected_rows("orders_quarantine", data_dirs["odd"])
         assert_same_rows(lake.quarantine().read(), held)
 
 

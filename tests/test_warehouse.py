@@ -5,13 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from larder.sources.catalog import publish_table
 from larder.warehouse.export import export, exported
 from larder.warehouse.load import Loader, run_load_job
 from larder.warehouse.models import FACT, build_models, mart_table
-from larder.warehouse.remote import Connection, run_push_job
 from larder.warehouse.restatement import restate_revenue
 from larder.warehouse.settings import MARTS, MissingSettingsError, Warehouse
 from tests.helpers import arrow_table, bag, frame, land, stopped_before_publishing
@@ -118,23 +116,3 @@ def test_publishing_never_replaces_a_managed_table(spark, warehouse):
     spark.sql(f"CREATE VIEW {table.name} AS SELECT 7")
     with pytest.raises(FileExistsError):
         publish_table(table)
-
-
-def test_push_hands_each_export_to_the_connector(warehouse, monkeypatch):
-    # The address and the credentials are made up for the test.
-    environment = {
-        "LARDER_REMOTE_URL": "jdbc:example://warehouse.invalid",
-        "LARDER_REMOTE_USER": "loader",
-        "LARDER_REMOTE_PASSWORD": "made-up",
-        "LARDER_REMOTE_OPTION_ROLE": "writer",
-    }
-    connection = Connection.from_environment(environment)
-    assert (connection.format, connection.options["role"]) == ("jdbc", "writer")
-    assert "made-up" not in repr(connection)
-    saved = {}
-    monkeypatch.setattr(
-        DataFrameWriter, "save", lambda writer, mode, dbtable: saved.update({dbtable: writer._df.count()})
-    )
-    export_all(warehouse, 1.0)
-    run_push_job(warehouse, connection)
-    assert saved[f"{warehouse.database}.raw.orders"] == 2 and len(saved) == 4
