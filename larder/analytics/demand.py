@@ -32,10 +32,10 @@ def trailing_demand(lines: DataFrame) -> DataFrame:
 def forecast_weekly_units(
     lines: DataFrame, held_out_weeks: int = HORIZON_WEEKS, half_lives: Sequence[float] = HALF_LIVES
 ) -> DataFrame:
-    """Forecast four weeks of each product's units, from all lines but the latest ``held_out_weeks``.
+    """Forecast four weeks of each product's units, without the latest ``held_out_weeks``.
 
     Weeks are counted back from the latest order date. With none held out, the forecast is of the
-    future. Beside it stand ``actual_units`` and ``baseline_units``, the mean of the last four weeks.
+    future. Beside it stand ``actual_units`` and ``baseline_units``, the last four weeks' mean.
 
     Most products sell too rarely for their own last weeks to say much. So the recent level of all
     sales is shared out among the products, each by its smoothed rate of lines times its typical
@@ -85,7 +85,7 @@ def _units(first_age: int, weeks: int) -> Column:
 
 
 def _weight(start: int, half_life: float) -> Column:
-    """Aggregate: a product's claim on a week's sales, judged from the weeks of age ``start`` or more.
+    """Aggregate: a product's claim on a week's sales, from the weeks of age ``start`` or more.
 
     The rate counts only weeks since the product's first line. The size is a geometric mean, which a
     mistyped quantity barely moves.

@@ -21,7 +21,7 @@ def periods_of_prices(prices: DataFrame) -> DataFrame:
 
 
 def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the ``gross_price`` in force on each line's date and its ``price_date``; null if none was."""
+    """Add the ``gross_price`` in force on each line's date, if any, and its ``price_date``."""
     return as_of_join(lines, list_prices(prices), ["product_id"], ORDER_DATE, "price_date")
 
 

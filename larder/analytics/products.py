@@ -16,12 +16,17 @@ from larder.session import materialize
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def best_sellers(lines: DataFrame, customers: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def best_sellers(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, k: int = 10
+) -> DataFrame:
     """The ``k`` products with most units in each city and quarter. Only these get their name."""
     sold = (
         with_customer(lines, customers, "city")
         .groupBy("city", F.trunc(ORDER_DATE, "quarter").alias("quarter"), "product_id")
-        .agg(F.sum("order_qty").alias("units"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.sum("order_qty").alias("units"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
     )
     best = top_k(sold, k, [F.desc("units"), "product_id"], per=["city", "quarter"])
     return with_product(best, products, "product").select(

@@ -17,7 +17,7 @@ def _order_year() -> Column:
 
 
 def summarise_revenue(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals by year, division and city in all eight groupings; null marks what is totalled over."""
+    """Totals by year, division and city in all eight groupings; null stands for all values."""
     lines = with_product(with_customer(fact, customers, "city"), products, "division")
     dimensions = ("year", "division", "city")
     counts = {"line_count": F.count("*"), "priced_lines": F.count("price_inr")}
@@ -52,7 +52,7 @@ def growth_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def classify_products(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Rank each year's products by revenue, and class them by the share that those before them hold."""
+    """Rank each year's products by revenue, and class each by the share of those before it."""
     yearly = (
         fact.groupBy(_order_year(), "product_id")
         .agg(F.round(F.sum("revenue"), 4).alias("revenue"))
@@ -60,9 +60,8 @@ def classify_products(fact: DataFrame, a_percent: int = 80, b_percent: int = 95)
     )
     # Decimal sums are exact, so a class boundary does not depend on the order of addition.
     exact = F.col("revenue").cast("decimal(38, 4)")
-    ranked = running_totals(
-        yearly, ["year"], [F.desc("revenue"), "product_id"], {"revenue": exact, "products": F.lit(1)}
-    )
+    amounts = {"revenue": exact, "products": F.lit(1)}
+    ranked = running_totals(yearly, ["year"], [F.desc("revenue"), "product_id"], amounts)
     running, whole = F.col("running_revenue"), F.col("total_revenue")
     abc_class = (
         F.when((running - exact) * 100 < whole * a_percent, "A")
@@ -101,7 +100,9 @@ def split_revenue_change(fact: DataFrame) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema summarised by year, division and city, with every subtotal."""
     layers = open_layers(spark, data_dir)
-    return summarise_revenue(layers.mart_fact_orders, layers.silver_customers, layers.silver_products)
+    return summarise_revenue(
+        layers.mart_fact_orders, layers.silver_customers, layers.silver_products
+    )
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +117,5 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each product's yearly change in revenue is due to price, and how much to volume."""
+    """The parts of each product's yearly change in revenue that are due to price and to volume."""
     return split_revenue_change(open_layers(spark, data_dir).mart_fact_orders)

@@ -1,6 +1,7 @@
 WITH monthly AS (
     SELECT ifnull(division, 'Unassigned') AS division,
-        date_trunc('month', order_placement_date)::DATE AS month, coalesce(sum(revenue), 0) AS revenue
+        date_trunc('month', order_placement_date)::DATE AS month,
+        coalesce(sum(revenue), 0) AS revenue
     FROM ${mart_fact_orders} LEFT JOIN ${dim_products} USING (product_id)
     GROUP BY ALL
 )

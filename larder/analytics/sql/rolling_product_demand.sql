@@ -1,5 +1,7 @@
 WITH daily AS (
-    SELECT product_id, order_placement_date, sum(order_qty) AS units FROM ${silver_orders} GROUP BY ALL
+    SELECT product_id, order_placement_date, sum(order_qty) AS units
+    FROM ${silver_orders}
+    GROUP BY ALL
 )
 SELECT *, sum(units) OVER (calendar RANGE INTERVAL 6 DAY PRECEDING) AS units_7d,
     sum(units) OVER (calendar RANGE INTERVAL 27 DAY PRECEDING) AS units_28d,

@@ -87,7 +87,8 @@ def judge_daily_volume(bronze: DataFrame, weeks: int = 4, factor: float = 2.0) -
     )
     # From here on there is one row per day. Each also stands for the empty days that follow it.
     until = F.coalesce(F.date_sub(F.lead("seen_on").over(Window.orderBy("seen_on")), 1), "seen_on")
-    days = seen.withColumn("days", F.sequence("seen_on", until)).withColumn("day", F.explode("days"))
+    spans = seen.withColumn("until", until)
+    days = spans.withColumn("day", F.explode(F.sequence("seen_on", "until")))
     counts = [
         F.when(F.col("day") == F.col("seen_on"), F.col(name)).otherwise(0).alias(name)
         for name in ("file_count", "row_count")

@@ -30,7 +30,8 @@ def group_similar_customers(customers: DataFrame) -> DataFrame:
     comparable = shops.where(F.col("city").isNotNull() & (F.col("name") != ""))
     links = links_within_one_edit(comparable, "customer_id", "name", within="city")
     groups = linked_groups(shops.select("customer_id"), links)
-    return groups.withColumns({key: F.col(key).cast("string") for key in ("customer_id", "group_id")})
+    as_text = {key: F.col(key).cast("string") for key in ("customer_id", "group_id")}
+    return groups.withColumns(as_text)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def profile_keys(tables: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
 
 
 def find_orphans(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The customer and product ids that lines use but their dimension lacks, with what they ordered."""
+    """The customer and product ids that lines use but their dimension lacks, with their totals."""
     dimensions = {"customer_id": customers, "product_id": products}
     for key, dimension in dimensions.items():
         lines = lookup(lines, dimension.select(key, F.lit(True).alias("_known")), [key])
@@ -40,7 +40,8 @@ def find_orphans(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     unknown = lines.unpivot(
         ["order_id", ORDER_DATE, "order_qty"], list(dimensions), "key_column", "key_value"
     ).where(F.col("key_value").isNotNull())
-    is_placeholder = (F.col("key_column") == "product_id") & F.col("key_value").isin(*PLACEHOLDER_IDS)
+    is_product = F.col("key_column") == "product_id"
+    is_placeholder = is_product & F.col("key_value").isin(*PLACEHOLDER_IDS)
     return unknown.groupBy("key_column", "key_value").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),

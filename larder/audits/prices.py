@@ -7,6 +7,7 @@ from larder.functions.dates import year_text
 from larder.layers import open_layers
 from larder.operators.joins import lookup
 from larder.operators.ranking import exact_median
+from larder.plans.marts import build_fact
 from larder.plans.orders import LINE_KEY, ORDER_DATE
 from larder.plans.prices import YEARLY_KEY
 
@@ -36,7 +37,9 @@ def coverage_by_year(lines: DataFrame, yearly_prices: DataFrame) -> DataFrame:
     return years.select(F.row_number().over(earliest_first).alias("position"), "*")
 
 
-def explain_price_misses(lines: DataFrame, yearly_prices: DataFrame, products: DataFrame) -> DataFrame:
+def explain_price_misses(
+    lines: DataFrame, yearly_prices: DataFrame, products: DataFrame
+) -> DataFrame:
     """Per ordered product and year, the keys of the price that it finds, or why it finds none."""
     prices = yearly_prices.select(*YEARLY_KEY, "price_inr")
     is_known = products.select("product_id", F.lit(True).alias("is_known"))
@@ -104,5 +107,8 @@ def price_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> Dat
 
 
 def fact_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """The first rows of the priced fact by its key, and so the same ones on every run."""
-    return open_layers(spark, data_dir).mart_fact_orders.orderBy(*LINE_KEY).limit(rows)
+    """The first rows of the fact by its key, and so the same ones on every run."""
+    layers = open_layers(spark, data_dir)
+    # Pricing neither adds nor removes lines, so only the lines that are shown need a price.
+    first_lines = layers.silver_orders.orderBy(*LINE_KEY).limit(rows)
+    return build_fact(first_lines, layers.yearly_prices).orderBy(*LINE_KEY).limit(rows)

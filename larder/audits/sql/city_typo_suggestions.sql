@@ -9,7 +9,8 @@ WITH discarded AS (
     SELECT *, levenshtein(spelling, lower(served))::INT AS edits
     FROM (SELECT *, unnest(['Bengaluru', 'Hyderabad', 'New Delhi']) AS served FROM discarded)
 )
-SELECT city, row_count, customer_count, arg_min(served, edits) FILTER (edits <= 2) AS suggested_city,
+SELECT city, row_count, customer_count,
+    arg_min(served, edits) FILTER (edits <= 2) AS suggested_city,
     min(edits) FILTER (edits <= 2) AS distance
 FROM compared
 GROUP BY ALL

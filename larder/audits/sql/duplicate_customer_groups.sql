@@ -1,4 +1,4 @@
--- Compares every pair in a city. DuckDB counts edits in bytes, so that count only narrows the pairs.
+-- Compares every pair in a city. DuckDB counts edits in bytes, which only narrows the pairs.
 WITH RECURSIVE shops AS (
     SELECT customer_id::BIGINT AS id, city,
         nullif(regexp_replace(lower(customer_name), '[ \t]', '', 'g'), '') AS name
@@ -7,7 +7,8 @@ WITH RECURSIVE shops AS (
 ), near AS MATERIALIZED (
     SELECT a.id AS own, b.id AS other, a.name AS x, b.name AS y
     FROM shops a JOIN shops b USING (city)
-    WHERE CASE WHEN abs(length(a.name) - length(b.name)) <= 1 THEN levenshtein(a.name, b.name) <= 4 END
+    WHERE CASE WHEN abs(length(a.name) - length(b.name)) <= 1
+        THEN levenshtein(a.name, b.name) <= 4 END
 ), links AS MATERIALIZED (
     SELECT own, other FROM near
     WHERE list_bool_or([

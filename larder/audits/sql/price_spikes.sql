@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT product_id, month, gross_price,
         (
-            quantile_disc(gross_price, 0.5) OVER product - quantile_disc(-gross_price, 0.5) OVER product
+            quantile_disc(gross_price, 0.5) OVER product
+            - quantile_disc(-gross_price, 0.5) OVER product
         ) / 2 AS median_price
     FROM ${silver_prices}
     WHERE gross_price > 0

@@ -1,6 +1,7 @@
 WITH cells AS (
     FROM raw_orders UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (order_id, order_placement_date, customer_id, product_id, order_qty)
+        value FOR column_name
+        IN (order_id, order_placement_date, customer_id, product_id, order_qty)
     )
 ), profiled (column_name) AS (
     VALUES ('order_id'), ('order_placement_date'), ('customer_id'), ('product_id'), ('order_qty')

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_name, min(read_timestamp) AS first_read, count(*) AS row_count,
-        list_sort(list([order_id, order_placement_date, customer_id, product_id, order_qty])) AS sent
+        list_sort(list([order_id, order_placement_date, customer_id, product_id, order_qty]))
+            AS sent
     FROM raw_orders
     GROUP BY file_name
 )

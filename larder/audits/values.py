@@ -32,11 +32,14 @@ def unreadable_dates(bronze_orders: DataFrame, bronze_prices: DataFrame) -> Data
 
 
 def suggest_cities(bronze_customers: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The city spellings that cleaning discards, each with the served city it is close to, if any."""
+    """The city spellings that cleaning discards, each with any served city that is close."""
     discarded = (
         bronze_customers.where(~F.col("city").isin(*CITIES, *CITY_TYPOS))
         .groupBy("city")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
     )
     spelling = F.lower(F.trim("city"))
     nearest = F.least(
@@ -71,4 +74,5 @@ def city_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of the waiting price drop, which show the files that force one to text."""
-    return infer_types(open_layers(spark, data_dir).next_bronze_prices, PRICE_FILE_COLUMNS, "file_name")
+    drop = open_layers(spark, data_dir).next_bronze_prices
+    return infer_types(drop, PRICE_FILE_COLUMNS, "file_name")

@@ -1,5 +1,6 @@
 SELECT order_id, order_placement_date, customer_id, product_id, order_qty,
-    reason IS DISTINCT FROM 'bad_customer' AS is_valid_customer, read_timestamp, file_name, file_size
+    reason IS DISTINCT FROM 'bad_customer' AS is_valid_customer,
+    read_timestamp, file_name, file_size
 FROM ${parsed_orders}
 WHERE order_qty > 0
 QUALIFY 1 = row_number() OVER (

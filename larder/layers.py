@@ -68,7 +68,8 @@ class Layers:
 
     @cached_property
     def mart_fact_orders(self) -> DataFrame:
-        return build_fact(staged("orders", self.silver_orders), staged("pricing", self.yearly_prices))
+        orders = staged("orders", self.silver_orders)
+        return build_fact(orders, staged("pricing", self.yearly_prices))
 
 
 class StoredLayers(Layers):

@@ -67,10 +67,8 @@ def _meetings_set_aside(
     met: DataFrame, aside: DataFrame, in_large: DataFrame, basket: list[str]
 ) -> DataFrame:
     """One count for each basket that holds a pair of ``met`` but was set aside by either item."""
-    both_ways = F.array(
-        *[F.struct(F.col(a).alias("item"), F.col(b).alias("partner")) for a, b in (_PAIR, _PAIR[::-1])]
-    )
-    probes = met.select(*_PAIR, F.inline(both_ways)).join(aside, "item")
+    both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias("item", "partner")
+    probes = met.select(*_PAIR, both_ways).join(aside, "item")
     partners = in_large.select(*basket, F.col("item").alias("partner"))
     shared = probes.join(partners, [*basket, "partner"], "left_semi").select(*_PAIR, *basket)
     return shared.distinct().select(*_PAIR, F.lit(1).alias("pair_baskets"))

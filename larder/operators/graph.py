@@ -32,7 +32,8 @@ def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(_oriented(links.toDF("high", "low")))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    sizes = links.groupBy(F.col("low").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    stars = links.groupBy(F.col("low").alias("group_id"))
+    sizes = stars.agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(ids, links.withColumnRenamed("high", id_column), [id_column]).select(
         id_column, F.coalesce("low", id_column).alias("group_id")
     )

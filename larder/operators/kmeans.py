@@ -77,7 +77,9 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _farthest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[float] | None:
+def _farthest(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray
+) -> list[float] | None:
     """The point farthest from any centre, unless all points lie on one."""
     distance = F.array_min(_distances(features, centres))
     gap, *point = points.agg(F.max(F.struct(distance, *features))).first()[0]
@@ -85,11 +87,12 @@ def _farthest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied cell. Outer cells take the outliers."""
+    """The mean and number of the points in each occupied cell. Outer cells take the outliers."""
     steps = int(_GRID_CELLS ** (1 / len(features)) + 1e-9) - 2
     bounds = (F.lit(-_GRID_REACH), F.lit(_GRID_REACH), F.lit(steps))
     cell = [F.width_bucket(feature, *bounds) for feature in features]
-    summary = sorted(points.groupBy(*cell).agg(_mean(features), F.count("*").alias("size")).collect())
+    occupied = points.groupBy(*cell).agg(_mean(features), F.count("*").alias("size"))
+    summary = sorted(occupied.collect())
     return np.array([row.mean for row in summary]), np.array([row.size for row in summary], float)
 
 

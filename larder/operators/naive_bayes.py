@@ -19,11 +19,11 @@ def predict_labels(
 ) -> DataFrame:
     """The most probable ``label`` of each distinct ``text``; null if there is no training row.
 
-    ``training`` has the columns ``text`` and ``label``, the latter one of ``labels``. Word counts are
-    joined to the texts, so the vocabulary can be of any size and is never gathered in one place.
+    ``training`` has the columns ``text`` and ``label``, the latter one of ``labels``. Word counts
+    are joined to the texts, so the vocabulary can be of any size and is never gathered anywhere.
 
-    A word's evidence is how much it raises a label's share above the prior. It counts as having also
-    been seen ``smoothing`` times in the prior's proportions, so rare words say little.
+    A word's evidence is how much it raises a label's share above the prior. It counts as having
+    also been seen ``smoothing`` times in the prior's proportions, so rare words say little.
     """
     sizes = dict(training.where(F.col("label").isin(*labels)).groupBy("label").count().collect())
     priors = {label: sizes[label] / sum(sizes.values()) for label in sorted(sizes)}

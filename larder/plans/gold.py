@@ -30,7 +30,8 @@ def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> Data
 
 def wide_lines(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The wide fact with one row per order line."""
-    return _with_attributes(orders.select(*ORDER_COLUMNS), customers, products).select(*GOLD_COLUMNS)
+    lines = _with_attributes(orders.select(*ORDER_COLUMNS), customers, products)
+    return lines.select(*GOLD_COLUMNS)
 
 
 def wide_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

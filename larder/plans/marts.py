@@ -23,7 +23,7 @@ def staged(source: str, rows: DataFrame) -> DataFrame:
 
 
 def build_dimension(staged_rows: DataFrame) -> DataFrame:
-    """The distinct staged rows. An id with conflicting rows keeps them, for the checks to report."""
+    """The distinct staged rows. Conflicting rows of one id all stay, for the checks to report."""
     return staged_rows.distinct()
 
 
@@ -37,4 +37,5 @@ def with_revenue(lines: DataFrame, yearly_prices: DataFrame) -> DataFrame:
 def build_fact(orders: DataFrame, yearly_prices: DataFrame) -> DataFrame:
     """One row per order line, with keys and measures only."""
     line_id = F.concat("order_id", F.lit("-"), "product_id").alias("order_line_id")
-    return with_revenue(orders, yearly_prices).select(line_id, *ORDER_COLUMNS, "price_inr", "revenue")
+    priced = with_revenue(orders, yearly_prices)
+    return priced.select(line_id, *ORDER_COLUMNS, "price_inr", "revenue")

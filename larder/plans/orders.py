@@ -21,7 +21,14 @@ ORDER_DATE_FORMATS = ("yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy", "MMMM dd, yyyy")
 
 # Of several versions of a line, the greatest by these columns wins. All rows of an ingest run
 # share one timestamp, so the later columns are what makes the choice repeatable.
-VERSION_ORDER = ("read_timestamp", "file_name", "order_qty", "customer_id", "file_size", "promo_code")
+VERSION_ORDER = (
+    "read_timestamp",
+    "file_name",
+    "order_qty",
+    "customer_id",
+    "file_size",
+    "promo_code",
+)
 
 
 def version_order(rows: DataFrame) -> list[str]:
@@ -79,7 +86,8 @@ def judged_lines(bronze: DataFrame) -> DataFrame:
     """
     rows = ordered_rows(bronze).withColumn("_is_valid", reject_reason().isNull())
     lines = latest_by(rows, [*LINE_KEY, "_is_valid"], version_order(bronze))
-    return lines.withColumn("reason", F.when(~F.col("_is_valid"), reject_reason())).drop("_is_valid")
+    reason = F.when(~F.col("_is_valid"), reject_reason())
+    return lines.withColumn("reason", reason).drop("_is_valid")
 
 
 def route(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

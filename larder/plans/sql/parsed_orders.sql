@@ -12,10 +12,12 @@ WITH stripped AS (
             WHEN date_text SIMILAR TO '\d{4}/\d\d/\d\d' THEN try_strptime(date_text, '%Y/%m/%d')
             WHEN date_text SIMILAR TO '\d\d-\d\d-\d{4}' THEN try_strptime(date_text, '%d-%m-%Y')
             WHEN date_text SIMILAR TO '\d\d/\d\d/\d{4}' THEN try_strptime(date_text, '%d/%m/%Y')
-            WHEN lower(date_text) = lower(strftime(try_strptime(date_text, '%B %d, %Y'), '%B %d, %Y'))
+            WHEN lower(date_text)
+                = lower(strftime(try_strptime(date_text, '%B %d, %Y'), '%B %d, %Y'))
                 THEN try_strptime(date_text, '%B %d, %Y')
         END::DATE AS order_placement_date,
-        CASE WHEN qty_text SIMILAR TO '\d+(\.\d+)?' THEN nullif(qty_text::DOUBLE, 0) END AS order_qty
+        CASE WHEN qty_text SIMILAR TO '\d+(\.\d+)?' THEN nullif(qty_text::DOUBLE, 0) END
+            AS order_qty
     )
     FROM stripped
 )

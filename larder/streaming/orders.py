@@ -167,7 +167,7 @@ def sliding_weeks(days: DataFrame) -> DataFrame:
         F.col("first_day").cast("timestamp_ntz").alias("window_start"),
         F.date_add("first_day", _WINDOW_DAYS).cast("timestamp_ntz").alias("window_end"),
         *counts,
-        ((F.col("dropped_rows") + F.col("invalid_rows")) / F.col("row_count")).alias("reject_share"),
+        F.expr("(dropped_rows + invalid_rows) / row_count").alias("reject_share"),
     )
 
 

@@ -27,7 +27,7 @@ MART_CHECKS = (
 
 
 def run_checks_job(warehouse: Warehouse) -> None:
-    """Check the marts and keep the report; raise ``ChecksFailedError`` on a failure, not a warning."""
+    """Check the marts and keep the report; raise on a failure, but not on a warning."""
     enforce(record_checks(warehouse))
 
 

@@ -55,7 +55,7 @@ def run_rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
 
 
 def reconcile_counts(lake: Lakehouse, warehouse: Warehouse) -> DataFrame:
-    """The rows of each table from bronze to the marts; from silver on, no order line may be lost."""
+    """The rows of each table from bronze to the marts; after silver, no line may be lost."""
     return row_counts(
         {
             "bronze_orders": lake.bronze(ORDERS).read(),

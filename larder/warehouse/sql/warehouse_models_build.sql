@@ -21,6 +21,7 @@ SELECT 'dim_products', 'marts', 'table', 'product_id,product_code,product_name,c
 FROM ${dim_products}
 UNION ALL
 SELECT 'mart_fact_orders', 'marts', 'table',
-    'order_line_id,order_id,order_placement_date,customer_id,product_id,order_qty,price_inr,revenue',
+    'order_line_id,order_id,order_placement_date,customer_id,product_id,order_qty,'
+        || 'price_inr,revenue',
     count(*)
 FROM ${mart_fact_orders}

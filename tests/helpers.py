@@ -64,7 +64,7 @@ def session_settings(settings: Mapping[str, object]) -> AbstractContextManager[N
 
 @contextmanager
 def stopped_before_publishing(table: Table, after_writes: int = 0) -> Iterator[None]:
-    """Expect the block to fail when a version of ``table`` is fully written but not yet published."""
+    """Expect the block to fail when a version of ``table`` is written but not yet published."""
     writes = itertools.count(1)
     rename = Location.rename
 

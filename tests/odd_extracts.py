@@ -44,7 +44,9 @@ CATEGORIES = ["protien bars", "ENERGY BARS", "granola & cereals", " Other", "mis
 QUANTITIES = ["1", "2", "10", "10.0", " 3 ", "0.5", "007", "4000"]
 BAD_QUANTITIES = [None, "", "0", "0.0", "-3", "NaN", "1e3", "5.", ".5", "3\n", "\t3", "10d"]
 DATE_FORMATS = ["%Y/%m/%d", "%d-%m-%Y", "%d/%m/%Y", "%B %d, %Y", "%A, %B %d, %Y", " %a. %d/%m/%Y"]
-BAD_DATES = [None, "", "2025-07-01", "31/02/2025", "2025/7/1", "Jul 01, 2025", "0000/01/01", "Sunday"]
+BAD_DATES = [
+    None, "", "2025-07-01", "31/02/2025", "2025/7/1", "Jul 01, 2025", "0000/01/01", "Sunday"
+]
 PRICES = ["10", "10.0", "12.5", "-12.5", "15", "20", "0", "-0", "1250", "0.01", "10000000"]
 BAD_PRICES = [None, "", "unknown", "1e3", "+4", " 7 ", "1,200"]
 MONTH_FORMATS = ["%Y/%m/%d", "%d/%m/%Y", "%Y-%m-%d", "%d-%m-%Y", "%Y-%m-15", "%b-%y"]
@@ -82,7 +84,10 @@ def odd_extracts(seed: int = 0) -> dict[str, list[tuple]]:
         return mostly(pick(PRODUCT_IDS[1:]), ["404"]), month, mostly(pick(PRICES), BAD_PRICES)
 
     def as_bronze(rows: list[tuple]) -> list[tuple]:
-        read = [(*row, pick(READ_TIMES), pick(["a.csv", "b.csv", "é.csv"]), pick([1, 2])) for row in rows]
+        read = [
+            (*row, pick(READ_TIMES), pick(["a.csv", "b.csv", "é.csv"]), pick([1, 2]))
+            for row in rows
+        ]
         return read + read[::9]
 
     def as_file(name: str, header: str, rows: list[tuple], ending: str = "\n") -> tuple:
@@ -121,12 +126,23 @@ def odd_extracts(seed: int = 0) -> dict[str, list[tuple]]:
             [(pick(PRODUCT_IDS), pick(PRODUCT_NAMES), pick(CATEGORIES)) for _ in range(26)]
         ),
         "raw_prices": as_bronze([price() for _ in range(130)]),
-        "parent_prices": [("2", None, "2024", 0.0), ("2", "ab", "2022", 5.0), ("77", "c", "2025", 1.0)],
+        "parent_prices": [
+            ("2", None, "2024", 0.0), ("2", "ab", "2022", 5.0), ("77", "c", "2025", 1.0)
+        ],
         "order_files": [
             as_file("plain.csv", ORDER_HEADER, [order() for _ in range(60)]),
-            as_file("100% a+b é.csv", "\N{BYTE ORDER MARK}" + ORDER_HEADER.upper(), [order() for _ in range(30)], "\r\n"),
+            as_file(
+                "100% a+b é.csv",
+                "\N{BYTE ORDER MARK}" + ORDER_HEADER.upper(),
+                [order() for _ in range(30)],
+                "\r\n",
+            ),
             as_file("promo [1].csv", reversed_header, [promoted() for _ in range(60)]),
-            as_file("twice.csv", f"{ORDER_HEADER},order_qty,,a.b", [(*row, "9", "x", "y") for row in resent]),
+            as_file(
+                "twice.csv",
+                f"{ORDER_HEADER},order_qty,,a.b",
+                [(*row, "9", "x", "y") for row in resent],
+            ),
             ("header.csv", READ_TIMES[0], ORDER_HEADER + ",unused"),
             ("empty.csv", READ_TIMES[0], ""),
         ],
@@ -139,7 +155,9 @@ def odd_extracts(seed: int = 0) -> dict[str, list[tuple]]:
             ("short.csv", READ_TIMES[0], f"{price_header}\n{'9' * 19}\n"),
             ("header.csv", READ_TIMES[0], price_header),
         ],
-        "staged_files": [(path, 10, pick("xy"), READ_TIMES[0]) for path in [*paths, "orders.parquet"]],
+        "staged_files": [
+            (path, 10, pick("xy"), READ_TIMES[0]) for path in [*paths, "orders.parquet"]
+        ],
         "load_log": [
             (
                 load_id,
@@ -163,5 +181,7 @@ def write_extracts(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
         table = Path(extract_path(str(folder), name))
         table.mkdir()
         for part in range(2):
-            pq.write_table(arrow_table(schema, rows.get(name, [])[part::2]), table / f"{part}.parquet")
+            pq.write_table(
+                arrow_table(schema, rows.get(name, [])[part::2]), table / f"{part}.parquet"
+            )
     return str(folder)

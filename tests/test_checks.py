@@ -4,7 +4,13 @@ import logging
 
 import pytest
 
-from larder.operators.checks import Check, ChecksFailedError, check_report, enforce, offending_values
+from larder.operators.checks import (
+    Check,
+    ChecksFailedError,
+    check_report,
+    enforce,
+    offending_values,
+)
 from tests.helpers import bag, frame
 
 
@@ -12,7 +18,9 @@ from tests.helpers import bag, frame
 def tables():
     return {
         "shops": frame("id int", [(1,), (2,)]),
-        "sales": frame("id int", [(1,), (1,), (1,), (9,), (9,), (None,), (None,), (None,), (None,)]),
+        "sales": frame(
+            "id int", [(1,), (1,), (1,), (9,), (9,), (None,), (None,), (None,), (None,)]
+        ),
     }
 
 

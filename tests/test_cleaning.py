@@ -53,12 +53,21 @@ def test_respelled_rows_are_repeats_but_corrections_are_not():
         ("A", "2025/07/01", "1", "P", "10"),
     ]
     distinct = distinct_orders(bronze("raw_orders", rows))
-    assert bag(distinct.select("customer_id", "is_valid_customer")) == bag([(None, False), ("1", True)])
+    assert bag(distinct.select("customer_id", "is_valid_customer")) == bag(
+        [(None, False), ("1", True)]
+    )
 
 
 def test_customers_are_tidied_and_only_missing_cities_are_fixed():
-    rows = [(1, "  o'NEIL-smith  café ", "Bengalore"), (2, None, "bengaluru"), (3, "x", None), (None, "", "")]
-    fixes = frame(EXTRACT_SCHEMAS["city_fixes"], [(1, "Agra"), (3, "Pune"), (3, "Goa"), (None, "Agra")])
+    rows = [
+        (1, "  o'NEIL-smith  café ", "Bengalore"),
+        (2, None, "bengaluru"),
+        (3, "x", None),
+        (None, "", ""),
+    ]
+    fixes = frame(
+        EXTRACT_SCHEMAS["city_fixes"], [(1, "Agra"), (3, "Pune"), (3, "Goa"), (None, "Agra")]
+    )
     customers = clean_customers(bronze("raw_customers", rows), fixes)
     assert dict(customers.select("customer_id", "customer").collect()) == {
         "1": "O'neil-smith  Café-Bengaluru",
@@ -75,7 +84,16 @@ def test_products_are_corrected_before_they_are_coded_and_classified():
     code = hashlib.sha256(b"Protein Bar (25g)").hexdigest()
     assert bag(clean_products(bronze("raw_products", rows))) == bag(
         [
-            ("1", code, "Protein Bar (25g)", "25g", "Protein Bars", "Nutrition Bars", True, *ingested()),
+            (
+                "1",
+                code,
+                "Protein Bar (25g)",
+                "25g",
+                "Protein Bars",
+                "Nutrition Bars",
+                True,
+                *ingested(),
+            ),
             ("TMP-2", None, None, None, " Energy Bars", "Other", False, *ingested()),
         ]
     )

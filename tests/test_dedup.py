@@ -11,7 +11,9 @@ small = st.none() | st.integers(0, 2)
 
 
 def test_later_row_replaces_earlier_one():
-    rows = frame("id string, sent string, note string", [("A", "09:00", "old"), ("A", "17:30", "new")])
+    rows = frame(
+        "id string, sent string, note string", [("A", "09:00", "old"), ("A", "17:30", "new")]
+    )
     assert bag(latest_by(rows, ["id"], ["sent"])) == bag([("A", "17:30", "new")])
     assert bag(first_by(rows, ["id"], ["sent"])) == bag([("A", "09:00", "old")])
 

@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.analytics.customers import approx_active_customers, estimate_active_customers, segment_customers
+from larder.analytics.customers import (
+    approx_active_customers,
+    estimate_active_customers,
+    segment_customers,
+)
 from larder.analytics.demand import forecast_weekly_units
 from larder.analytics.pricing import estimate_elasticity
 from larder.analytics.products import category_suggestions, quantity_quantiles, suggest_categories
@@ -20,7 +24,10 @@ from larder.session import materialize
 from tests.comparison import expected_rows
 from tests.helpers import bag, bronze, frame, session_settings
 
-LINES = "order_id string, order_placement_date date, customer_id string, product_id string, order_qty double"
+LINES = (
+    "order_id string, order_placement_date date, customer_id string, product_id string, "
+    "order_qty double"
+)
 OTHER_PARTITIONING = {
     "spark.sql.shuffle.partitions": 5,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -42,19 +49,26 @@ def test_active_customers_are_close_to_the_exact_counts(spark, data_dirs, data):
     exact = expected_rows("active_customers", data_dirs[data]).to_pandas()
     both = to_pandas(approx_active_customers(spark, data_dirs[data])).merge(exact, how="outer")
     assert len(both) == len(exact)
-    assert ((both.customer_estimate - both.customers).abs() <= np.maximum(1, 0.03 * both.customers)).all()
+    errors = (both.customer_estimate - both.customers).abs()
+    assert (errors <= np.maximum(1, 0.03 * both.customers)).all()
 
 
 def test_active_customers_stay_close_when_there_are_many(spark):
     many = spark.range(200_000).selectExpr(
-        "string(id) AS customer_id", "'P' AS product_id", "make_date(2025, 1 + id % 2, 1) AS order_placement_date"
+        "string(id) AS customer_id",
+        "'P' AS product_id",
+        "make_date(2025, 1 + id % 2, 1) AS order_placement_date",
+    )
+    estimates = to_pandas(
+        estimate_active_customers(many, frame("product_id string, division string", []))
     )
-    estimates = to_pandas(estimate_active_customers(many, frame("product_id string, division string", [])))
     assert np.allclose(estimates.customer_estimate, estimates.line_count, rtol=0.03)
 
 
 def test_quantiles_are_quantities_near_the_wanted_rank(spark, lines):
-    hot = spark.range(100_000).selectExpr("'hot' AS product_id", "double(id * 7919 % 50021) AS order_qty")
+    hot = spark.range(100_000).selectExpr(
+        "'hot' AS product_id", "double(id * 7919 % 50021) AS order_qty"
+    )
     quantities = lines.select("product_id", "order_qty").union(hot)
     by_product = to_pandas(quantities).groupby("product_id").order_qty
     estimates = quantity_quantiles(quantities).collect()
@@ -76,13 +90,19 @@ def test_forecast_reports_true_actuals_and_beats_the_baseline_on_unseen_weeks(li
     trained = {product_id for product_id, age in weekly if age >= 4}
     forecast = forecast_weekly_units(lines)
     assert bag(forecast.drop("forecast_units")) == bag(
-        (key, latest - timedelta(7 * age + 6), weekly[key, age], sum(weekly[key, a] for a in range(4, 8)) / 4)
+        (
+            key,
+            latest - timedelta(7 * age + 6),
+            weekly[key, age],
+            sum(weekly[key, a] for a in range(4, 8)) / 4,
+        )
         for key, age in product(trained, range(4))
     )
     rows = to_pandas(forecast)
     assert np.isfinite(rows.forecast_units).all() and (rows.forecast_units >= 0).all()
     if len(rows) >= 1000:
-        errors = rows[["forecast_units", "baseline_units"]].sub(rows.actual_units, axis=0).pow(2).sum()
+        misses = rows[["forecast_units", "baseline_units"]].sub(rows.actual_units, axis=0)
+        errors = misses.pow(2).sum()
         assert errors.forecast_units < errors.baseline_units
 
 
@@ -97,7 +117,10 @@ def test_forecast_depends_on_neither_test_weeks_nor_partitioning(lines):
 
 def test_forecast_of_the_future_continues_steady_demand():
     days = [date(2025, 1, 1) + timedelta(days) for days in range(140)]
-    steady = frame(LINES, [("A", day, "1", key, units) for day in days for key, units in (("P", 1.0), ("Q", 3.0))])
+    steady = frame(
+        LINES,
+        [("A", day, "1", key, units) for day in days for key, units in (("P", 1.0), ("Q", 3.0))],
+    )
     forecast = forecast_weekly_units(steady, held_out_weeks=0)
     assert bag(forecast.select("product_id", "week_start", "forecast_units")) == bag(
         (key, days[-1] + timedelta(1 + 7 * week), units)
@@ -143,15 +166,24 @@ def test_segments_are_stable_and_nearly_as_tight_as_the_best_of_many_trials(line
     ("quantities", "segments"), [([5, 5, 5], 1), ([1, 1, 9], 2), ([100, 100.1, 100.2, 1e6, 1e6], 4)]
 )
 def test_there_are_as_many_segments_as_distinct_customers_up_to_four(quantities, segments):
-    rows = [("A", date(2025, 1, 1), str(index), "P", float(units)) for index, units in enumerate(quantities)]
+    rows = [
+        ("A", date(2025, 1, 1), str(index), "P", float(units))
+        for index, units in enumerate(quantities)
+    ]
     found = segment_customers(frame(LINES, rows)).select("segment").distinct()
     assert bag(found) == bag(zip(range(segments)))
 
 
 def test_elasticity_recovers_the_exponent_despite_price_levels_and_a_spike():
     months = [date(2025, month, 1) for month in range(1, 7)]
-    listed = [(key, day, level * (10.0 + day.month)) for day in months for key, level in (("P", 1), ("Q", 50))]
-    sold = [("A", day, "1", key, {"P": 1e3, "Q": 7e7}[key] * price**-1.5) for key, day, price in listed]
+    listed = [
+        (key, day, level * (10.0 + day.month))
+        for day in months
+        for key, level in (("P", 1), ("Q", 50))
+    ]
+    sold = [
+        ("A", day, "1", key, {"P": 1e3, "Q": 7e7}[key] * price**-1.5) for key, day, price in listed
+    ]
     july = date(2025, 7, 1)
     result = estimate_elasticity(
         frame(LINES, [*sold, ("A", july, "1", "P", 30.0)]),
@@ -175,7 +207,10 @@ def test_suggestions_ignore_case_and_need_a_training_row():
 
     def suggestions(rows):
         suggested = suggest_categories(clean_products(bronze("raw_products", rows)))
-        return dict(suggested.where("split = 'unlabelled'").select("product_id", "suggested_category").collect())
+        asked = suggested.where("split = 'unlabelled'")
+        return dict(asked.select("product_id", "suggested_category").collect())
 
-    assert suggestions(unlabelled + labelled) == {"8": "Protein Bars", "9": "Protein Bars", "10": "Electrolyte Mix"}
+    assert suggestions(unlabelled + labelled) == {
+        "8": "Protein Bars", "9": "Protein Bars", "10": "Electrolyte Mix"
+    }
     assert suggestions(unlabelled) == dict.fromkeys(["8", "9", "10"])

@@ -31,14 +31,18 @@ def ansi_mode(request):
 
 def test_order_dates_are_read_in_every_accepted_spelling():
     spellings = ["2025/07/01", "01-07-2025", "01/07/2025", "July 01, 2025", "JULY 01, 2025"]
-    spellings += ["Tuesday, July 01, 2025", "tues. july 01, 2025", " TUE 01/07/2025", "Tue01-07-2025"]
+    spellings += [
+        "Tuesday, July 01, 2025", "tues. july 01, 2025", " TUE 01/07/2025", "Tue01-07-2025"
+    ]
     assert_maps(order_date, dict.fromkeys(spellings, date(2025, 7, 1)))
     assert_maps(order_date, {"29/02/2024": date(2024, 2, 29), "0001/01/01": date(1, 1, 1)})
 
 
 def test_other_spellings_and_impossible_dates_are_null():
     texts = ["2025-07-01", "2025/7/1", "July 1, 2025", "Jul 01, 2025", "01-07/2025", "29/02/2025"]
-    texts += [" 2025/07/01", "2025/07/01 ", "2025/07/01\n", "2025/07/01 10:30", "0000/01/01", "", None]
+    texts += [
+        " 2025/07/01", "2025/07/01 ", "2025/07/01\n", "2025/07/01 10:30", "0000/01/01", "", None
+    ]
     assert_maps(order_date, dict.fromkeys(texts))
 
 
@@ -63,7 +67,9 @@ def test_every_day_of_a_leap_year_survives_a_round_trip():
 
 def test_quantities_are_positive_plain_numbers():
     assert_maps(positive_number, {"10": 10.0, "10.0": 10.0, " 0.5 ": 0.5, "007": 7.0})
-    refused = ["0", "0.00", "-3", "+3", "1e3", "NaN", "10d", "5.", ".5", "3\n", "\t3", "٣", "", None]
+    refused = [
+        "0", "0.00", "-3", "+3", "1e3", "NaN", "10d", "5.", ".5", "3\n", "\t3", "٣", "", None
+    ]
     assert_maps(positive_number, dict.fromkeys(refused))
 
 
@@ -80,7 +86,14 @@ def test_digit_test_refuses_line_breaks_and_foreign_digits():
 def test_parenthesised_text_is_the_first_pair():
     assert_maps(
         parenthesised,
-        {"a (1) (2)": "1", "a (b (c))": "b (c", "a (1": "", ") (x\ny)": "x\ny", "a": "", None: None},
+        {
+            "a (1) (2)": "1",
+            "a (b (c))": "b (c",
+            "a (1": "",
+            ") (x\ny)": "x\ny",
+            "a": "",
+            None: None,
+        },
     )
 
 

@@ -34,7 +34,8 @@ def edit_distance(a: str, b: str) -> int:
 @pytest.mark.parametrize("link_count", [0, 60, 130, 400])
 def test_groups_of_random_links(link_count):
     chance = random.Random(link_count)
-    links = [(chance.randrange(200), chance.randrange(200)) for _ in range(link_count)] * 2 + [(5, 5)]
+    links = [(chance.randrange(200), chance.randrange(200)) for _ in range(link_count)] * 2
+    links.append((5, 5))
     found = linked_groups(frame("id int", zip(range(200))), frame("a int, b int", links))
     assert bag(found) == groups_by_search(range(200), links)
 
@@ -61,10 +62,19 @@ def test_names_within_one_edit_form_the_same_groups_as_comparing_all_pairs():
     chance = random.Random(2)
     names = ["".join(chance.choices("abé\U0001f36b", k=chance.randint(1, 7))) for _ in range(150)]
     long = "".join(chance.choices("abc", k=150))
-    names += [long, long[:70] + long[71:], long[:-1] + "é", "é" + long, long[2:], long[:9] + "éé" + long[11:]]
+    names += [
+        long,
+        long[:70] + long[71:],
+        long[:-1] + "é",
+        "é" + long,
+        long[2:],
+        long[:9] + "éé" + long[11:],
+    ]
     shops = [(index, "xy"[index < 50], name) for index, name in enumerate(names)]
     near = [
-        (a[0], b[0]) for a, b in combinations(shops, 2) if a[1] == b[1] and edit_distance(a[2], b[2]) <= 1
+        (a[0], b[0])
+        for a, b in combinations(shops, 2)
+        if a[1] == b[1] and edit_distance(a[2], b[2]) <= 1
     ]
     rows = frame("id int, city string, name string", shops)
     links = bag(links_within_one_edit(rows, "id", "name", within="city"))
@@ -77,13 +87,19 @@ def test_frequent_pairs_equal_counting_all_pairs(min_baskets, block_size):
     chance = random.Random(3)
     baskets = [chance.sample(range(30), size) for size in [1, 2, 3, 4, 5, 9] * 8 + [20, 25, 30, 30]]
     counted = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    contents = frame("basket int, item int", [(n, item) for n, held in enumerate(baskets) for item in held])
+    contents = frame(
+        "basket int, item int", [(n, item) for n, held in enumerate(baskets) for item in held]
+    )
     found = frequent_pairs(contents, ["basket"], "item", min_baskets, block_size)
-    assert bag(found) == bag((*pair, count) for pair, count in counted.items() if count >= min_baskets)
+    assert bag(found) == bag(
+        (*pair, count) for pair, count in counted.items() if count >= min_baskets
+    )
 
 
 def test_giant_baskets_count_without_being_paired_up(spark):
     """Pairing up these two baskets would take ten billion rows."""
-    giants = spark.range(100_000).select(F.explode(F.lit([0, 1])).alias("basket"), F.col("id").alias("item"))
+    giants = spark.range(100_000).select(
+        F.explode(F.lit([0, 1])).alias("basket"), F.col("id").alias("item")
+    )
     contents = giants.union(frame("basket int, item bigint", [(2, 7), (2, 99)]))
     assert bag(frequent_pairs(contents, ["basket"], "item", 3)) == bag([(7, 99, 3)])

@@ -39,7 +39,11 @@ def test_each_file_is_read_by_its_own_header(ingest):
     )
     assert rows.columns == ["a", "b", "read_timestamp", "file_name", "file_size", "unused", "c.d"]
     assert bag(rows.select("a", "b", "`c.d`", "file_name")) == bag(
-        [("1", "2", None, "plain.csv"), ("3", "4", None, "swapped.csv"), ("5", None, "6", "repeated.csv")]
+        [
+            ("1", "2", None, "plain.csv"),
+            ("3", "4", None, "swapped.csv"),
+            ("5", None, "6", "repeated.csv"),
+        ]
     )
 
 
@@ -57,7 +61,9 @@ def test_fields_stay_text_as_they_were_sent(ingest):
     content = "a,b\n\n" + "\n\n".join([*lines, *lines])
     rows = ingest({"100% é+.csv": content})
     assert bag(rows.select("a", "b")) == bag([*lines.values()] * 2)
-    assert bag(rows.select("file_name", "file_size").distinct()) == bag([("100% é+.csv", len(content))])
+    assert bag(rows.select("file_name", "file_size").distinct()) == bag(
+        [("100% é+.csv", len(content))]
+    )
 
 
 def test_names_that_look_like_patterns_and_files_in_subfolders_are_read_once(ingest):
@@ -113,7 +119,9 @@ def test_drop_can_be_typed_from_its_values(spark, tmp_path):
 
 
 def test_listing_shows_every_file_of_the_root_or_of_one_folder(spark, tmp_path):
-    files = {"orders/empty.csv": "", "orders/_é 1%.gz": "é\r\n", "prices/old/.a": "x", "top.txt": "x"}
+    files = {
+        "orders/empty.csv": "", "orders/_é 1%.gz": "é\r\n", "prices/old/.a": "x", "top.txt": "x"
+    }
     root = tmp_path / "drop zone"
     land(root, files)
     (root / "nothing").mkdir()

@@ -45,13 +45,19 @@ def shop(lake: Lakehouse) -> Lakehouse:
 
 
 def silver_tables(lake: Lakehouse):
-    return lake.silver_orders().read(), lake.silver_customers().read(), lake.silver_products().read()
+    tables = (lake.silver_orders(), lake.silver_customers(), lake.silver_products())
+    return [table.read() for table in tables]
 
 
 def assert_second_night_is_in(lake: Lakehouse) -> None:
     silver = lake.silver_orders().read()
     assert bag(silver.select("order_id", "product_id", "order_qty", "promo_code")) == bag(
-        [("A", "20", 5.0, None), ("B", "20", 0.5, "HALF"), ("B", "10", 3.0, None), ("C", "20", 1.0, None)]
+        [
+            ("A", "20", 5.0, None),
+            ("B", "20", 0.5, "HALF"),
+            ("B", "10", 3.0, None),
+            ("C", "20", 1.0, None),
+        ]
     )
     held = lake.quarantine().read().select("order_id", "order_qty")
     assert bag(held) == bag([("A", 9.0), ("C", 1.0), (None, 2.0)])
@@ -105,7 +111,9 @@ def test_release_deletes_corrected_lines_from_quarantine_only(shop):
     run_orders_job(shop)
     silver_version = shop.silver_orders().version
     verdicts = release_quarantine(shop)
-    assert dict(verdicts.select("order_id", "released").collect()) == {"A": True, "C": True, None: False}
+    assert dict(verdicts.select("order_id", "released").collect()) == {
+        "A": True, "C": True, None: False
+    }
     assert bag(shop.quarantine().read().select("order_id")) == bag([(None,)])
     assert shop.silver_orders().version == silver_version
 
@@ -164,12 +172,17 @@ def test_simple_load_makes_no_quarantine_without_rejects(lake):
 
 
 def test_pricing_job_replaces_its_own_tables_and_only_updates_the_shared_one(lake):
-    lake.silver_products().overwrite(frame("product_id string, product_code string", [("1", "new")]))
+    lake.silver_products().overwrite(
+        frame("product_id string, product_code string", [("1", "new")])
+    )
     schema = "product_id string, product_code string, year string, price_inr double, owner string"
     theirs = [("1", "old", "2024", 7.0, "parent"), ("1", "old", "2025", 8.0, "parent")]
     lake.yearly_prices().overwrite(frame(schema, theirs))
     header = "product_id,month,gross_price\n"
-    land(lake.landing(PRICES), {"a.csv": header + "1,2025/03/01,10000000", "b.csv.bak": header + "1,,"})
+    land(
+        lake.landing(PRICES),
+        {"a.csv": header + "1,2025/03/01,10000000", "b.csv.bak": header + "1,,"},
+    )
     with stopped_before_publishing(lake.yearly_prices()):
         run_pricing_job(lake)
     land(lake.landing(PRICES), {"c.csv": header + "1,2026/01/01,-9"})

@@ -9,7 +9,9 @@ from larder.operators.joins import as_of_join, lookup, without_keys
 from tests.helpers import bag, frame
 
 keys = st.none() | st.integers(0, 2)
-days = st.dates(date(2024, 11, 1), date(2025, 3, 1)) | st.sampled_from([date(1990, 1, 1), date(2025, 1, 1)])
+days = st.dates(date(2024, 11, 1), date(2025, 3, 1)) | st.sampled_from(
+    [date(1990, 1, 1), date(2025, 1, 1)]
+)
 
 
 def test_lookup_fills_misses_and_nulls_but_not_empty_text():
@@ -24,13 +26,22 @@ def test_without_keys_treats_nulls_as_equal():
     assert bag(without_keys(rows, frame("id int", [(None,), (2,)]), ["id"])) == bag([(1,)])
 
 
-@given(st.lists(st.tuples(keys, st.none() | days), min_size=20), st.sets(st.tuples(keys, days), min_size=6))
+@given(
+    st.lists(st.tuples(keys, st.none() | days), min_size=20),
+    st.sets(st.tuples(keys, days), min_size=6),
+)
 def test_as_of_join_equals_a_search_through_all_entries(rows, history):
     def latest(key, day):
         known = key is not None and day is not None
-        return max((since for k, since in history if known and k == key and since <= day), default=None)
+        return max(
+            (since for k, since in history if known and k == key and since <= day), default=None
+        )
 
     joined = as_of_join(
-        frame("key int, day date", rows), frame("key int, since date", history), ["key"], "day", "since"
+        frame("key int, day date", rows),
+        frame("key int, since date", history),
+        ["key"],
+        "day",
+        "since",
     )
     assert bag(joined) == bag((key, day, latest(key, day)) for key, day in rows)

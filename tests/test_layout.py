@@ -21,7 +21,9 @@ def with_files(table: Table) -> DataFrame:
 
 
 def assert_separate_ranges(rows: DataFrame, column: str, min_files: int) -> None:
-    ranges = sorted(bag(rows.groupBy("data_file").agg(F.min(column), F.max(column)).drop("data_file")))
+    ranges = sorted(
+        bag(rows.groupBy("data_file").agg(F.min(column), F.max(column)).drop("data_file"))
+    )
     assert len(ranges) >= min_files
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
@@ -41,7 +43,9 @@ def test_clustered_orders_are_silver_in_separate_date_ranges(spark, data_dirs):
 
 def test_later_merges_keep_the_clustering(spark, tmp_path):
     def rows(ids):
-        return frame("id int, day date", [(i, date(2025, 1, 1) + timedelta(i * 7 % 90)) for i in ids])
+        return frame(
+            "id int, day date", [(i, date(2025, 1, 1) + timedelta(i * 7 % 90)) for i in ids]
+        )
 
     Table(spark, str(tmp_path), layout=Layout("day", ("day",), files=9)).overwrite(rows(range(300)))
     reopened = Table(spark, str(tmp_path))
@@ -70,7 +74,9 @@ def test_zordered_gold_is_narrow_in_date_and_customer(spark, data_dirs):
 def test_zorder_copes_with_a_hot_value(spark, tmp_path):
     shop = F.when(F.col("id") % 100 < 24, "m").otherwise(F.md5(F.col("id").cast("string")))
     table = Table(spark, str(tmp_path))
-    table.overwrite(spark.range(40_000).select((F.col("id") ** 3).alias("size"), shop.alias("shop")))
+    table.overwrite(
+        spark.range(40_000).select((F.col("id") ** 3).alias("size"), shop.alias("shop"))
+    )
     table.optimize(["size", "shop"], files=16)
     rows = with_files(table).toArrow().to_pandas()
     assert max(mean_reach(rows, "size"), mean_reach(rows, "shop")) < 0.6

@@ -11,7 +11,9 @@ keyed = st.dictionaries(st.none() | st.integers(0, 6), st.none() | st.integers(0
 
 
 def test_upsert_widens_the_schema_and_lets_source_nulls_win():
-    target = frame("k int, v string, kept string", [(1, "old", "x"), (2, "old", "y"), (None, "old", "z")])
+    target = frame(
+        "k int, v string, kept string", [(1, "old", "x"), (2, "old", "y"), (None, "old", "z")]
+    )
     source = frame("added int, V string, k int", [(7, None, 1), (8, "new", 3), (9, "new", None)])
     merged = upsert(target, source, ["k"])
     assert merged.columns == ["k", "v", "kept", "added"]

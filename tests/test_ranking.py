@@ -20,7 +20,9 @@ def many_slices():
 
 def test_top_k_numbers_each_group_or_the_whole():
     rows = frame("g string, v int", [("a", 1), ("a", 3), ("a", 2), (None, 0)])
-    assert bag(top_k(rows, 2, [F.desc("v")], ["g"])) == bag([("a", 3, 1), ("a", 2, 2), (None, 0, 1)])
+    assert bag(top_k(rows, 2, [F.desc("v")], ["g"])) == bag(
+        [("a", 3, 1), ("a", 2, 2), (None, 0, 1)]
+    )
     assert bag(top_k(rows, 1, ["v"])) == bag([(None, 0, 1)])
 
 
@@ -37,7 +39,10 @@ def test_running_totals_carry_over_between_slices():
 
 def test_exact_median_equals_the_textbook_one():
     chance = random.Random(1)
-    groups = {size: [float(chance.randint(-9, size)) for _ in range(size)] for size in [*range(1, 12), 400]}
+    groups = {
+        size: [float(chance.randint(-9, size)) for _ in range(size)]
+        for size in [*range(1, 12), 400]
+    }
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     medians = exact_median(frame("g int, v double", [*rows, (0, None)]), ["g"], "v")
     assert dict(medians.collect()) == {size: median(values) for size, values in groups.items()}

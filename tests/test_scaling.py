@@ -56,7 +56,8 @@ def test_order_dates_are_parsed_once_however_often_they_are_tested(spark, data_d
 
 
 def test_report_reads_only_the_columns_it_needs(spark, data_dirs):
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(duplicate_report(spark, data_dirs["sample"])))
+    plan = executed_plan(duplicate_report(spark, data_dirs["sample"]))
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert "file_name" not in columns and "read_timestamp" not in columns
 
 

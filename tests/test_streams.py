@@ -57,9 +57,10 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, lake, data_
     run()
     arrive(1)
     arrive(2)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         stop_after_each_write(patch)
-        run()
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
     assert_same_rows(run().read(), expected_rows(name, data_dirs["odd"]))
     if name == "stream_silver_orders":
         held = expected_rows("orders_quarantine", data_dirs["odd"])

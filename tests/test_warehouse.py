@@ -37,7 +37,9 @@ def export_all(warehouse: Warehouse, price: float) -> None:
 
 def test_all_missing_settings_are_named(spark):
     with pytest.raises(MissingSettingsError, match="_DATABASE, .*_SCHEMA, .*_STAGE"):
-        Warehouse.from_environment(spark, {"LARDER_WAREHOUSE_ROOT": "/w", "LARDER_WAREHOUSE_STAGE": ""})
+        Warehouse.from_environment(
+            spark, {"LARDER_WAREHOUSE_ROOT": "/w", "LARDER_WAREHOUSE_STAGE": ""}
+        )
 
 
 @pytest.mark.parametrize("role", ["database", "schema", "stage"])
@@ -48,13 +50,20 @@ def test_unsafe_names_are_refused(spark, role, name):
 
 
 def test_load_matches_columns_by_name_and_takes_only_parquet_files(warehouse):
-    stage(warehouse, "a [1] 100%.parquet", "YEAR int, Product_Id string, surplus int", [(2025, "P", 1)])
+    stage(
+        warehouse,
+        "a [1] 100%.parquet",
+        "YEAR int, Product_Id string, surplus int",
+        [(2025, "P", 1)],
+    )
     stage(warehouse, "late/b.parquet", "product_id string", [("Q",), ("Q",)])
     stage(warehouse, "none.parquet", "product_id string", [])
     land(warehouse.staged_folder("pricing"), {"notes.txt": "stray"})
     loader = Loader(warehouse, "pricing", files_per_step=2)
     assert loader.load() == 3
-    assert bag(loader.table.read()) == bag([("P", None, None, "2025"), *[("Q", None, None, None)] * 2])
+    assert bag(loader.table.read()) == bag(
+        [("P", None, None, "2025"), *[("Q", None, None, None)] * 2]
+    )
     assert bag(loader.history().select("row_count")) == bag(zip([0, 1, 2]))
     assert loader.history().select("load_id").distinct().count() == 3
 
@@ -64,7 +73,9 @@ def test_loaded_files_are_skipped_after_a_restart_unless_forced_or_changed(wareh
     assert [Loader(warehouse, "pricing").load(force) for force in (False, False, True)] == [1, 0, 1]
     stage(warehouse, "a.parquet", "product_id string", [("P",), ("longer",)])
     assert Loader(warehouse, "pricing").load() == 2
-    assert bag(Loader(warehouse, "pricing").history().select("forced")) == bag(zip([False, True, False]))
+    assert bag(Loader(warehouse, "pricing").history().select("forced")) == bag(
+        zip([False, True, False])
+    )
 
 
 def test_load_stopped_between_log_and_rows_is_made_up_for_once(warehouse):
@@ -91,7 +102,9 @@ def test_unreadable_file_is_logged_as_failed_and_tried_again(warehouse):
 
 def test_models_follow_a_new_export_and_a_restatement_in_sql(spark, warehouse):
     def revenue():
-        return dict(spark.sql(f"SELECT order_id, revenue FROM {warehouse.database}_marts.{FACT}").collect())
+        return dict(
+            spark.sql(f"SELECT order_id, revenue FROM {warehouse.database}_marts.{FACT}").collect()
+        )
 
     for price in (1.0, 10.0):
         export_all(warehouse, price)
