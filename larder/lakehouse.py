@@ -5,12 +5,12 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from larder.operators.layout import Layout
 from larder.plans.orders import ORDER_DATE
 from larder.session import scratch_folder
 from larder.sources.catalog import is_identifier, publish_schema, publish_table, require_identifier
 from larder.sources.extracts import EXTRACT_SCHEMAS, extract_path
 from larder.sources.files import Location
-from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
 
 # The sources that feed the lakehouse, and the extract that holds the bronze rows of each.

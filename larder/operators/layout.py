@@ -1,17 +1,70 @@
-"""Sort keys and partitionings that let readers skip files by their minimum and maximum."""
+"""Arrangements of rows that let readers and merges skip most of a table's files."""
 
-import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from larder.functions.text import quoted
+from larder.operators.dedup import latest_by
 
-_MIN_BITS, _MAX_BITS = 4, 12
-_ROWS_PER_CELL = 1_000
-_SAMPLES_PER_RANK = 20
+MONTH = "_month"
+NO_MONTH = 0
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How every write arranges the rows of a table.
+
+    Attributes:
+        month_of: a date column. Each month gets its own folder, and a merge rewrites only the
+            months that it touches.
+        cluster_by: columns whose ranges the files cover one after another.
+        files: the number of such ranges per write; by default Spark sizes them by bytes.
+    """
+
+    month_of: str | None = None
+    cluster_by: tuple[str, ...] = ()
+    files: int | None = None
+
+    def month(self) -> Column:
+        """The month under which a row is filed, such as 202501."""
+        if self.month_of is None:
+            return F.lit(NO_MONTH)
+        return F.coalesce(F.year(self.month_of) * 100 + F.month(self.month_of), F.lit(NO_MONTH))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Partition and sort rows for writing, adding the column ``MONTH`` if they are filed so."""
+        filed = self._filed(rows)
+        if self.cluster_by:
+            return cluster(filed, self._order(), self.files)
+        # Rebalancing joins small months and splits large ones, instead of one task for each.
+        return filed.hint("rebalance", MONTH) if self.month_of else filed
+
+    def gathers(self, keys: Sequence[str]) -> bool:
+        """Whether clustering can bring together all rows of a key."""
+        return bool(self.cluster_by) and {self.month_of, *self.cluster_by} <= {None, *keys}
+
+    def arrange_latest(
+        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    ) -> DataFrame:
+        """Arrange only the greatest row of each key. No key may have more than a few rows.
+
+        Where the layout :meth:`gathers` the keys, the shuffle that clusters the rows also serves to
+        choose among them. That halves what a merge sends over the network.
+        """
+        if not self.gathers(keys):
+            return self.arrange(latest_by(rows, keys, order_by))
+        ranges = list(dict.fromkeys([*self._order(), *keys]))
+        gathered = _in_ranges(self._filed(rows), ranges, self.files)
+        return latest_by(gathered, ranges, order_by).sortWithinPartitions(*self._order())
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH, self.month()) if self.month_of else rows
+
+    def _order(self) -> list[str]:
+        return [MONTH, *self.cluster_by] if self.month_of else list(self.cluster_by)
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -21,44 +74,10 @@ def cluster(rows: DataFrame, columns: Sequence[str], partitions: int | None = No
     neighbouring partitions. Without ``partitions``, Spark sizes them from the shuffled bytes.
     """
     ranges = [*columns, F.xxhash64(*map(quoted, rows.columns))]
-    if partitions is None:
-        return rows.repartitionByRange(*ranges).sortWithinPartitions(*columns)
-    return rows.repartitionByRange(partitions, *ranges).sortWithinPartitions(*columns)
-
+    return _in_ranges(rows, ranges, partitions).sortWithinPartitions(*columns)
 
-def with_zorder_key(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Add a sort key that keeps rows close together if they are close in all of the columns.
 
-    The key interleaves the bits of each value's quantile rank, so text and skewed columns weigh as
-    much as uniform numbers. Ranks come from a binary search in a sample of bounded size: each step
-    halves the range of one column and yields the next bit. Nulls rank lowest.
-    """
-    row_count = max(rows.count(), 1)
-    bits = _bits_per_column(row_count, len(columns))
-    fraction = min(1.0, _SAMPLES_PER_RANK * 2**bits / row_count)
-    sample = rows.select(*columns).sample(fraction=fraction, seed=0).toArrow()
-    ascending = {column: sample[column].drop_null().sort().to_pylist() for column in columns}
-    ranks = {column: f"_rank_{index}" for index, column in enumerate(columns)}
-
-    keyed = rows.withColumns(dict.fromkeys([name, *ranks.values()], F.lit(0)))
-    for step in range(bits):
-        key, narrowed = F.col(name).cast("bigint"), {}
-        for column, rank in ranks.items():
-            middles = _middles(ascending[column], 2**step, rows.schema[column].dataType)
-            bit = F.when(F.col(column) >= F.get(middles, rank), 1).otherwise(0)
-            key, narrowed[rank] = key * 2 + bit, F.col(rank) * 2 + bit
-        keyed = keyed.withColumns({name: key, **narrowed})
-    return keyed.drop(*ranks.values())
-
-
-def _bits_per_column(row_count: int, columns: int) -> int:
-    """Enough bits that the rows with one key are a small part of any file."""
-    needed = (row_count // _ROWS_PER_CELL).bit_length() // columns
-    return min(max(needed, _MIN_BITS), _MAX_BITS, 62 // columns)
-
-
-def _middles(ascending: list, ranges: int, data_type: DataType) -> Column:
-    """The middle value of each of some equally full ranges, as a constant array."""
-    positions = [(2 * index + 1) * len(ascending) // (2 * ranges) for index in range(ranges)]
-    middles = [ascending[position] for position in positions if ascending]
-    return F.from_json(F.lit(json.dumps(middles, default=str)), ArrayType(data_type))
+def _in_ranges(rows: DataFrame, key: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    if partitions is None:
+        return rows.repartitionByRange(*key)
+    return rows.repartitionByRange(partitions, *key)

@@ -20,41 +20,16 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.sources.files import Location
 
-MONTH = "_month"
-NO_MONTH = 0
-
 _MANIFEST = "_table.json"
 _ALL_ROWS = "rows"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How every write arranges the rows of a table.
-
-    Attributes:
-        month_of: a date column. Each month gets its own folder, and a merge rewrites only the
-            months that it touches.
-        cluster_by: columns whose ranges the files cover one after another.
-        files: the number of such ranges per write; by default Spark sizes them by bytes.
-    """
-
-    month_of: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    files: int | None = None
-
-    def month(self) -> Column:
-        """The month under which a row is filed, such as 202501."""
-        if self.month_of is None:
-            return F.lit(NO_MONTH)
-        return F.coalesce(F.year(self.month_of) * 100 + F.month(self.month_of), F.lit(NO_MONTH))
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.

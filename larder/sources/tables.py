@@ -7,25 +7,21 @@ compute each new state with ordinary DataFrame operators and publish it as a sna
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.columns import as_schema, conform, union_all, widened
-from larder.operators.dedup import latest_by, require_unique
+from larder.operators.dedup import require_unique
 from larder.operators.joins import without_keys
-from larder.operators.layout import cluster, with_zorder_key
+from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
+from larder.operators.zorder import with_zorder_key
 from larder.sources.files import Location, literal_path
-from larder.sources.snapshots import (
-    MONTH,
-    NO_MONTH,
-    Layout,
-    Snapshot,
-    publish_snapshot,
-    read_snapshot,
-)
+from larder.sources.snapshots import Snapshot, publish_snapshot, read_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +95,15 @@ class Table:
         wanted = [f for f, month in snapshot.folders.items() if months is None or month in months]
         return self._scan(snapshot, wanted)
 
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The rows of a range of days, both included, without listing the files of other months."""
+        snapshot = self._existing()
+        if snapshot.layout.month_of is None:
+            raise ValueError(f"table {self.name} is not filed by a date")
+        months = range(int(f"{first:%Y%m}"), int(f"{last:%Y%m}") + 1)
+        in_range = F.col(snapshot.layout.month_of).between(first, last)
+        return self.read(snapshot.version, months).where(in_range)
+
     def read_added(self, since: int, version: int | None = None) -> DataFrame:
         """The rows written after version ``since``: of an append-only table, the new ones."""
         snapshot, earlier = self._existing(version), self.snapshot(since)
@@ -191,9 +196,16 @@ class Table:
         base = self.snapshot()
         if months is None:
             months = self._months_holding(base, source, keys)
-        if base.folders:
-            source = upsert(self.read(base.version, months), source, keys, update)
-        self._write(base, "merge", source, months, progress)
+        if set(months).isdisjoint(base.folders.values()):
+            self._write(base, "merge", source, (), progress)
+            return
+        stored = self.read(base.version, months)
+        if update is None and {*stored.columns} <= {*source.columns} and base.layout.gathers(keys):
+            old, new = stored.withColumn("_new", F.lit(0)), source.withColumn("_new", F.lit(1))
+            merged = base.layout.arrange_latest(append_widening(old, new), keys, ["_new"])
+            self._replace_months(base, "merge", merged.drop("_new"), months, progress)
+        else:
+            self._write(base, "merge", upsert(stored, source, keys, update), months, progress)
 
     def merge_latest(self, source: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
         """Merge a source with one row per key, replacing a stored row only by a greater one.
@@ -201,11 +213,12 @@ class Table:
         Sources can thus arrive in any order and any number of times.
         """
         base = self.snapshot()
-        months = self._months_holding(base, source, keys)
-        if months:
+        if months := self._months_holding(base, source, keys):
             contenders = append_widening(self.read(base.version, months), source)
-            source = latest_by(contenders, keys, order_by)
-        self._write(base, "merge", source, months, None)
+            merged = base.layout.arrange_latest(contenders, keys, order_by)
+            self._replace_months(base, "merge", merged, months, None)
+        else:
+            self._write(base, "merge", source, (), None)
 
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove the stored rows that have the key of one of ``rows``."""
@@ -227,9 +240,9 @@ class Table:
         if not months:
             return
         keyed = with_zorder_key(self.read(base.version, months), zorder_by, "_zorder")
-        rows = _arrange(keyed, Layout(base.layout.month_of, ("_zorder",), files)).drop("_zorder")
+        rows = Layout(base.layout.month_of, ("_zorder",), files).arrange(keyed).drop("_zorder")
         done = {"optimize": {"request": request, "version": base.version + 1}}
-        self._publish(_without_months(base, months), "optimize", rows, done)
+        self._replace_months(base, "optimize", rows, months, done)
 
     # Changing the table without writing rows
 
@@ -291,9 +304,20 @@ class Table:
         replaced_months: Collection[int],
         progress: Progress,
     ) -> None:
-        schema = widened(base.schema or StructType(), rows.schema)
-        kept = replace(_without_months(base, replaced_months), schema=schema)
-        self._publish(kept, operation, _arrange(conform(rows, schema), base.layout), progress)
+        rows = conform(rows, widened(base.schema or StructType(), rows.schema))
+        self._replace_months(base, operation, base.layout.arrange(rows), replaced_months, progress)
+
+    def _replace_months(
+        self,
+        base: Snapshot,
+        operation: str,
+        arranged: DataFrame,
+        months: Collection[int],
+        progress: Progress,
+    ) -> None:
+        kept = {folder: month for folder, month in base.folders.items() if month not in months}
+        schema = arranged.drop(MONTH).schema.toNullable()
+        self._publish(replace(base, schema=schema, folders=kept), operation, arranged, progress)
 
     def _publish(
         self,
@@ -318,19 +342,3 @@ class Table:
 
 def _is_adopted(folder: str) -> bool:
     return ":" in folder
-
-
-def _without_months(snapshot: Snapshot, months: Collection[int]) -> Snapshot:
-    kept = {folder: month for folder, month in snapshot.folders.items() if month not in months}
-    return replace(snapshot, folders=kept)
-
-
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Partition and sort rows so that writing them gives the layout."""
-    if layout.month_of is None:
-        return cluster(rows, layout.cluster_by, layout.files) if layout.cluster_by else rows
-    filed = rows.withColumn(MONTH, layout.month())
-    if layout.cluster_by:
-        return cluster(filed, [MONTH, *layout.cluster_by], layout.files)
-    # Rebalancing joins small months and splits large ones, instead of one task for each.
-    return filed.hint("rebalance", MONTH)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from larder.lakehouse import BY_ORDER_MONTH
 from larder.layers import open_layers
 from larder.operators.columns import conform, union_all
+from larder.operators.layout import Layout
 from larder.plans.marts import STAGED_COLUMNS, build_dimension, build_fact
 from larder.session import run_together
 from larder.sources.catalog import publish_table, publish_view
-from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
 from larder.warehouse.export import warehouse_sources
 from larder.warehouse.settings import MARTS, SOURCE_SCHEMAS, STAGING, Warehouse

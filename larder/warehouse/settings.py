@@ -8,10 +8,10 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from larder.operators.layout import Layout
 from larder.session import scratch_folder
 from larder.sources.catalog import publish_schema, require_identifier
 from larder.sources.extracts import INGEST_SCHEMA
-from larder.sources.snapshots import Layout
 from larder.sources.tables import Table
 
 # The tables that the warehouse loads, each from the staged folder of the same name.

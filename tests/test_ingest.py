@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from larder.operators.profile import with_inferred_types
 from larder.plans.prices import PRICE_FILE_COLUMNS
+from larder.sources import csv_files
 from larder.sources.csv_files import parse_csv_documents, read_csv_drop
 from larder.sources.extracts import read_extract
 from larder.sources.listing import list_files
@@ -71,7 +73,10 @@ def test_names_that_look_like_patterns_and_files_in_subfolders_are_read_once(ing
     assert bag(rows.select("a")) == bag("1234")
 
 
-def test_large_file_is_split_among_tasks_and_keeps_its_header(ingest):
+@pytest.mark.parametrize("cache_is_lost", [False, True])
+def test_large_file_is_split_among_tasks_and_keeps_its_header(ingest, monkeypatch, cache_is_lost):
+    if cache_is_lost:
+        monkeypatch.setattr(csv_files, "cached", nullcontext)
     content = "b,a\n" + "".join(f"{number},x\n" for number in range(3000))
     with session_settings({"spark.sql.files.maxPartitionBytes": 2000}):
         rows = ingest({"large.csv": content})

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.jobs.gold import zorder_gold
 from larder.jobs.orders import clustered_orders
-from larder.operators.layout import cluster
-from larder.sources.snapshots import Layout
+from larder.operators.layout import Layout, cluster
 from larder.sources.tables import Table
 from tests.comparison import assert_same_rows, expected_rows
 from tests.helpers import bag, frame

@@ -9,6 +9,7 @@ from larder.audits.keys import duplicate_report
 from larder.layers import Layers
 from larder.operators.dedup import latest_by
 from larder.operators.joins import lookup
+from larder.operators.layout import Layout
 from larder.operators.merge import upsert
 from larder.operators.ranking import top_k
 from tests.helpers import executed_plan, session_settings
@@ -50,6 +51,13 @@ def test_small_upsert_does_not_shuffle_the_target(spark, skewed):
     assert "Exchange hashpartitioning" not in executed_plan(upsert(skewed, source, ["key"]))
 
 
+def test_merge_into_a_clustered_table_shuffles_and_sorts_once(skewed):
+    rows = skewed.withColumn("day", F.expr("date_from_unix_date(int(key % 90))"))
+    merged = Layout("day", ("day",)).arrange_latest(rows, ["value", "day"], ["key"])
+    plan = executed_plan(merged)
+    assert (plan.count("Exchange"), plan.count(" Sort [")) == (1, 1)
+
+
 def test_order_dates_are_parsed_once_however_often_they_are_tested(spark, data_dirs):
     fact = Layers(spark, data_dirs["sample"]).mart_fact_orders
     assert executed_plan(fact).count("january|february") == 1

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.dedup import DuplicateKeyError
+from larder.operators.layout import Layout
 from larder.sources.files import Location
-from larder.sources.snapshots import Layout, publish_snapshot
+from larder.sources.snapshots import publish_snapshot
 from larder.sources.tables import Table, TableNotFoundError
 from tests.helpers import bag, frame, stopped_before_publishing
 
@@ -42,6 +43,18 @@ def test_merge_rewrites_only_the_months_it_touches(table):
     assert bag(table.read(version=1)) == bag(ROWS)
 
 
+def test_range_of_days_is_read_from_its_own_months(table):
+    table.append(frame(SCHEMA, [(4, date(2025, 2, 6), "d"), (5, MAR, "e")]))
+    rows = table.read_between(date(2024, 12, 31), FEB)
+    assert bag(rows) == bag(ROWS[:2])
+    assert set(rows.inputFiles()) == set(table.read(months=[202501, 202502]).inputFiles())
+
+
+def test_source_wins_even_with_a_null_or_a_smaller_value(table):
+    table.merge(frame(f"{SCHEMA}, extra int", [(1, JAN, None, None), (3, None, "a", 7)]), KEY)
+    assert bag(table.read()) == bag([(1, JAN, None, None), (2, FEB, "b", None), (3, None, "a", 7)])
+
+
 def test_merge_finds_a_row_that_moves_to_another_month(table):
     table.merge(frame(SCHEMA, [(1, MAR, "moved")]), ["id"])
     assert bag(table.read()) == bag([(1, MAR, "moved"), *ROWS[1:]])
