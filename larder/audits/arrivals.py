@@ -108,11 +108,11 @@ def judge_daily_volume(bronze: DataFrame, weeks: int = 4, factor: float = 2.0) -
     )
 
 
-def header_drift(files: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """When and where each column name appears in the headers of files held in a table."""
-    names = header_names(F.substring_index("content", "\n", 1))
+def header_drift(headers: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """When and where each column name appears in the ``header`` of some files."""
+    names = F.posexplode(header_names(F.col("header"))).alias("index", "column_name")
     return (
-        files.select("file_name", "modified_at", F.posexplode(names).alias("index", "column_name"))
+        headers.select("file_name", "modified_at", names)
         .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(
@@ -149,4 +149,4 @@ def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the landed order files: which are new, since when, and whether they move."""
-    return header_drift(open_layers(spark, data_dir).extract("order_files"))
+    return header_drift(open_layers(spark, data_dir).order_headers)

@@ -5,9 +5,9 @@ import inspect
 from pyspark.sql import functions as F
 
 from larder.cli.commands import LAKE, OUT, TABLE, Commands, Invocation, Option
+from larder.functions.dates import utc_now
 from larder.operators.profile import describe_tables
 from larder.queries import find_queries
-from larder.sources.csv_files import utc_now
 from larder.sources.listing import list_files
 from larder.warehouse.history import recent_attempts
 from larder.warehouse.load import load_log

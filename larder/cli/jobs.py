@@ -22,6 +22,9 @@ from larder.warehouse.settings import SOURCE_SCHEMAS
 log = logging.getLogger(__name__)
 commands = Commands()
 
+_MAX_FILES = Option("--max-files", type=int, help="work through a backlog in batches of this size")
+_STREAM = Option("target", choices=["silver", "revenue", "distinct", "feed", "monitor"])
+
 
 @commands.add(*LAKE, Option("--data", required=True, help="the folder of extracts"))
 def adopt(run: Invocation) -> None:
@@ -35,10 +38,10 @@ def append(run: Invocation) -> None:
     run.table.append(run.spark.read.parquet(run.options.data))
 
 
-@commands.add(*FEED)
+@commands.add(*FEED, _MAX_FILES)
 def orders(run: Invocation) -> None:
     """Take newly landed order files to silver and quarantine."""
-    run_orders_job(run.lake, run.options.source)
+    run_orders_job(run.lake, run.options.source, run.options.max_files)
 
 
 @commands.add(*LAKE)
@@ -77,10 +80,11 @@ def release(run: Invocation) -> None:
     release_quarantine(run.lake, run.options.source).groupBy("released").count().show()
 
 
-@commands.add(*FEED, Option("target", choices=["silver", "revenue", "distinct", "feed", "monitor"]))
+@commands.add(*FEED, _STREAM, _MAX_FILES)
 def stream(run: Invocation) -> None:
     """Run one stream over the bronze orders that it has not seen."""
-    streams, stored = OrderStreams(run.lake, run.options.source), StoredLayers(run.lake)
+    streams = OrderStreams(run.lake, run.options.source, run.options.max_files)
+    stored = StoredLayers(run.lake)
     match run.options.target:
         case "silver":
             streams.to_silver()

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -89,3 +90,14 @@ def year_text(date: Column | str) -> Column:
 def month_number(date: Column | str) -> Column:
     """A count of months, so that consecutive calendar months differ by one."""
     return F.year(date) * 12 + F.month(date)
+
+
+def utc_time(instant: Column) -> Column:
+    """A timestamp as the ``timestamp_ntz`` that shows it in UTC, in any session time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def utc_now() -> str:
+    """The current UTC time as text that casts to ``timestamp_ntz`` in any session time zone."""
+    return datetime.now(UTC).replace(tzinfo=None).isoformat()

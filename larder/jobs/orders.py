@@ -23,9 +23,11 @@ from larder.sources.tables import Table
 from larder.streaming.ingest import ingest_landing
 
 
-def run_orders_job(lake: Lakehouse, source: str = ORDERS) -> None:
+def run_orders_job(
+    lake: Lakehouse, source: str = ORDERS, max_files_per_batch: int | None = None
+) -> None:
     """Ingest the source's newly landed files, then bring silver and quarantine up to date."""
-    ingest_landing(lake.landing(source), lake.bronze(source), ORDER_COLUMNS)
+    ingest_landing(lake.landing(source), lake.bronze(source), ORDER_COLUMNS, max_files_per_batch)
     refresh_silver_orders(lake, source)
 
 
@@ -33,7 +35,8 @@ def refresh_silver_orders(lake: Lakehouse, source: str = ORDERS) -> None:
     """Merge the bronze rows that are new since the last run into silver and quarantine.
 
     Each table records the bronze version that it covers, so a run reads only what came after, and
-    one that stopped between the two merges is completed by the next.
+    one that stopped between the two merges is completed by the next. A new row always replaces a
+    stored line, whatever the clocks said when they were read.
     """
     bronze = lake.bronze(source)
     version = bronze.version

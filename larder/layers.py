@@ -3,14 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.lakehouse import BRONZE_EXTRACTS, PRICES, Lakehouse
+from larder.lakehouse import BRONZE_EXTRACTS, ORDERS, PRICES, Lakehouse
 from larder.plans.customers import clean_customers
 from larder.plans.marts import build_dimension, build_fact, staged
 from larder.plans.orders import clean_orders
 from larder.plans.prices import PRICE_FILE_COLUMNS, clean_prices, price_per_year
 from larder.plans.products import clean_products
-from larder.sources.csv_files import parse_csv_documents, read_csv_drop
+from larder.sources.csv_files import parse_csv_documents, read_csv_drop, read_headers
 from larder.sources.extracts import read_extract
 from larder.sources.files import Location
 
@@ -25,6 +26,12 @@ class Layers:
     def extract(self, name: str) -> DataFrame:
         return read_extract(self._spark, self._data_dir, name)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        """The first line of each landed order file."""
+        header = F.substring_index("content", "\n", 1).alias("header")
+        return self.extract("order_files").select("file_name", "modified_at", header)
+
     @cached_property
     def bronze_orders(self) -> DataFrame:
         return self.extract("raw_orders")
@@ -83,6 +90,10 @@ class StoredLayers(Layers):
         sources = {extract: source for source, extract in BRONZE_EXTRACTS.items()}
         return self._lake.bronze(sources[name]).read() if name in sources else super().extract(name)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        return read_headers(self._spark, self._lake.landing(ORDERS))
+
     @cached_property
     def silver_orders(self) -> DataFrame:
         return self._lake.silver_orders().read()

@@ -1,11 +1,13 @@
 """Joins that add attributes to rows without losing or repeating any of them."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import month_number
+from larder.operators.columns import with_opaque_columns
 
 
 def same_keys(keys: Sequence[str], left: str, right: str) -> list[Column]:
@@ -24,7 +26,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     defaults: Mapping[str, object] | None = None,
-    how: str = "left",
+    how: Literal["left", "inner", "left_semi"] = "left",
 ) -> DataFrame:
     """Join rows to a dimension with one row per key, filling nulls and misses from ``defaults``.
 
@@ -35,7 +37,10 @@ def lookup(
     they are hides that partitioning.
     """
     dimension = dimension.withColumns({key: F.greatest(key, key) for key in keys})
-    joined = rows.join(dimension, list(keys), how)
+    if how == "inner":
+        joined = _matched_only(rows, dimension, list(keys))
+    else:
+        joined = rows.join(dimension, list(keys), how)
     if not defaults:
         return joined
     return joined.withColumns(
@@ -43,6 +48,17 @@ def lookup(
     )
 
 
+def _matched_only(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which only the dimension can be broadcast.
+
+    Spark judges a scan by its compressed size, and so takes many repetitive rows for the smaller
+    side. It never broadcasts the left side of a left join.
+    """
+    marked = dimension.withColumn("_found", F.lit(True))
+    joined = rows.dropna(subset=keys).join(marked, keys, "left")
+    return with_opaque_columns(joined, _found=F.col("_found")).where("_found").drop("_found")
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str
 ) -> DataFrame:

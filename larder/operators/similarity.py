@@ -1,29 +1,53 @@
 """Linking texts that are at most one edit apart, without comparing any pair of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import wide_hash
 from larder.operators.graph import links_by_shared_key
 
+_PATTERN = ("pattern_1", "pattern_2")
+
 
 def links_within_one_edit(rows: DataFrame, id_column: str, text: str, within: str) -> DataFrame:
     """Links that connect the ids of one ``within`` value whose texts are equal or one edit apart.
 
-    Each distinct text yields its patterns: the text with a wildcard in place of one code point, or
-    put in between two. Two texts are one insertion, deletion or substitution apart exactly if they
-    share a pattern, so no candidate needs verifying and there is no block that could grow large:
-    the texts of a pattern differ in one code point, and so number no more than the alphabet.
+    ``rows`` holds each id once. Each distinct text yields its patterns: the text with a wildcard in
+    place of one code point, or put in between two. Two texts are one insertion, deletion or
+    substitution apart exactly if they share a pattern, so no candidate needs verifying and there is
+    no block that could grow large: the texts of a pattern differ in one code point, and so number
+    no more than the alphabet.
     """
     texts = rows.groupBy(within, text).agg(F.min(id_column).alias("high"))
-    # An even slot is the gap before a code point, and the following odd one is that code point.
-    slots = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    before = F.left(text, F.shiftright("slot", 1))
-    after = F.substr(text, F.shiftright(F.col("slot") + 1, 1) + 1)
-    first, second = wide_hash(F.col(within), before, after)
-    patterns = slots.select("high", first.alias("first"), second.alias("second"))
-    near = patterns.select(
-        "high", F.min("high").over(Window.partitionBy("first", "second")).alias("low")
+    near = _patterns(texts, text, within).select(
+        "high", F.min("high").over(Window.partitionBy(*_PATTERN)).alias("low")
     )
     equal = links_by_shared_key(rows, id_column, [within, text])
     return equal.unionByName(near.where("high > low"))
+
+
+def _patterns(texts: DataFrame, text: str, within: str) -> DataFrame:
+    """The hashes of each text's patterns, in time that grows only with its length.
+
+    A pattern's hash is the XOR of the hashes of its code points, each with its place: counted from
+    the start before the wildcard, and from the end after it. Running XORs yield them all.
+    """
+    # An extra code point at the end gives the last gap a row to belong to.
+    spelled = F.posexplode(F.split(F.concat(text, F.lit(" ")), "")).alias("at", "letter")
+    measured = texts.withColumn("last", F.length(text)).repartition("high")
+    letters = measured.select("high", within, "last", spelled)
+    from_start = wide_hash(F.col(within), F.col("letter"), F.col("at"))
+    from_end = wide_hash(F.col(within), F.col("letter"), F.col("at") - F.col("last") - 1)
+    in_order = Window.partitionBy("high").orderBy("at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def gap_before(head: Column, tail: Column) -> Column:
+        moved = F.coalesce(F.bit_xor(head.bitwiseXOR(tail)).over(earlier), F.lit(0))
+        return F.bit_xor(tail).over(whole).bitwiseXOR(moved)
+
+    gaps = letters.withColumns(dict(zip(_PATTERN, map(gap_before, from_start, from_end))))
+    replaced = [F.col(name).bitwiseXOR(own).alias(name) for name, own in zip(_PATTERN, from_end)]
+    both = F.array(F.struct(*_PATTERN), F.struct(*replaced))
+    count = F.when(F.col("at") < F.col("last"), 2).otherwise(1)
+    return gaps.select("high", F.inline(F.slice(both, 1, count)))

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Join without sorting where each partition of the dimension is measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Landed files are tiny, and a few megabytes of Parquet hold a million rows.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 # Settings that can only be given before a session starts.

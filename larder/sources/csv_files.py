@@ -7,11 +7,11 @@ surplus fields are ignored, and blank lines are skipped.
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.dates import utc_now, utc_time
 from larder.operators.joins import lookup
 from larder.session import cached
 from larder.sources.extracts import INGEST_COLUMNS
@@ -20,15 +20,19 @@ from larder.sources.files import literal_path
 # Quotes inside a quoted field are doubled, where Spark would expect a backslash.
 _DIALECT = {"escape": '"'}
 
+# How Spark's text source must read landed files, in a batch or a stream.
+LINE_OPTIONS = {
+    # Takes in subfolders. Without it, one name with a character such as "[" also makes a stream
+    # read every other file of the batch twice.
+    "recursiveFileLookup": "true",
+    # A carriage return on its own is part of a value.
+    "lineSep": "\n",
+}
+
 # More header names than this mean that files without a header are landing.
 MAX_COLUMNS = 1_000
 
 
-def utc_now() -> str:
-    """The current UTC time as text that casts to ``timestamp_ntz`` in any session time zone."""
-    return datetime.now(UTC).replace(tzinfo=None).isoformat()
-
-
 def text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
@@ -64,13 +68,14 @@ def header_names(first_line: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(first_line, r"\A\x{FEFF}|\r\z", "")), ",")
 
 
-def file_lines(text: DataFrame) -> DataFrame:
+def file_lines(text: DataFrame, *more_columns: Column) -> DataFrame:
     """The rows of Spark's text source, batch or stream, as :func:`parsed_by_header` needs them."""
     return text.select(
         _without_final_cr(F.col("value")).alias("line"),
         F.col("_metadata.file_path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         *_file_columns(),
+        *more_columns,
     )
 
 
@@ -82,19 +87,36 @@ def parsed_by_header(lines: DataFrame, read_at: str) -> Iterator[DataFrame]:
     header of its own file instead, so a large file is still read by many tasks. The result has
     every column that any header names, and is valid inside the ``with`` block.
     """
-    # A split is read from its start on every attempt, so the least number in a file's first split
-    # always marks its first line.
-    with cached(lines.withColumn("number", F.monotonically_increasing_id())) as numbered:
-        first_lines = (
-            numbered.where("in_first_split")
-            .groupBy("file_path")
-            .agg(F.min("number").alias("header_number"), F.min_by("line", "number").alias("header"))
-        )
+    with cached(_numbered(lines)) as numbered:
+        first_lines = _first_lines(numbered, "file_path")
         names = F.transform(header_names(F.col("header")), lambda name: F.btrim(name, F.lit('"')))
         with cached(first_lines.withColumn("names", names).drop("header")) as headers:
             yield _named_fields(numbered, headers, read_at)
 
 
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, UTC ``modified_at`` and first line, as ``header``, of each landed file."""
+    text = spark.read.options(**LINE_OPTIONS).text(literal_path(folder))
+    modified_at = utc_time(F.col("_metadata.file_modification_time")).alias("modified_at")
+    lines = _numbered(file_lines(text, modified_at))
+    headers = _first_lines(lines, "file_path", "file_name", "modified_at")
+    return headers.select("file_name", "modified_at", "header")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    # A split is read from its start on every attempt, so the least number in a file's first split
+    # always marks its first line.
+    return lines.withColumn("number", F.monotonically_increasing_id())
+
+
+def _first_lines(numbered: DataFrame, *file_columns: str) -> DataFrame:
+    return (
+        numbered.where("in_first_split")
+        .groupBy(*file_columns)
+        .agg(F.min("number").alias("header_number"), F.min_by("line", "number").alias("header"))
+    )
+
+
 def _named_fields(numbered: DataFrame, headers: DataFrame, read_at: str) -> DataFrame:
     last_positions = _last_positions(headers)
     names = [name for name in last_positions if name not in INGEST_COLUMNS]

@@ -81,6 +81,12 @@ def read_snapshot(table: Location, version: int | None = None) -> Snapshot:
     return Snapshot.from_json((table / f"{Snapshot(version).home}/{_MANIFEST}").read_text())
 
 
+def abandoned_folders(table: Location, version: int) -> set[str]:
+    """The folders of stopped writes, which were meant to become ``version`` or an earlier one."""
+    pending = [re.fullmatch(r"_pending-(\d+)-\w+", name) for name in table.child_names()]
+    return {match[0] for match in pending if match and int(match[1]) <= version}
+
+
 def publish_snapshot(table: Location, snapshot: Snapshot, rows: DataFrame | None = None) -> None:
     """Publish a version made of the snapshot's folders and, if given, newly written rows.
 
@@ -88,7 +94,7 @@ def publish_snapshot(table: Location, snapshot: Snapshot, rows: DataFrame | None
     started from the same version, the slower one gets ``FileExistsError``.
     """
     name = snapshot.home
-    pending = table / f"_pending-{uuid.uuid4().hex}"
+    pending = table / f"_pending-{snapshot.version}-{uuid.uuid4().hex}"
     written = {}
     if rows is not None and snapshot.layout.month_of is None:
         rows.write.parquet(f"{pending}/{_ALL_ROWS}")

@@ -21,7 +21,7 @@ from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
 from larder.operators.zorder import with_zorder_key
 from larder.sources.files import Location, literal_path
-from larder.sources.snapshots import Snapshot, publish_snapshot, read_snapshot
+from larder.sources.snapshots import Snapshot, abandoned_folders, publish_snapshot, read_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,8 @@ class Table:
         versions = self.history(self.version)
         kept = {folder for snapshot in versions[:keep_versions] for folder in snapshot.folders}
         older = {folder for snapshot in versions[keep_versions:] for folder in snapshot.folders}
-        unused = [self._location / name for name in sorted(older - kept) if not _is_adopted(name)]
+        names = (older - kept) | abandoned_folders(self._location, len(versions))
+        unused = [self._location / name for name in sorted(names) if not _is_adopted(name)]
         return [str(folder) for folder in unused if folder.exists()]
 
     def read(self, version: int | None = None, months: Collection[int] | None = None) -> DataFrame:

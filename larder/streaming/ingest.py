@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from larder.functions.dates import utc_now
 from larder.session import overriding
-from larder.sources.csv_files import file_lines, parsed_by_header, text_schema, utc_now
+from larder.sources.csv_files import LINE_OPTIONS, file_lines, parsed_by_header, text_schema
 from larder.sources.extracts import INGEST_SCHEMA
 from larder.sources.files import Location, literal_path
 from larder.sources.tables import Table
@@ -13,15 +14,8 @@ from larder.streaming.sinks import drain, unwritten_batch
 
 _OPEN_RUN = "open ingest run"
 
-_LANDING_OPTIONS = {
-    # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
-    "maxFileAge": "36500d",
-    # Takes in subfolders. Without it, one name with a character such as "[" also makes Spark read
-    # every other file of the batch twice.
-    "recursiveFileLookup": "true",
-    # A carriage return on its own is part of a value.
-    "lineSep": "\n",
-}
+# By default Spark ignores a file that is a week older than the newest, as a copied one may be.
+_LANDING_OPTIONS = {**LINE_OPTIONS, "maxFileAge": "36500d"}
 
 # Spark looks up each file of a batch in a task of its own, which for small files takes longer than
 # reading them.

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from larder.functions.dates import utc_now
 from larder.operators.columns import conform, no_rows
 from larder.session import materialize, run_together
-from larder.sources.csv_files import utc_now
 from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.sources.files import literal_path
 from larder.sources.listing import list_parquet_files

@@ -52,10 +52,14 @@ def land(folder: str | Path, files: Mapping[str, str]) -> None:
         path.write_bytes(content.encode())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The final physical plan, after running it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 def session_settings(settings: Mapping[str, object]) -> AbstractContextManager[None]:

@@ -1,5 +1,6 @@
 """Every query with a SQL statement returns exactly what DuckDB computes from that statement."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,8 +9,10 @@ from pyspark.sql import SparkSession
 
 from larder.queries import find_queries
 from tests.comparison import SPECS, assert_same_rows, expected_rows
+from tests.helpers import physical_plan
 
 QUERIES = find_queries()
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set"
 
 # Estimates and layouts have no single right result, and are tested by their properties instead.
 WITHOUT_SQL = {
@@ -30,8 +33,9 @@ def comparisons(
     """The selected comparisons, run a few at a time since each leaves most cores idle."""
 
     def compare(name: str, data: str) -> None:
-        expected = expected_rows(name, data_dirs[data])
-        assert_same_rows(QUERIES[name](spark, data_dirs[data]), expected)
+        result = QUERIES[name](spark, data_dirs[data])
+        assert_same_rows(result, expected_rows(name, data_dirs[data]))
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])

@@ -82,6 +82,13 @@ def test_names_within_one_edit_form_the_same_groups_as_comparing_all_pairs():
     assert groups_by_search(range(len(shops)), links) == groups_by_search(range(len(shops)), near)
 
 
+def test_very_long_names_are_compared_whole():
+    long = "".join(random.Random(4).choices("abé", k=60_000))
+    names = [long, long[:30_000] + long[30_001:], long[:-2] + "xy"]
+    rows = frame("id int, city string, name string", [(n, "x", t) for n, t in enumerate(names)])
+    assert set(bag(links_within_one_edit(rows, "id", "name", within="city"))) == {(1, 0)}
+
+
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 256), (3, 4), (2, 1), (1, 4), (5, 8)])
 def test_frequent_pairs_equal_counting_all_pairs(min_baskets, block_size):
     chance = random.Random(3)

@@ -6,7 +6,10 @@ from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.audits.arrivals import landing_schema_drift
+from larder.lakehouse import ORDERS
 from larder.operators.profile import with_inferred_types
 from larder.plans.prices import PRICE_FILE_COLUMNS
 from larder.sources import csv_files
@@ -107,6 +110,21 @@ def test_stopped_run_is_resumed_under_the_same_timestamp(lake, ingest):
     assert ingest({"3.csv": "a\n3"}).select("read_timestamp").distinct().count() == 2
 
 
+def test_drift_of_a_landing_folder_equals_that_of_its_table(spark, lake, data_dirs):
+    files = read_extract(spark, data_dirs["odd"], "order_files")
+    for name, modified_at, content in files.collect():
+        land(lake.landing(ORDERS), {name: content})
+        seconds = modified_at.replace(tzinfo=UTC, microsecond=0).timestamp()
+        os.utime(f"{lake.landing(ORDERS)}/{name}", (seconds, seconds))
+    lake.adopt_extracts(data_dirs["odd"], ORDERS)
+
+    def to_the_second(folder: str):
+        times = {name: F.left(name, F.lit(19)) for name in ("first_seen", "last_seen")}
+        return bag(landing_schema_drift(spark, folder).withColumns(times))
+
+    assert to_the_second(lake.home) == to_the_second(data_dirs["odd"])
+
+
 def test_price_files_read_the_same_from_a_folder_as_from_a_table(spark, data_dirs, tmp_path):
     files = read_extract(spark, data_dirs["odd"], "price_files")
     land(tmp_path, dict(files.select("file_name", "content").collect()))

@@ -38,6 +38,13 @@ def test_lookup_splits_a_hot_key_even_if_the_dimension_was_just_aggregated(spark
         assert "skew=true" in executed_plan(lookup(skewed, dimension, ["key"]))
 
 
+def test_lookup_never_broadcasts_the_rows_however_small_they_look(spark, skewed):
+    dimension = spark.range(2_000_000).selectExpr("id AS key", "id AS attribute")
+    rows_are_broadcast = re.compile("BroadcastHashJoin .*BuildLeft").search
+    assert rows_are_broadcast(executed_plan(skewed.join(dimension, "key")))
+    assert not rows_are_broadcast(executed_plan(lookup(skewed, dimension, ["key"], how="inner")))
+
+
 def test_hot_keys_shrink_before_the_shuffle(skewed):
     for rows, early_step in [
         (latest_by(skewed, ["key"], ["value"]), "partial_max"),

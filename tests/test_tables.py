@@ -102,8 +102,10 @@ def test_stopped_write_leaves_the_table_as_it_was(table):
     with stopped_before_publishing(table):
         table.optimize(["day", "v"])
     assert bag(table.read()) == bag(ROWS)
+    assert table.unused_paths(keep_versions=2) == []
     table.merge(frame(SCHEMA, [(1, JAN, "kept")]), KEY)
     assert bag(table.read()) == bag([(1, JAN, "kept"), *ROWS[1:]])
+    assert ["_pending" in path for path in table.unused_paths(keep_versions=2)] == [True, True]
 
 
 def test_failing_merge_is_logged_and_raised(table, caplog):
