@@ -4,20 +4,27 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from larder.cli import inspection, jobs
 from larder.cli.commands import Invocation
 from larder.operators.checks import ChecksFailedError
 from larder.operators.dedup import DuplicateKeyError
 from larder.sources.catalog import InvalidNameError
-from larder.sources.tables import TableNotFoundError
+from larder.sources.snapshots import TableNotFoundError
+from larder.warehouse.remote import IncompleteCopyError
 from larder.warehouse.settings import MissingSettingsError
 
 log = logging.getLogger("larder")
 
 # Failures whose message says all that an operator needs to know.
 _EXPLAINED = (
+    AnalysisException,
     ChecksFailedError,
     DuplicateKeyError,
+    FileExistsError,
+    FileNotFoundError,
+    IncompleteCopyError,
     InvalidNameError,
     MissingSettingsError,
     TableNotFoundError,

@@ -1,5 +1,7 @@
 """From a drop of price files to the price history and the yearly price table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.dimensions import refresh_silver_products
@@ -14,13 +16,17 @@ from larder.plans.prices import (
     price_per_year,
 )
 from larder.sources.csv_files import read_csv_drop
+from larder.sources.files import Location
 from larder.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def run_pricing_job(lake: Lakehouse) -> None:
     """Take the landed price drop through bronze, silver and the history to the yearly prices.
 
     The first three tables are replaced by each drop; ``Table.changes`` tells what it changed.
+    Without a drop, the other tables are derived from the bronze prices as they are.
     """
     ingest_price_drop(lake)
     refresh_silver_prices(lake)
@@ -28,9 +34,14 @@ def run_pricing_job(lake: Lakehouse) -> None:
 
 
 def ingest_price_drop(lake: Lakehouse) -> None:
-    """Replace bronze prices with the CSV files in the landing folder."""
-    drop = read_csv_drop(lake.spark, lake.landing(PRICES), PRICE_FILE_COLUMNS)
-    lake.bronze(PRICES).overwrite(drop)
+    """Replace bronze prices with the CSV files in the landing folder, unless it holds no price."""
+    bronze, folder = lake.bronze(PRICES), lake.landing(PRICES)
+    Location(lake.spark, folder).make_folder()
+    drop = read_csv_drop(lake.spark, folder, PRICE_FILE_COLUMNS)
+    if bronze.exists() and drop.isEmpty():
+        log.warning("no prices have landed in %s, so %s stays as it is", folder, bronze.name)
+    else:
+        bronze.overwrite(drop)
 
 
 def refresh_silver_prices(lake: Lakehouse) -> None:

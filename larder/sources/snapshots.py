@@ -30,6 +30,10 @@ _MANIFEST = "_table.json"
 _ALL_ROWS = "rows"
 
 
+class TableNotFoundError(LookupError):
+    """The table or its version was never written, or the table has been dropped."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
@@ -78,11 +82,15 @@ def read_snapshot(table: Location, version: int | None = None) -> Snapshot:
         version = max((int(home[1:]) for home in homes), default=0)
     if version == 0:
         return Snapshot()
-    return Snapshot.from_json((table / f"{Snapshot(version).home}/{_MANIFEST}").read_text())
+    manifest = table / f"{Snapshot(version).home}/{_MANIFEST}"
+    if not manifest.exists():
+        raise TableNotFoundError(f"table {table} has no version {version}")
+    return Snapshot.from_json(manifest.read_text())
 
 
-def abandoned_folders(table: Location, version: int) -> set[str]:
-    """The folders of stopped writes, which were meant to become ``version`` or an earlier one."""
+def abandoned_folders(table: Location) -> set[str]:
+    """The folders of stopped writes, whose version number another write has taken since."""
+    version = read_snapshot(table).version
     pending = [re.fullmatch(r"_pending-(\d+)-\w+", name) for name in table.child_names()]
     return {match[0] for match in pending if match and int(match[1]) <= version}
 

@@ -21,17 +21,19 @@ from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
 from larder.operators.zorder import with_zorder_key
 from larder.sources.files import Location, literal_path
-from larder.sources.snapshots import Snapshot, abandoned_folders, publish_snapshot, read_snapshot
+from larder.sources.snapshots import (
+    Snapshot,
+    TableNotFoundError,
+    abandoned_folders,
+    publish_snapshot,
+    read_snapshot,
+)
 
 log = logging.getLogger(__name__)
 
 type Progress = Mapping[str, Any] | None
 
 
-class TableNotFoundError(LookupError):
-    """The table was never written, or has been dropped."""
-
-
 class Table:
     """A versioned Parquet table in a folder.
 
@@ -83,11 +85,8 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        versions = self.history(self.version)
-        kept = {folder for snapshot in versions[:keep_versions] for folder in snapshot.folders}
-        older = {folder for snapshot in versions[keep_versions:] for folder in snapshot.folders}
-        names = (older - kept) | abandoned_folders(self._location, len(versions))
-        unused = [self._location / name for name in sorted(names) if not _is_adopted(name)]
+        names = self._retired_folders(keep_versions) | abandoned_folders(self._location)
+        unused = [self._location / name for name in sorted(names)]
         return [str(folder) for folder in unused if folder.exists()]
 
     def read(self, version: int | None = None, months: Collection[int] | None = None) -> DataFrame:
@@ -111,16 +110,19 @@ class Table:
         return self._scan(snapshot, snapshot.folders.keys() - earlier.folders.keys())
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream, past and future."""
+        """The table's present rows, and all that are appended later, as a stream."""
         snapshot = self._existing()
         reader = self.spark.readStream.schema(snapshot.schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream takes a single file only when a pattern names it, hence the braces.
         adopted = [literal_path(f).rpartition("/") for f in snapshot.folders if _is_adopted(f)]
-        patterns = [f"{parent}/{{{name}}}" for parent, _, name in adopted]
-        patterns.append(f"{literal_path(self.path)}/v[0-9]*")
-        return union_all(map(reader.parquet, patterns))
+        streams = [reader.parquet(f"{parent}/{{{name}}}") for parent, _, name in adopted]
+        own = reader.parquet(f"{literal_path(self.path)}/v[0-9]*")
+        if retired := self._retired_folders(keep_versions=1):
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+            own = own.where(~folder.isin(*retired))
+        return union_all([*streams, own])
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months under which this table would file the rows, which the calendar keeps few."""
@@ -149,7 +151,9 @@ class Table:
         """
         version = until or self.version
         months = self.changed_months(since, version)
-        before, after = view(self.read(since, months)), view(self.read(version, months))
+        after = self.read(version, months)
+        before = after.limit(0) if self.snapshot(since).schema is None else self.read(since, months)
+        before, after = view(before), view(after)
         return change_feed(before, after, keys) if keys else row_changes(before, after)
 
     # Writing rows
@@ -254,12 +258,21 @@ class Table:
             self._publish(replace(base, schema=as_schema(schema)), "create")
 
     def adopt(self, path: str, schema: StructType | str) -> None:
-        """Start the table from Parquet data that lies elsewhere, without copying or changing it."""
-        if self.exists():
+        """Start the table from Parquet data that lies elsewhere, without copying or changing it.
+
+        Nothing happens if the table was already started from there.
+        """
+        base, data = self.snapshot(), Location(self.spark, path)
+        if base.progress.get("adopt") == str(data):
+            return
+        if base.schema is not None:
             raise FileExistsError(f"table {self.name} already exists")
-        folders = {str(Location(self.spark, path)): NO_MONTH}
-        base = replace(self.snapshot(), schema=as_schema(schema), layout=Layout(), folders=folders)
-        self._publish(base, "adopt")
+        if not data.exists():
+            raise FileNotFoundError(f"there is nothing to adopt at {data}")
+        started = replace(
+            base, schema=as_schema(schema), layout=Layout(), folders={str(data): NO_MONTH}
+        )
+        self._publish(started, "adopt", progress={"adopt": str(data)})
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
@@ -272,7 +285,10 @@ class Table:
             self._publish(Snapshot(base.version, dropped_at=base.version + 1), "drop")
 
     def restore(self, version: int) -> None:
-        """Make an earlier version the current one again."""
+        """Make an earlier version the current one again.
+
+        Batch jobs then repeat what they wrote since. Streams do not; drop a table to restart them.
+        """
         self._publish(replace(self.snapshot(version), version=self.version), "restore")
 
     def record_progress(self, progress: Progress) -> None:
@@ -285,6 +301,13 @@ class Table:
             raise TableNotFoundError(f"table {self.name} does not exist")
         return snapshot
 
+    def _retired_folders(self, keep_versions: int) -> set[str]:
+        """The table's own folders that only versions before the latest ``keep_versions`` read."""
+        versions = self.history(self.version)
+        kept = {folder for snapshot in versions[:keep_versions] for folder in snapshot.folders}
+        older = {folder for snapshot in versions[keep_versions:] for folder in snapshot.folders}
+        return {folder for folder in older - kept if not _is_adopted(folder)}
+
     def _address(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.path}/{folder}"
 

@@ -9,7 +9,7 @@ from larder.functions.dates import utc_now
 from larder.operators.columns import conform, no_rows
 from larder.session import materialize, run_together
 from larder.sources.extracts import EXTRACT_SCHEMAS
-from larder.sources.files import literal_path
+from larder.sources.files import Location, literal_path
 from larder.sources.listing import list_parquet_files
 from larder.sources.tables import Table
 from larder.warehouse.export import current_files_folder
@@ -29,6 +29,9 @@ def run_load_job(
         force: load files again that were loaded before.
         replace: empty each table and load all of its files, as is right after a new full export.
     """
+    for name in SOURCE_SCHEMAS:
+        if not Location(warehouse.spark, warehouse.staged_folder(name)).exists():
+            raise FileNotFoundError(f"nothing has been staged in {warehouse.staged_folder(name)}")
 
     def load(name: str) -> int:
         loader = Loader(warehouse, name)

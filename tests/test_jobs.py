@@ -196,3 +196,10 @@ def test_pricing_job_replaces_its_own_tables_and_only_updates_the_shared_one(lak
         assert table.read().count() == 2
         changes = table.changes(since=1, view=lambda rows: rows.drop("read_timestamp"))
         assert bag(changes.select("change_type", "copies")) == bag([("insert", 1)])
+
+
+def test_pricing_job_without_a_drop_keeps_the_prices_it_has(lake):
+    lake.silver_products().overwrite(frame("product_id string, product_code string", [("1", "c")]))
+    lake.bronze(PRICES).append(bronze("raw_prices", [("1", "2025/03/01", "4")]))
+    run_pricing_job(lake)
+    assert bag(lake.yearly_prices().read()) == bag([("1", "c", "2025", 4.0)])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from larder.operators.dedup import DuplicateKeyError
 from larder.operators.layout import Layout
 from larder.sources.files import Location
-from larder.sources.snapshots import publish_snapshot
-from larder.sources.tables import Table, TableNotFoundError
+from larder.sources.snapshots import TableNotFoundError, publish_snapshot
+from larder.sources.tables import Table
 from tests.helpers import bag, frame, stopped_before_publishing
 
 SCHEMA = "id int, day date, v string"
@@ -34,6 +34,12 @@ def test_absent_table_cannot_be_read(spark, tmp_path):
         table.read()
 
 
+def test_changes_since_before_the_first_write_are_inserts(table):
+    assert bag(table.changes(0, KEY)) == bag((*row, "insert") for row in ROWS)
+    with pytest.raises(TableNotFoundError, match="no version 2"):
+        table.changes(2, KEY)
+
+
 def test_merge_rewrites_only_the_months_it_touches(table):
     untouched = set(table.read(months=[202501, 0]).inputFiles())
     table.merge(frame(SCHEMA, [(2, FEB, "new"), (4, MAR, "d")]), KEY)
@@ -146,6 +152,9 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     table = Table(spark, str(tmp_path / "ours"))
     table.adopt(str(tmp_path / "theirs"), SCHEMA)
     table.append(frame(SCHEMA, [(4, MAR, "d")]))
+    table.adopt(str(tmp_path / "theirs"), SCHEMA)
+    with pytest.raises(FileExistsError):
+        table.adopt(str(tmp_path), SCHEMA)
     assert bag(table.read_added(since=1)) == bag([(4, MAR, "d")])
     table.delete(frame(SCHEMA, ROWS), KEY)
     assert table.read().count() == 1

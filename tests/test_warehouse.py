@@ -88,6 +88,13 @@ def test_load_stopped_between_log_and_rows_is_made_up_for_once(warehouse):
     assert loader.table.read().count() == loader.history().count() == 2
 
 
+def test_replacing_from_a_missing_stage_empties_no_table(warehouse):
+    warehouse.source("pricing").overwrite(frame(PRICES, [("P", "2025", 1.0)]))
+    with pytest.raises(FileNotFoundError):
+        run_load_job(warehouse, replace=True)
+    assert warehouse.source("pricing").read().count() == 1
+
+
 def test_unreadable_file_is_logged_as_failed_and_tried_again(warehouse):
     # A made-up file that is corrupt on purpose.
     land(warehouse.staged_folder("pricing"), {"a.parquet": "not Parquet at all"})
