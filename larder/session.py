@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.files import Location
+from larder.sources.files import Location, literal_path
 
 # No result depends on these settings; they only make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
@@ -25,7 +25,6 @@ RECOMMENDED_SETTINGS = {
 
 # Settings that can only be given before a session starts.
 _STARTUP_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Batches and passes repeat their plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -90,9 +89,15 @@ def _temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    They are written as Parquet and not with ``checkpoint``, which stores whole rows uncompressed
+    and keeps their estimated size. Each join multiplies such estimates, so in a loop they soon have
+    millions of digits, and planning takes longer than the work.
+    """
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from larder.operators.joins import lookup
 from larder.operators.layout import Layout
 from larder.operators.merge import upsert
 from larder.operators.ranking import top_k
+from larder.session import materialize
 from tests.helpers import executed_plan, session_settings
 
 # Makes small test tables look too large to broadcast, and their hot partitions worth splitting.
@@ -45,6 +46,13 @@ def test_lookup_never_broadcasts_the_rows_however_small_they_look(spark, skewed)
     assert not rows_are_broadcast(executed_plan(lookup(skewed, dimension, ["key"], how="inner")))
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = materialize(rows.join(rows.withColumn("id", -F.col("id")), "id", "full"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
 def test_hot_keys_shrink_before_the_shuffle(skewed):
     for rows, early_step in [
         (latest_by(skewed, ["key"], ["value"]), "partial_max"),
