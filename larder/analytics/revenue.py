@@ -51,27 +51,35 @@ def growth_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def classify_products(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def classify_products(fact: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Rank each year's products by revenue, and class each by the share of those before it."""
     yearly = (
         fact.groupBy(_order_year(), "product_id")
         .agg(F.round(F.sum("revenue"), 4).alias("revenue"))
         .where("revenue > 0")
     )
-    # Decimal sums are exact, so a class boundary does not depend on the order of addition.
-    exact = F.col("revenue").cast("decimal(38, 4)")
-    amounts = {"revenue": exact, "products": F.lit(1)}
+    # Whole ten-thousandths add up exactly, so a class boundary does not depend on the order of
+    # addition. Doubles stand in where an absurd quantity makes a year too large for decimals.
+    amounts = {
+        "exact": F.col("revenue").try_cast("decimal(24, 4)") * 10_000,
+        "rough": F.col("revenue"),
+        "products": F.lit(1),
+    }
     ranked = running_totals(yearly, ["year"], [F.desc("revenue"), "product_id"], amounts)
-    running, whole = F.col("running_revenue"), F.col("total_revenue")
-    abc_class = (
-        F.when((running - exact) * 100 < whole * a_percent, "A")
-        .when((running - exact) * 100 < whole * b_percent, "B")
-        .otherwise("C")
-    )
+
+    def share(with_own: bool) -> Column:
+        def of(name: str) -> Column:
+            held = F.col(f"running_{name}") - (0 if with_own else amounts[name])
+            return held.cast("double") / F.col(f"total_{name}").cast("double")
+
+        return F.when(F.col("total_rough") < 1e19, of("exact")).otherwise(of("rough"))
+
+    before = share(with_own=False)
+    abc_class = F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C")
     return ranked.select(
         *yearly.columns,
         F.col("running_products").alias("position"),
-        (running.cast("double") / whole.cast("double")).alias("cumulative_share"),
+        share(with_own=True).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

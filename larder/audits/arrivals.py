@@ -12,10 +12,10 @@ from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
     ORDER_DATE,
-    judged_lines,
     parse_orders,
     reject_counts,
     valid_rows,
+    validated_lines,
 )
 from larder.sources.csv_files import header_names
 
@@ -23,7 +23,7 @@ from larder.sources.csv_files import header_names
 def account_for_rows(bronze: DataFrame) -> DataFrame:
     """Per source file, how many rows were dropped, superseded, quarantined or kept in silver."""
     sent = parse_orders(bronze).groupBy("file_name").agg(*reject_counts())
-    winners = judged_lines(bronze).groupBy("file_name")
+    winners = validated_lines(bronze).groupBy("file_name")
     kept = winners.agg(
         F.count_if(F.isnull("reason")).alias("silver_rows"),
         F.count("reason").alias("quarantined_rows"),
@@ -76,7 +76,7 @@ def arrival_delays(bronze: DataFrame, late_days: int = 1, very_late_days: int =
     )
 
 
-def judge_daily_volume(bronze: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def daily_volume(bronze: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
     """The files and rows read on each day, and whether their ``volume`` was usual.
 
     ``usual_rows`` is the mean of the same weekday in the ``weeks`` before. A day is ``high`` or
@@ -144,7 +144,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the order feed brought nothing, or far less or more than usual."""
-    return judge_daily_volume(open_layers(spark, data_dir).bronze_orders)
+    return daily_volume(open_layers(spark, data_dir).bronze_orders)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and never fail on bad text."""
+"""Column expressions that are built from Spark's own functions and never fail on bad text."""

@@ -14,8 +14,8 @@ from larder.plans.orders import (
     ORDER_COLUMNS,
     clean_orders,
     distinct_orders,
-    judged_lines,
     route,
+    validated_lines,
 )
 from larder.session import cached, materialize, run_together
 from larder.sources.extracts import INGEST_COLUMNS, REPLAY_CUTOFF, read_before
@@ -42,7 +42,7 @@ def refresh_silver_orders(lake: Lakehouse, source: str = ORDERS) -> None:
     version = bronze.version
     tables = (lake.silver_orders(source), lake.quarantine(source))
     covered = [table.progress.get(bronze.name, 0) for table in tables]
-    with cached(judged_lines(bronze.read_added(min(covered), version))) as lines:
+    with cached(validated_lines(bronze.read_added(min(covered), version))) as lines:
         merges = [
             partial(table.merge, rows, LINE_KEY, known_unique=True, progress={bronze.name: version})
             for table, rows, table_covers in zip(tables, route(lines), covered)

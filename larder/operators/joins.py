@@ -51,7 +51,7 @@ def lookup(
 def _matched_only(rows: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join in which only the dimension can be broadcast.
 
-    Spark judges a scan by its compressed size, and so takes many repetitive rows for the smaller
+    Spark sizes a scan by its compressed bytes, and so takes many repetitive rows for the smaller
     side. It never broadcasts the left side of a left join.
     """
     marked = dimension.withColumn("_found", F.lit(True))

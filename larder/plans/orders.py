@@ -79,7 +79,7 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     return latest_by(valid_rows(bronze), LINE_KEY, version_order(bronze))
 
 
-def judged_lines(bronze: DataFrame) -> DataFrame:
+def validated_lines(bronze: DataFrame) -> DataFrame:
     """The latest valid and the latest invalid version of each line, from one scan and shuffle.
 
     ``reason`` tells them apart; :func:`route` splits on it.
@@ -91,7 +91,7 @@ def judged_lines(bronze: DataFrame) -> DataFrame:
 
 
 def route(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split judged lines into those for silver and those for quarantine. None is lost."""
+    """Split validated lines into those for silver and those for quarantine. None is lost."""
     is_valid = F.col("reason").isNull()
     return lines.where(is_valid).drop("reason"), lines.where(~is_valid)
 

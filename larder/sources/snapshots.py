@@ -44,6 +44,7 @@ class Snapshot:
         folders: the month of each data folder, by its path within the table or its full address.
         progress: how far the table's writers have got, published in one step with their rows.
         dropped_at: the version of the latest drop, which tells a table from its predecessors.
+        restored_at: the version of the latest restore.
     """
 
     version: int = 0
@@ -54,6 +55,7 @@ class Snapshot:
     folders: dict[str, int] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
     dropped_at: int = 0
+    restored_at: int = 0
 
     @property
     def home(self) -> str:

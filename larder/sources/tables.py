@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.columns import as_schema, conform, union_all, widened
+from larder.operators.columns import as_schema, conform, widened
 from larder.operators.dedup import require_unique
 from larder.operators.joins import without_keys
 from larder.operators.layout import MONTH, NO_MONTH, Layout
@@ -109,20 +109,24 @@ class Table:
         snapshot, earlier = self._existing(version), self.snapshot(since)
         return self._scan(snapshot, snapshot.folders.keys() - earlier.folders.keys())
 
-    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table's present rows, and all that are appended later, as a stream."""
+    def read_stream(self, max_files_per_batch: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of :meth:`read_added`, and all that are appended later, as a stream."""
         snapshot = self._existing()
+        skipped = {*self.snapshot(since).folders, *self._retired_folders(keep_versions=1)}
         reader = self.spark.readStream.schema(snapshot.schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A stream takes a single file only when a pattern names it, hence the braces.
-        adopted = [literal_path(f).rpartition("/") for f in snapshot.folders if _is_adopted(f)]
-        streams = [reader.parquet(f"{parent}/{{{name}}}") for parent, _, name in adopted]
-        own = reader.parquet(f"{literal_path(self.path)}/v[0-9]*")
-        if retired := self._retired_folders(keep_versions=1):
+        stream = reader.parquet(f"{literal_path(self.path)}/v[0-9]*")
+        if skipped:
             folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-            own = own.where(~folder.isin(*retired))
-        return union_all([*streams, own])
+            stream = stream.where(~folder.isin(*skipped))
+        for adopted in filter(_is_adopted, snapshot.folders):
+            # A stream takes a single file only when a pattern names it, hence the braces. Its
+            # checkpoint expects the same sources on every run, so a skipped one is only emptied.
+            parent, _, name = literal_path(adopted).rpartition("/")
+            rows = reader.parquet(f"{parent}/{{{name}}}").where(F.lit(adopted not in skipped))
+            stream = rows.union(stream)
+        return stream
 
     def months_of(self, rows: DataFrame) -> set[int]:
         """The months under which this table would file the rows, which the calendar keeps few."""
@@ -199,7 +203,7 @@ class Table:
         if not known_unique:
             require_unique(source, keys, f"the source of a merge into {self.name}")
         base = self.snapshot()
-        if months is None:
+        if months is None or base.layout.month_of not in keys:
             months = self._months_holding(base, source, keys)
         if set(months).isdisjoint(base.folders.values()):
             self._write(base, "merge", source, (), progress)
@@ -287,9 +291,11 @@ class Table:
     def restore(self, version: int) -> None:
         """Make an earlier version the current one again.
 
-        Batch jobs then repeat what they wrote since. Streams do not; drop a table to restart them.
+        Jobs that merge then repeat what they wrote since. Rows that were appended stay taken back.
         """
-        self._publish(replace(self.snapshot(version), version=self.version), "restore")
+        latest = self.version
+        restored = replace(self.snapshot(version), version=latest, restored_at=latest + 1)
+        self._publish(restored, "restore")
 
     def record_progress(self, progress: Progress) -> None:
         """Record progress that comes without new rows."""

@@ -50,6 +50,7 @@ def ingest_landing(
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     lookup_tasks = max(spark.sparkContext.defaultParallelism, _MIN_LOOKUP_TASKS)
     with overriding(spark, {_LOOKUP_TASKS: lookup_tasks}):
-        drain(file_lines(reader.text(literal_path(folder))), "ingest", [bronze], write_batch)
+        landed = file_lines(reader.text(literal_path(folder)))
+        drain(landed, "ingest", [bronze], write_batch, repeatable=False)
     if bronze.progress.get(_OPEN_RUN):
         bronze.record_progress({_OPEN_RUN: None})

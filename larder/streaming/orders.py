@@ -5,6 +5,7 @@ remembered about each line is therefore kept in the target table, filed by order
 a state store that would grow for ever. A batch reads only the months that it touches.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,12 @@ from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
     ORDER_DATE,
-    judged_lines,
     ordered_rows,
     parse_orders,
     reject_counts,
     route,
     valid_rows,
+    validated_lines,
     version_order,
 )
 from larder.session import cached, run_together
@@ -43,14 +44,35 @@ class OrderStreams:
     ) -> None:
         self._lake = lake
         self._source = source
-        bronze = lake.bronze(source)
-        self._stored = bronze.read()
-        self._stream = bronze.read_stream(max_files_per_batch)
-
-    def to_silver(self) -> Table:
-        """Merge each batch into silver and quarantine; an older version never replaces a newer."""
-        tables = self._silver_tables()
-        drain(self._stream, "silver", tables, lambda batch, _: self._merge_lines(batch, tables))
+        self._bronze = lake.bronze(source)
+        self._max_files_per_batch = max_files_per_batch
+        self._no_rows = self._bronze.read(months=())
+
+    def to_silver(self, after_batch: Callable[[], None] = lambda: None) -> Table:
+        """Merge each batch into silver and quarantine; an older version never replaces a newer.
+
+        The stream and the orders job record their progress alike, so either can take over from
+        the other without reading old rows again.
+        """
+        bronze, version = self._bronze, self._bronze.version
+        tables = [self._lake.silver_orders(self._source), self._lake.quarantine(self._source)]
+        for table, rows in zip(tables, route(validated_lines(self._no_rows))):
+            table.create(rows.schema)
+
+        def write_batch(batch: DataFrame, _: int) -> None:
+            with cached(validated_lines(batch)) as lines:
+                merges = [
+                    partial(table.merge_latest, rows, LINE_KEY, version_order(batch))
+                    for table, rows in zip(tables, route(lines))
+                ]
+                run_together(self._lake.spark, merges)
+            after_batch()
+
+        covered = min(table.progress.get(bronze.name, 0) for table in tables)
+        drain(self._stream(since=covered), "silver", tables, write_batch)
+        if covered < version:
+            for table in tables:
+                table.record_progress({bronze.name: version})
         return tables[0]
 
     def to_daily_revenue(self, products: DataFrame, yearly_prices: DataFrame) -> Table:
@@ -59,32 +81,29 @@ class OrderStreams:
         The totals of changed months are recomputed, not adjusted, so that a correction replaces
         the line that it supersedes and a replayed batch changes nothing.
         """
-        tables = self._silver_tables()
+        silver = self._lake.silver_orders(self._source)
         totals = self._lake.table("gold", f"{self._source}_daily_revenue", BY_ORDER_MONTH)
 
         def refresh_totals() -> None:
-            if refresh := pending_refresh(totals, tables[0]):
+            refresh = pending_refresh(totals, silver)
+            if refresh and (refresh.months or not totals.exists()):
                 rows = daily_totals(refresh.facts, products, yearly_prices)
                 totals.overwrite_months(rows, refresh.months, refresh.progress)
 
-        def write_batch(batch: DataFrame, _: int) -> None:
-            self._merge_lines(batch, tables)
-            refresh_totals()
-
-        drain(self._stream, "silver", tables, write_batch)
+        self.to_silver(after_batch=refresh_totals)
         refresh_totals()
         return totals
 
     def to_distinct_rows(self) -> Table:
         """Append each distinct ordered row once, however much later it is sent again."""
         table = self._lake.table("silver", f"{self._source}_distinct", BY_ORDER_MONTH)
-        table.create(ordered_rows(self._stored).select(*ORDER_COLUMNS).schema)
+        table.create(ordered_rows(self._no_rows).select(*ORDER_COLUMNS).schema)
 
         def write_batch(batch: DataFrame, _: int) -> None:
             with cached(ordered_rows(batch).distinct()) as rows:
                 table.append_missing(rows, ORDER_COLUMNS)
 
-        drain(self._stream.select(*ORDER_COLUMNS), "distinct", [table], write_batch)
+        drain(self._stream().select(*ORDER_COLUMNS), "distinct", [table], write_batch)
         return table
 
     def to_live_feed(
@@ -96,8 +115,9 @@ class OrderStreams:
         def enrich(batch: DataFrame) -> DataFrame:
             return feed_rows(batch, customers, products, yearly_prices)
 
-        table.create(enrich(self._stored).schema)
-        append_stream(self._stream.select(*ORDER_COLUMNS, "read_timestamp"), "feed", table, enrich)
+        table.create(enrich(self._no_rows).schema)
+        rows = self._stream().select(*ORDER_COLUMNS, "read_timestamp")
+        append_stream(rows, "feed", table, enrich)
         return table
 
     def to_ingest_monitor(self) -> Table:
@@ -107,9 +127,9 @@ class OrderStreams:
         instead of copying every order into seven windows.
         """
         table = self._lake.table("gold", f"{self._source}_ingest_monitor")
-        table.create(sliding_weeks(daily_rejects(self._stored)).schema)
+        table.create(sliding_weeks(daily_rejects(self._no_rows)).schema)
         drain(
-            daily_rejects(self._stream),
+            daily_rejects(self._stream()),
             "monitor",
             [table],
             lambda days, _: table.overwrite(sliding_weeks(days)),
@@ -117,19 +137,8 @@ class OrderStreams:
         )
         return table
 
-    def _silver_tables(self) -> list[Table]:
-        tables = [self._lake.silver_orders(self._source), self._lake.quarantine(self._source)]
-        for table, rows in zip(tables, route(judged_lines(self._stored))):
-            table.create(rows.schema)
-        return tables
-
-    def _merge_lines(self, batch: DataFrame, tables: list[Table]) -> None:
-        with cached(judged_lines(batch)) as lines:
-            merges = [
-                partial(table.merge_latest, rows, LINE_KEY, version_order(batch))
-                for table, rows in zip(tables, route(lines))
-            ]
-            run_together(self._lake.spark, merges)
+    def _stream(self, since: int = 0) -> DataFrame:
+        return self._bronze.read_stream(self._max_files_per_batch, since)
 
 
 def daily_totals(lines: DataFrame, products: DataFrame, yearly_prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH staged AS (
     SELECT staged.file_path, split_part(staged.file_path, '/', 1) AS table_name, file_size,
         count(load_id) AS attempts,
         CASE
@@ -16,4 +16,4 @@ WITH judged AS (
 )
 SELECT file_path, table_name, file_size, attempts, state, state <> 'loaded' AS must_load,
     last_loaded_at
-FROM judged
+FROM staged

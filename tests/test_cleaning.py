@@ -6,7 +6,7 @@ from datetime import date
 from larder.plans.customers import clean_customers
 from larder.plans.gold import wide_lines, wide_orders
 from larder.plans.marts import build_fact
-from larder.plans.orders import clean_orders, distinct_orders, judged_lines, route
+from larder.plans.orders import clean_orders, distinct_orders, route, validated_lines
 from larder.plans.prices import clean_prices, price_per_year
 from larder.plans.products import clean_products
 from larder.sources.extracts import EXTRACT_SCHEMAS
@@ -24,7 +24,7 @@ def test_every_ordered_row_reaches_silver_or_quarantine_with_its_first_reason():
         ("no product", "2025/07/01", "1", None, "2"),
         ("no quantity", "never", None, None, "abc"),
     ]
-    silver, quarantined = route(judged_lines(bronze("raw_orders", rows)))
+    silver, quarantined = route(validated_lines(bronze("raw_orders", rows)))
     assert bag(silver) == bag([("ok", JULY_1, "1", "P", 2.0, *ingested())])
     assert dict(quarantined.select("order_id", "reason").collect()) == {
         "null customer": "bad_customer",

@@ -5,12 +5,13 @@ import uuid
 import pytest
 
 from larder.cli import main
-from larder.lakehouse import CUSTOMERS
+from larder.lakehouse import CUSTOMERS, ORDERS, PRICES, PRODUCTS
 from larder.sources.extracts import extract_path, read_extract
 from larder.warehouse.checks import report_table
+from larder.warehouse.models import FACT, mart_table
 from larder.warehouse.rebuild import reconcile_counts
 from tests.comparison import assert_same_rows, expected_rows
-from tests.helpers import bag, frame, stopped_before_publishing
+from tests.helpers import ORDER_HEADER, bag, frame, land, stopped_before_publishing
 
 
 @pytest.fixture
@@ -59,6 +60,30 @@ def test_stopped_rebuild_is_started_again_and_reports_read_its_tables(
     assert bag(loaded) == bag([(lake.silver_orders().read().count(),)])
 
 
+def test_routine_commands_take_landed_files_to_a_restated_fact(lake, warehouse, place):
+    def run(*commands: str) -> None:
+        for command in commands:
+            on_warehouse = command.startswith(("load", "models", "checks"))
+            assert main([*command.split(), *([] if on_warehouse else place)]) == 0
+
+    def drop_price(price: int) -> None:
+        land(lake.landing(PRICES), {"a.csv": f"product_id,month,gross_price\nP,2025-01-01,{price}"})
+
+    land(lake.landing(CUSTOMERS), {"a.csv": "customer_id,customer_name,city\n1,kiosk,NewDelhi"})
+    land(lake.landing(PRODUCTS), {"a.csv": "product_id,product_name,category\nP,Bar,energy bars"})
+    land(lake.landing(ORDERS), {"a.csv": f"{ORDER_HEADER}\nA,2025/01/05,1,P,3\nA,never,1,P,3"})
+    drop_price(10)
+    run("dimensions", "nightly", "pricing", "release", "stream revenue --max-files 1")
+    run("export", "load --replace", "models", "checks")
+    fact, totals = mart_table(warehouse, FACT), lake.table("gold", "orders_daily_revenue")
+    assert fact.read().first().revenue == totals.read().first().revenue == 30
+    assert lake.gold_orders().read().first().city == "New Delhi"
+    assert lake.quarantine().read().isEmpty()
+    drop_price(20)
+    run("pricing", "restate")
+    assert fact.read().first().revenue == 60
+
+
 def test_sql_sees_adopted_and_appended_rows_together(spark, lake, place, data_dirs, result_of):
     extracts = data_dirs["sample"]
     lake.adopt_extracts(extracts, CUSTOMERS)

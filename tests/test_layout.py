@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def test_clustered_orders_are_silver_in_separate_date_ranges(spark, data_dirs):
     assert_separate_ranges(stored, "order_placement_date", min_files=60)
 
 
+@pytest.mark.parametrize(
+    ("query", "content"), [(clustered_orders, "silver_orders"), (zorder_gold, "gold_fact_orders")]
+)
+def test_odd_rows_come_back_unchanged(spark, data_dirs, query, content):
+    stored = query(spark, data_dirs["odd"]).drop("data_file")
+    assert_same_rows(stored, expected_rows(content, data_dirs["odd"]).select(stored.columns))
+
+
 def test_later_merges_keep_the_clustering(spark, tmp_path):
     def rows(ids):
         return frame(

@@ -1,12 +1,14 @@
 """Rankings, running totals and medians."""
 
 import random
+from datetime import date
 from itertools import accumulate
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.analytics.revenue import classify_products
 from larder.operators.ranking import exact_median, running_totals, top_k
 from tests.helpers import bag, frame, session_settings
 
@@ -37,6 +39,16 @@ def test_running_totals_carry_over_between_slices():
     )
 
 
+def test_abc_classes_are_exact_at_a_boundary_and_survive_an_absurd_revenue():
+    usual = zip("PQRS", [0.14, 0.1, 0.045, 0.015])
+    rows = [(date(2024, 1, 1), *row) for row in usual]
+    rows += [(date(2025, 1, 1), "P", 1e45), (date(2025, 1, 1), "Q", 1.0)]
+    fact = frame("order_placement_date date, product_id string, revenue double", rows)
+    classes = classify_products(fact).orderBy("year", "position").collect()
+    assert [row.abc_class for row in classes] == list("AABC" + "AC")
+    assert classes[3].cumulative_share == classes[5].cumulative_share == 1
+
+
 def test_exact_median_equals_the_textbook_one():
     chance = random.Random(1)
     groups = {

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from larder.jobs.orders import refresh_silver_orders
 from larder.lakehouse import ORDERS
 from larder.layers import Layers
 from larder.sources.extracts import EXTRACT_SCHEMAS
@@ -72,6 +73,8 @@ def test_run_without_new_rows_writes_nothing_and_a_dropped_table_is_filled_again
     silver = OrderStreams(lake).to_silver()
     version = silver.version
     assert OrderStreams(lake).to_silver().version == version
+    silver.restore(1)
+    assert OrderStreams(lake).to_silver().read().count() == 1
     silver.drop()
     assert OrderStreams(lake).to_silver().read().count() == 1
 
@@ -84,3 +87,21 @@ def test_stream_skips_rows_that_were_taken_back(lake):
     table.append(bronze("raw_orders", [("later", "2025/07/01", "1", "P", "2")]))
     silver = OrderStreams(lake).to_silver()
     assert bag(silver.read().select("order_id")) == bag(zip(["kept", "later"]))
+
+
+def test_stream_and_batch_job_take_over_from_each_other(lake):
+    silver = lake.silver_orders()
+    runs = [lambda: OrderStreams(lake).to_silver(), lambda: refresh_silver_orders(lake)] * 2
+    for month, run in enumerate(runs, start=1):
+        version = silver.version
+        line = ("A", f"2025/0{month}/01", "1", "P", "2")
+        lake.bronze(ORDERS).append(bronze("raw_orders", [line]))
+        run()
+        assert silver.changed_months(version) == {202500 + month}
+    assert silver.read().count() == 4
+
+
+def test_stream_does_not_read_an_adopted_extract_that_the_batch_job_has_covered(lake, data_dirs):
+    refresh_silver_orders(lake.adopt_extracts(data_dirs["odd"], ORDERS))
+    version = lake.silver_orders().version
+    assert OrderStreams(lake).to_silver().changed_months(version) == set()

@@ -1,7 +1,9 @@
 """Versioned Parquet tables."""
 
 import logging
+import random
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -27,6 +29,33 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
+@pytest.mark.parametrize(
+    "layout", [Layout(), Layout("day"), Layout("day", ("day",), files=4), Layout(None, ("id",))]
+)
+def test_random_writes_leave_what_a_dictionary_would_hold(spark, tmp_path, layout):
+    chance = random.Random(str(layout))
+    keys = list(product([None, 1, 2], [None, JAN, FEB, date(2025, 2, 6), date(1, 1, 1)]))
+    table, expected = Table(spark, str(tmp_path), layout=layout), {}
+    table.create(SCHEMA)
+    for operation in chance.sample(["merge", "latest", "missing", "delete"] * 2, k=8):
+        batch = {key: chance.choice("abc") for key in chance.sample(keys, chance.randint(1, 9))}
+        rows = frame(SCHEMA, [(*key, value) for key, value in batch.items()])
+        match operation:
+            case "merge":
+                table.merge(rows, KEY)
+                expected |= batch
+            case "latest":
+                table.merge_latest(rows, KEY, ["v"])
+                expected |= {key: max(value, expected.get(key, "")) for key, value in batch.items()}
+            case "missing":
+                table.append_missing(rows, KEY)
+                expected = batch | expected
+            case "delete":
+                table.delete(rows, KEY)
+                expected = {key: value for key, value in expected.items() if key not in batch}
+        assert bag(table.read()) == bag((*key, value) for key, value in expected.items())
+
+
 def test_absent_table_cannot_be_read(spark, tmp_path):
     table = Table(spark, str(tmp_path / "absent"))
     assert not table.exists()
