@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.audits.prices import find_spikes
 from larder.layers import open_layers
-from larder.operators.joins import as_of_join
+from larder.operators.joins import as_of_join, lookup
 from larder.operators.periods import validity_periods
 from larder.plans.gold import with_product
 from larder.plans.orders import LINE_KEY, ORDER_DATE
@@ -20,14 +20,9 @@ def periods_of_prices(prices: DataFrame) -> DataFrame:
     return periods.select("product_id", "valid_from", "valid_to", "gross_price", previous_price)
 
 
-def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the ``gross_price`` in force on each line's date, if any, and its ``price_date``."""
-    return as_of_join(lines, list_prices(prices), ["product_id"], ORDER_DATE, "price_date")
-
-
 def revalue_lines(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """Each fact line valued at the price in force on its date, beside its yearly revenue."""
-    return with_list_price(fact, prices).select(
+    return as_of_join(fact, list_prices(prices), ["product_id"], ORDER_DATE, "price_date").select(
         *LINE_KEY,
         "order_qty",
         "price_date",
@@ -44,8 +39,10 @@ def estimate_elasticity(lines: DataFrame, prices: DataFrame, products: DataFrame
     product's own means, so it takes two aggregations and no matrix. Lines at a spike are left out.
     """
     prices = materialize(prices.select("product_id", "month", "gross_price"))
-    priced = with_list_price(lines, prices).where(F.col("gross_price").isNotNull())
-    usable = priced.join(find_spikes(prices), ["product_id", "gross_price"], "left_anti")
+    spikes = find_spikes(prices).select("product_id", "gross_price", "direction").distinct()
+    listed = lookup(list_prices(prices), spikes, ["product_id", "gross_price"])
+    priced = as_of_join(lines, listed, ["product_id"], ORDER_DATE, "price_date")
+    usable = priced.where("gross_price IS NOT NULL AND direction IS NULL")
     log_quantity, log_price = F.log("order_qty"), F.log("gross_price")
     per_product = usable.groupBy("product_id").agg(
         F.count("*").alias("line_count"),

@@ -30,11 +30,9 @@ def summarise_revenue(fact: DataFrame, customers: DataFrame, products: DataFrame
 
 def growth_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each division's monthly revenue, its year to date, and its ratio to earlier months."""
-    monthly = (
-        with_product(fact, products, "division")
-        .groupBy("division", F.trunc(ORDER_DATE, "month").alias("month"))
-        .agg(total("revenue").alias("revenue"))
-    )
+    revenue = total("revenue").alias("revenue")
+    sold = fact.groupBy("product_id", F.trunc(ORDER_DATE, "month").alias("month")).agg(revenue)
+    monthly = with_product(sold, products, "division").groupBy("division", "month").agg(revenue)
     calendar = Window.partitionBy("division").orderBy(month_number("month"))
     this_year = Window.partitionBy("division", F.year("month")).orderBy("month")
 

@@ -1,12 +1,12 @@
 """Joins that add attributes to rows without losing or repeating any of them."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.dates import month_number
 from larder.operators.columns import with_opaque_columns
 
 
@@ -67,21 +67,21 @@ def as_of_join(
     ``history`` has one entry per key and non-null ``since``; both times are dates or timestamps.
     Rows before their key's first entry get nulls.
 
-    Each entry is listed under the months in which it is in force, so a row meets only the entries
-    of its own month. Rows after their key's last change look in the month of that change, which
-    keeps open-ended entries from being listed for ever. The rows themselves are never windowed.
+    Each entry is listed under the years in which it is in force, so a row meets only the entries of
+    its own year, in one equi-join. The future counts as part of the present year, which keeps
+    open-ended entries from being listed for ever. The rows themselves are never windowed.
     """
-    of_key = Window.partitionBy(*keys)
-    months = F.sequence(month_number(since), month_number(F.coalesce("_until", since)))
-    entries = history.withColumn("_until", F.lead(since).over(of_key.orderBy(since))).withColumn(
-        "_month", F.explode(months)
-    )
-    last_change = history.groupBy(*keys).agg(month_number(F.max(since)).alias("_last_month"))
-    probes = lookup(rows, last_change, keys).withColumn(
-        "_month", F.least(month_number(at), "_last_month")
-    )
+    present = F.lit(date.today().year)
+
+    def year_of(time: str) -> Column:
+        return F.least(F.year(time), present)
+
+    until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    years = F.explode(F.sequence(year_of(since), year_of("_until")))
+    entries = history.withColumn("_until", until).withColumn("_year", years)
+    probes = rows.withColumn("_year", year_of(at))
     in_force = [
-        *[F.col(f"probe.{key}") == F.col(f"entry.{key}") for key in [*keys, "_month"]],
+        *[F.col(f"probe.{key}") == F.col(f"entry.{key}") for key in [*keys, "_year"]],
         F.col(f"entry.{since}") <= F.col(f"probe.{at}"),
         F.col("_until").isNull() | (F.col(f"probe.{at}") < F.col("_until")),
     ]

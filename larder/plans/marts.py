@@ -1,6 +1,6 @@
 """The star schema: staging projections, two dimensions and a narrow fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import year_text
@@ -27,11 +27,16 @@ def build_dimension(staged_rows: DataFrame) -> DataFrame:
     return staged_rows.distinct()
 
 
+def line_revenue() -> Column:
+    """A line's quantity times its yearly price, unrounded."""
+    return F.col("order_qty") * F.col("price_inr")
+
+
 def with_revenue(lines: DataFrame, yearly_prices: DataFrame) -> DataFrame:
     """Add ``price_inr`` for each line's product and year, and its ``revenue``; null without one."""
     prices = yearly_prices.select(*YEARLY_KEY, "price_inr")
     priced = lookup(lines.withColumn("year", year_text(ORDER_DATE)), prices, YEARLY_KEY)
-    return priced.withColumn("revenue", F.col("order_qty") * F.col("price_inr")).drop("year")
+    return priced.withColumn("revenue", line_revenue()).drop("year")
 
 
 def build_fact(orders: DataFrame, yearly_prices: DataFrame) -> DataFrame:

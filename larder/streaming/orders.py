@@ -9,32 +9,29 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from larder.functions.numbers import total
 from larder.jobs.incremental import pending_refresh
 from larder.lakehouse import BY_ORDER_MONTH, ORDERS, Lakehouse
 from larder.layers import open_layers
-from larder.plans.gold import with_customer, with_product
-from larder.plans.marts import with_revenue
+from larder.plans.feeds import (
+    daily_rejects,
+    daily_totals,
+    feed_rows,
+    priced_catalogue,
+    sliding_weeks,
+)
 from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
-    ORDER_DATE,
     ordered_rows,
-    parse_orders,
-    reject_counts,
     route,
-    valid_rows,
     validated_lines,
     version_order,
 )
-from larder.session import cached, run_together
+from larder.session import cached, materialize, run_together
 from larder.sources.tables import Table
 from larder.streaming.sinks import append_stream, drain
 
-_WINDOW_DAYS = 7
-
 
 class OrderStreams:
     """The streams that read one source's bronze table. Each method returns the table it keeps."""
@@ -83,11 +80,12 @@ class OrderStreams:
         """
         silver = self._lake.silver_orders(self._source)
         totals = self._lake.table("gold", f"{self._source}_daily_revenue", BY_ORDER_MONTH)
+        catalogue = materialize(priced_catalogue(products, yearly_prices))
 
         def refresh_totals() -> None:
             refresh = pending_refresh(totals, silver)
             if refresh and (refresh.months or not totals.exists()):
-                rows = daily_totals(refresh.facts, products, yearly_prices)
+                rows = daily_totals(refresh.facts, catalogue)
                 totals.overwrite_months(rows, refresh.months, refresh.progress)
 
         self.to_silver(after_batch=refresh_totals)
@@ -111,10 +109,8 @@ class OrderStreams:
     ) -> Table:
         """Append every valid row as it comes, with its customer, product and price."""
         table = self._lake.table("gold", f"{self._source}_feed")
-
-        def enrich(batch: DataFrame) -> DataFrame:
-            return feed_rows(batch, customers, products, yearly_prices)
-
+        catalogue = materialize(priced_catalogue(products, yearly_prices))
+        enrich = partial(feed_rows, customers=customers, catalogue=catalogue)
         table.create(enrich(self._no_rows).schema)
         rows = self._stream().select(*ORDER_COLUMNS, "read_timestamp")
         append_stream(rows, "feed", table, enrich)
@@ -141,45 +137,6 @@ class OrderStreams:
         return self._bronze.read_stream(self._max_files_per_batch, since)
 
 
-def daily_totals(lines: DataFrame, products: DataFrame, yearly_prices: DataFrame) -> DataFrame:
-    """Lines, units and revenue per order date and division."""
-    priced = with_product(with_revenue(lines, yearly_prices), products, "division")
-    return priced.groupBy(ORDER_DATE, "division").agg(
-        F.count("*").alias("line_count"),
-        F.sum("order_qty").alias("units"),
-        total("revenue").alias("revenue"),
-    )
-
-
-def feed_rows(
-    bronze: DataFrame, customers: DataFrame, products: DataFrame, yearly_prices: DataFrame
-) -> DataFrame:
-    """The valid rows with what a live feed shows of each. A failed lookup drops nothing."""
-    rows = with_customer(valid_rows(bronze), customers, "customer_name", "city")
-    rows = with_revenue(with_product(rows, products, "product", "division"), yearly_prices)
-    attributes = ("customer_name", "city", "product", "division", "price_inr", "revenue")
-    return rows.select(*ORDER_COLUMNS, "read_timestamp", *attributes)
-
-
-def daily_rejects(bronze: DataFrame) -> DataFrame:
-    """All, dropped and invalid rows per day of ingestion."""
-    days = parse_orders(bronze).groupBy(F.to_date("read_timestamp").alias("day"))
-    return days.agg(*reject_counts())
-
-
-def sliding_weeks(days: DataFrame) -> DataFrame:
-    """Sum :func:`daily_rejects` over the weeks that start at every midnight."""
-    counts = ("row_count", "dropped_rows", "invalid_rows")
-    first_days = F.explode(F.sequence(F.date_sub("day", _WINDOW_DAYS - 1), "day"))
-    weeks = days.withColumn("first_day", first_days).groupBy("first_day")
-    return weeks.agg(*[F.sum(name).alias(name) for name in counts]).select(
-        F.col("first_day").cast("timestamp_ntz").alias("window_start"),
-        F.date_add("first_day", _WINDOW_DAYS).cast("timestamp_ntz").alias("window_end"),
-        *counts,
-        F.expr("(dropped_rows + invalid_rows) / row_count").alias("reject_share"),
-    )
-
-
 def _streams(spark: SparkSession, data_dir: str) -> OrderStreams:
     return OrderStreams(Lakehouse.scratch(spark).adopt_extracts(data_dir, ORDERS))
 

@@ -10,7 +10,7 @@ from tests.helpers import bag, frame
 
 keys = st.none() | st.integers(0, 2)
 days = st.dates(date(2024, 11, 1), date(2025, 3, 1)) | st.sampled_from(
-    [date(1990, 1, 1), date(2025, 1, 1)]
+    [date(1990, 1, 1), date(2025, 1, 1), date(2999, 6, 1), date(9999, 12, 31)]
 )
 
 
