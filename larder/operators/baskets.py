@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
 from larder.operators.ranking import top_k
+from larder.session import materialize
 
-_PAIR = ["item_a", "item_b"]
+# Each basket that items may set aside needs one bit of a positive 64-bit number.
+_GIANTS = 63
 
 
 def frequent_pairs(
@@ -19,32 +21,27 @@ def frequent_pairs(
     ``contents`` has one row per basket and item, without nulls, and is read several times.
 
     A basket of more than ``block_size`` items is not simply paired up, since a single one can have
-    more pairs than all others together. Each item sets its ``min_baskets - 1`` largest such baskets
-    aside. A frequent pair still meets in its smallest common basket, and what the baskets set aside
-    add to its count is looked up afterwards. This is the prefix filter of Chaudhuri et al., "A
-    Primitive Operator for Similarity Joins in Data Cleaning" (2006), and it loses no pair.
+    more pairs than all others together. Three steps tame it, and none loses a pair:
+
+    1. Items that are in too few baskets to be in a frequent pair are left out.
+    2. Of the very largest baskets, each item sets its first ``min_baskets - 1`` aside. A frequent
+       pair still meets in its smallest common basket, where two bit masks tell which others it
+       shares. This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity
+       Joins in Data Cleaning" (2006).
+    3. What remains of a large basket is cut into blocks, which different tasks work on.
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
     basket = list(basket)
     contents = contents.select(*basket, F.col(item).alias("item"))
-    large = _large_baskets(contents, basket, block_size)
+    large = materialize(_large_baskets(contents, basket, block_size))
     if large.isEmpty():
-        return _meetings(contents.withColumn("size", F.lit(1)), basket, block_size).where(
-            F.col("pair_baskets") >= min_baskets
-        )
-    in_large = lookup(contents, large, basket, how="inner")
-    aside = top_k(in_large, min_baskets - 1, [F.desc("size"), *basket], per=["item"])
-    aside = aside.select(*basket, "item")
-    kept = contents.join(aside, [*basket, "item"], "left_anti")
-    sized = lookup(kept, _large_baskets(kept, basket, block_size), basket, {"size": 1})
-    met = _meetings(sized, basket, block_size)
-    return (
-        met.unionByName(_meetings_set_aside(met, aside, in_large, basket))
-        .groupBy(*_PAIR)
-        .agg(F.sum("pair_baskets").alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= min_baskets)
-    )
+        pairs = _count_pairs(contents, contents, basket, F.lit(0))
+    else:
+        kept = materialize(_pruned(contents, large, basket, min_baskets))
+        set_aside = F.expr("bit_count(a.giants & b.giants & (a.aside | b.aside))")
+        pairs = _count_pairs(*_in_blocks(kept, basket, block_size), [*basket, "block"], set_aside)
+    return pairs.where(F.col("pair_baskets") >= min_baskets)
 
 
 def _large_baskets(contents: DataFrame, basket: list[str], block_size: int) -> DataFrame:
@@ -52,23 +49,38 @@ def _large_baskets(contents: DataFrame, basket: list[str], block_size: int) -> D
     return sizes.where(F.col("size") > block_size)
 
 
-def _meetings(sized: DataFrame, basket: list[str], block_size: int) -> DataFrame:
-    """How often each pair meets. A basket is cut into blocks, which different tasks work on."""
+def _pruned(
+    contents: DataFrame, large: DataFrame, basket: list[str], min_baskets: int
+) -> DataFrame:
+    """The contents to pair up, with masks of each item's ``giants`` and those it sets ``aside``."""
+    ranked = top_k(large, _GIANTS, [F.desc("size"), *basket])
+    giants = ranked.select(*basket, F.expr("shiftleft(1L, position - 1)").alias("bit"))
+    marked = lookup(contents, giants, basket)
+    first_bits = F.slice(F.array_sort(F.collect_list("bit")), 1, min_baskets - 1)
+    items = marked.groupBy("item").agg(
+        F.count("*").alias("baskets"),
+        F.coalesce(F.bit_or("bit"), F.lit(0)).alias("giants"),
+        F.aggregate(first_bits, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("aside"),
+    )
+    frequent = lookup(marked, items.where(F.col("baskets") >= min_baskets), ["item"], how="inner")
+    kept = frequent.where("bit IS NULL OR (bit & aside) = 0")
+    return kept.select(*basket, "item", "giants", "aside")
+
+
+def _in_blocks(
+    contents: DataFrame, basket: list[str], block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each item in every ``block`` of its basket, and each item in its own block alone."""
+    sized = lookup(contents, _large_baskets(contents, basket, block_size), basket, {"size": 1})
     blocks = F.ceil(F.col("size") / block_size)
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
     own_block = F.pmod(F.xxhash64("item"), blocks)
-    left = sized.select(*basket, F.col("item").alias("item_a"), every_block.alias("block"))
-    right = sized.select(*basket, F.col("item").alias("item_b"), own_block.alias("block"))
-    pairs = left.join(right, [*basket, "block"]).where("item_a < item_b")
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+    return sized.withColumn("block", every_block), sized.withColumn("block", own_block)
 
 
-def _meetings_set_aside(
-    met: DataFrame, aside: DataFrame, in_large: DataFrame, basket: list[str]
-) -> DataFrame:
-    """One count for each basket that holds a pair of ``met`` but was set aside by either item."""
-    both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias("item", "partner")
-    probes = met.select(*_PAIR, both_ways).join(aside, "item")
-    partners = in_large.select(*basket, F.col("item").alias("partner"))
-    shared = probes.join(partners, [*basket, "partner"], "left_semi").select(*_PAIR, *basket)
-    return shared.distinct().select(*_PAIR, F.lit(1).alias("pair_baskets"))
+def _count_pairs(a: DataFrame, b: DataFrame, place: list[str], elsewhere: Column) -> DataFrame:
+    """How often each item of ``a`` meets each greater one of ``b``, here and ``elsewhere``."""
+    # Compressed contents can look small enough to broadcast, hence the hint.
+    met = a.alias("a").hint("merge").join(b.alias("b"), place).where("a.item < b.item")
+    pairs = met.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+    return pairs.agg((F.count("*") + F.max(elsewhere)).alias("pair_baskets"))

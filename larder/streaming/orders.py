@@ -130,6 +130,7 @@ class OrderStreams:
             [table],
             lambda days, _: table.overwrite(sliding_weeks(days)),
             output_mode="complete",
+            state_partitions=4,
         )
         return table
 

@@ -103,6 +103,15 @@ def test_frequent_pairs_equal_counting_all_pairs(min_baskets, block_size):
     )
 
 
+def test_pairs_stay_exact_with_more_large_baskets_than_can_be_set_aside():
+    chance = random.Random(5)
+    baskets = [chance.sample(range(90), chance.randint(1, 8)) for _ in range(150)] + [[0, 1, 999]]
+    counted = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = [(number, item) for number, held in enumerate(baskets) for item in held]
+    found = frequent_pairs(frame("basket int, item int", rows), ["basket"], "item", 2, block_size=2)
+    assert bag(found) == bag((*pair, count) for pair, count in counted.items() if count >= 2)
+
+
 def test_giant_baskets_count_without_being_paired_up(spark):
     """Pairing up these two baskets would take ten billion rows."""
     giants = spark.range(100_000).select(
