@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from larder.sources.files import Location, literal_path
+from larder.sources.files import Location, any_of, literal_path
 from larder.sources.tables import Table
 
 
@@ -63,5 +63,4 @@ def _location(table: Table) -> str:
     if len(paths) == 1:
         return literal_path(paths[0])
     parent = posixpath.commonprefix(paths).rpartition("/")[0]
-    folders = ",".join(literal_path(path.removeprefix(f"{parent}/")) for path in paths)
-    return f"{literal_path(parent)}/{{{folders}}}"
+    return any_of(parent, [path.removeprefix(f"{parent}/") for path in paths])

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whatever storage the session can reach."""
 
 import re
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def any_of(parent: str, names: Iterable[str]) -> str:
+    """A pattern for exactly the named files and folders under ``parent``, which may be none."""
+    choices = [literal_path(name).replace(",", r"\,") for name in sorted(names)]
+    return f"{literal_path(parent)}/{{{','.join(choices) or '_nothing'}}}"
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop file system."""
 

@@ -1,21 +1,20 @@
-"""The numbered folders in which a table keeps its versions.
-
-A write goes to a hidden folder, together with a small manifest, and is published by renaming that
-folder to the next number. A write that stops midway is therefore never seen, and nothing that a
-reader may still be using is changed or removed::
-
-    orders/v000001/_table.json
-    orders/v000001/_month=202501/part-....parquet
-    orders/v000001/_month=202502/part-....parquet
-    orders/v000002/_table.json                      January from v000001, February from v000002
-    orders/v000002/_month=202502/part-....parquet
-    customers/v000001/_table.json
-    customers/v000001/rows/part-....parquet         a table that is not filed by month
+"""The numbered manifests that say which folders hold each version of a table.
+
+A write puts its rows in a new folder that no reader knows of, and then publishes a small manifest
+under the next number. A write that stops midway is therefore never seen, and no rows are ever
+moved, changed or removed::
+
+    orders/data/1-9f3c.../_month=202501/part-....parquet
+    orders/data/1-9f3c.../_month=202502/part-....parquet
+    orders/data/2-07ab.../_month=202502/part-....parquet
+    orders/versions/000001/_table.json
+    orders/versions/000002/_table.json        January from the first write, February from the second
 """
 
 import json
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any, Self
@@ -27,7 +26,8 @@ from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.sources.files import Location
 
 _MANIFEST = "_table.json"
-_ALL_ROWS = "rows"
+_VERSIONS = "versions"
+_DATA = "data"
 
 
 class TableNotFoundError(LookupError):
@@ -59,8 +59,8 @@ class Snapshot:
 
     @property
     def home(self) -> str:
-        """The folder with this version's manifest and the rows that it wrote."""
-        return f"v{self.version:06d}"
+        """The folder with this version's manifest."""
+        return f"{_VERSIONS}/{self.version:06d}"
 
     def to_json(self) -> str:
         schema = None if self.schema is None else self.schema.jsonValue()
@@ -80,8 +80,7 @@ class Snapshot:
 def read_snapshot(table: Location, version: int | None = None) -> Snapshot:
     """A version of the table, by default the latest. Version 0 is the table before any write."""
     if version is None:
-        homes = [name for name in table.child_names() if re.fullmatch(r"v\d{6,}", name)]
-        version = max((int(home[1:]) for home in homes), default=0)
+        version = max(map(int, filter(str.isdigit, (table / _VERSIONS).child_names())), default=0)
     if version == 0:
         return Snapshot()
     manifest = table / f"{Snapshot(version).home}/{_MANIFEST}"
@@ -90,30 +89,44 @@ def read_snapshot(table: Location, version: int | None = None) -> Snapshot:
     return Snapshot.from_json(manifest.read_text())
 
 
-def abandoned_folders(table: Location) -> set[str]:
-    """The folders of stopped writes, whose version number another write has taken since."""
-    version = read_snapshot(table).version
-    pending = [re.fullmatch(r"_pending-(\d+)-\w+", name) for name in table.child_names()]
-    return {match[0] for match in pending if match and int(match[1]) <= version}
-
-
 def publish_snapshot(table: Location, snapshot: Snapshot, rows: DataFrame | None = None) -> None:
     """Publish a version made of the snapshot's folders and, if given, newly written rows.
 
     Rows of a table that is filed by month carry it in the column ``MONTH``. Of two writers that
     started from the same version, the slower one gets ``FileExistsError``.
     """
-    name = snapshot.home
-    pending = table / f"_pending-{snapshot.version}-{uuid.uuid4().hex}"
-    written = {}
-    if rows is not None and snapshot.layout.month_of is None:
-        rows.write.parquet(f"{pending}/{_ALL_ROWS}")
-        written = {f"{name}/{_ALL_ROWS}": NO_MONTH}
-    elif rows is not None:
-        rows.write.partitionBy(MONTH).parquet(str(pending))
-        months = sorted(child for child in pending.child_names() if child.startswith(f"{MONTH}="))
-        written = {f"{name}/{child}": int(child.removeprefix(f"{MONTH}=")) for child in months}
+    written = {} if rows is None else _write_rows(table, snapshot, rows)
     now = datetime.now(UTC).isoformat(timespec="seconds")
     complete = replace(snapshot, published_at=now, folders={**snapshot.folders, **written})
+    pending = table / f"{_VERSIONS}/_pending-{uuid.uuid4().hex}"
     (pending / _MANIFEST).write_text(complete.to_json())
-    pending.rename(table / name)
+    pending.rename(table / snapshot.home)
+
+
+def _write_rows(table: Location, snapshot: Snapshot, rows: DataFrame) -> dict[str, int]:
+    name = f"{_DATA}/{snapshot.version}-{uuid.uuid4().hex[:12]}"
+    folder = table / name
+    if snapshot.layout.month_of is None:
+        rows.write.parquet(str(folder))
+        return {name: NO_MONTH}
+    rows.write.partitionBy(MONTH).parquet(str(folder))
+    return _month_folders(table, name)
+
+
+def _month_folders(table: Location, name: str) -> dict[str, int]:
+    months = sorted(child for child in (table / name).child_names() if child.startswith(MONTH))
+    return {f"{name}/{child}": int(child.removeprefix(f"{MONTH}=")) for child in months}
+
+
+def unused_folders(table: Location, kept: Sequence[Snapshot]) -> Iterator[str]:
+    """The data folders that no kept snapshot reads, except those that may yet be published."""
+    used = {folder for snapshot in kept for folder in snapshot.folders}
+    used_in_part = {folder.rpartition("/")[0] for folder in used}
+    latest = max((snapshot.version for snapshot in kept), default=0)
+    writes = [re.fullmatch(r"(\d+)-\w+", child) for child in (table / _DATA).child_names()]
+    for version, child in sorted((int(write[1]), write[0]) for write in writes if write):
+        name = f"{_DATA}/{child}"
+        if name in used_in_part:
+            yield from (month for month in _month_folders(table, name) if month not in used)
+        elif name not in used and version <= latest:
+            yield name

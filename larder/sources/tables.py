@@ -20,13 +20,13 @@ from larder.operators.joins import without_keys
 from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
 from larder.operators.zorder import with_zorder_key
-from larder.sources.files import Location, literal_path
+from larder.sources.files import Location, any_of, literal_path
 from larder.sources.snapshots import (
     Snapshot,
     TableNotFoundError,
-    abandoned_folders,
     publish_snapshot,
     read_snapshot,
+    unused_folders,
 )
 
 log = logging.getLogger(__name__)
@@ -85,9 +85,7 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        names = self._retired_folders(keep_versions) | abandoned_folders(self._location)
-        unused = [self._location / name for name in sorted(names)]
-        return [str(folder) for folder in unused if folder.exists()]
+        return [*map(self._address, unused_folders(self._location, self.history(keep_versions)))]
 
     def read(self, version: int | None = None, months: Collection[int] | None = None) -> DataFrame:
         """The rows of a version, by default the latest, or only those filed under some months."""
@@ -110,22 +108,22 @@ class Table:
         return self._scan(snapshot, snapshot.folders.keys() - earlier.folders.keys())
 
     def read_stream(self, max_files_per_batch: int | None = None, since: int = 0) -> DataFrame:
-        """The rows of :meth:`read_added`, and all that are appended later, as a stream."""
+        """The rows of :meth:`read_added` as a stream, for a run that takes what is available.
+
+        The stream names only published folders. Its checkpoint remembers the files that it has
+        read, so a later run under the same checkpoint takes just the new ones.
+        """
         snapshot = self._existing()
-        skipped = {*self.snapshot(since).folders, *self._retired_folders(keep_versions=1)}
+        wanted = snapshot.folders.keys() - self.snapshot(since).folders.keys()
         reader = self.spark.readStream.schema(snapshot.schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        stream = reader.parquet(f"{literal_path(self.path)}/v[0-9]*")
-        if skipped:
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-            stream = stream.where(~folder.isin(*skipped))
+        stream = reader.parquet(any_of(self.path, [f for f in wanted if not _is_adopted(f)]))
+        # A checkpoint expects the same number of sources on every run, even if one is not wanted.
         for adopted in filter(_is_adopted, snapshot.folders):
-            # A stream takes a single file only when a pattern names it, hence the braces. Its
-            # checkpoint expects the same sources on every run, so a skipped one is only emptied.
-            parent, _, name = literal_path(adopted).rpartition("/")
-            rows = reader.parquet(f"{parent}/{{{name}}}").where(F.lit(adopted not in skipped))
-            stream = rows.union(stream)
+            parent, _, name = adopted.rpartition("/")
+            names = [name] if adopted in wanted else []
+            stream = stream.union(reader.parquet(any_of(parent, names)))
         return stream
 
     def months_of(self, rows: DataFrame) -> set[int]:
@@ -307,13 +305,6 @@ class Table:
             raise TableNotFoundError(f"table {self.name} does not exist")
         return snapshot
 
-    def _retired_folders(self, keep_versions: int) -> set[str]:
-        """The table's own folders that only versions before the latest ``keep_versions`` read."""
-        versions = self.history(self.version)
-        kept = {folder for snapshot in versions[:keep_versions] for folder in snapshot.folders}
-        older = {folder for snapshot in versions[keep_versions:] for folder in snapshot.folders}
-        return {folder for folder in older - kept if not _is_adopted(folder)}
-
     def _address(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.path}/{folder}"
 

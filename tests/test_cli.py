@@ -103,12 +103,13 @@ def test_versions_can_be_listed_compared_and_restored(lake, place, result_of, ca
         return [line.split() for line in capsys.readouterr().out.splitlines()]
 
     table = lake.table("gold", "notes")
-    for note in ("first", "second"):
-        table.overwrite(frame("id int, note string", [(1, note)]))
+    table.overwrite(frame("id int, note string", [(1, "first")]))
+    (first_folder,) = table.data_paths()
+    table.overwrite(frame("id int, note string", [(1, "second")]))
     changes = result_of("changes", "gold.notes", *place, "--since", "1", "--keys", "id")
     assert bag(changes) == bag([(1, "first", "update_preimage"), (1, "second", "update_postimage")])
     assert [line[:2] for line in printed("tables")] == [["retail.gold.notes", "2"]]
-    assert printed("unused", "--keep", "1") == [f"{table.path}/v000001/rows".split()]
+    assert printed("unused", "--keep", "1") == [first_folder.split()]
     assert printed("drop", "gold.notes") == printed("tables") == []
     printed("restore", "gold.notes", "1")
     assert bag(table.read()) == bag([(1, "first")])

@@ -11,7 +11,7 @@ from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.streaming import orders, sinks
 from larder.streaming.orders import OrderStreams
 from tests.comparison import assert_same_rows, expected_rows
-from tests.helpers import bag, bronze, frame
+from tests.helpers import bag, bronze, frame, stopped_before_publishing
 from tests.odd_extracts import odd_extracts
 
 STREAMS = {
@@ -79,11 +79,13 @@ def test_run_without_new_rows_writes_nothing_and_a_dropped_table_is_filled_again
     assert OrderStreams(lake).to_silver().read().count() == 1
 
 
-def test_stream_skips_rows_that_were_taken_back(lake):
+def test_stream_skips_rows_that_were_taken_back_or_never_published(lake):
     table = lake.bronze(ORDERS)
     for order_id in ("kept", "taken back"):
         table.append(bronze("raw_orders", [(order_id, "2025/07/01", "1", "P", "2")]))
     table.restore(1)
+    with stopped_before_publishing(table):
+        table.append(bronze("raw_orders", [("stopped", "2025/07/01", "1", "P", "2")]))
     table.append(bronze("raw_orders", [("later", "2025/07/01", "1", "P", "2")]))
     silver = OrderStreams(lake).to_silver()
     assert bag(silver.read().select("order_id")) == bag(zip(["kept", "later"]))

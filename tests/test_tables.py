@@ -140,7 +140,9 @@ def test_stopped_write_leaves_the_table_as_it_was(table):
     assert table.unused_paths(keep_versions=2) == []
     table.merge(frame(SCHEMA, [(1, JAN, "kept")]), KEY)
     assert bag(table.read()) == bag([(1, JAN, "kept"), *ROWS[1:]])
-    assert ["_pending" in path for path in table.unused_paths(keep_versions=2)] == [True, True]
+    abandoned = table.unused_paths(keep_versions=2)
+    assert len(abandoned) == 2
+    assert not any(path.startswith(tuple(abandoned)) for path in table.data_paths())
 
 
 def test_failing_merge_is_logged_and_raised(table, caplog):
@@ -167,10 +169,12 @@ def test_truncate_drop_and_restore_remove_no_file(table, tmp_path):
 
 
 def test_unused_paths_are_those_that_no_kept_version_reads(table):
+    februaries = []
     for value in ("second", "third"):
+        februaries += [path for path in table.data_paths() if path.endswith("202502")]
         table.merge(frame(SCHEMA, [(2, FEB, value)]), KEY)
-    februaries = [f"{table.path}/v00000{version}/_month=202502" for version in (1, 2)]
-    assert [table.unused_paths(keep) for keep in (1, 2, 3)] == [februaries, februaries[:1], []]
+    unused = [februaries[0], februaries[1].removesuffix("/_month=202502")]
+    assert [table.unused_paths(keep) for keep in (1, 2, 3)] == [unused, unused[:1], []]
     assert [snapshot.version for snapshot in table.history(2)] == [3, 2]
     with pytest.raises(ValueError, match="current version"):
         table.unused_paths(0)
@@ -185,7 +189,8 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         table.adopt(str(tmp_path), SCHEMA)
     assert bag(table.read_added(since=1)) == bag([(4, MAR, "d")])
+    _, appended = table.data_paths()
     table.delete(frame(SCHEMA, ROWS), KEY)
     assert table.read().count() == 1
-    assert table.unused_paths(keep_versions=1) == [f"{table.path}/v000002/rows"]
+    assert table.unused_paths(keep_versions=1) == [appended]
     assert bag(spark.read.parquet(str(tmp_path / "theirs"))) == bag(ROWS)
