@@ -20,7 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join without sorting where each partition of the dimension is measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Landed files are tiny, and a few megabytes of Parquet hold a million rows.
     "spark.sql.files.openCostInBytes": "512k",
 }
@@ -105,7 +104,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them; lost partitions are recomputed."""
-    rows.persist()
+    # Without this a night's rows stay in as many partitions as the whole history would need.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overriding(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from typing import Self
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def arrow_uri(self) -> str:
+        """The address under which Arrow's file systems, in tasks, find this existing location."""
+        resolved = self._files.resolvePath(self._path).toString()
+        return quote(resolved, safe=":/@").replace("s3a://", "s3://", 1)
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self}")

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
@@ -38,7 +37,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     holds a file in memory to hash it. So tasks list and read the storage through Arrow: one task
     per top folder lists it, and all tasks share the files, which they hash as streams.
     """
-    address = quote(str(Location(spark, root)), safe=":/@").replace("s3a://", "s3://", 1)
+    address = Location(spark, root).arrow_uri()
 
     def expand(batches: Iterator[pd.DataFrame], recursive: bool) -> Iterator[pd.DataFrame]:
         storage, base = fs.FileSystem.from_uri(address)

@@ -208,6 +208,7 @@ class Table:
             return
         stored = self.read(base.version, months)
         if update is None and {*stored.columns} <= {*source.columns} and base.layout.gathers(keys):
+            # Whole rows are replaced, so of a key's two rows the new one simply wins.
             old, new = stored.withColumn("_new", F.lit(0)), source.withColumn("_new", F.lit(1))
             merged = base.layout.arrange_latest(append_widening(old, new), keys, ["_new"])
             self._replace_months(base, "merge", merged.drop("_new"), months, progress)

@@ -47,7 +47,10 @@ class Connection:
         return int(reader.load(query=f"SELECT COUNT(*) AS row_total FROM {table}").first()[0])
 
     def write(self, rows: DataFrame, table: str, replace: bool) -> None:
-        """Add rows to an outside table from the executors, emptying it first if asked to."""
+        """Add rows to an outside table from the executors, emptying it first if asked to.
+
+        Where Spark does not know how to truncate, it drops the table and creates it anew.
+        """
         writer = rows.write.format(self.format).options(**{"truncate": "true", **self.options})
         writer.save(mode="overwrite" if replace else "append", dbtable=table)
 
