@@ -23,15 +23,9 @@ def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest id that each id is linked with, and ``group_size``.
 
     ``ids`` is one column of distinct ids. ``links`` has two columns of ids, in any order.
-
-    This is the large-star and small-star algorithm of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The links never grow in number, a chain of ``n`` ids takes about
-    ``log n`` passes, and no task ever holds the neighbours of an id.
     """
     (id_column,) = ids.columns
-    links = materialize(_oriented(links.toDF("high", "low")))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = star_links(links)
     stars = links.groupBy(F.col("low").alias("group_id"))
     sizes = stars.agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(ids, links.withColumnRenamed("high", id_column), [id_column]).select(
@@ -42,6 +36,19 @@ def linked_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def star_links(links: DataFrame) -> DataFrame:
+    """The same groups as one link from each id, ``high``, to the smallest of its group, ``low``.
+
+    This is the large-star and small-star algorithm of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). The links never grow in number, a chain of ``n`` ids takes about
+    ``log n`` passes, and no task ever holds the neighbours of an id.
+    """
+    links = materialize(_oriented(links.toDF("high", "low")))
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     ends = (F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
     return links.select(*ends).where("high > low").distinct()

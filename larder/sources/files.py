@@ -74,6 +74,14 @@ class Location:
         finally:
             stream.close()
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files in this folder whose names end in ``old`` the ending ``new``."""
+        for name in self.child_names():
+            if name.endswith(old):
+                renamed = self / (name.removesuffix(old) + new)
+                if not self._files.rename((self / name)._path, renamed._path):
+                    raise OSError(f"cannot create {renamed}")
+
     def rename(self, target: Self) -> None:
         """Give this folder a name that is not taken, or raise ``FileExistsError``."""
         # Renaming onto a folder that appeared a moment ago succeeds, but moves this one inside it.
