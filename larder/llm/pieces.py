@@ -104,9 +104,13 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self.serialized + _WITHOUT_NORMALISING)
 
 
-def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame, model: PieceModel, decode: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, without begin or end ids.
 
+    With ``decode``, the same task also turns the ids back into the text ``decoded``.
+
     Null and empty texts have no ids, and a text longer than ``block_bytes`` makes its block larger.
     Every input row gives one row, also if it repeats or has no id; other columns are ignored.
     """
@@ -123,9 +127,14 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
     answers = questions.groupBy("shard").applyInArrow(
         lambda asked: _answer(asked, model), questions.schema
     )
+
+    def assemble(layout: pa.Table, answered: pa.Table) -> pa.Table:
+        rows = _ids_by_position(layout, answered)
+        return rows.append_column("decoded", model.decode(rows["ids"])) if decode else rows
+
     layouts = blocks.where("shard IS NULL").groupBy("block")
     return layouts.cogroup(answers.groupBy("block")).applyInArrow(
-        _ids_by_position, "doc_id long, ids array<int>"
+        assemble, "doc_id long, ids array<int>" + (", decoded string" if decode else "")
     )
 
 

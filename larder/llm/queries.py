@@ -89,7 +89,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates at 85% similarity, and whether it is the one kept."""
+    """Each document's group of near duplicates at 85% similarity, and whether it is kept."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(percent=85))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -111,7 +111,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measured_for_mixing(documents: DataFrame) -> DataFrame:
-    """Each ``row`` with its words as size, and a quality that falls with repeats and stray signs."""
+    """Each ``row`` with its words as size, and a quality that repeats and stray signs lower."""
     counts = fields_of(text_statistics(text_or_empty()))
     counted = documents.select(F.struct("*").alias("row"), "doc_id", "source", counts)
     size = F.col("n_words")
@@ -123,11 +123,11 @@ def encoded_and_decoded(documents: DataFrame, tokenizer_dir: str | None = None)
     """Each document's SentencePiece ``ids``, with digests by which to audit them."""
     model = pieces.PieceModel.from_file(_tokenizer_file(tokenizer_dir, PIECE_MODEL))
     ids = F.col("ids")
-    return pieces.encode(documents, model).select(
+    return pieces.encode(documents, model, decode=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decoded(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 

@@ -81,7 +81,7 @@ def _token_runs(
 
     texts = documents.select("doc_id", valid_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    # Equal rows may come in any order, so a number that differs between them may split their range.
+    # Equal rows may come in any order, so numbering them may split their range among tasks.
     numbered = texts.withColumn("copy", F.monotonically_increasing_id())
     ordered = numbered.repartitionByRange(*order, "copy").sortWithinPartitions(*order)
     schema = "part long, position long, length long, tokens binary"
