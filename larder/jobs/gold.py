@@ -1,5 +1,6 @@
 """The wide gold facts, and the nightly run that feeds them."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +9,25 @@ from pyspark.sql import functions as F
 from larder.jobs.dimensions import refresh_silver_customers, refresh_silver_products
 from larder.jobs.incremental import Refresh, pending_refresh
 from larder.jobs.orders import refresh_silver_orders, run_orders_job
-from larder.lakehouse import CITY_FIXES, CUSTOMERS, ORDERS, PRODUCTS, Lakehouse
+from larder.lakehouse import (
+    BY_DATE_AND_CUSTOMER,
+    CITY_FIXES,
+    CUSTOMERS,
+    MAX_WRITES_PER_MONTH,
+    ORDERS,
+    PRODUCTS,
+    Lakehouse,
+)
 from larder.layers import open_layers
 from larder.operators.dedup import require_unique
+from larder.operators.layout import ROWS_PER_FILE
 from larder.plans.customers import clean_customers
 from larder.plans.gold import GOLD_COLUMNS, outdated_lines, wide_lines, wide_orders
-from larder.plans.orders import LINE_KEY, ORDER_DATE, ORDER_KEY
+from larder.plans.orders import LINE_KEY, ORDER_KEY
 from larder.plans.products import clean_products
 from larder.session import materialize, run_together
 from larder.sources.extracts import REPLAY_CUTOFF, read_before
-from larder.sources.tables import Progress, Table
-
-# Reports filter gold by date, by customer or by both.
-GOLD_ZORDER = (ORDER_DATE, "customer_id")
-
-_ROWS_PER_FILE = 4_000_000
+from larder.sources.tables import Table
 
 
 def run_nightly(lake: Lakehouse, source: str = ORDERS) -> None:
@@ -41,36 +46,21 @@ def refresh_gold_inputs(lake: Lakehouse) -> None:
 
 
 def run_gold_job(lake: Lakehouse, source: str = ORDERS) -> None:
-    """Merge the changed months of silver into the order-grain fact, then lay them out anew."""
-    gold = lake.gold_orders(source)
-    if refresh := _stale_part(gold, lake, source):
-        _require_unique_dimensions(*refresh.dimensions)
-        orders = wide_orders(refresh.facts, *refresh.dimensions)
-        gold.merge(
-            orders, ORDER_KEY, known_unique=True, months=refresh.months, progress=refresh.progress
-        )
-    gold.optimize(GOLD_ZORDER)
+    """Build the orders that have changed, and merge them in Z-order into the order-grain fact."""
+    _refresh_fact(lake, source, lake.gold_orders(source), ORDER_KEY, wide_orders)
 
 
 def run_gold_lines_job(lake: Lakehouse, source: str = ORDERS) -> None:
-    """Merge the changed months of silver into the line-grain fact."""
-    gold = lake.gold_lines(source)
-    if refresh := _stale_part(gold, lake, source):
-        merge_gold_lines(gold, refresh.facts, *refresh.dimensions, progress=refresh.progress)
+    """Build the lines that have changed, and merge them into the line-grain fact."""
+    _refresh_fact(lake, source, lake.gold_lines(source), LINE_KEY, wide_lines)
 
 
 def merge_gold_lines(
-    gold: Table,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    progress: Progress = None,
+    gold: Table, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> None:
     """Merge silver lines into a line-grain fact, refusing a dimension that holds an id twice."""
     _require_unique_dimensions(customers, products)
-    lines = wide_lines(orders, customers, products)
-    months = gold.months_of(orders) if gold.exists() else None
-    gold.merge(lines, LINE_KEY, known_unique=True, months=months, progress=progress)
+    gold.merge(wide_lines(orders, customers, products), LINE_KEY, known_unique=True)
 
 
 def repair_gold_lines(gold: Table, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,9 +71,14 @@ def repair_gold_lines(gold: Table, customers: DataFrame, products: DataFrame) ->
     return repaired
 
 
-def _stale_part(gold: Table, lake: Lakehouse, source: str) -> Refresh | None:
+def _refresh_fact(
+    lake: Lakehouse, source: str, gold: Table, grain: Sequence[str], build: Callable[..., DataFrame]
+) -> None:
     dimensions = {"customer_id": lake.silver_customers(), "product_id": lake.silver_products()}
-    return pending_refresh(gold, lake.silver_orders(source), **dimensions)
+    if refresh := pending_refresh(gold, grain, lake.silver_orders(source), **dimensions):
+        _require_unique_dimensions(*refresh.dimensions)
+        refresh.write(build(refresh.facts, *refresh.dimensions))
+    gold.compact(MAX_WRITES_PER_MONTH)
 
 
 def _require_unique_dimensions(customers: DataFrame, products: DataFrame) -> None:
@@ -139,5 +134,6 @@ def zorder_gold(spark: SparkSession, data_dir: str, min_files: int = 16) -> Data
     orders = wide_orders(layers.silver_orders, layers.silver_customers, layers.silver_products)
     gold = Lakehouse.scratch(spark).table("gold", "fact_orders")
     gold.overwrite(orders)
-    gold.optimize(GOLD_ZORDER, files=max(min_files, gold.read().count() // _ROWS_PER_FILE))
+    files = max(min_files, gold.read().count() // ROWS_PER_FILE)
+    gold.optimize(BY_DATE_AND_CUSTOMER.zorder_by, files)
     return gold.read().select(*GOLD_COLUMNS, F.col("_metadata.file_path").alias("data_file"))

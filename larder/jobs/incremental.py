@@ -1,52 +1,64 @@
 """Finding the part of a derived table that its inputs have made stale."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from larder.operators.joins import lookup
+from larder.operators.columns import union_all
+from larder.operators.joins import lookup, with_keys
+from larder.session import materialize
 from larder.sources.extracts import INGEST_COLUMNS
 from larder.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """The inputs for recomputing some months, and the progress to record with the result."""
+    """The ``stale`` keys of a target, and the inputs from which to compute them again."""
 
-    months: set[int]
+    target: Table
+    grain: Sequence[str]
+    stale: DataFrame
     facts: DataFrame
     dimensions: list[DataFrame]
     progress: dict[str, int]
 
+    def write(self, rows: DataFrame) -> None:
+        """Put the rows in the place of the stale keys; a key without a new row is deleted."""
+        self.target.replace_keys(self.stale, self.grain, rows, self.progress)
 
-def pending_refresh(target: Table, facts: Table, **dimensions: Table) -> Refresh | None:
+
+def pending_refresh(
+    target: Table, grain: Sequence[str], facts: Table, **dimensions: Table
+) -> Refresh | None:
     """What ``target`` must recompute, or ``None`` if it is current.
 
-    That is the months of ``facts`` that changed since the target last read them, and the months
-    that refer to a dimension row that changed. Each dimension is passed under the name of the key
-    that joins it. The inputs are fixed at their present versions.
+    That is the values of ``grain`` whose facts changed since the target last read them, or refer to
+    a dimension row that changed. Each dimension is passed under the name of the key that joins it.
+    The inputs are fixed at their present versions.
     """
-    seen = target.progress
-    now = {table.name: table.version for table in (facts, *dimensions.values())}
-    if now.items() <= seen.items():
+    inputs, seen = (facts, *dimensions.values()), target.progress
+    now = {table.name: table.version for table in inputs}
+    followed = now.keys() <= seen.keys()
+    if followed and not any(t.changed_months(seen[t.name], now[t.name]) for t in inputs):
         return None
-    months = facts.changed_months(seen.get(facts.name, 0), now[facts.name])
-    for key, table in dimensions.items():
-        others = facts.changed_months(0, now[facts.name]) - months
-        if table.name not in seen:
-            months |= others
-        elif others and seen[table.name] != now[table.name]:
-            changes = table.changes(seen[table.name], view=_attributes, until=now[table.name])
-            rows = facts.read(now[facts.name], others)
-            months |= facts.months_of(lookup(rows, changes.select(key), [key], how="left_semi"))
-    return Refresh(
-        months,
-        facts.read(now[facts.name], months),
-        [table.read(now[table.name]) for table in dimensions.values()],
-        now,
-    )
-
-
-def _attributes(dimension: DataFrame) -> DataFrame:
-    """A dimension without the columns that change whenever an extract lists a row again."""
-    return dimension.drop(*INGEST_COLUMNS)
+    rows = stale = facts.read(now[facts.name])
+    if followed:
+
+        def changes(table: Table) -> DataFrame:
+            return table.changes(seen[table.name], view=_attributes, until=now[table.name])
+
+        affected = [changes(facts)] + [
+            lookup(rows, changes(table).select(key), [key], how="left_semi")
+            for key, table in dimensions.items()
+            if seen[table.name] != now[table.name]
+        ]
+        stale = materialize(union_all(part.select(*grain) for part in affected).distinct())
+        rows = with_keys(facts.read(now[facts.name], facts.months_of(stale)), stale, grain)
+    current = [table.read(now[table.name]) for table in dimensions.values()]
+    return Refresh(target, grain, stale, rows, current, now)
+
+
+def _attributes(rows: DataFrame) -> DataFrame:
+    """Rows without the columns that change whenever a row is merely sent again."""
+    return rows.drop(*INGEST_COLUMNS)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.lakehouse import BY_ORDER_DATE, ORDERS, Lakehouse
+from larder.lakehouse import BY_ORDER_DATE, MAX_WRITES_PER_MONTH, ORDERS, Lakehouse
 from larder.layers import open_layers
 from larder.operators.joins import same_keys
 from larder.plans.orders import (
@@ -27,6 +27,7 @@ def run_orders_job(
     lake: Lakehouse, source: str = ORDERS, max_files_per_batch: int | None = None
 ) -> None:
     """Ingest the source's newly landed files, then bring silver and quarantine up to date."""
+    lake.publish()
     ingest_landing(lake.landing(source), lake.bronze(source), ORDER_COLUMNS, max_files_per_batch)
     refresh_silver_orders(lake, source)
 
@@ -42,13 +43,16 @@ def refresh_silver_orders(lake: Lakehouse, source: str = ORDERS) -> None:
     version = bronze.version
     tables = (lake.silver_orders(source), lake.quarantine(source))
     covered = [table.progress.get(bronze.name, 0) for table in tables]
-    with cached(validated_lines(bronze.read_added(min(covered), version))) as lines:
+    added = lake.without_withdrawn(bronze.read_added(min(covered), version), source)
+    with cached(validated_lines(added)) as lines:
         merges = [
             partial(table.merge, rows, LINE_KEY, known_unique=True, progress={bronze.name: version})
             for table, rows, table_covers in zip(tables, route(lines), covered)
             if table_covers < version
         ]
         run_together(lake.spark, merges)
+    for table in tables:
+        table.compact(MAX_WRITES_PER_MONTH)
 
 
 def append_orders(bronze: DataFrame, silver: Table, quarantine: Table) -> None:
@@ -136,6 +140,7 @@ def order_change_feed(spark: SparkSession, data_dir: str, cutoff: str = REPLAY_C
 
 def clustered_orders(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Silver orders with the ``data_file`` of each; the files cover consecutive date ranges."""
-    table = Lakehouse.scratch(spark).table("silver", ORDERS, replace(BY_ORDER_DATE, files=files))
+    layout = replace(BY_ORDER_DATE, files=files, disjoint=True)
+    table = Lakehouse.scratch(spark).table("silver", ORDERS, layout)
     table.overwrite(open_layers(spark, data_dir).silver_orders)
     return table.read().select(*ORDER_COLUMNS, F.col("_metadata.file_path").alias("data_file"))

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators.joins import without_keys
 from larder.operators.layout import Layout
 from larder.plans.orders import ORDER_DATE
 from larder.session import scratch_folder
@@ -31,6 +32,11 @@ LAYERS = ("bronze", "silver", "gold")
 
 BY_ORDER_MONTH = Layout(month_of=ORDER_DATE)
 BY_ORDER_DATE = Layout(month_of=ORDER_DATE, cluster_by=(ORDER_DATE,))
+# Reports filter gold by date, by customer or by both.
+BY_DATE_AND_CUSTOMER = Layout(month_of=ORDER_DATE, zorder_by=(ORDER_DATE, "customer_id"))
+
+# Jobs compact a month when it is spread over more writes than this.
+MAX_WRITES_PER_MONTH = 48
 
 
 @dataclass(frozen=True)
@@ -39,12 +45,16 @@ class Lakehouse:
 
     They lie in ``<root>/<environment>/<catalog>/<layer>/<name>``, and the files of a source land in
     ``<root>/<environment>/<catalog>/landing/<source>``.
+
+    If the lakehouse is ``named``, every write also keeps ``<environment>_<catalog>_<layer>.<name>``
+    current in Spark's catalog, which has only two levels and may be shared by all environments.
     """
 
     spark: SparkSession
     root: str
     catalog: str = "retail"
     environment: str = "prod"
+    named: bool = True
 
     def __post_init__(self) -> None:
         require_identifier(self.catalog, "catalog")
@@ -58,8 +68,8 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty lakehouse that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), environment="scratch")
+        """An empty lakehouse without catalog names, which lasts as long as the application."""
+        return cls(spark, scratch_folder(spark), environment="scratch", named=False)
 
     def adopt_extracts(self, data_dir: str, *sources: str) -> Self:
         """Start the bronze tables of the sources from a folder of extracts, without copying."""
@@ -83,7 +93,7 @@ class Lakehouse:
     def table(self, layer: str, name: str, layout: Layout = Layout()) -> Table:
         require_identifier(layer, "layer")
         path = f"{self.home}/{layer}/{require_identifier(name, 'table')}"
-        return Table(self.spark, path, f"{self.catalog}.{layer}.{name}", layout)
+        return Table(self.spark, path, f"{self.catalog}.{layer}.{name}", layout, self._publish)
 
     def tables(self) -> list[Table]:
         """All tables that exist."""
@@ -95,20 +105,32 @@ class Lakehouse:
         ]
         return [table for table in found if table.exists()]
 
+    def schema(self, layer: str) -> str:
+        """The name of a layer in Spark's catalog."""
+        return f"{self.environment}_{self.catalog}_{layer}"
+
     def publish(self) -> None:
-        """Offer each table's current version to SQL as ``<environment>_<catalog>_<layer>.<name>``.
+        """Restore the catalog names, in a new catalog or after a stop right behind a write."""
+        for table in self.tables() if self.named else ():
+            self._publish(table)
 
-        Spark's own catalog has only two levels, and all environments may share it.
-        """
-        for table in self.tables():
+    def _publish(self, table: Table) -> None:
+        if self.named:
             _, layer, name = table.name.split(".")
-            schema = f"{self.environment}_{self.catalog}_{layer}"
-            publish_schema(self.spark, schema, f"{self.home}/{layer}")
-            publish_table(table, f"{schema}.{name}")
+            publish_schema(self.spark, self.schema(layer), f"{self.home}/catalog/{layer}")
+            publish_table(table, f"{self.schema(layer)}.{name}")
 
     def bronze(self, source: str) -> Table:
         return self.table("bronze", source)
 
+    def withdrawn_files(self, source: str = ORDERS) -> Table:
+        return self.table("bronze", f"{source}_withdrawn")
+
+    def without_withdrawn(self, rows: DataFrame, source: str = ORDERS) -> DataFrame:
+        """Bronze rows, in a batch or a stream, less those of files that were withdrawn."""
+        withdrawn = self.withdrawn_files(source)
+        return without_keys(rows, withdrawn.read(), ["file_name"]) if withdrawn.exists() else rows
+
     def silver_orders(self, source: str = ORDERS) -> Table:
         return self.table("silver", source, BY_ORDER_DATE)
 
@@ -130,8 +152,12 @@ class Lakehouse:
     def yearly_prices(self) -> Table:
         return self.table("gold", "yearly_prices")
 
+    def parent_prices(self) -> Table:
+        """The parent company's yearly prices. Others fill it too, so it is only merged into."""
+        return self.table("gold", "dim_gross_price")
+
     def gold_orders(self, source: str = ORDERS) -> Table:
-        return self.table("gold", f"fact_{source}", BY_ORDER_MONTH)
+        return self.table("gold", f"fact_{source}", BY_DATE_AND_CUSTOMER)
 
     def gold_lines(self, source: str = ORDERS) -> Table:
         return self.table("gold", f"fact_{source}_lines", BY_ORDER_MONTH)

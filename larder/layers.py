@@ -88,7 +88,9 @@ class StoredLayers(Layers):
 
     def extract(self, name: str) -> DataFrame:
         sources = {extract: source for source, extract in BRONZE_EXTRACTS.items()}
-        return self._lake.bronze(sources[name]).read() if name in sources else super().extract(name)
+        if name not in sources:
+            return super().extract(name)
+        return self._lake.without_withdrawn(self._lake.bronze(sources[name]).read(), sources[name])
 
     @cached_property
     def order_headers(self) -> DataFrame:

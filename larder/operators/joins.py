@@ -21,6 +21,12 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.alias("rows").join(unwanted, same_keys(keys, "rows", "unwanted"), "left_anti")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, nulls counting as equal."""
+    wanted = others.select(*keys).alias("wanted")
+    return rows.alias("rows").join(wanted, same_keys(keys, "rows", "wanted"), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import quoted
 from larder.operators.dedup import latest_by
+from larder.operators.zorder import with_zorder_key
 
 MONTH = "_month"
 NO_MONTH = 0
+ROWS_PER_FILE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -18,24 +20,38 @@ class Layout:
     """How every write arranges the rows of a table.
 
     Attributes:
-        month_of: a date column. Each month gets its own folder, and a merge rewrites only the
-            months that it touches.
-        cluster_by: columns whose ranges the files cover one after another.
+        month_of: a date column. Each month gets its own folder, so that merges and readers of
+            a date need not list the others.
+        cluster_by: columns whose ranges the files of a write cover one after another.
         files: the number of such ranges per write; by default Spark sizes them by bytes.
+        zorder_by: instead of ``cluster_by``, columns in all of which each file is narrow.
+        disjoint: whether ranges must not overlap between writes either. A merge then rewrites
+            every month that it touches; otherwise that is left to compaction.
     """
 
     month_of: str | None = None
     cluster_by: tuple[str, ...] = ()
     files: int | None = None
+    zorder_by: tuple[str, ...] = ()
+    disjoint: bool = False
 
     def month(self) -> Column:
         """The month under which a row is filed, such as 202501."""
+        return F.expr(self.month_sql())
+
+    def month_sql(self) -> str:
         if self.month_of is None:
-            return F.lit(NO_MONTH)
-        return F.coalesce(F.year(self.month_of) * 100 + F.month(self.month_of), F.lit(NO_MONTH))
+            return str(NO_MONTH)
+        day = quoted(self.month_of)
+        return f"coalesce(year({day}) * 100 + month({day}), {NO_MONTH})"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Partition and sort rows for writing, adding the column ``MONTH`` if they are filed so."""
+        """Partition and sort rows for writing, adding the column ``MONTH`` if they are filed so.
+
+        A Z-order looks at the rows beforehand, so they should be cached or stored.
+        """
+        if self.zorder_by:
+            return self._zordered(rows)
         filed = self._filed(rows)
         if self.cluster_by:
             return cluster(filed, self._order(), self.files)
@@ -60,6 +76,13 @@ class Layout:
         gathered = _in_ranges(self._filed(rows), ranges, self.files)
         return latest_by(gathered, ranges, order_by).sortWithinPartitions(*self._order())
 
+    def _zordered(self, rows: DataFrame) -> DataFrame:
+        """A month in one file would span all values of the other columns, so each gets several."""
+        counts = [count for _, count in rows.groupBy(self.month().cast("int")).count().collect()]
+        files = self.files or max(1, 2 * len(counts), sum(counts) // ROWS_PER_FILE)
+        keyed = with_zorder_key(rows, self.zorder_by, "_zorder", sum(counts))
+        return Layout(self.month_of, ("_zorder",), files).arrange(keyed).drop("_zorder")
+
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, self.month()) if self.month_of else rows
 

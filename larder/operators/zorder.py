@@ -12,16 +12,17 @@ _ROWS_PER_CELL = 1_000
 _SAMPLES_PER_RANK = 20
 
 
-def with_zorder_key(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def with_zorder_key(
+    rows: DataFrame, columns: Sequence[str], name: str, row_count: int
+) -> DataFrame:
     """Add a sort key that keeps rows close together if they are close in all of the columns.
 
     The key interleaves the bits of each value's quantile rank, so text and skewed columns weigh as
     much as uniform numbers. Ranks come from a binary search in a sample of bounded size: each step
     halves the range of one column and yields the next bit. Nulls rank lowest.
     """
-    row_count = max(rows.count(), 1)
     bits = _bits_per_column(row_count, len(columns))
-    fraction = min(1.0, _SAMPLES_PER_RANK * 2**bits / row_count)
+    fraction = min(1.0, _SAMPLES_PER_RANK * 2**bits / max(row_count, 1))
     sample = rows.select(*columns).sample(fraction=fraction, seed=0).toArrow()
     ascending = {column: sample[column].drop_null().sort().to_pylist() for column in columns}
     ranks = {column: f"_rank_{index}" for index, column in enumerate(columns)}

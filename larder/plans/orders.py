@@ -82,18 +82,22 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
 def validated_lines(bronze: DataFrame) -> DataFrame:
     """The latest valid and the latest invalid version of each line, from one scan and shuffle.
 
-    ``reason`` tells them apart; :func:`route` splits on it.
+    ``_reason`` tells them apart; :func:`route` splits on it.
     """
     rows = ordered_rows(bronze).withColumn("_is_valid", reject_reason().isNull())
     lines = latest_by(rows, [*LINE_KEY, "_is_valid"], version_order(bronze))
     reason = F.when(~F.col("_is_valid"), reject_reason())
-    return lines.withColumn("reason", reason).drop("_is_valid")
+    return lines.withColumn("_reason", reason).drop("_is_valid")
 
 
 def route(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split validated lines into those for silver and those for quarantine. None is lost."""
-    is_valid = F.col("reason").isNull()
-    return lines.where(is_valid).drop("reason"), lines.where(~is_valid)
+    """Split validated lines into those for silver and those for quarantine. None is lost.
+
+    The quarantine has a ``reason``, so a landed column of that name is ``landed_reason`` there.
+    """
+    is_valid = F.col("_reason").isNull()
+    held = lines.where(~is_valid).withColumnRenamed("reason", "landed_reason")
+    return lines.where(is_valid).drop("_reason"), held.withColumnRenamed("_reason", "reason")
 
 
 def distinct_orders(bronze: DataFrame) -> DataFrame:

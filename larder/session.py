@@ -104,6 +104,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them; lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     # Without this a night's rows stay in as many partitions as the whole history would need.
     coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with overriding(rows.sparkSession, coalescing):

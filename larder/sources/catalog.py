@@ -2,13 +2,18 @@
 
 import posixpath
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from larder.functions.text import quoted
+from larder.operators.layout import MONTH
 from larder.sources.files import Location, any_of, literal_path
 from larder.sources.tables import Table
 
+_VERSION = r"\w+__v\d+_[0-9a-f]{8}\b"
+
 
 class InvalidNameError(ValueError):
     """A name would not be safe in SQL or as a folder name."""
@@ -28,33 +33,62 @@ def require_identifier(name: str, role: str) -> str:
 
 
 def publish_schema(spark: SparkSession, name: str, folder: str) -> None:
-    """Create a schema whose tables lie in ``folder``, unless it exists."""
+    """Create a schema unless it exists. Dropping it removes ``folder``, so keep no data there."""
     location = str(Location(spark, folder)).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{location}'")
 
 
 def publish_table(table: Table, name: str | None = None) -> None:
-    """Point a catalog entry, by default ``table.name``, at the table's current version.
+    """Let a catalog name, by default ``table.name``, show the table's current version.
+
+    Each version is an external table of its own, and the name is a view that is switched to it in
+    one step. Readers thus never miss the name, nor keep a cached list of old files. A table that is
+    filed by month also gets ``<name>_by_month``, which shows the partition column.
 
-    The entry is external, so replacing it touches no files. A managed table that happens to have
-    the name would lose its data, and is refused.
+    A name without a schema becomes a temporary view. One that belongs to something else is refused.
     """
-    name, catalog = name or table.name, table.spark.catalog
-    if catalog.tableExists(name):
-        if catalog.getTable(name).tableType != "EXTERNAL":
-            raise FileExistsError(f"{name} exists and is not an external table")
-        table.spark.sql(f"DROP TABLE {name}")
-    catalog.createTable(
-        name, _location(table), "parquet", table.snapshot().schema, recursiveFileLookup="true"
-    )
-
-
-def publish_view(
-    spark: SparkSession, name: str, source: str, columns: Sequence[str], temporary: bool = False
-) -> None:
-    """Create or replace a view of some columns of a table."""
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(columns)} FROM {source}")
+    name, spark, snapshot = name or table.name, table.spark, table.snapshot()
+    if "." not in name:
+        table.read().createOrReplaceTempView(name)
+        return
+    schema, _, short = name.rpartition(".")
+    stamp = zlib.crc32(f"{table.path} {snapshot.published_at}".encode())
+    version = f"{short}__v{snapshot.version}_{stamp:08x}".lower()
+    shown = _shown_version(spark, name)
+    if snapshot.schema is None:
+        for view in (name, f"{name}_by_month") if shown else ():
+            spark.sql(f"DROP VIEW IF EXISTS {view}")
+    elif shown != version:
+        source = f"{schema}.{version}"
+        if not spark.catalog.tableExists(source):
+            fields, options = table.scan_settings(snapshot)
+            options = options or {"recursiveFileLookup": "true"}
+            spark.catalog.createTable(source, _location(table), "parquet", fields, **options)
+        if snapshot.layout.month_of:
+            source = f"{source} WHERE {MONTH} = {snapshot.layout.month_sql()}"
+            publish_view(spark, f"{name}_by_month", source, ["*"])
+        publish_view(spark, name, source, [*map(quoted, snapshot.schema.names)])
+        for entry in spark.sql(f"SHOW TABLES IN {schema} LIKE '{short}__v*'").collect():
+            if entry.tableName not in (shown, version) and re.search(_VERSION, entry.tableName):
+                spark.sql(f"DROP TABLE {schema}.{entry.tableName}")
+
+
+def publish_view(spark: SparkSession, name: str, source: str, columns: Sequence[str]) -> None:
+    """Create or redefine a view of some columns; a temporary one if its name has no schema."""
+    if "." not in name:
+        command = "CREATE OR REPLACE TEMPORARY"
+    else:
+        command = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{command} VIEW {name} AS SELECT {', '.join(columns)} FROM {source}")
+
+
+def _shown_version(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    (definition,) = spark.sql(f"SHOW CREATE TABLE {name}").first()
+    if shown := re.search(_VERSION, definition):
+        return shown[0]
+    raise FileExistsError(f"{name} exists and is not the name of a stored table")
 
 
 def _location(table: Table) -> str:

@@ -8,13 +8,13 @@ moved, changed or removed::
     orders/data/1-9f3c.../_month=202502/part-....parquet
     orders/data/2-07ab.../_month=202502/part-....parquet
     orders/versions/000001/_table.json
-    orders/versions/000002/_table.json        January from the first write, February from the second
+    orders/versions/000002/_table.json        both writes, less the files that the second replaced
 """
 
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any, Self
@@ -27,7 +27,7 @@ from larder.sources.files import Location
 
 _MANIFEST = "_table.json"
 _VERSIONS = "versions"
-_DATA = "data"
+DATA = "data"
 
 
 class TableNotFoundError(LookupError):
@@ -42,6 +42,7 @@ class Snapshot:
         published_at: the UTC time at which the version's rows were complete.
         schema: none before the first write and after a drop.
         folders: the month of each data folder, by its path within the table or its full address.
+        superseded: by folder, the names of files that later writes have replaced.
         progress: how far the table's writers have got, published in one step with their rows.
         dropped_at: the version of the latest drop, which tells a table from its predecessors.
         restored_at: the version of the latest restore.
@@ -53,6 +54,7 @@ class Snapshot:
     schema: StructType | None = None
     layout: Layout = Layout()
     folders: dict[str, int] = field(default_factory=dict)
+    superseded: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
     dropped_at: int = 0
     restored_at: int = 0
@@ -62,6 +64,19 @@ class Snapshot:
         """The folder with this version's manifest."""
         return f"{_VERSIONS}/{self.version:06d}"
 
+    def only(self, folders: Iterable[str]) -> Self:
+        """The same version, narrowed to some of its folders."""
+        wanted = set(folders)
+        kept = {folder: month for folder, month in self.folders.items() if folder in wanted}
+        superseded = {folder: names for folder, names in self.superseded.items() if folder in kept}
+        return replace(self, folders=kept, superseded=superseded)
+
+    def in_months(self, months: Collection[int]) -> Self:
+        return self.only(folder for folder, month in self.folders.items() if month in months)
+
+    def outside_months(self, months: Collection[int]) -> Self:
+        return self.in_months({*self.folders.values()} - {*months})
+
     def to_json(self) -> str:
         schema = None if self.schema is None else self.schema.jsonValue()
         return json.dumps({**vars(self), "schema": schema, "layout": vars(self.layout)})
@@ -72,7 +87,7 @@ class Snapshot:
         schema, layout = fields.pop("schema"), fields.pop("layout")
         return cls(
             schema=None if schema is None else StructType.fromJson(schema),
-            layout=Layout(layout["month_of"], tuple(layout["cluster_by"]), layout["files"]),
+            layout=Layout(**{k: tuple(v) if isinstance(v, list) else v for k, v in layout.items()}),
             **fields,
         )
 
@@ -104,7 +119,7 @@ def publish_snapshot(table: Location, snapshot: Snapshot, rows: DataFrame | None
 
 
 def _write_rows(table: Location, snapshot: Snapshot, rows: DataFrame) -> dict[str, int]:
-    name = f"{_DATA}/{snapshot.version}-{uuid.uuid4().hex[:12]}"
+    name = f"{DATA}/{snapshot.version}-{uuid.uuid4().hex[:12]}"
     folder = table / name
     if snapshot.layout.month_of is None:
         rows.write.parquet(str(folder))
@@ -123,9 +138,9 @@ def unused_folders(table: Location, kept: Sequence[Snapshot]) -> Iterator[str]:
     used = {folder for snapshot in kept for folder in snapshot.folders}
     used_in_part = {folder.rpartition("/")[0] for folder in used}
     latest = max((snapshot.version for snapshot in kept), default=0)
-    writes = [re.fullmatch(r"(\d+)-\w+", child) for child in (table / _DATA).child_names()]
+    writes = [re.fullmatch(r"(\d+)-\w+", child) for child in (table / DATA).child_names()]
     for version, child in sorted((int(write[1]), write[0]) for write in writes if write):
-        name = f"{_DATA}/{child}"
+        name = f"{DATA}/{child}"
         if name in used_in_part:
             yield from (month for month in _month_folders(table, name) if month not in used)
         elif name not in used and version <= latest:

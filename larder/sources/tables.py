@@ -5,23 +5,28 @@ compute each new state with ordinary DataFrame operators and publish it as a sna
 """
 
 import logging
+import re
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from datetime import date
-from typing import Any
+from functools import wraps
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from larder.operators.columns import as_schema, conform, widened
 from larder.operators.dedup import require_unique
-from larder.operators.joins import without_keys
+from larder.operators.joins import with_keys, without_keys
 from larder.operators.layout import MONTH, NO_MONTH, Layout
 from larder.operators.merge import append_widening, change_feed, row_changes, upsert
-from larder.operators.zorder import with_zorder_key
+from larder.session import cached
 from larder.sources.files import Location, any_of, literal_path
 from larder.sources.snapshots import (
+    DATA,
     Snapshot,
     TableNotFoundError,
     publish_snapshot,
@@ -33,6 +38,20 @@ log = logging.getLogger(__name__)
 
 type Progress = Mapping[str, Any] | None
 
+_OWN_FILE = re.compile(rf".*/({DATA}/\d+-\w+(?:/{MONTH}=-?\d+)?)/([^/]+)")
+
+
+def _reporting_failure(write: Callable[..., None]) -> Callable[..., None]:
+    @wraps(write)
+    def reported(table: "Table", *arguments: Any, **options: Any) -> None:
+        try:
+            write(table, *arguments, **options)
+        except Exception:
+            log.error("%s failed on %s", write.__name__, table.name)
+            raise
+
+    return reported
+
 
 class Table:
     """A versioned Parquet table in a folder.
@@ -40,16 +59,23 @@ class Table:
     Any write creates an absent table, with the ``layout`` given here; an existing table keeps the
     layout it was created with. A write can also record ``progress``, such as the last input that it
     covers. Rows and progress are published together, so a restart loses and repeats nothing.
+    ``on_change`` is called after each new version.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, name: str | None = None, layout: Layout = Layout()
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str | None = None,
+        layout: Layout = Layout(),
+        on_change: Callable[[Self], None] = lambda table: None,
     ) -> None:
         self.spark = spark
         self._location = Location(spark, path)
         self.path = str(self._location)
         self.name = name or self.path
         self._initial_layout = layout
+        self._on_change = on_change
 
     # Reading
 
@@ -70,9 +96,17 @@ class Table:
         return self.snapshot().schema is not None
 
     def data_paths(self) -> list[str]:
-        """The folders that hold the current rows; for a table without any, one empty folder."""
+        """The folders and files with the current rows; if there are none, an empty folder."""
         snapshot = self._existing()
-        return [self._address(folder) for folder in snapshot.folders or [snapshot.home]]
+        return self._paths(snapshot) or [self._address(snapshot.home)]
+
+    def scan_settings(self, snapshot: Snapshot) -> tuple[StructType, dict[str, str]]:
+        """The schema and options under which the month folders are a partition column."""
+        if snapshot.layout.month_of is None:
+            return snapshot.schema, {}
+        schema = StructType([*snapshot.schema, StructField(MONTH, IntegerType())])
+        options = {"basePath": self._address(DATA), "ignoreInvalidPartitionPaths": "true"}
+        return schema, options if snapshot.folders else {}
 
     def history(self, count: int) -> list[Snapshot]:
         """The latest ``count`` versions, newest first."""
@@ -88,10 +122,23 @@ class Table:
         return [*map(self._address, unused_folders(self._location, self.history(keep_versions)))]
 
     def read(self, version: int | None = None, months: Collection[int] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest, or only those filed under some months."""
+        """The rows of a version, by default the latest, or only those filed under some months.
+
+        Spark is told how the month follows from the date, so a filter on one day skips the folders
+        of other months. For longer spans there are :meth:`read_by_month` and :meth:`read_between`.
+        """
         snapshot = self._existing(version)
-        wanted = [f for f, month in snapshot.folders.items() if months is None or month in months]
-        return self._scan(snapshot, wanted)
+        if months is not None or snapshot.layout.month_of is None:
+            return self._scan(snapshot if months is None else snapshot.in_months(months))
+        in_own_folder = F.col(MONTH) == snapshot.layout.month()
+        return self.read_by_month(snapshot.version).where(in_own_folder).drop(MONTH)
+
+    def read_by_month(self, version: int | None = None) -> DataFrame:
+        """The rows with their partition column ``_month``, which holds numbers like 202501."""
+        snapshot = self._existing(version)
+        schema, options = self.scan_settings(snapshot)
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*map(literal_path, self._paths(snapshot)))
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows of a range of days, both included, without listing the files of other months."""
@@ -104,8 +151,7 @@ class Table:
 
     def read_added(self, since: int, version: int | None = None) -> DataFrame:
         """The rows written after version ``since``: of an append-only table, the new ones."""
-        snapshot, earlier = self._existing(version), self.snapshot(since)
-        return self._scan(snapshot, snapshot.folders.keys() - earlier.folders.keys())
+        return self._scan(self._existing(version), unless_in=self.snapshot(since))
 
     def read_stream(self, max_files_per_batch: int | None = None, since: int = 0) -> DataFrame:
         """The rows of :meth:`read_added` as a stream, for a run that takes what is available.
@@ -135,8 +181,11 @@ class Table:
 
     def changed_months(self, since: int, version: int | None = None) -> set[int]:
         """The months in which anything was written or removed after version ``since``."""
-        differing = self.snapshot(since).folders.items() ^ self.snapshot(version).folders.items()
-        return {month for _, month in differing}
+        before, after = (
+            {(month, f, *each.superseded.get(f, ())) for f, month in each.folders.items()}
+            for each in (self.snapshot(since), self.snapshot(version))
+        )
+        return {month for month, *_ in before ^ after}
 
     def changes(
         self,
@@ -148,40 +197,36 @@ class Table:
         """The row changes from version ``since`` to ``until``, by default the latest.
 
         With ``keys`` this is a :func:`change_feed`, without them :func:`row_changes`. Both versions
-        pass through ``view`` first, for example to leave out audit columns. Only the months that
+        pass through ``view`` first, for example to leave out audit columns. Only the files that
         differ are read.
         """
-        version = until or self.version
-        months = self.changed_months(since, version)
-        after = self.read(version, months)
-        before = after.limit(0) if self.snapshot(since).schema is None else self.read(since, months)
+        earlier, later = self.snapshot(since), self._existing(until)
+        after = self._scan(later, unless_in=earlier)
+        before = after.limit(0) if earlier.schema is None else self._scan(earlier, unless_in=later)
         before, after = view(before), view(after)
         return change_feed(before, after, keys) if keys else row_changes(before, after)
 
     # Writing rows
 
+    @_reporting_failure
     def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows, matching columns by name and adding those that the table lacks."""
-        self._write(self.snapshot(), "append", rows, (), progress)
+        self._write(self.snapshot(), "append", rows, progress)
 
+    @_reporting_failure
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, without rewriting any that are."""
         base = self.snapshot()
-        if months := self._months_holding(base, rows, keys):
-            rows = without_keys(rows, self.read(base.version, months), keys)
-        self._write(base, "append", rows, (), None)
+        if (candidates := self._months_holding(base, rows, keys)).folders:
+            rows = without_keys(rows, self._scan(candidates), keys)
+        self._write(base, "append", rows)
 
+    @_reporting_failure
     def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace the rows and the schema."""
-        emptied = replace(self.snapshot(), schema=None, folders={})
-        self._write(emptied, "overwrite", rows, (), progress)
-
-    def overwrite_months(
-        self, rows: DataFrame, months: Collection[int], progress: Progress = None
-    ) -> None:
-        """Replace what is filed under the given months and keep the rest."""
-        self._write(self.snapshot(), "overwrite months", rows, months, progress)
+        self._write(replace(self.snapshot().only(()), schema=None), "overwrite", rows, progress)
 
+    @_reporting_failure
     def merge(
         self,
         source: DataFrame,
@@ -189,52 +234,67 @@ class Table:
         *,
         update: Sequence[str] | None = None,
         known_unique: bool = False,
-        months: Collection[int] | None = None,
         progress: Progress = None,
     ) -> None:
         """Update matching rows and insert the others, as :func:`upsert` describes.
 
-        A source that holds a key twice is refused before anything is written. Two passes over the
-        source can be saved: ``known_unique`` vouches for its keys, and ``months`` names all months
-        in which it has rows.
+        Only the files that hold a matching key are rewritten; new keys cost no rewrite at all.
+        A source that holds a key twice is refused, unless ``known_unique`` spares that check.
         """
-        if not known_unique:
-            require_unique(source, keys, f"the source of a merge into {self.name}")
         base = self.snapshot()
-        if months is None or base.layout.month_of not in keys:
-            months = self._months_holding(base, source, keys)
-        if set(months).isdisjoint(base.folders.values()):
-            self._write(base, "merge", source, (), progress)
-            return
-        stored = self.read(base.version, months)
-        if update is None and {*stored.columns} <= {*source.columns} and base.layout.gathers(keys):
-            # Whole rows are replaced, so of a key's two rows the new one simply wins.
-            old, new = stored.withColumn("_new", F.lit(0)), source.withColumn("_new", F.lit(1))
-            merged = base.layout.arrange_latest(append_widening(old, new), keys, ["_new"])
-            self._replace_months(base, "merge", merged.drop("_new"), months, progress)
-        else:
-            self._write(base, "merge", upsert(stored, source, keys, update), months, progress)
-
+        with _reused(source, base):
+            if not known_unique:
+                require_unique(source, keys, f"the source of a merge into {self.name}")
+            rest, matched = self._split(base, source, keys)
+            if matched is None:
+                self._write(rest, "merge", source, progress)
+            elif update is None and {*matched.columns} <= {*source.columns}:
+                self._write_replacing(rest, matched, source, keys, progress)
+            else:
+                self._write(rest, "merge", upsert(matched, source, keys, update), progress)
+
+    @_reporting_failure
     def merge_latest(self, source: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
         """Merge a source with one row per key, replacing a stored row only by a greater one.
 
         Sources can thus arrive in any order and any number of times.
         """
         base = self.snapshot()
-        if months := self._months_holding(base, source, keys):
-            contenders = append_widening(self.read(base.version, months), source)
-            merged = base.layout.arrange_latest(contenders, keys, order_by)
-            self._replace_months(base, "merge", merged, months, None)
-        else:
-            self._write(base, "merge", source, (), None)
+        with _reused(source, base):
+            rest, matched = self._split(base, source, keys)
+            if matched is None:
+                self._write(rest, "merge", source)
+            else:
+                contenders = append_widening(matched, source)
+                self._publish(rest, "merge", base.layout.arrange_latest(contenders, keys, order_by))
+
+    @_reporting_failure
+    def replace_keys(
+        self, stale: DataFrame, keys: Sequence[str], rows: DataFrame, progress: Progress = None
+    ) -> None:
+        """In one step, remove the rows that have a key of ``stale`` and add ``rows``."""
+        rest, matched = self._split(self.snapshot(), stale, keys)
+        if matched is not None:
+            rows = append_widening(without_keys(matched, stale, keys), rows)
+        self._write(rest, "merge", rows, progress)
 
+    @_reporting_failure
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove the stored rows that have the key of one of ``rows``."""
+        rest, matched = self._split(self._existing(), rows, keys)
+        if matched is not None:
+            self._write(rest, "delete", without_keys(matched, rows, keys))
+
+    @_reporting_failure
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite, in the table's layout, the months that are spread over more writes than this."""
         base = self._existing()
-        months = self._months_holding(base, rows, keys)
-        remaining = without_keys(self.read(base.version, months), rows, keys)
-        self._write(base, "delete", remaining, months, None)
+        writes = Counter(base.folders.values())
+        if months := {month for month, count in writes.items() if count > max_writes}:
+            rows = base.layout.arrange(self._scan(base.in_months(months)))
+            self._publish(base.outside_months(months), "compact", rows)
 
+    @_reporting_failure
     def optimize(self, zorder_by: Sequence[str], files: int | None = None) -> None:
         """Compact the table into files of similar size that are narrow in all the given columns.
 
@@ -244,13 +304,11 @@ class Table:
         request = {"zorder_by": list(zorder_by), "files": files}
         last = base.progress.get("optimize", {})
         since = last["version"] if last.get("request") == request else 0
-        months = self.changed_months(since, base.version)
-        if not months:
-            return
-        keyed = with_zorder_key(self.read(base.version, months), zorder_by, "_zorder")
-        rows = Layout(base.layout.month_of, ("_zorder",), files).arrange(keyed).drop("_zorder")
-        done = {"optimize": {"request": request, "version": base.version + 1}}
-        self._replace_months(base, "optimize", rows, months, done)
+        if months := self.changed_months(since, base.version):
+            layout = Layout(base.layout.month_of, files=files, zorder_by=tuple(zorder_by))
+            rows = layout.arrange(self._scan(base.in_months(months)))
+            done = {"optimize": {"request": request, "version": base.version + 1}}
+            self._publish(base.outside_months(months), "optimize", rows, done)
 
     # Changing the table without writing rows
 
@@ -279,7 +337,7 @@ class Table:
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
-        self._publish(replace(self._existing(), folders={}), "truncate")
+        self._publish(self._existing().only(()), "truncate")
 
     def drop(self) -> None:
         """Forget the table's rows, schema and progress, if it exists. Its files stay."""
@@ -309,37 +367,83 @@ class Table:
     def _address(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.path}/{folder}"
 
-    def _scan(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
-        paths = [literal_path(self._address(folder)) for folder in sorted(folders)]
+    def _file_names(self, folder: str) -> set[str]:
+        return {name for name in (self._location / folder).child_names() if name[0] not in "_."}
+
+    def _paths(self, snapshot: Snapshot, unless_in: Snapshot = Snapshot()) -> list[str]:
+        """The folders and files that one version reads and the other does not."""
+        paths = []
+        for folder in snapshot.folders:
+            gone = {*snapshot.superseded.get(folder, ())}
+            if folder in unless_in.folders:
+                names = {*unless_in.superseded.get(folder, ())}
+            elif gone:
+                names = self._file_names(folder)
+            else:
+                paths.append(self._address(folder))
+                continue
+            paths += [self._address(f"{folder}/{name}") for name in sorted(names - gone)]
+        return paths
+
+    def _scan(self, snapshot: Snapshot, unless_in: Snapshot = Snapshot()) -> DataFrame:
+        paths = map(literal_path, self._paths(snapshot, unless_in))
         return self.spark.read.schema(snapshot.schema).parquet(*paths)
 
-    def _months_holding(self, base: Snapshot, rows: DataFrame, keys: Sequence[str]) -> set[int]:
-        """The stored months that can hold a key of the rows."""
-        stored = set(base.folders.values())
-        return stored & self.months_of(rows) if stored and base.layout.month_of in keys else stored
+    def _months_holding(self, base: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+        """The version, narrowed to the months that can hold a key of the rows."""
+        if base.folders and base.layout.month_of in keys:
+            return base.in_months(self.months_of(rows))
+        return base
 
-    def _write(
+    def _split(
+        self, base: Snapshot, rows: DataFrame, keys: Sequence[str]
+    ) -> tuple[Snapshot, DataFrame | None]:
+        """The version without the files that hold a key of ``rows``, and the rows of those files.
+
+        The files are found from the key columns alone.
+        """
+        candidates = self._months_holding(base, rows, keys)
+        if base.layout.disjoint or not candidates.folders:
+            rest = base.outside_months(candidates.folders.values())
+        else:
+            stored = self._scan(candidates).withColumn("_file", F.col("_metadata.file_path"))
+            files = with_keys(stored, rows, keys).select("_file").distinct().collect()
+            rest = self._without_files(base, [uri for (uri,) in files])
+        return rest, None if rest == base else self._scan(base, unless_in=rest)
+
+    def _without_files(self, base: Snapshot, uris: Collection[str]) -> Snapshot:
+        """A folder goes with its last file, and adopted data with its first."""
+        gone, emptied = {}, set()
+        for own in map(_OWN_FILE.fullmatch, uris):
+            if own and own[1] in base.folders:
+                gone.setdefault(own[1], [*base.superseded.get(own[1], ())]).append(own[2])
+            else:
+                emptied.update(filter(_is_adopted, base.folders))
+        emptied.update(f for f, names in gone.items() if self._file_names(f) <= {*names})
+        return replace(base, superseded=base.superseded | gone).only(base.folders.keys() - emptied)
+
+    def _write_replacing(
         self,
-        base: Snapshot,
-        operation: str,
-        rows: DataFrame,
-        replaced_months: Collection[int],
+        rest: Snapshot,
+        matched: DataFrame,
+        source: DataFrame,
+        keys: Sequence[str],
         progress: Progress,
     ) -> None:
-        rows = conform(rows, widened(base.schema or StructType(), rows.schema))
-        self._replace_months(base, operation, base.layout.arrange(rows), replaced_months, progress)
+        """Merge whole rows, if possible within the one shuffle that clusters them."""
+        if rest.layout.gathers(keys):
+            old, new = matched.withColumn("_new", F.lit(0)), source.withColumn("_new", F.lit(1))
+            merged = rest.layout.arrange_latest(append_widening(old, new), keys, ["_new"])
+            self._publish(rest, "merge", merged.drop("_new"), progress)
+        else:
+            self._write(rest, "merge", upsert(matched, source, keys), progress)
 
-    def _replace_months(
-        self,
-        base: Snapshot,
-        operation: str,
-        arranged: DataFrame,
-        months: Collection[int],
-        progress: Progress,
+    def _write(
+        self, base: Snapshot, operation: str, rows: DataFrame, progress: Progress = None
     ) -> None:
-        kept = {folder: month for folder, month in base.folders.items() if month not in months}
-        schema = arranged.drop(MONTH).schema.toNullable()
-        self._publish(replace(base, schema=schema, folders=kept), operation, arranged, progress)
+        rows = conform(rows, widened(base.schema or StructType(), rows.schema))
+        with cached(rows) if base.layout.zorder_by else nullcontext():
+            self._publish(base, operation, base.layout.arrange(rows), progress)
 
     def _publish(
         self,
@@ -348,18 +452,22 @@ class Table:
         rows: DataFrame | None = None,
         progress: Progress = None,
     ) -> None:
+        """Publish what is left of a version together with newly arranged rows."""
         snapshot = replace(
             base,
             version=base.version + 1,
             operation=operation,
+            schema=base.schema if rows is None else rows.drop(MONTH).schema.toNullable(),
             progress={**base.progress, **(progress or {})},
         )
-        try:
-            publish_snapshot(self._location, snapshot, rows)
-        except Exception:
-            log.error("%s failed on %s and was not published", operation, self.name)
-            raise
+        publish_snapshot(self._location, snapshot, rows)
         log.info("%s published version %d of %s", operation, snapshot.version, self.name)
+        self._on_change(self)
+
+
+def _reused(source: DataFrame, base: Snapshot) -> AbstractContextManager:
+    """A source that must be matched against stored rows is computed only once."""
+    return cached(source) if base.folders else nullcontext()
 
 
 def _is_adopted(folder: str) -> bool:

@@ -2,7 +2,8 @@
 
 An order can be corrected months after it was placed, so no watermark is safe. What must be
 remembered about each line is therefore kept in the target table, filed by order month, and not in
-a state store that would grow for ever. A batch reads only the months that it touches.
+a state store that would grow for ever. A batch reads only the keys of the months that it touches,
+and rewrites only the files with a line that it corrects.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.incremental import pending_refresh
-from larder.lakehouse import BY_ORDER_MONTH, ORDERS, Lakehouse
+from larder.lakehouse import BY_ORDER_MONTH, MAX_WRITES_PER_MONTH, ORDERS, Lakehouse
 from larder.layers import open_layers
 from larder.plans.feeds import (
     daily_rejects,
@@ -23,6 +24,7 @@ from larder.plans.feeds import (
 from larder.plans.orders import (
     LINE_KEY,
     ORDER_COLUMNS,
+    ORDER_DATE,
     ordered_rows,
     route,
     validated_lines,
@@ -63,6 +65,8 @@ class OrderStreams:
                     for table, rows in zip(tables, route(lines))
                 ]
                 run_together(self._lake.spark, merges)
+            for table in tables:
+                table.compact(MAX_WRITES_PER_MONTH)
             after_batch()
 
         covered = min(table.progress.get(bronze.name, 0) for table in tables)
@@ -75,7 +79,7 @@ class OrderStreams:
     def to_daily_revenue(self, products: DataFrame, yearly_prices: DataFrame) -> Table:
         """Do what :meth:`to_silver` does, and keep totals per day and division in step with it.
 
-        The totals of changed months are recomputed, not adjusted, so that a correction replaces
+        The totals of changed days are recomputed, not adjusted, so that a correction replaces
         the line that it supersedes and a replayed batch changes nothing.
         """
         silver = self._lake.silver_orders(self._source)
@@ -83,10 +87,9 @@ class OrderStreams:
         catalogue = materialize(priced_catalogue(products, yearly_prices))
 
         def refresh_totals() -> None:
-            refresh = pending_refresh(totals, silver)
-            if refresh and (refresh.months or not totals.exists()):
-                rows = daily_totals(refresh.facts, catalogue)
-                totals.overwrite_months(rows, refresh.months, refresh.progress)
+            if refresh := pending_refresh(totals, [ORDER_DATE], silver):
+                refresh.write(daily_totals(refresh.facts, catalogue))
+                totals.compact(MAX_WRITES_PER_MONTH)
 
         self.to_silver(after_batch=refresh_totals)
         refresh_totals()
@@ -135,7 +138,8 @@ class OrderStreams:
         return table
 
     def _stream(self, since: int = 0) -> DataFrame:
-        return self._bronze.read_stream(self._max_files_per_batch, since)
+        rows = self._bronze.read_stream(self._max_files_per_batch, since)
+        return self._lake.without_withdrawn(rows, self._source)
 
 
 def _streams(spark: SparkSession, data_dir: str) -> OrderStreams:

@@ -60,7 +60,7 @@ def data_dirs(
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "lake house"), environment="test")
+    return Lakehouse(spark, str(tmp_path / "lake house"), environment="test", named=False)
 
 
 @pytest.fixture

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 from itertools import pairwise
 
-import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,7 @@ from larder.jobs.orders import clustered_orders
 from larder.operators.layout import Layout, cluster
 from larder.sources.tables import Table
 from tests.comparison import assert_same_rows, expected_rows
-from tests.helpers import bag, frame
-
-
-def with_files(table: Table) -> DataFrame:
-    return table.read().withColumn("data_file", F.col("_metadata.file_path"))
+from tests.helpers import bag, frame, mean_reach, with_files
 
 
 def assert_separate_ranges(rows: DataFrame, column: str, min_files: int) -> None:
@@ -28,12 +23,6 @@ def assert_separate_ranges(rows: DataFrame, column: str, min_files: int) -> None
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 
 
-def mean_reach(rows: pd.DataFrame, column: str) -> float:
-    """The share of all rows that lie within a file's range, averaged over the files."""
-    ranges = rows.groupby("data_file")[column].agg(["min", "max"]).itertuples(index=False)
-    return pd.Series([rows[column].between(*bounds).mean() for bounds in ranges]).mean()
-
-
 def test_clustered_orders_are_silver_in_separate_date_ranges(spark, data_dirs):
     stored = clustered_orders(spark, data_dirs["sample"], files=60)
     expected = expected_rows("silver_orders", data_dirs["sample"])
@@ -49,16 +38,22 @@ def test_odd_rows_come_back_unchanged(spark, data_dirs, query, content):
     assert_same_rows(stored, expected_rows(content, data_dirs["odd"]).select(stored.columns))
 
 
-def test_later_merges_keep_the_clustering(spark, tmp_path):
+@pytest.mark.parametrize("disjoint", [True, False])
+def test_later_merges_keep_the_clustering_at_once_or_after_compaction(spark, tmp_path, disjoint):
     def rows(ids):
         return frame(
             "id int, day date", [(i, date(2025, 1, 1) + timedelta(i * 7 % 90)) for i in ids]
         )
 
-    Table(spark, str(tmp_path), layout=Layout("day", ("day",), files=9)).overwrite(rows(range(300)))
+    layout = Layout("day", ("day",), files=9, disjoint=disjoint)
+    Table(spark, str(tmp_path), layout=layout).overwrite(rows(range(300)))
     reopened = Table(spark, str(tmp_path))
     reopened.merge(rows(range(200, 500)), ["id", "day"])
-    assert reopened.read().count() == 500
+    assert_separate_ranges(with_files(reopened), "day", min_files=9)
+    reopened.merge(rows(range(500, 600)), ["id", "day"])
+    if not disjoint:
+        reopened.compact()
+    assert reopened.read().count() == 600
     assert_separate_ranges(with_files(reopened), "day", min_files=9)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import random
+import re
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -14,7 +15,7 @@ from larder.operators.layout import Layout
 from larder.sources.files import Location
 from larder.sources.snapshots import TableNotFoundError, publish_snapshot
 from larder.sources.tables import Table
-from tests.helpers import bag, frame, stopped_before_publishing
+from tests.helpers import bag, frame, physical_plan, session_settings, stopped_before_publishing
 
 SCHEMA = "id int, day date, v string"
 KEY = ["id", "day"]
@@ -78,6 +79,27 @@ def test_merge_rewrites_only_the_months_it_touches(table):
     assert bag(table.read(version=1)) == bag(ROWS)
 
 
+def test_new_keys_rewrite_nothing_and_a_correction_only_its_own_file(table):
+    table.append(frame(SCHEMA, [(number, FEB, "x") for number in range(10, 20)]))
+    with session_settings({"spark.sql.files.maxRecordsPerFile": 2}):
+        table.compact()
+    for version, (row, written) in enumerate([((4, FEB, "new"), 1), ((15, FEB, "fixed"), 2)], 3):
+        table.merge(frame(SCHEMA, [row]), KEY)
+        assert 1 <= table.read_added(version).count() <= written
+    assert table.read().count() == 14 and table.snapshot().superseded
+    assert bag(table.changes(4, KEY).select("v")) == bag(zip(["x", "fixed"]))
+    table.compact()
+    assert table.changes(5).isEmpty() and not table.snapshot().superseded
+
+
+def test_filter_on_a_day_or_on_months_skips_the_other_folders(table):
+    table.append(frame(SCHEMA, [(4, MAR, "d")]))
+    by_month = table.read_by_month().where("_month BETWEEN 202412 AND 202501").drop("_month")
+    for rows in (table.read().where(F.col("day") == JAN), by_month):
+        assert re.search(r"PartitionFilters: \[[^]]*202501", physical_plan(rows))
+        assert bag(rows) == bag(ROWS[:1])
+
+
 def test_range_of_days_is_read_from_its_own_months(table):
     table.append(frame(SCHEMA, [(4, date(2025, 2, 6), "d"), (5, MAR, "e")]))
     rows = table.read_between(date(2024, 12, 31), FEB)
@@ -192,5 +214,5 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path):
     _, appended = table.data_paths()
     table.delete(frame(SCHEMA, ROWS), KEY)
     assert table.read().count() == 1
-    assert table.unused_paths(keep_versions=1) == [appended]
+    assert (table.data_paths()[0], table.unused_paths(keep_versions=1)) == (appended, [])
     assert bag(spark.read.parquet(str(tmp_path / "theirs"))) == bag(ROWS)
