@@ -12,17 +12,17 @@ from larder.sources.extracts import INGEST_COLUMNS, read_extract
 from larder.sources.tables import Table
 from larder.streaming.ingest import ingest_landing
 
-_FILE_COLUMNS = {
+_EXPECTED_COLUMNS = {
     CUSTOMERS: ("customer_id", "customer_name", "city"),
     PRODUCTS: ("product_id", "product_name", "category"),
 }
-_CUSTOMER_COLUMNS = (*_FILE_COLUMNS[CUSTOMERS], "store_format")
+_CUSTOMER_COLUMNS = (*_EXPECTED_COLUMNS[CUSTOMERS], "store_format")
 
 
 def run_dimensions_job(lake: Lakehouse) -> None:
     """Ingest newly landed customer and product files, then rewrite both silver tables."""
-    for source, columns in _FILE_COLUMNS.items():
-        ingest_landing(lake.landing(source), lake.bronze(source), columns)
+    for source, columns in _EXPECTED_COLUMNS.items():
+        ingest_landing(lake.landing(source), lake.bronze(source), columns, note_file_columns=True)
     refresh_silver_customers(lake)
     refresh_silver_products(lake)
 

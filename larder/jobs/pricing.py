@@ -1,6 +1,6 @@
 """From a drop of price files to the price history and the yearly price table."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,33 +15,29 @@ from larder.plans.prices import (
     price_per_date,
     price_per_year,
 )
+from larder.session import run_together
 from larder.sources.csv_files import read_csv_drop
 from larder.sources.files import Location
 from larder.sources.tables import Table
 
-log = logging.getLogger(__name__)
 
-
-def run_pricing_job(lake: Lakehouse) -> None:
+def run_pricing_job(lake: Lakehouse, from_bronze: bool = False) -> None:
     """Take the landed price drop through bronze, silver and the history to the yearly prices.
 
-    The first three tables are replaced by each drop; ``Table.changes`` tells what it changed.
-    Without a drop, the other tables are derived from the bronze prices as they are.
+    The first three tables are replaced by each drop; ``Table.changes`` tells what it changed. With
+    ``from_bronze`` no drop is read, and the other tables are derived from bronze as it is.
     """
-    ingest_price_drop(lake)
+    if not from_bronze:
+        ingest_price_drop(lake)
     refresh_silver_prices(lake)
     refresh_yearly_prices(lake)
 
 
 def ingest_price_drop(lake: Lakehouse) -> None:
-    """Replace bronze prices with the CSV files in the landing folder, unless it holds no price."""
-    bronze, folder = lake.bronze(PRICES), lake.landing(PRICES)
+    """Replace bronze prices with the CSV files in the landing folder, even if they are empty."""
+    folder = lake.landing(PRICES)
     Location(lake.spark, folder).make_folder()
-    drop = read_csv_drop(lake.spark, folder, PRICE_FILE_COLUMNS)
-    if bronze.exists() and drop.isEmpty():
-        log.warning("no prices have landed in %s, so %s stays as it is", folder, bronze.name)
-    else:
-        bronze.overwrite(drop)
+    lake.bronze(PRICES).overwrite(read_csv_drop(lake.spark, folder, PRICE_FILE_COLUMNS))
 
 
 def refresh_silver_prices(lake: Lakehouse) -> None:
@@ -52,15 +48,13 @@ def refresh_silver_prices(lake: Lakehouse) -> None:
 
 
 def refresh_yearly_prices(lake: Lakehouse) -> None:
-    """Merge the yearly price of each product in the history into the yearly price table."""
-    merge_yearly_prices(lake.yearly_prices(), lake.price_history().read())
+    """Merge the history's yearly prices into the seller's own table and the parent company's."""
+    history, tables = lake.price_history().read(), (lake.yearly_prices(), lake.parent_prices())
+    run_together(lake.spark, [partial(merge_yearly_prices, table, history) for table in tables])
 
 
 def merge_yearly_prices(table: Table, history: DataFrame) -> None:
-    """Set code and price for the products and years in ``history``.
-
-    The table is shared with the parent company, so its other rows and columns stay as they are.
-    """
+    """Set code and price for the products and years in ``history``; all else stays as it is."""
     prices = price_per_year(history)
     table.merge(prices, YEARLY_KEY, update=["product_code", "price_inr"], known_unique=True)
 

@@ -27,6 +27,27 @@ def first_by(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     return _pick(rows, keys, order_by, F.min)
 
 
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], stated: str
+) -> DataFrame:
+    """Like :func:`latest_by`, for rows that list in the column ``stated`` which values they state.
+
+    Each value comes from the greatest row that states it, even as null. A value that is not null
+    is always stated, and so is everything in a row without a list.
+    """
+    if stated not in rows.columns:
+        return latest_by(rows, keys, order_by)
+    names = [name for name in rows.columns if name != stated]
+    ranking = F.struct(*[quoted(n) for n in dict.fromkeys([*order_by, *names]) if n not in keys])
+
+    def latest(name: str) -> Column:
+        listed = F.col(stated).isNull() | F.array_contains(stated, name)
+        return F.max(F.when(listed | F.col(quoted(name)).isNotNull(), ranking))[name].alias(name)
+
+    values = [latest(name) for name in names if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*map(quoted, names))
+
+
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import allow_list, replace_exact
-from larder.operators.dedup import latest_by
+from larder.operators.dedup import latest_values
 from larder.operators.joins import lookup
+from larder.sources.extracts import FILE_COLUMNS
 
 # The cities that are served, and the known misspellings of each.
 CITIES = ("Bengaluru", "Hyderabad", "New Delhi")
@@ -42,6 +43,8 @@ def tidy_customers(rows: DataFrame) -> DataFrame:
 
 def apply_city_fixes(customers: DataFrame, fixes: DataFrame) -> DataFrame:
     """Fill missing cities from the hand-kept list; of conflicting entries the smallest counts."""
+    like_theirs = F.col("customer_id").try_cast(customers.schema["customer_id"].dataType)
+    fixes = fixes.withColumn("customer_id", like_theirs)
     one_fix_each = fixes.groupBy("customer_id").agg(F.min("fixed_city").alias("_fix"))
     fixed = lookup(customers, one_fix_each, ["customer_id"])
     return fixed.withColumn("city", F.coalesce("city", "_fix")).drop("_fix")
@@ -49,7 +52,7 @@ def apply_city_fixes(customers: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def clean_customers(bronze: DataFrame, city_fixes: DataFrame | None = None) -> DataFrame:
     """Silver customers: the latest row of each id, tidied and labelled for the parent company."""
-    customers = tidy_customers(latest_by(bronze, ["customer_id"], VERSION_ORDER))
+    customers = tidy_customers(latest_values(bronze, ["customer_id"], VERSION_ORDER, FILE_COLUMNS))
     if city_fixes is not None:
         customers = apply_city_fixes(customers, city_fixes)
     return customers.withColumns(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import is_digits, parenthesised, replace_exact
-from larder.operators.dedup import latest_by
-from larder.sources.extracts import INGEST_COLUMNS
+from larder.functions.text import is_digits, parenthesised, quoted, replace_exact
+from larder.operators.dedup import latest_values
+from larder.sources.extracts import FILE_COLUMNS
 
 # The parent company's division for each category, and the one for all other categories.
 DIVISIONS = {
@@ -36,19 +36,17 @@ def clean_products(bronze: DataFrame) -> DataFrame:
     ``product_code`` is a hash of the name. Products that were issued again share it, so joins use
     ``product_id``.
     """
-    corrected = latest_by(bronze, ["product_id"], VERSION_ORDER).select(
-        F.col("product_id").cast("string"),
-        fix_spelling(F.col("product_name")).alias("product"),
-        fix_spelling(F.initcap("category")).alias("category"),
-        *INGEST_COLUMNS,
-    )
-    return corrected.select(
-        "product_id",
-        F.sha2("product", 256).alias("product_code"),
-        "product",
-        parenthesised(F.col("product")).alias("variant"),
-        "category",
-        replace_exact(F.col("category"), DIVISIONS, F.lit(OTHER_DIVISION)).alias("division"),
-        is_digits(F.col("product_id")).alias("is_valid_product_id"),
-        *INGEST_COLUMNS,
-    )
+    latest = latest_values(bronze, ["product_id"], VERSION_ORDER, FILE_COLUMNS)
+    product_id = F.col("product_id").cast("string")
+    product, category = fix_spelling(F.col("product_name")), fix_spelling(F.initcap("category"))
+    derived = {
+        "product_id": product_id,
+        "product_code": F.sha2(product, 256),
+        "product": product,
+        "variant": parenthesised(product),
+        "category": category,
+        "division": replace_exact(category, DIVISIONS, F.lit(OTHER_DIVISION)),
+        "is_valid_product_id": is_digits(product_id),
+    }
+    others = [quoted(name) for name in latest.columns if name not in (*derived, "product_name")]
+    return latest.select(*[value.alias(name) for name, value in derived.items()], *others)

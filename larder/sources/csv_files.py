@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from larder.functions.dates import utc_now, utc_time
 from larder.operators.joins import lookup
 from larder.session import cached
-from larder.sources.extracts import INGEST_COLUMNS
+from larder.sources.extracts import FILE_COLUMNS, INGEST_COLUMNS
 from larder.sources.files import literal_path
+from larder.sources.hidden_files import hidden_files, read_hidden_lines
 
 # Quotes inside a quoted field are doubled, where Spark would expect a backslash.
 _DIALECT = {"escape": '"'}
@@ -27,24 +28,23 @@ LINE_OPTIONS = {
     "recursiveFileLookup": "true",
     # A carriage return on its own is part of a value.
     "lineSep": "\n",
+    # Hadoop's local file system looks for a checksum file, and fails on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
-# More header names than this mean that files without a header are landing.
-MAX_COLUMNS = 1_000
-
 
 def text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 
 def read_csv_drop(
-    spark: SparkSession, folder: str, columns: Sequence[str], name_pattern: str = "*.csv"
+    spark: SparkSession, folder: str, columns: Sequence[str], suffix: str = ".csv"
 ) -> DataFrame:
     """The data lines of the files in a folder that all have the given columns in order."""
-    rows = spark.read.options(header=True, pathGlobFilter=name_pattern, **_DIALECT).csv(
-        literal_path(folder), schema=text_schema(columns)
-    )
-    return rows.select(*columns, _read_timestamp(utc_now()), *_file_columns())
+    numbered = _numbered(_folder_lines(spark, folder, suffix))
+    headers = _first_lines(numbered, "file_path").drop("header")
+    return _by_position(_data_lines(numbered, headers), columns)
 
 
 def parse_csv_documents(
@@ -59,8 +59,7 @@ def parse_csv_documents(
         .where("number > 0")
         .withColumn("line", _without_final_cr(F.col("line")))
     )
-    positions = {name: F.lit(position) for position, name in enumerate(columns)}
-    return _records(lines, positions, len(columns), utc_now())
+    return _by_position(lines, columns)
 
 
 def header_names(first_line: Column) -> Column:
@@ -79,17 +78,34 @@ def file_lines(text: DataFrame, *more_columns: Column) -> DataFrame:
     )
 
 
+def hidden_file_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """The same columns for files that Spark's text source would skip."""
+    return read_hidden_lines(spark, folder, paths).select(
+        _without_final_cr(F.col("value")).alias("line"),
+        "file_path",
+        F.lit(True).alias("in_first_split"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "file_size",
+    )
+
+
 @contextmanager
-def parsed_by_header(lines: DataFrame, read_at: str) -> Iterator[DataFrame]:
+def parsed_by_header(
+    lines: DataFrame, expected: Sequence[str], read_at: str
+) -> Iterator[DataFrame]:
     """Parse :func:`file_lines` of files that each name and order their columns in their own way.
 
     Spark's CSV source applies one schema by position to all files. Here each line is joined to the
-    header of its own file instead, so a large file is still read by many tasks. The result has
-    every column that any header names, and is valid inside the ``with`` block.
+    header of its own file instead, so a large file is still read by many tasks.
+
+    The result is valid inside the ``with`` block. It has the columns of all files that hold data
+    and name an ``expected`` column; a file that names none has no header, and gives null fields.
+    ``FILE_COLUMNS`` lists those that a row's own file has.
     """
     with cached(_numbered(lines)) as numbered:
         first_lines = _first_lines(numbered, "file_path")
         names = F.transform(header_names(F.col("header")), lambda name: F.btrim(name, F.lit('"')))
+        names = F.when(F.arrays_overlap(names, F.lit([*expected])), names).otherwise(F.array())
         with cached(first_lines.withColumn("names", names).drop("header")) as headers:
             yield _named_fields(numbered, headers, read_at)
 
@@ -98,11 +114,18 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name``, UTC ``modified_at`` and first line, as ``header``, of each landed file."""
     text = spark.read.options(**LINE_OPTIONS).text(literal_path(folder))
     modified_at = utc_time(F.col("_metadata.file_modification_time")).alias("modified_at")
-    lines = _numbered(file_lines(text, modified_at))
+    lines = _numbered(file_lines(text, modified_at).where("in_first_split"))
     headers = _first_lines(lines, "file_path", "file_name", "modified_at")
     return headers.select("file_name", "modified_at", "header")
 
 
+def _folder_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    options = {**LINE_OPTIONS, "recursiveFileLookup": "false", "pathGlobFilter": f"*{suffix}"}
+    lines = file_lines(spark.read.options(**options).text(literal_path(folder)))
+    hidden = [p for p in hidden_files(spark, folder, subfolders=False) if p.endswith(suffix)]
+    return lines.union(hidden_file_lines(spark, folder, hidden)) if hidden else lines
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     # A split is read from its start on every attempt, so the least number in a file's first split
     # always marks its first line.
@@ -110,21 +133,36 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _first_lines(numbered: DataFrame, *file_columns: str) -> DataFrame:
-    return (
-        numbered.where("in_first_split")
-        .groupBy(*file_columns)
-        .agg(F.min("number").alias("header_number"), F.min_by("line", "number").alias("header"))
+    early = F.when(F.col("in_first_split"), F.col("number"))
+    return numbered.groupBy(*file_columns).agg(
+        F.min(early).alias("header_number"),
+        F.min_by("line", early).alias("header"),
+        (F.count_if(_is_filled(F.col("line"))) > 1).alias("has_data"),
     )
 
 
+def _data_lines(numbered: DataFrame, headers: DataFrame) -> DataFrame:
+    return lookup(numbered, headers, ["file_path"], how="inner").where("number != header_number")
+
+
+def _by_position(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    positions = {name: F.lit(position) for position, name in enumerate(columns)}
+    return _records(lines, positions, len(columns), utc_now())
+
+
 def _named_fields(numbered: DataFrame, headers: DataFrame, read_at: str) -> DataFrame:
-    last_positions = _last_positions(headers)
-    names = [name for name in last_positions if name not in INGEST_COLUMNS]
-    in_file = F.array(*[F.array_position("names", name) - 1 for name in names])
-    located = headers.withColumn("positions", in_file.cast("array<int>")).drop("names")
-    lines = lookup(numbered, located, ["file_path"], how="inner").where("number != header_number")
-    positions = {name: F.col("positions")[index] for index, name in enumerate(names)}
-    return _records(lines, positions, max(last_positions.values(), default=0) + 1, read_at)
+    last_positions = _last_positions(headers.where("has_data"))
+    names = [name for name in last_positions if name not in (*INGEST_COLUMNS, FILE_COLUMNS)]
+    listed = F.lit(names).cast("array<string>")
+    located = headers.select(
+        "file_path",
+        "header_number",
+        F.transform(listed, lambda name: F.array_position("names", name) - 1).alias("positions"),
+        F.array_intersect(listed, "names").alias(FILE_COLUMNS),
+    )
+    positions = {name: F.col("positions")[index].cast("int") for index, name in enumerate(names)}
+    width = max(last_positions.values(), default=0) + 1
+    return _records(_data_lines(numbered, located), positions, width, read_at, FILE_COLUMNS)
 
 
 def _last_positions(headers: DataFrame) -> dict[str, int]:
@@ -134,16 +172,12 @@ def _last_positions(headers: DataFrame) -> dict[str, int]:
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.max("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the landed files name more than {MAX_COLUMNS} different columns")
-    return dict(found)
+    return dict(sorted(found.collect(), key=lambda row: (row.position, row.name)))
 
 
 def _records(
-    lines: DataFrame, positions: Mapping[str, Column], width: int, read_at: str
+    lines: DataFrame, positions: Mapping[str, Column], width: int, read_at: str, *more: str
 ) -> DataFrame:
     """The fields at the named positions, all below ``width``, of each line that is not blank."""
     line = F.col("line")
@@ -151,12 +185,16 @@ def _records(
     has_quotes = line.contains('"')
     parsed = F.from_csv(line, text_schema([f"field_{index}" for index in range(width)]), _DIALECT)
     split = (
-        lines.where(line.rlike(r"[^ \t]"))
+        lines.where(_is_filled(line))
         .withColumn("parsed", F.when(has_quotes, parsed))
         .withColumn("fields", F.when(has_quotes, F.array("parsed.*")).otherwise(F.split(line, ",")))
     )
     values = [F.nullif(F.get("fields", at), F.lit("")).alias(n) for n, at in positions.items()]
-    return split.select(*values, _read_timestamp(read_at), "file_name", "file_size")
+    return split.select(*values, _read_timestamp(read_at), "file_name", "file_size", *more)
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"[^ \t]")
 
 
 def _without_final_cr(line: Column) -> Column:

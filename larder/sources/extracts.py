@@ -9,6 +9,9 @@ from larder.sources.files import literal_path
 INGEST_COLUMNS = ("read_timestamp", "file_name", "file_size")
 INGEST_SCHEMA = "read_timestamp timestamp_ntz, file_name string, file_size bigint"
 
+# Where files may leave out columns, this one lists those that a row's file had.
+FILE_COLUMNS = "file_columns"
+
 _FILES_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
 
 EXTRACT_SCHEMAS = {

@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.functions.dates import utc_now
+from larder.functions.text import quoted
 from larder.session import overriding
-from larder.sources.csv_files import LINE_OPTIONS, file_lines, parsed_by_header, text_schema
-from larder.sources.extracts import INGEST_SCHEMA
+from larder.sources.csv_files import (
+    LINE_OPTIONS,
+    file_lines,
+    hidden_file_lines,
+    parsed_by_header,
+    text_schema,
+)
+from larder.sources.extracts import FILE_COLUMNS, INGEST_COLUMNS, INGEST_SCHEMA
 from larder.sources.files import Location, literal_path
-from larder.sources.tables import Table
+from larder.sources.hidden_files import hidden_files
+from larder.sources.tables import Progress, Table
 from larder.streaming.sinks import drain, unwritten_batch
 
 _OPEN_RUN = "open ingest run"
+_HIDDEN_FILES = "hidden files"
 
 # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
 _LANDING_OPTIONS = {**LINE_OPTIONS, "maxFileAge": "36500d"}
@@ -24,26 +33,41 @@ _MIN_LOOKUP_TASKS = 32
 
 
 def ingest_landing(
-    folder: str, bronze: Table, columns: Sequence[str], max_files_per_batch: int | None = None
+    folder: str,
+    bronze: Table,
+    columns: Sequence[str],
+    max_files_per_batch: int | None = None,
+    note_file_columns: bool = False,
 ) -> None:
     """Append the lines of the files in ``folder`` that no earlier run has taken.
 
     An absent table starts with ``columns``. Each file is read by its own header, and the table
-    gains every column that a header names for the first time.
+    gains every column that a header names for the first time. ``note_file_columns`` also records
+    which columns each row's file had, which tells a missing value from a null.
+
+    The stream cannot see names that start with ``_`` or ``.``. Those files are taken after it, and
+    their names are published together with their rows.
 
     All rows of a run get one ``read_timestamp``. A run in several batches keeps it even if it is
     stopped and resumed, since it decides which version of a line wins.
     """
     spark = bronze.spark
     bronze.create(f"{text_schema(columns)}, {INGEST_SCHEMA}")
+    _store_as_text(bronze)
     Location(spark, folder).make_folder()
+    taken = bronze.progress.get(_HIDDEN_FILES, [])
+    hidden = sorted({*hidden_files(spark, folder, subfolders=True)} - {*taken})
     read_at = bronze.progress.get(_OPEN_RUN) or utc_now()
-    open_run = {_OPEN_RUN: read_at} if max_files_per_batch else {}
+    open_run = {_OPEN_RUN: read_at} if max_files_per_batch or hidden else {}
+
+    def append(lines: DataFrame, progress: Progress) -> None:
+        with parsed_by_header(lines, columns, read_at) as rows:
+            rows = rows if note_file_columns else rows.drop(FILE_COLUMNS)
+            bronze.append(rows, {**progress, **open_run})
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         if progress := unwritten_batch(bronze, batch_id):
-            with parsed_by_header(lines, read_at) as rows:
-                bronze.append(rows, {**progress, **open_run})
+            append(lines, progress)
 
     reader = spark.readStream.options(**_LANDING_OPTIONS)
     if max_files_per_batch:
@@ -52,5 +76,15 @@ def ingest_landing(
     with overriding(spark, {_LOOKUP_TASKS: lookup_tasks}):
         landed = file_lines(reader.text(literal_path(folder)))
         drain(landed, "ingest", [bronze], write_batch, repeatable=False)
+    if hidden:
+        append(hidden_file_lines(spark, folder, hidden), {_HIDDEN_FILES: [*taken, *hidden]})
     if bronze.progress.get(_OPEN_RUN):
         bronze.record_progress({_OPEN_RUN: None})
+
+
+def _store_as_text(bronze: Table) -> None:
+    """Rewrite an adopted table with typed columns once, since a landed value need not fit them."""
+    rows = bronze.read()
+    landed = rows.drop(*INGEST_COLUMNS, FILE_COLUMNS)
+    if typed := [name for name, kind in landed.dtypes if kind != "string"]:
+        bronze.overwrite(rows.withColumns({n: rows[quoted(n)].cast("string") for n in typed}))

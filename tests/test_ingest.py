@@ -14,10 +14,10 @@ from larder.operators.profile import with_inferred_types
 from larder.plans.prices import PRICE_FILE_COLUMNS
 from larder.sources import csv_files
 from larder.sources.csv_files import parse_csv_documents, read_csv_drop
-from larder.sources.extracts import read_extract
+from larder.sources.extracts import INGEST_COLUMNS, read_extract
 from larder.sources.listing import list_files
 from larder.streaming.ingest import ingest_landing
-from tests.helpers import bag, land, session_settings, stopped_before_publishing
+from tests.helpers import bag, frame, land, session_settings, stopped_before_publishing
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def test_each_file_is_read_by_its_own_header(ingest):
             "empty.csv": "",
         }
     )
-    assert rows.columns == ["a", "b", "read_timestamp", "file_name", "file_size", "unused", "c.d"]
+    assert rows.columns == ["a", "b", "read_timestamp", "file_name", "file_size", "c.d"]
     assert bag(rows.select("a", "b", "`c.d`", "file_name")) == bag(
         [
             ("1", "2", None, "plain.csv"),
@@ -76,6 +76,25 @@ def test_names_that_look_like_patterns_and_files_in_subfolders_are_read_once(ing
     assert bag(rows.select("a")) == bag("1234")
 
 
+def test_hidden_names_and_colons_are_read_once_also_across_a_restart(lake, ingest):
+    files = {"a.csv": "a\n1", "_b.csv": "b,a\r\n,2\r\n", "in/.c.csv": "a\n3", "10:30.csv": "a\n4"}
+    by_products = {"_SUCCESS": "", ".x.csv.crc": "a\nsum", "_temporary/_d.csv": "a\nunfinished"}
+    with stopped_before_publishing(lake.bronze("feed"), after_writes=2):
+        ingest(files | by_products)
+    assert ingest({}).select("read_timestamp").distinct().count() == 1
+    rows = ingest({"_e.csv": "a\n5"})
+    assert bag(rows.select("a")) == bag("12345")
+    assert bag(rows.where("a = '3'").select("file_name", "file_size")) == bag([(".c.csv", 3)])
+
+
+def test_wide_headers_stop_nothing_and_a_file_without_one_adds_no_column(ingest):
+    wide = ",".join(f"c{number}" for number in range(1_004))
+    rows = ingest({"wide.csv": f"a,{wide}\n", "headless.csv": "o7,17\no8,18", "good.csv": "a\n1"})
+    assert bag(rows.drop(*INGEST_COLUMNS)) == bag([("1", None), (None, None)])
+    rows = ingest({"filled.csv": f"{wide},a\n{wide},2"})
+    assert bag(rows.where("a = '2'").select("c1003")) == bag([("c1003",)])
+
+
 @pytest.mark.parametrize("cache_is_lost", [False, True])
 def test_large_file_is_split_among_tasks_and_keeps_its_header(ingest, monkeypatch, cache_is_lost):
     if cache_is_lost:
@@ -134,6 +153,22 @@ def test_price_files_read_the_same_from_a_folder_as_from_a_table(spark, data_dir
     assert bag(from_folder.drop("read_timestamp")) == bag(from_table.drop("read_timestamp"))
 
 
+def test_both_price_readers_take_lone_returns_blank_first_lines_and_odd_names(spark, tmp_path):
+    files = {
+        "return.csv": "a,b\n1,5\r7\r\n",
+        "blank first.csv": "\n2,2\n",
+        "_hidden.csv": "a,b\n3,5\r7",
+        "p_10:30.csv": "a,b\n4,",
+        ".other.txt": "a,b\n5,5",
+    }
+    land(tmp_path, files)
+    table = frame("file_name string, content string", files.items())
+    for rows in (read_csv_drop(spark, str(tmp_path), "ab"), parse_csv_documents(table, "ab")):
+        assert bag(rows.select("a", "b", "file_name")) == bag(
+            zip("1234", ["5\r7", "2", "5\r7", None], files)
+        )
+
+
 def test_drop_can_be_typed_from_its_values(spark, tmp_path):
     land(tmp_path, {"1.csv": "a,b,c,d\n1,2025-01-01,1,1", "2.csv": "a,b,c,d\n-2,,0.5,1e3"})
     typed = with_inferred_types(read_csv_drop(spark, str(tmp_path), "abcd"), "abcd").select(*"abcd")
