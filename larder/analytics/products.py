@@ -19,14 +19,18 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def best_sellers(
     lines: DataFrame, customers: DataFrame, products: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The ``k`` products with most units in each city and quarter. Only these get their name."""
+    """The ``k`` products with most units in each city and quarter. Only these get their name.
+
+    Lines are summed before they meet their city, so a customer brings at most one row per product
+    and quarter to that join, however much they order.
+    """
+    quarter = F.trunc(ORDER_DATE, "quarter").alias("quarter")
+    purchases = lines.groupBy("customer_id", quarter, "product_id")
+    bought = purchases.agg(F.sum("order_qty").alias("qty"))
     sold = (
-        with_customer(lines, customers, "city")
-        .groupBy("city", F.trunc(ORDER_DATE, "quarter").alias("quarter"), "product_id")
-        .agg(
-            F.sum("order_qty").alias("units"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
+        with_customer(bought, customers, "city")
+        .groupBy("city", "quarter", "product_id")
+        .agg(F.sum("qty").alias("units"), F.count("customer_id").alias("customer_count"))
     )
     best = top_k(sold, k, [F.desc("units"), "product_id"], per=["city", "quarter"])
     return with_product(best, products, "product").select(

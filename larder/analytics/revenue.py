@@ -7,9 +7,11 @@ from larder.functions.dates import month_number
 from larder.functions.numbers import total
 from larder.layers import open_layers
 from larder.operators.cubes import cube_with_distinct_count
+from larder.operators.joins import lookup
 from larder.operators.ranking import running_totals
 from larder.plans.gold import with_customer, with_product
 from larder.plans.orders import ORDER_DATE
+from larder.session import materialize
 
 
 def _order_year() -> Column:
@@ -51,26 +53,22 @@ def growth_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def classify_products(fact: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Rank each year's products by revenue, and class each by the share of those before it."""
-    yearly = (
+    yearly = materialize(
         fact.groupBy(_order_year(), "product_id")
         .agg(F.round(F.sum("revenue"), 4).alias("revenue"))
         .where("revenue > 0")
     )
-    # Whole ten-thousandths add up exactly, so a class boundary does not depend on the order of
-    # addition. Doubles stand in where an absurd quantity makes a year too large for decimals.
-    amounts = {
-        "exact": F.col("revenue").try_cast("decimal(24, 4)") * 10_000,
-        "rough": F.col("revenue"),
-        "products": F.lit(1),
-    }
-    ranked = running_totals(yearly, ["year"], [F.desc("revenue"), "product_id"], amounts)
+    # Whole units add up exactly, so a class boundary does not depend on the order of addition. The
+    # unit is the finest, down to a ten-thousandth, in which a year's best product has 24 digits.
+    finest = F.least(F.lit(1e4), 1e24 / F.max("revenue")).alias("units_per_rupee")
+    scaled = lookup(yearly, yearly.groupBy("year").agg(finest), ["year"])
+    units = F.rint(F.col("revenue") * F.col("units_per_rupee")).try_cast("decimal(26, 0)")
+    amounts = {"units": units, "products": F.lit(1)}
+    ranked = running_totals(scaled, ["year"], [F.desc("revenue"), "product_id"], amounts)
 
     def share(with_own: bool) -> Column:
-        def of(name: str) -> Column:
-            held = F.col(f"running_{name}") - (0 if with_own else amounts[name])
-            return held.cast("double") / F.col(f"total_{name}").cast("double")
-
-        return F.when(F.col("total_rough") < 1e19, of("exact")).otherwise(of("rough"))
+        held = F.col("running_units") - (0 if with_own else units)
+        return F.try_divide(held.cast("double"), F.col("total_units").cast("double"))
 
     before = share(with_own=False)
     abc_class = F.when(before < a_share, "A").when(before < b_share, "B").otherwise("C")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 _GRID_CELLS = 32_768
 _GRID_REACH = 4.0
 _RESTARTS = 16
-_MAX_PASSES = 100
 
 
 def standardised(points: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -42,7 +41,7 @@ def with_cluster(
         return points.withColumn(name, F.lit(0))
     centres = _starting_centres(cells, weights, k)
     previous = None
-    for _ in range(_MAX_PASSES):
+    while True:
         nearest = _nearest(features, centres)
         moved = F.lit(True) if previous is None else nearest != _nearest(features, previous)
         clusters = sorted(
@@ -57,7 +56,6 @@ def with_cluster(
             previous, centres = centres, means
         else:
             return points.withColumn(name, _nearest(features, previous))
-    return points.withColumn(name, _nearest(features, centres))
 
 
 def _mean(features: Sequence[str]) -> Column:
@@ -103,19 +101,20 @@ def _starting_centres(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndar
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
+    def cost(centres: np.ndarray) -> float:
+        return weights @ distances(centres).min(axis=1)
+
     def trial() -> np.ndarray:
         centres, odds = cells[:0], weights
         while len(centres) < k and odds.any():
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        while True:
             nearest = distances(centres).argmin(axis=1)
             members = [weights * (nearest == cluster) for cluster in np.unique(nearest)]
             means = np.array([held @ cells / held.sum() for held in members])
-            if np.array_equal(means, centres):
-                break
+            if cost(means) >= cost(centres):
+                return means
             centres = means
-        return centres
 
-    trials = [trial() for _ in range(_RESTARTS)]
-    return min(trials, key=lambda centres: weights @ distances(centres).min(axis=1))
+    return min((trial() for _ in range(_RESTARTS)), key=cost)

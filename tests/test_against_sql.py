@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from larder.queries import find_queries
 from tests.comparison import SPECS, assert_same_rows, expected_rows
@@ -30,7 +30,15 @@ WITHOUT_SQL = {
 def comparisons(
     request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
 ) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run a few at a time since each leaves most cores idle."""
+    """The selected comparisons, run a few at a time since each leaves most cores idle.
+
+    The plan of every table that a query writes on its way is checked like that of its result.
+    """
+    write_parquet = DataFrameWriter.parquet
+
+    def write_checked(writer: DataFrameWriter, path: str) -> None:
+        assert not re.search(UNSCALABLE_STEPS, physical_plan(writer._df))
+        write_parquet(writer, path)
 
     def compare(name: str, data: str) -> None:
         result = QUERIES[name](spark, data_dirs[data])
@@ -42,9 +50,11 @@ def comparisons(
         for item in request.session.items
         if item.function is test_query_equals_its_sql
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_checked)
+        pool = ThreadPoolExecutor(4)
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from larder.analytics.products import best_sellers
 from larder.audits.keys import duplicate_report
 from larder.layers import Layers
 from larder.operators.dedup import latest_by
@@ -61,6 +62,21 @@ def test_hot_keys_shrink_before_the_shuffle(skewed):
         assert early_step in executed_plan(rows).partition("Exchange")[2]
 
 
+def test_best_sellers_sums_a_hot_customer_before_any_shuffle_by_customer(spark, skewed):
+    lines = skewed.selectExpr(
+        "string(key) AS customer_id",
+        "string(value % 9) AS product_id",
+        "date_from_unix_date(int(value % 9)) AS order_placement_date",
+        "1D AS order_qty",
+    )
+    names = spark.range(9).selectExpr("string(id)", "string(id % 2)")
+    dimensions = (names.toDF("customer_id", "city"), names.toDF("product_id", "product"))
+    best = best_sellers(lines, *dimensions)
+    with session_settings(AS_IF_LARGE):
+        below_join = re.split(r"Join\S* \[customer_id", executed_plan(best))[1]
+    assert "partial_sum" in below_join
+
+
 def test_small_upsert_does_not_shuffle_the_target(spark, skewed):
     source = spark.range(5).selectExpr("id AS key", "id AS value")
     assert "Exchange hashpartitioning" not in executed_plan(upsert(skewed, source, ["key"]))
