@@ -7,14 +7,16 @@ from larder.jobs.dimensions import run_dimensions_job
 from larder.jobs.gold import run_gold_job, run_gold_lines_job, run_nightly
 from larder.jobs.orders import release_quarantine, run_orders_job
 from larder.jobs.pricing import run_pricing_job
+from larder.jobs.withdrawal import withdraw_order_files
 from larder.lakehouse import BRONZE_EXTRACTS
 from larder.layers import StoredLayers
 from larder.streaming.orders import OrderStreams
 from larder.warehouse.checks import run_checks_job
-from larder.warehouse.export import current_files_folder, run_export_job
+from larder.warehouse.export import run_export_job
 from larder.warehouse.load import run_load_job
 from larder.warehouse.models import FACT, build_models, mart_table
 from larder.warehouse.rebuild import reconcile_counts, run_rebuild
+from larder.warehouse.refresh import run_refresh
 from larder.warehouse.remote import Connection, run_push_job
 from larder.warehouse.restatement import restate_revenue
 from larder.warehouse.settings import SOURCE_SCHEMAS
@@ -50,10 +52,10 @@ def dimensions(run: Invocation) -> None:
     run_dimensions_job(run.lake)
 
 
-@commands.add(*LAKE)
+@commands.add(*LAKE, Option("--from-bronze", action="store_true", help="read no new drop"))
 def pricing(run: Invocation) -> None:
     """Take the landed price drop to the yearly prices."""
-    run_pricing_job(run.lake)
+    run_pricing_job(run.lake, run.options.from_bronze)
 
 
 @commands.add(*FEED)
@@ -80,6 +82,13 @@ def release(run: Invocation) -> None:
     release_quarantine(run.lake, run.options.source).groupBy("released").count().show()
 
 
+@commands.add(*FEED, Option("names", nargs="+", metavar="FILE_NAME"))
+def withdraw(run: Invocation) -> None:
+    """Take back order files for good, and repair silver, quarantine and gold."""
+    files = run.spark.createDataFrame(zip(run.options.names), "file_name string")
+    withdraw_order_files(run.lake, files, run.options.source)
+
+
 @commands.add(*FEED, _STREAM, _MAX_FILES)
 def stream(run: Invocation) -> None:
     """Run one stream over the bronze orders that it has not seen."""
@@ -105,7 +114,7 @@ def export(run: Invocation) -> None:
     """Export four lakehouse tables to the warehouse's stage, and print their folders."""
     run_export_job(run.lake, run.warehouse)
     for name in SOURCE_SCHEMAS:
-        print(current_files_folder(run.warehouse, name))
+        print(run.warehouse.staged_folder(name))
 
 
 @commands.add(
@@ -136,10 +145,16 @@ def checks(run: Invocation) -> None:
     run_checks_job(run.warehouse)
 
 
+@commands.add(*LAKE)
+def refresh(run: Invocation) -> None:
+    """Export, replace the warehouse's rows, and rebuild and check the marts."""
+    run_refresh(run.lake, run.warehouse)
+
+
 @commands.add(*LAKE)
 def restate(run: Invocation) -> None:
     """Bring the fact's revenue in line with the lakehouse's yearly prices."""
-    restated = restate_revenue(mart_table(run.warehouse, FACT), run.lake.yearly_prices().read())
+    restated = restate_revenue(mart_table(run.warehouse, FACT), run.lake.parent_prices().read())
     log.info("lines restated: %d", restated.count())
 
 
@@ -150,6 +165,12 @@ def rebuild(run: Invocation) -> None:
     reconcile_counts(run.lake, run.warehouse).show()
 
 
+@commands.add(*TABLE)
+def compact(run: Invocation) -> None:
+    """Rewrite the months of a table that merges have spread over several writes."""
+    run.table.compact()
+
+
 @commands.add(*TABLE)
 def drop(run: Invocation) -> None:
     """Drop a table, so that its job builds it afresh. Its files stay."""

@@ -34,6 +34,10 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> Self:
+        return type(self)(self._spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

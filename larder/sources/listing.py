@@ -1,84 +1,119 @@
-"""Listings of folders as DataFrames."""
+"""Listings of folders as DataFrames.
+
+Spark's ``binaryFile`` source hides empty files and names that start with ``_`` or ``.``, and holds
+a file in memory to hash it. So tasks list and read the storage through Arrow.
+"""
 
 import hashlib
+import os
 from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources.files import Location, literal_path
+from larder.operators.columns import union_all
+from larder.session import materialize
+from larder.sources.files import Location
 
 _ENTRY_SCHEMA = "path string, is_folder boolean, file_size bigint, modified_at timestamp_ntz"
+_ENTRIES_PER_BATCH = 5_000
 
 
-def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files in a folder and its subfolders, without opening any of them.
+def list_entries(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The ``path`` within ``root``, ``file_size`` and ``modified_at`` of each file in a folder.
 
-    ``file_path`` is a file's URI and ``path`` its readable form. Size and modification time stand
-    in for a ``checksum``, since a real one would mean reading every file on every listing.
+    The tree is listed level by level, and the folders of a level are shared among the tasks. A
+    mounted folder is streamed in batches; other stores hand Arrow the names of a folder at once.
     """
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
-    return reader.load(literal_path(folder)).select(
-        "path",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("length").alias("file_size"),
-        F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("checksum"),
-    )
+    address = Location(spark, root).arrow_uri()
 
+    def entries(storage: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+        if isinstance(storage, fs.LocalFileSystem):
+            with os.scandir(path) as found:
+                yield from (storage.get_file_info(entry.path) for entry in found)
+        else:
+            yield from storage.get_file_info(fs.FileSelector(path))
 
-def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Every file under ``root``, or under one ``folder`` of it, with size, MD5 and time.
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = fs.FileSystem.from_uri(address)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            for some in batched(entries(storage, f"{base}/{path}".rstrip("/")), _ENTRIES_PER_BATCH):
+                times = [(info.mtime_ns or 0) // 1000 for info in some]
+                yield pa.record_batch(
+                    {
+                        "path": [info.path[len(base) + 1 :] for info in some],
+                        "is_folder": [info.type == fs.FileType.Directory for info in some],
+                        "file_size": [info.size or 0 for info in some],
+                        "modified_at": pa.array(times, pa.timestamp("us")),
+                    }
+                )
 
-    Spark's ``binaryFile`` source hides empty files and names that start with ``_`` or ``.``, and
-    holds a file in memory to hash it. So tasks list and read the storage through Arrow: one task
-    per top folder lists it, and all tasks share the files, which they hash as streams.
-    """
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(expand, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder").select("path")
+        if not (count := folders.count()):
+            return union_all(levels).where("NOT is_folder").drop("is_folder")
+        folders = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+
+
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Every file under ``root``, or under one ``folder`` of it, with size, MD5 and time."""
     address = Location(spark, root).arrow_uri()
 
-    def expand(batches: Iterator[pd.DataFrame], recursive: bool) -> Iterator[pd.DataFrame]:
-        storage, base = fs.FileSystem.from_uri(address)
-        for entries in batches:
-            yield entries[~entries.is_folder]
-            for path in entries.path[entries.is_folder]:
-                selector = fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive)
-                found = [
-                    (info.path[len(base) + 1 :], not info.is_file, info.size or 0, info.mtime)
-                    for info in storage.get_file_info(selector)
-                    if info.is_file or not recursive
-                ]
-                listed = pd.DataFrame(found, columns=entries.columns)
-                times = pd.to_datetime(listed.modified_at, utc=True).dt.tz_localize(None)
-                yield listed.assign(modified_at=times)
-
-    @F.pandas_udf("string")
-    def md5_of(paths: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def md5_of(paths: pa.Array) -> pa.Array:
         storage, base = fs.FileSystem.from_uri(address)
 
         def digest(path: str) -> str:
             with storage.open_input_stream(f"{base}/{path}", compression=None) as stream:
                 return hashlib.file_digest(stream, "md5").hexdigest()
 
-        return paths.map(digest)
+        return pa.array(map(digest, paths.to_pylist()), pa.string())
 
-    cores = spark.sparkContext.defaultParallelism
-    start = spark.range(1, numPartitions=1).select(
-        F.lit(folder).alias("path"),
-        F.lit(True).alias("is_folder"),
-        F.lit(0).cast("bigint").alias("file_size"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-    )
-    top = start.mapInPandas(lambda batches: expand(batches, False), _ENTRY_SCHEMA)
-    files = top.repartition(cores, "path").mapInPandas(
-        lambda batches: expand(batches, True), _ENTRY_SCHEMA
-    )
-    return files.repartition(cores, "path").select(
+    files = list_entries(spark, root, folder)
+    return files.repartition(spark.sparkContext.defaultParallelism, "path").select(
         F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "file_size",
         md5_of("path").alias("checksum"),
         "modified_at",
     )
+
+
+def list_parquet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that end in ``.parquet``, except unfinished ones in hidden folders."""
+    unfinished = F.col("path").rlike("(^|/)[_.].*/")
+    return list_entries(spark, folder).where(F.col("path").endswith(".parquet") & ~unfinished)
+
+
+def inspect_parquet_files(files: DataFrame, folder: str) -> DataFrame:
+    """Open each listed file once, to add its MD5 ``checksum``, ``row_count`` and ``arrow_schema``.
+
+    The last two are null for a file that is not Parquet.
+    """
+    address = Location(files.sparkSession, folder).arrow_uri()
+    fields = pa.struct({"checksum": "string", "row_count": "int64", "arrow_schema": "binary"})
+
+    @F.arrow_udf("checksum string, row_count bigint, arrow_schema binary")
+    def inspected(paths: pa.Array) -> pa.Array:
+        storage, base = fs.FileSystem.from_uri(address)
+
+        def inspect(path: str) -> tuple:
+            with storage.open_input_file(f"{base}/{path}") as file:
+                checksum = hashlib.file_digest(file, "md5").hexdigest()
+                try:
+                    parquet = pq.ParquetFile(file)
+                except pa.ArrowInvalid:
+                    return checksum, None, None
+                schema = parquet.schema_arrow.remove_metadata().serialize().to_pybytes()
+                return checksum, parquet.metadata.num_rows, schema
+
+        return pa.array(map(inspect, paths.to_pylist()), fields)
+
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.withColumn("_found", inspected("path")).select(*files.columns, "_found.*")

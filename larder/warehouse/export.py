@@ -1,6 +1,8 @@
 """Exporting lakehouse tables to the warehouse's stage."""
 
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +12,50 @@ from larder.lakehouse import Lakehouse
 from larder.layers import Layers, open_layers
 from larder.operators.profile import describe_tables
 from larder.session import run_together
-from larder.sources.tables import Table
+from larder.sources.files import Location, literal_path
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
 
+_MARKER = "_EXPORT"
+
 
 def run_export_job(lake: Lakehouse, warehouse: Warehouse) -> None:
-    """Export silver orders, customers and products, and the yearly prices."""
+    """Export silver orders, customers and products, and the parent company's yearly prices."""
     tables = (
         lake.silver_orders(),
         lake.silver_customers(),
         lake.silver_products(),
-        lake.yearly_prices(),
+        lake.parent_prices(),
     )
     export(warehouse, {name: table.read() for name, table in zip(SOURCE_SCHEMAS, tables)})
 
 
 def export(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Overwrite the staged folder of each table.
+    """Replace the content of each table's staged folder by plain Parquet files.
 
-    The new files take the place of the old in one step, so a load never meets half an export.
+    An export is written aside and then takes the folder's place, so a reader never meets half of
+    one. The earlier export is kept in the archive. A folder that others have filled is refused.
     """
-    writes = [partial(exported(warehouse, name).overwrite, rows) for name, rows in tables.items()]
-    run_together(warehouse.spark, writes)
 
+    def replace(name: str, rows: DataFrame) -> None:
+        staged = Location(warehouse.spark, warehouse.staged_folder(name))
+        if staged.child_names() and not (staged / _MARKER).exists():
+            raise FileExistsError(f"{staged} holds files that are not an export")
+        archive = Location(warehouse.spark, warehouse.export_archive(name))
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        written = archive / f"unfinished-{stamp}"
+        rows.write.parquet(str(written))
+        (written / _MARKER).write_text("")
+        staged.parent.make_folder()
+        if staged.exists():
+            staged.rename(archive / f"until-{stamp}")
+        written.rename(staged)
 
-def exported(warehouse: Warehouse, name: str) -> Table:
-    """The exports of one table."""
-    return Table(warehouse.spark, warehouse.staged_folder(name))
+    run_together(warehouse.spark, [partial(replace, name, rows) for name, rows in tables.items()])
 
 
-def current_files_folder(warehouse: Warehouse, name: str) -> str:
-    """Where a table's files wait: its latest export, or the staged folder if others fill it."""
-    exports = exported(warehouse, name)
-    return exports.data_paths()[0] if exports.exists() else exports.path
+def read_export(warehouse: Warehouse, name: str) -> DataFrame:
+    """What a table's staged folder holds."""
+    return warehouse.spark.read.parquet(literal_path(warehouse.staged_folder(name)))
 
 
 def warehouse_sources(layers: Layers) -> dict[str, DataFrame]:
@@ -59,7 +72,7 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and nulls of each column, as read back from the four exported folders."""
     warehouse = Warehouse.scratch(spark)
     export(warehouse, warehouse_sources(open_layers(spark, data_dir)))
-    columns = describe_tables({name: exported(warehouse, name).read() for name in SOURCE_SCHEMAS})
+    columns = describe_tables({name: read_export(warehouse, name) for name in SOURCE_SCHEMAS})
     return columns.select(
         F.col("table_name").alias("folder"), "column_name", "row_count", "null_count"
     )

@@ -1,22 +1,27 @@
 """Loading staged Parquet files into the warehouse's typed tables, each file once."""
 
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_now
-from larder.operators.columns import conform, no_rows
+from larder.operators.columns import conform, no_rows, union_all
+from larder.operators.joins import without_keys
 from larder.session import materialize, run_together
 from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.sources.files import Location, literal_path
-from larder.sources.listing import list_parquet_files
+from larder.sources.hidden_files import is_hidden, read_hidden_parquet
+from larder.sources.listing import inspect_parquet_files, list_parquet_files
 from larder.sources.tables import Table
-from larder.warehouse.export import current_files_folder
 from larder.warehouse.history import with_load_state
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
 
-_LOG_SCHEMA = EXTRACT_SCHEMAS["load_log"]
+_LOG_SCHEMA = f"{EXTRACT_SCHEMAS['load_log']}, size_and_time string"
 _LOG_VERSION = "load log version"
 
 
@@ -27,7 +32,7 @@ def run_load_job(
 
     Args:
         force: load files again that were loaded before.
-        replace: empty each table and load all of its files, as is right after a new full export.
+        replace: put all files in the place of the earlier rows, as is right after a new export.
     """
     for name in SOURCE_SCHEMAS:
         if not Location(warehouse.spark, warehouse.staged_folder(name)).exists():
@@ -35,9 +40,7 @@ def run_load_job(
 
     def load(name: str) -> int:
         loader = Loader(warehouse, name)
-        if replace:
-            loader.table.truncate()
-        return loader.load(force or replace)
+        return loader.replace() if replace else loader.load(force)
 
     added = run_together(warehouse.spark, [partial(load, name) for name in SOURCE_SCHEMAS])
     return dict(zip(SOURCE_SCHEMAS, added))
@@ -65,6 +68,7 @@ class Loader:
     def __init__(self, warehouse: Warehouse, name: str, files_per_step: int = 20_000) -> None:
         self._warehouse = warehouse
         self._name = name
+        self._folder = warehouse.staged_folder(name)
         self._files_per_step = files_per_step
         self._log = _log_table(warehouse, name)
         self.table = warehouse.source(name)
@@ -80,53 +84,64 @@ class Loader:
         Columns match by name, ignoring case. Files are taken in steps of a bounded number, each
         published on its own, so that a stopped load of a large folder keeps what it has done.
         """
-        folder = current_files_folder(self._warehouse, self._name)
-        files = list_parquet_files(self.table.spark, folder)
-        files = files.withColumn("table_name", F.lit(self._name))
-        if not force and _LOG_VERSION in self.table.progress:
-            files = with_load_state(files, self.history()).where("must_load")
-        files = materialize(files)
-        added, last_path = 0, ""
-        while True:
-            waiting = files.where(F.col("path") > last_path)
-            step = waiting.orderBy("path").limit(self._files_per_step)
-            paths = [row.path for row in step.collect()]
-            if paths:
-                added += self._load_step(step.withColumn("forced", F.lit(force)), paths)
-            if len(paths) < self._files_per_step:
-                return added
-            last_path = paths[-1]
-
-    def _load_step(self, files: DataFrame, paths: list[str]) -> int:
+        steps = batched(self._waiting_files(force).toLocalIterator(), self._files_per_step)
+        return sum(self._load_step(files, self.table.append, force) for files in steps)
+
+    def replace(self) -> int:
+        """Put all staged files in the place of the table's rows, which stay if that fails."""
+        files = [*self._waiting_files(force=True).toLocalIterator()]
+        return self._load_step(files, self.table.overwrite, forced=True)
+
+    def _waiting_files(self, force: bool) -> DataFrame:
+        """Content decides, but a file that was loaded at this size and time is not read again."""
+        files = list_parquet_files(self.table.spark, self._folder).select(
+            "path",
+            F.lit(self._name).alias("table_name"),
+            F.concat(F.lit(f"{self._name}/"), "path").alias("file_path"),
+            F.concat_ws(" at ", "file_size", "modified_at").alias("size_and_time"),
+        )
+        if force or _LOG_VERSION not in self.table.progress:
+            return materialize(inspect_parquet_files(files, self._folder))
+        loaded = self.history().where("status = 'loaded'")
+        unknown = without_keys(files, loaded, ["file_path", "size_and_time"])
+        inspected = inspect_parquet_files(unknown, self._folder)
+        return materialize(with_load_state(inspected, self.history()).where("must_load"))
+
+    def _load_step(self, files: Sequence[Row], write: Callable[..., None], forced: bool) -> int:
+        record = partial(self._record, files, forced=F.lit(forced))
         try:
-            reader = self.table.spark.read.option("mergeSchema", True)
-            rows = reader.parquet(*map(literal_path, paths))
-            counts = rows.groupBy(F.col("_metadata.file_path").alias("file_path")).count()
-            counted = files.join(counts, "file_path", "left")
-            progress = self._record(counted, "loaded", row_count=F.coalesce("count", F.lit(0)))
-            appended = Observation()
-            typed = conform(rows, self.table.snapshot().schema)
-            self.table.append(typed.observe(appended, F.count("*").alias("rows")), progress)
+            write(self._typed_rows(files), record("loaded"))
         except Exception as error:
             first_error = F.lit(str(error).strip().partition("\n\tat ")[0])
-            self.table.record_progress(self._record(files, "failed", first_error=first_error))
+            failure = record("failed", row_count=F.lit(None), first_error=first_error)
+            self.table.record_progress(failure)
             raise
-        return appended.get["rows"]
-
-    def _record(self, files: DataFrame, status: str, **details: Column) -> dict[str, int]:
+        return sum(file.row_count for file in files)
+
+    def _typed_rows(self, files: Sequence[Row]) -> DataFrame:
+        """Files of one layout are read together, so Spark need not look at each one's schema."""
+        spark, schema, alike = self.table.spark, self.table.snapshot().schema, defaultdict(list)
+        for file in files:
+            if file.arrow_schema is None:
+                raise ValueError(f"{file.file_path} is not a Parquet file")
+            alike[bytes(file.arrow_schema), is_hidden(file.path)].append(file.path)
+        parts = [
+            read_hidden_parquet(spark, self._folder, paths, layout)
+            if hidden
+            else spark.read.parquet(*[literal_path(f"{self._folder}/{path}") for path in paths])
+            for (layout, hidden), paths in alike.items()
+        ]
+        return union_all([no_rows(spark, schema), *[conform(part, schema) for part in parts]])
+
+    def _record(self, files: Sequence[Row], status: str, **details: Column) -> dict[str, int]:
         """Log an attempt on each file, and return the progress that makes the entries count."""
         true_version = self.table.progress.get(_LOG_VERSION, 0)
         if self._log.version != true_version:
             self._log.restore(true_version)
-        version = self._log.version + 1
-        position = F.row_number().over(Window.partitionBy("table_name").orderBy("file_path"))
-        entries = files.withColumns(
-            {
-                "load_id": F.lit(version << 32) + position,
-                "loaded_at": F.lit(utc_now()),
-                "status": F.lit(status),
-                **details,
-            }
-        )
-        self._log.append(conform(entries, _LOG_SCHEMA))
-        return {_LOG_VERSION: version}
+        if files:
+            numbered = enumerate(files, (self._log.version + 1 << 32) + 1)
+            attempts = pa.Table.from_pylist([f.asDict() | {"load_id": n} for n, f in numbered])
+            entries = self.table.spark.createDataFrame(attempts.drop_columns("arrow_schema"))
+            details |= {"loaded_at": F.lit(utc_now()), "status": F.lit(status)}
+            self._log.append(conform(entries.withColumns(details), _LOG_SCHEMA).coalesce(1))
+        return {_LOG_VERSION: self._log.version if files else true_version}

@@ -51,7 +51,7 @@ def publish_models(warehouse: Warehouse) -> None:
 
 def staging_view(warehouse: Warehouse, source: str) -> str:
     """The catalog name of a source's staging view."""
-    return f"{warehouse.namespace(STAGING)}.stg_{source}"
+    return warehouse.catalog_name(STAGING, f"stg_{source}")
 
 
 def mart_table(warehouse: Warehouse, name: str) -> Table:
@@ -79,7 +79,7 @@ def stage_directly(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> di
     for name, view in views.items():
         source = warehouse.source(name).name.replace(".", "_")
         sources[name].createOrReplaceTempView(source)
-        publish_view(warehouse.spark, view, source, STAGED_COLUMNS[name], temporary=True)
+        publish_view(warehouse.spark, view, source, STAGED_COLUMNS[name])
     return views
 
 

@@ -10,10 +10,9 @@ from larder.lakehouse import BRONZE_EXTRACTS, ORDERS, Lakehouse
 from larder.operators.profile import row_counts
 from larder.session import run_together
 from larder.sources.tables import Table
-from larder.warehouse.checks import record_checks, report_table
-from larder.warehouse.export import run_export_job
-from larder.warehouse.load import run_load_job
-from larder.warehouse.models import MART_MODELS, build_models, mart_table, staging_view
+from larder.warehouse.checks import report_table
+from larder.warehouse.models import MART_MODELS, mart_table, staging_view
+from larder.warehouse.refresh import run_refresh
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
 
 
@@ -21,7 +20,8 @@ def run_rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
     """Drop the derived tables and build them again from bronze, which is left as it is.
 
     Every rebuild starts from nothing, so one that was stopped can simply be started again. The
-    report of the checks is kept in the marts; failed checks do not fail the rebuild.
+    parent company's prices are not derived, and are only merged into. The report of the checks is
+    kept in the marts; failed checks do not fail the rebuild.
     """
 
     def products_and_prices() -> None:
@@ -34,12 +34,6 @@ def run_rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
         if has_gold_lines:
             run_gold_lines_job(lake)
 
-    def marts() -> None:
-        run_export_job(lake, warehouse)
-        run_load_job(warehouse)
-        build_models(warehouse)
-        record_checks(warehouse)
-
     has_gold_lines = lake.gold_lines().version > 0
     sources = [warehouse.source(name) for name in SOURCE_SCHEMAS]
     others = [lake.price_history(), lake.gold_lines(), report_table(warehouse)]
@@ -51,7 +45,7 @@ def run_rebuild(lake: Lakehouse, warehouse: Warehouse) -> None:
         products_and_prices,
     ]
     run_together(lake.spark, silver)
-    run_together(lake.spark, [gold, marts])
+    run_together(lake.spark, [gold, lambda: run_refresh(lake, warehouse)])
 
 
 def reconcile_counts(lake: Lakehouse, warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.columns import conform
-from larder.warehouse.export import exported
+from larder.warehouse.export import read_export
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse, required_settings
 
 _VARIABLES = {
@@ -71,7 +71,7 @@ def run_push_job(
     copied = {}
     for name, schema in SOURCE_SCHEMAS.items():
         table = f"{warehouse.database}.{warehouse.schema}.{name}"
-        rows = conform(exported(warehouse, name).read(), schema)
+        rows = conform(read_export(warehouse, name), schema)
         kept = 0 if replace else connection.row_count(warehouse.spark, table)
         connection.write(rows, table, replace)
         copied[name] = connection.row_count(warehouse.spark, table) - kept

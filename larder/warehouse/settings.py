@@ -58,6 +58,7 @@ class Warehouse:
     Attributes:
         schema: the schema of the loaded tables; the models go to ``staging`` and ``marts``.
         stage: the name of the area from which the tables are loaded.
+        lasting: whether its names go into the catalog's schemas, or are temporary views.
     """
 
     spark: SparkSession
@@ -65,6 +66,7 @@ class Warehouse:
     database: str = "analytics"
     schema: str = "raw"
     stage: str = "exports"
+    lasting: bool = True
 
     def __post_init__(self) -> None:
         for role in ("database", "schema", "stage"):
@@ -79,20 +81,26 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse under a name of its own, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}", lasting=False)
 
     def staged_folder(self, name: str) -> str:
         return f"{self.root}/stages/{self.stage}/{name}"
 
-    def namespace(self, schema: str) -> str:
-        return f"{self.database}_{schema}"
+    def export_archive(self, name: str) -> str:
+        """Where exports are written before they are staged, and kept after they are replaced."""
+        return f"{self.root}/archives/{self.stage}/{name}"
+
+    def catalog_name(self, schema: str, name: str) -> str:
+        return f"{self.database}_{schema}{'.' if self.lasting else '_'}{name}"
 
     def create_namespace(self, schema: str) -> None:
-        publish_schema(self.spark, self.namespace(schema), self._folder(schema))
+        if self.lasting:
+            name = f"{self.database}_{schema}"
+            publish_schema(self.spark, name, f"{self.root}/catalog/{name}")
 
     def table(self, schema: str, name: str, layout: Layout = Layout()) -> Table:
         path = f"{self._folder(schema)}/{require_identifier(name, 'table')}"
-        return Table(self.spark, path, f"{self.namespace(schema)}.{name}", layout)
+        return Table(self.spark, path, self.catalog_name(schema, name), layout)
 
     def source(self, name: str) -> Table:
         """One of the loaded tables."""

@@ -6,7 +6,7 @@ import pytest
 
 from larder.cli import main
 from larder.lakehouse import CUSTOMERS, ORDERS, PRICES, PRODUCTS
-from larder.sources.extracts import extract_path, read_extract
+from larder.sources.extracts import EXTRACT_SCHEMAS, extract_path, read_extract
 from larder.warehouse.checks import report_table
 from larder.warehouse.models import FACT, mart_table
 from larder.warehouse.rebuild import reconcile_counts
@@ -40,10 +40,13 @@ def test_stopped_rebuild_is_started_again_and_reports_read_its_tables(
     extracts = data_dirs["odd"]
     assert main(["adopt", *place, "--data", extracts]) == 0
     lake.yearly_prices().overwrite(spark.range(3))
+    theirs = ("only the parent's", None, "2022", 1.0)
+    lake.parent_prices().overwrite(frame(EXTRACT_SCHEMAS["parent_prices"], [theirs]))
     with stopped_before_publishing(report_table(warehouse)):
         main(["rebuild", *place])
     assert main(["rebuild", *place]) == 0
     assert_same_rows(reconcile_counts(lake, warehouse), expected_rows("full_rebuild", extracts))
+    assert theirs in bag(lake.parent_prices().read())
 
     assert main(["checks"]) == 1
     assert_same_rows(report_table(warehouse).read(), expected_rows("mart_checks", extracts))
@@ -82,6 +85,8 @@ def test_routine_commands_take_landed_files_to_a_restated_fact(lake, warehouse,
     drop_price(20)
     run("pricing", "restate")
     assert fact.read().first().revenue == 60
+    run("withdraw a.csv", "compact silver.orders", "refresh")
+    assert fact.read().isEmpty()
 
 
 def test_sql_sees_adopted_and_appended_rows_together(spark, lake, place, data_dirs, result_of):

@@ -1,5 +1,8 @@
 """The batch jobs on stored tables: increments, repeats, stops and restarts."""
 
+import re
+from dataclasses import replace
+
 import pytest
 
 from larder.jobs.dimensions import (
@@ -8,13 +11,33 @@ from larder.jobs.dimensions import (
     run_dimensions_job,
 )
 from larder.jobs.gold import repair_gold_lines, run_gold_job, run_gold_lines_job, run_nightly
-from larder.jobs.orders import append_orders, release_quarantine, run_orders_job
+from larder.jobs.orders import (
+    append_orders,
+    refresh_silver_orders,
+    release_quarantine,
+    run_orders_job,
+)
 from larder.jobs.pricing import run_pricing_job
-from larder.lakehouse import CUSTOMERS, ORDERS, PRICES, PRODUCTS, Lakehouse
+from larder.jobs.withdrawal import withdraw_order_files
+from larder.lakehouse import CITY_FIXES, CUSTOMERS, ORDERS, PRICES, PRODUCTS, Lakehouse
+from larder.operators.columns import conform
 from larder.operators.dedup import DuplicateKeyError
 from larder.plans.gold import wide_lines, wide_orders
 from larder.plans.orders import clean_orders
-from tests.helpers import ORDER_HEADER, bag, bronze, frame, land, stopped_before_publishing
+from larder.sources.extracts import EXTRACT_SCHEMAS
+from larder.streaming.orders import OrderStreams
+from tests.helpers import (
+    ORDER_HEADER,
+    bag,
+    bronze,
+    frame,
+    land,
+    mean_reach,
+    physical_plan,
+    session_settings,
+    stopped_before_publishing,
+    with_files,
+)
 
 FIRST_NIGHT = f"""{ORDER_HEADER}
 A,2025/01/05,1,20,5
@@ -93,12 +116,110 @@ def test_nightly_run_survives_a_stop_at_every_write(shop):
         with stopped_before_publishing(table):
             run_nightly(shop)
         assert shop.gold_orders().version == gold_version
-    for after_writes in (0, 1):
-        with stopped_before_publishing(shop.gold_orders(), after_writes):
-            run_nightly(shop)
+    with stopped_before_publishing(shop.gold_orders()):
+        run_nightly(shop)
     run_nightly(shop)
     assert_second_night_is_in(shop)
-    assert shop.gold_orders().snapshot().operation == "optimize"
+    assert shop.gold_orders().version == gold_version + 1
+
+
+def test_night_with_few_lines_writes_few_rows_and_gold_stays_narrow(spark, lake):
+    history = spark.range(15_000).selectExpr(
+        "concat('O', id) AS order_id",
+        "date_format(DATE '2025-01-01' + int(id % 150), 'yyyy/MM/dd') AS order_placement_date",
+        "string(pmod(hash(id), 500)) AS customer_id",
+        "'20' AS product_id",
+        "'1' AS order_qty",
+    )
+    lake.bronze(ORDERS).append(conform(history, EXTRACT_SCHEMAS["raw_orders"]))
+    run_dimensions_job(lake)
+    # At full size every month has many files.
+    small_files = {
+        "spark.sql.shuffle.partitions": 60,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(small_files):
+        refresh_silver_orders(lake)
+    run_gold_job(lake)
+    silver, gold = lake.silver_orders(), lake.gold_orders()
+    silver_version, gold_version = silver.version, gold.version
+
+    lines = ["O9,2025/01/10,1,20,7", *[f"N,2025/0{month}/15,1,20,1" for month in range(1, 6)]]
+    land(lake.landing(ORDERS), {"night.csv": "\n".join([ORDER_HEADER, *lines])})
+    run_nightly(lake)
+    month = 3_000
+    assert 6 <= silver.read_added(silver_version).count() < month / 6
+    assert 6 <= gold.read_added(gold_version).count() < month * 0.6
+    assert gold.version == gold_version + 1
+    assert silver.read().groupBy().sum("order_qty").first()[0] == 15_000 + 5 + 6
+    assert bag(gold.read()) == bag(wide_orders(*silver_tables(lake)))
+    stored = with_files(gold).toArrow().to_pandas()
+    assert max(mean_reach(stored, "order_placement_date"), mean_reach(stored, "customer_id")) < 0.6
+
+
+def test_catalog_names_follow_the_jobs_and_outlast_a_failed_write(spark, shop):
+    lake, reader = replace(shop, named=True), spark.newSession()
+
+    def shown(name: str):
+        return reader.table(f"test_retail_{name}")
+
+    with stopped_before_publishing(lake.silver_orders()):
+        run_nightly(lake)
+    assert (shown("bronze.orders").count(), shown("silver.orders").count()) == (9, 2)
+    run_nightly(lake)
+    assert "promo_code" in shown("silver.orders").columns
+    assert bag(shown("silver.orders")) == bag(lake.silver_orders().read())
+    assert bag(shown("gold.fact_orders")) == bag(lake.gold_orders().read())
+    for pruned in (
+        shown("gold.fact_orders").where("order_placement_date = '2025-01-05'"),
+        shown("gold.fact_orders_by_month").where("_month <= 202501"),
+    ):
+        assert re.search(r"PartitionFilters: \[[^]]*202501", physical_plan(pruned))
+        assert pruned.count() == 1
+    lake.gold_orders().drop()
+    assert not reader.catalog.tableExists("test_retail_gold.fact_orders")
+
+
+def test_withdrawn_file_gives_way_to_what_it_overwrote_and_never_comes_back(shop):
+    tables = (shop.silver_orders(), shop.quarantine(), shop.gold_orders())
+
+    def contents() -> list:
+        return [bag(table.read().drop("promo_code")) for table in tables]
+
+    first_night = contents()
+    run_nightly(shop)
+    files = frame("file_name string", [("a second.csv",), ("unknown.csv",)])
+    with stopped_before_publishing(shop.quarantine()):
+        withdraw_order_files(shop, files)
+    withdraw_order_files(shop, files)
+    assert contents() == first_night
+    shop.silver_orders().drop()
+    run_nightly(shop)
+    assert contents() == first_night
+    shop.silver_orders().drop()
+    OrderStreams(shop).to_silver()
+    assert contents() == first_night
+
+
+def test_landed_column_named_reason_reaches_silver_and_quarantine(lake):
+    lines = [f"{ORDER_HEADER},reason", "A,2025/01/05,1,20,5,gift", "B,never,1,20,5,sample"]
+    land(lake.landing(ORDERS), {"a.csv": "\n".join(lines)})
+    run_orders_job(lake)
+    assert lake.silver_orders().read().first().reason == "gift"
+    held = lake.quarantine().read().first()
+    assert (held.reason, held.landed_reason) == ("bad_date", "sample")
+
+
+def test_text_id_and_new_layout_join_an_adopted_customer_table(lake):
+    lake.bronze(CUSTOMERS).append(bronze("raw_customers", [(1, "kiosk", "NewDelhi")]))
+    lake.bronze(CITY_FIXES).append(frame(EXTRACT_SCHEMAS["city_fixes"], [(1, "Bengaluru")]))
+    land(lake.landing(CUSTOMERS), {"a.csv": "customer_id,city,size\nWALK-IN,Hyderbad,\n1,,small"})
+    land(lake.landing(PRODUCTS), {"a.csv": "product_id,colour\n20,red"})
+    run_dimensions_job(lake)
+    assert bag(lake.silver_customers().read().select("customer_id", "customer", "size")) == bag(
+        [("1", "Kiosk-Bengaluru", "small"), ("WALK-IN", "Hyderabad", None)]
+    )
+    assert lake.silver_products().read().first().colour == "red"
 
 
 def test_dropped_quarantine_is_filled_again(shop):
@@ -177,19 +298,19 @@ def test_pricing_job_replaces_its_own_tables_and_only_updates_the_shared_one(lak
     )
     schema = "product_id string, product_code string, year string, price_inr double, owner string"
     theirs = [("1", "old", "2024", 7.0, "parent"), ("1", "old", "2025", 8.0, "parent")]
-    lake.yearly_prices().overwrite(frame(schema, theirs))
+    lake.parent_prices().overwrite(frame(schema, theirs))
     header = "product_id,month,gross_price\n"
     land(
         lake.landing(PRICES),
         {"a.csv": header + "1,2025/03/01,10000000", "b.csv.bak": header + "1,,"},
     )
-    with stopped_before_publishing(lake.yearly_prices()):
+    with stopped_before_publishing(lake.parent_prices()):
         run_pricing_job(lake)
     land(lake.landing(PRICES), {"c.csv": header + "1,2026/01/01,-9"})
     own_tables = (lake.bronze(PRICES), lake.silver_prices(), lake.price_history())
     for _ in range(2):
         run_pricing_job(lake)
-        assert bag(lake.yearly_prices().read()) == bag(
+        assert bag(lake.parent_prices().read()) == bag(
             [theirs[0], ("1", "new", "2025", 1e7, "parent"), ("1", "new", "2026", 9.0, None)]
         )
     for table in own_tables:
@@ -198,8 +319,11 @@ def test_pricing_job_replaces_its_own_tables_and_only_updates_the_shared_one(lak
         assert bag(changes.select("change_type", "copies")) == bag([("insert", 1)])
 
 
-def test_pricing_job_without_a_drop_keeps_the_prices_it_has(lake):
+def test_drop_without_prices_empties_bronze_and_leaves_the_parent_table_alone(lake):
     lake.silver_products().overwrite(frame("product_id string, product_code string", [("1", "c")]))
     lake.bronze(PRICES).append(bronze("raw_prices", [("1", "2025/03/01", "4")]))
-    run_pricing_job(lake)
-    assert bag(lake.yearly_prices().read()) == bag([("1", "c", "2025", 4.0)])
+    land(lake.landing(PRICES), {"a.csv": "product_id,month,gross_price\n"})
+    for from_bronze, bronze_rows in ((True, 1), (False, 0)):
+        run_pricing_job(lake, from_bronze)
+        assert lake.bronze(PRICES).read().count() == bronze_rows
+        assert bag(lake.parent_prices().read()) == bag([("1", "c", "2025", 4.0)])

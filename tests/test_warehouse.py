@@ -1,5 +1,6 @@
 """Exports, loads and models of the warehouse."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -7,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from larder.sources.catalog import publish_table
-from larder.warehouse.export import export, exported
+from larder.warehouse.export import export
 from larder.warehouse.load import Loader, run_load_job
-from larder.warehouse.models import FACT, build_models, mart_table
+from larder.warehouse.models import FACT, build_models, dim_products, mart_table
 from larder.warehouse.restatement import restate_revenue
 from larder.warehouse.settings import MARTS, MissingSettingsError, Warehouse
 from tests.helpers import arrow_table, bag, frame, land, stopped_before_publishing
@@ -78,6 +79,32 @@ def test_loaded_files_are_skipped_after_a_restart_unless_forced_or_changed(wareh
     )
 
 
+def test_touched_file_loads_nothing_and_a_hidden_one_is_loaded(warehouse):
+    stage(warehouse, "_a.parquet", "product_id string", [("P",)])
+    stage(warehouse, "_temporary/b.parquet", "product_id string", [("unfinished",)])
+    loader = Loader(warehouse, "pricing")
+    assert loader.load() == 1
+    os.utime(f"{warehouse.staged_folder('pricing')}/_a.parquet", (1e9, 1e9))
+    assert loader.load() == 0
+    assert bag(loader.table.read().select("product_id")) == bag("P")
+
+
+def test_failed_replace_leaves_the_old_rows_and_an_export_spares_foreign_files(warehouse):
+    prices = frame(PRICES, [("P", "2025", 1.0)])
+    warehouse.source("pricing").overwrite(prices)
+    stage(warehouse, "a.parquet", "price_inr string", [("not a number",)])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        Loader(warehouse, "pricing").replace()
+    assert bag(warehouse.source("pricing").read()) == bag(prices)
+    with pytest.raises(FileExistsError, match="not an export"):
+        export(warehouse, {"pricing": prices})
+
+
+def test_scratch_mart_leaves_no_schema_behind(spark, data_dirs):
+    assert dim_products(spark, data_dirs["odd"]).count() > 0
+    assert not spark.catalog.listDatabases("scratch_*")
+
+
 def test_load_stopped_between_log_and_rows_is_made_up_for_once(warehouse):
     loader = Loader(warehouse, "pricing")
     for name in ("a", "b"):
@@ -119,7 +146,9 @@ def test_models_follow_a_new_export_and_a_restatement_in_sql(spark, warehouse):
         build_models(warehouse)
         assert added == {"orders": 2, "customers": 1, "products": 0, "pricing": 1}
         assert revenue() == {"A": None, "B": 3 * price}
-    assert exported(warehouse, "pricing").read().count() == 1
+    folder = warehouse.staged_folder("orders")
+    assert spark.read.parquet(folder).count() == len(pq.read_table(folder)) == 2
+    assert sum(len(pq.read_table(file)) for file in Path(folder).rglob("*.parquet")) == 2
     assert spark.catalog.getTable(f"{warehouse.database}_staging.stg_products").tableType == "VIEW"
 
     fact = mart_table(warehouse, FACT)
