@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -35,6 +35,7 @@ from larder.llm.words import byte_hashes
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 BLOCK_BYTES = 16 << 20
 _SHARDS_PER_PARTITION = 4
+_ANSWERED_BYTES = 4 << 20
 
 # Appended to a model, this message empties its character map and turns off the leading marker and
 # the trimming of spaces, so that normalised text is segmented as it stands.
@@ -82,11 +83,11 @@ class PieceModel:
         cuts = np.flatnonzero(cut)
         return binaries(data, cuts).cast(pa.binary()), np.diff(np.searchsorted(cuts, bounds))
 
-    def segment(self, chunks: pa.Array) -> pa.Array:
-        """The list of ids of each chunk."""
-        words = (chunks[rows].cast(pa.large_string()).to_pylist() for rows in slices(chunks))
-        parts = (self._segmenter.encode(some, num_threads=1) for some in words)
-        return pa.concat_arrays([pa.array(part, pa.list_(pa.int32())) for part in parts])
+    def segment(self, chunks: pa.Array) -> Iterator[pa.Array]:
+        """The list of ids of each chunk, for some chunks at a time."""
+        for rows in slices(chunks):
+            words = chunks[rows].cast(pa.large_string()).to_pylist()
+            yield pa.array(self._segmenter.encode(words, num_threads=1), pa.list_(pa.int32()))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         texts = (
@@ -121,17 +122,17 @@ def encode(
         for number, parts in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield _block_rows(number, parts, shards)
 
-    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    blocks = stored_in_buckets(texts.mapInArrow(split, from_arrow_schema(_BLOCK_ROWS)), "block")
-    questions = blocks.where("shard IS NOT NULL").drop("doc_ids")
-    answers = questions.groupBy("shard").applyInArrow(
-        lambda asked: _answer(asked, model), questions.schema
-    )
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answers(batches, model)
 
     def assemble(layout: pa.Table, answered: pa.Table) -> pa.Table:
         rows = _ids_by_position(layout, answered)
         return rows.append_column("decoded", model.decode(rows["ids"])) if decode else rows
 
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    blocks = stored_in_buckets(texts.mapInArrow(split, from_arrow_schema(_BLOCK_ROWS)), "block")
+    questions = blocks.where("shard IS NOT NULL").drop("doc_ids")
+    answers = questions.groupBy("shard").applyInArrow(answer, questions.schema)
     layouts = blocks.where("shard IS NULL").groupBy("block")
     return layouts.cogroup(answers.groupBy("block")).applyInArrow(
         assemble, "doc_id long, ids array<int>" + (", decoded string" if decode else "")
@@ -183,16 +184,20 @@ def _block_rows(block: int, parts: list[tuple], shards: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row | {"block": block} for row in rows], _BLOCK_ROWS)
 
 
-def _answer(questions: pa.Table, model: PieceModel) -> pa.Table:
-    """Replace the chunks that the blocks sent to one shard by their ids."""
-    rows = questions.to_pylist()
-    asked = [binaries(*_unpacked(row, np.uint8)) for row in rows]
-    numbered = pa.chunked_array(asked).dictionary_encode()
-    table = model.segment(numbered.chunk(0).dictionary)
-    for row, chunks in zip(rows, numbered.chunks, strict=True):
-        ids = table.take(chunks.indices)
-        row |= _packed(ids.flatten().to_numpy(), ids.offsets.to_numpy())
-    return pa.Table.from_pylist(rows, questions.schema)
+def _answers(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    """Replace the chunks that blocks send to a shard by their ids. Only its table is kept."""
+    known, table = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        for some in slices(batch["values"], _ANSWERED_BYTES):
+            rows = batch[some].to_pylist()
+            asked = [known, *[binaries(*_unpacked(row, np.uint8)) for row in rows]]
+            numbered = pa.concat_arrays(asked).dictionary_encode()
+            table = pa.concat_arrays([table, *model.segment(numbered.dictionary[len(known) :])])
+            known = numbered.dictionary
+            for row, (first, end) in zip(rows, pairwise(accumulate(map(len, asked))), strict=True):
+                ids = table.take(numbered.indices[first:end])
+                row |= _packed(ids.flatten().to_numpy(), ids.offsets.to_numpy())
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
 def _ids_by_position(layouts: pa.Table, answers: pa.Table) -> pa.Table:

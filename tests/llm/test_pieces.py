@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.pieces import PieceModel, decoded, encode
 from larder.llm.queries import PIECE_MODEL, piece_round_trip
-from tests.helpers import bag, executed_plan, frame
+from tests.helpers import bag, executed_plan, frame, session_settings
 from tests.llm.corpus import documents, odd_rows, sample_rows, write_tables
 
 
@@ -18,7 +18,8 @@ def model(tokenizer_dir) -> PieceModel:
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None), (2, "")]], ids=["odd", "no chunks"])
 def test_odd_rows_in_many_blocks_get_the_ids_of_the_library(model, library_pieces, rows):
-    encoded = encode(documents(rows), model, block_bytes=1).collect()
+    with session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        encoded = encode(documents(rows), model, block_bytes=1).collect()
     assert bag((doc_id, tuple(ids)) for doc_id, ids in encoded) == bag(
         (doc_id, tuple(library_pieces.encode(text or ""))) for doc_id, text in rows
     )
