@@ -25,8 +25,8 @@ def account_for_rows(bronze: DataFrame) -> DataFrame:
     sent = parse_orders(bronze).groupBy("file_name").agg(*reject_counts())
     winners = validated_lines(bronze).groupBy("file_name")
     kept = winners.agg(
-        F.count_if(F.isnull("reason")).alias("silver_rows"),
-        F.count("reason").alias("quarantined_rows"),
+        F.count_if(F.isnull("_reason")).alias("silver_rows"),
+        F.count("_reason").alias("quarantined_rows"),
     )
     return lookup(sent, kept, ["file_name"], {"silver_rows": 0, "quarantined_rows": 0}).selectExpr(
         "file_name",

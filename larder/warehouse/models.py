@@ -97,13 +97,13 @@ def build_marts(warehouse: Warehouse, views: Mapping[str, str], names: Iterable[
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """One row per model, with its columns and rows as a SQL user finds them."""
-    views = [(staging_view(warehouse, name), STAGING, "view") for name in SOURCE_SCHEMAS]
-    tables = [(mart_table(warehouse, name).name, MARTS, "table") for name in MART_MODELS]
+    views = [(f"stg_{name}", STAGING, "view") for name in SOURCE_SCHEMAS]
+    tables = [(name, MARTS, "table") for name in MART_MODELS]
 
     def describe(name: str, layer: str, materialized: str) -> DataFrame:
-        rows = warehouse.spark.table(name)
+        rows = warehouse.spark.table(warehouse.catalog_name(layer, name))
         return rows.select(
-            F.lit(name.rpartition(".")[2]).alias("model"),
+            F.lit(name).alias("model"),
             F.lit(layer).alias("layer"),
             F.lit(materialized).alias("materialized"),
             F.lit(",".join(rows.columns)).alias("column_names"),
