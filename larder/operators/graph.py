@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.session import materialize
+from larder.session import in_few_files, materialize
 
 
 def links_by_shared_key(rows: DataFrame, id_column: str, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +43,9 @@ def star_links(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The links never grow in number, a chain of ``n`` ids takes about
     ``log n`` passes, and no task ever holds the neighbours of an id.
     """
-    links = materialize(_oriented(links.toDF("high", "low")))
+    links = materialize(in_few_files(_oriented(links.toDF("high", "low"))))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(in_few_files(_small_star(_large_star(links))))
     return links
 
 

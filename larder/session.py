@@ -101,6 +101,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Give narrow rows a few files per core, instead of a tiny one per shuffle partition."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them; lost partitions are recomputed."""
