@@ -22,8 +22,12 @@ from larder.llm.storage import stored
 from larder.operators.graph import star_links
 from larder.operators.joins import lookup
 from larder.operators.ranking import top_k
+from larder.session import overriding
 
 _PIVOT_GROWTH = 8
+_FILTER_SCANS_OF_ANY_SIZE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0
+}
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     classes = stored(lookup(linkable, firsts, ["digest"]).select("doc_id", "first", "buckets"))
 
     members = stored(_shared_buckets(classes.where("doc_id = first")))
-    sets = stored(_sets(texts, members.select("doc_id").distinct(), similarity))
+    sets = _stored_sets(texts, members, similarity)
     pairs = members.where("doc_id > pivot").select("doc_id", "pivot").distinct()
     links = _confirmed(pairs, sets, similarity).union(classes.select("doc_id", "first"))
     stars = star_links(links)
@@ -97,8 +101,13 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", fields_of(per_text(sign, schema, F.col("text"))))
 
 
-def _sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets of ``shingles`` that some ids have."""
+def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct sets of ``shingles`` of the documents that share a bucket.
+
+    Those are few among all texts. If their ids are too many to broadcast but within its limit for a
+    Bloom filter, Spark drops most other texts before the shuffle. It does so only if the ids come
+    from a filtered scan.
+    """
     width = similarity.shingle_words
 
     def shingle(batch: pa.Array) -> pa.Array:
@@ -107,8 +116,10 @@ def _sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame
         return structs(digest=set_digests(sets), shingles=shingles)
 
     shingled = fields_of(per_text(shingle, "digest binary, shingles array<long>", F.col("text")))
-    wanted = lookup(texts, ids, ["doc_id"], how="left_semi")
-    return wanted.select("doc_id", shingled).dropDuplicates(["doc_id", "digest"])
+    sharing = stored(members.groupBy("doc_id").count()).where("count > 0")
+    wanted = texts.join(sharing, "doc_id", "left_semi")
+    with overriding(texts.sparkSession, _FILTER_SCANS_OF_ANY_SIZE):
+        return stored(wanted.select("doc_id", shingled).dropDuplicates(["doc_id", "digest"]))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
