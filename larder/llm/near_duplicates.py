@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import bounds_of, fields_of, lists, per_text, structs, text_or_empty
 from larder.llm.minhash import CirculantMinHash, bands_needed, set_digests, shingle_sets
-from larder.llm.storage import stored
+from larder.llm.storage import stored, stored_narrow
 from larder.operators.graph import star_links
 from larder.operators.joins import lookup
 from larder.operators.ranking import top_k
@@ -58,9 +58,9 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     signed = stored(_signed(texts, similarity))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    classes = stored(lookup(linkable, firsts, ["digest"]).select("doc_id", "first", "buckets"))
+    classes = stored_narrow(lookup(linkable, firsts, ["digest"]).drop("digest", "n_shingles"))
 
-    members = stored(_shared_buckets(classes.where("doc_id = first")))
+    members = stored_narrow(_shared_buckets(classes.where("doc_id = first")))
     sets = _stored_sets(texts, members, similarity)
     pairs = members.where("doc_id > pivot").select("doc_id", "pivot").distinct()
     links = _confirmed(pairs, sets, similarity).union(classes.select("doc_id", "first"))
@@ -78,7 +78,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     groups = group_near_duplicates(documents, similarity).where("doc_id IS NOT NULL")
     counted = groups.groupBy("doc_id", F.expr("doc_id = component_id").alias("kept")).count()
-    exceptions = stored(counted.where("NOT kept OR count > 1"))
+    exceptions = stored_narrow(counted.where("NOT kept OR count > 1"))
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     single = rows.join(exceptions.select("doc_id"), "doc_id", "left_anti")
     repeated = rows.join(stored(exceptions.where("kept")), "doc_id", "left_semi")
@@ -116,7 +116,7 @@ def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -
         return structs(digest=set_digests(sets), shingles=shingles)
 
     shingled = fields_of(per_text(shingle, "digest binary, shingles array<long>", F.col("text")))
-    sharing = stored(members.groupBy("doc_id").count()).where("count > 0")
+    sharing = stored_narrow(members.groupBy("doc_id").count()).where("count > 0")
     wanted = texts.join(sharing, "doc_id", "left_semi")
     with overriding(texts.sparkSession, _FILTER_SCANS_OF_ANY_SIZE):
         return stored(wanted.select("doc_id", shingled).dropDuplicates(["doc_id", "digest"]))
@@ -151,7 +151,8 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     members = members.where("members > 2")
     mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
     buckets = _with_components(members, stars).groupBy("bucket").agg(mixed).where("mixed")
-    return stored(lookup(members, buckets, ["bucket"], how="left_semi").select("doc_id").distinct())
+    unsettled = lookup(members, buckets, ["bucket"], how="left_semi")
+    return stored_narrow(unsettled.select("doc_id").distinct())
 
 
 def _link_by_rare_shingles(sets: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,16 +162,17 @@ def _link_by_rare_shingles(sets: DataFrame, stars: DataFrame, similarity: Simila
     then retire. Those in small components go first, so the members of a huge group of copies are
     left with nobody to be compared to.
     """
-    entries = stored(_open_entries(stored(_prefixes(sets, similarity)), stars))
+    entries = stored_narrow(_open_entries(stored_narrow(_prefixes(sets, similarity)), stars))
     pivots_per_shingle = 2
     while not entries.isEmpty():
         order = ["component_size", F.desc("reach"), "doc_id", "size"]
-        pivots = stored(top_k(_with_sizes(entries, stars), pivots_per_shingle, order, ["shingle"]))
-        links = stored(_confirmed(_pairs_in_reach(entries, pivots), sets, similarity))
+        sized = _with_sizes(entries, stars)
+        pivots = stored_narrow(top_k(sized, pivots_per_shingle, order, ["shingle"]))
+        links = stored_narrow(_confirmed(_pairs_in_reach(entries, pivots), sets, similarity))
         if not links.isEmpty():
             stars = star_links(stars.union(links))
         waiting = entries.join(pivots, ["shingle", "doc_id", "size", "reach"], "left_anti")
-        entries = stored(_open_entries(waiting, stars))
+        entries = stored_narrow(_open_entries(waiting, stars))
         pivots_per_shingle *= _PIVOT_GROWTH
     return stars
 

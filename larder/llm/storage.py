@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import materialize, overriding, scratch_folder
+from larder.session import in_few_files, materialize, overriding, scratch_folder
 from larder.sources.extracts import extract_path
 from larder.sources.files import literal_path
 
@@ -31,6 +31,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_narrow(rows: DataFrame) -> DataFrame:
+    """Like :func:`stored`, for ids and hashes, which need far fewer files than the texts."""
+    return stored(in_few_files(rows))
+
+
 def stored_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Like :func:`stored`, but grouping or joining the result by ``key`` needs no shuffle.
 
