@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.storage import stored
+from larder.llm.storage import stored_narrow
 from larder.operators.joins import lookup
 from larder.operators.ranking import running_totals
 
@@ -51,9 +51,9 @@ def mix_sources(measured: DataFrame, recipe: Recipe) -> DataFrame:
         size.alias("size"),
         _sampling_key(recipe.seed).alias("key"),
     )
-    draws = stored(rows.groupBy("source_key", "key").agg(F.sum("size").alias("size")))
+    draws = stored_narrow(rows.groupBy("source_key", "key").agg(F.sum("size").alias("size")))
     sources = draws.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    plan = stored(_with_cutoffs(stored(_with_targets(sources, recipe)), draws))
+    plan = stored_narrow(_with_cutoffs(stored_narrow(_with_targets(sources, recipe)), draws))
 
     sampled = F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("epochs") + sampled).otherwise(0)
