@@ -102,8 +102,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """Give narrow rows a few files per core, instead of a tiny one per shuffle partition."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    """Let up to eight shuffle partitions of narrow rows share a file, if all cores stay busy."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, partitions // 8))
 
 
 @contextmanager
