@@ -1,15 +1,18 @@
-"""A byte-level BPE in the JSON format of the ``tokenizers`` library, applied to batches."""
+"""Byte-level BPE applied to batches, from a JSON file of ``tokenizers`` or a file of ranks."""
 
+import base64
 import json
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from larder.llm.batches import flat_bytes, lists
@@ -28,26 +31,15 @@ def _byte_alphabet() -> str:
 SPELLING = _byte_alphabet()
 
 
-@dataclass
-class ByteBpe:
-    definition: str
-    added_tokens: dict[str, int]
-    size: int
+class Bpe(ABC):
+    """A vocabulary whose ids lie below ``size``."""
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> Self:
-        definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(definition)
-        _require_plain_byte_level(settings)
-        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        return cls(definition, added, 1 + max((settings["model"]["vocab"] | added).values()))
+    size: int
 
     def merge(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each pre-token. Each distinct one is merged once."""
         numbered = pre_tokens.dictionary_encode()
-        merged = pa.array(map(self._merge_one, numbered.dictionary.to_pylist()), pa.binary())
-        data, bounds = flat_bytes(merged.take(numbered.indices))
-        return lists(data.view(np.int32), bounds // 4)
+        return self._merge_each(numbered.dictionary).take(numbered.indices)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, in which the strings of special tokens are plain text."""
@@ -59,6 +51,35 @@ class ByteBpe:
     def pre_tokenizer(self) -> PreTokenizer:
         return PreTokenizer()
 
+    @abstractmethod
+    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array: ...
+
+    def __reduce__(self) -> tuple:
+        """Tasks get the definition, and build their own caches."""
+        return type(self), astuple(self)
+
+
+@dataclass
+class ByteBpe(Bpe):
+    """A tokenizer in the JSON format, which lists its merges and special tokens."""
+
+    definition: str
+    added_tokens: dict[str, int]
+    size: int
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> Self:
+        definition = Path(path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
+        _require_plain_byte_level(settings)
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        return cls(definition, added, 1 + max((settings["model"]["vocab"] | added).values()))
+
+    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array:
+        merged = pa.array(map(self._merge_one, pre_tokens.to_pylist()), pa.binary())
+        data, bounds = flat_bytes(merged)
+        return lists(data.view(np.int32), bounds // 4)
+
     @cached_property
     def _merge_one(self) -> Callable[[bytes], bytes]:
         tokenize = Tokenizer.from_str(self.definition).model.tokenize
@@ -70,9 +91,31 @@ class ByteBpe:
 
         return merge_one
 
-    def __reduce__(self) -> tuple:
-        """Tasks get the definition, and build their own caches."""
-        return type(self), (self.definition, self.added_tokens, self.size)
+
+@dataclass
+class RankedBpe(Bpe):
+    """Each line of a rank file is a token in base64 and its id. This merges fastest."""
+
+    lines: bytes
+    size: int
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> Self:
+        lines = Path(path).read_bytes()
+        return cls(lines, 1 + max(map(int, lines.split()[1::2])))
+
+    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array:
+        merge, ids, bounds = self._encoding.encode_ordinary, array("i"), [0]
+        for pre_token in pre_tokens.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            ids.fromlist(merge(pre_token))
+            bounds.append(len(ids))
+        return lists(np.asarray(ids), np.array(bounds))
+
+    @cached_property
+    def _encoding(self) -> Encoding:
+        fields = self.lines.split()
+        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+        return Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
 
 def _require_plain_byte_level(settings: dict) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import pieces
 from larder.llm.batches import fields_of, text_or_empty
-from larder.llm.byte_bpe import ByteBpe
+from larder.llm.byte_bpe import ByteBpe, RankedBpe
 from larder.llm.languages import fit_language_model, identify_languages
 from larder.llm.mixing import Recipe, mix_sources
 from larder.llm.near_duplicates import Similarity, group_near_duplicates
@@ -27,6 +27,7 @@ from larder.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 1024
 RECIPE = Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
@@ -73,9 +74,9 @@ def training_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as shuffled token shards, and list every sequence that the files hold."""
-    bpe = ByteBpe.from_file(_tokenizer_file(tokenizer_dir, BYTE_TOKENIZER))
+    bpe = RankedBpe.from_file(_tokenizer_file(tokenizer_dir, BYTE_RANKS))
     documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark)
-    write_training_shards(documents, bpe, folder, "epoch 1", bpe.added_tokens["<|endoftext|>"])
+    write_training_shards(documents, bpe, folder, key="epoch 1", end_id=bpe.size)
     sequences = read_sequences(spark, folder)
     return sequences.withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
 

@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import binaries, bounds_of, fields_of, flat_bytes, slices, valid_text
-from larder.llm.byte_bpe import ByteBpe
+from larder.llm.byte_bpe import Bpe
 from larder.llm.shard_files import MANIFEST, ShardLayout, shard_name
 from larder.llm.storage import stored
 from larder.sources.files import Location
 
 # Tokens are stored in rows this short, because Spark reads thousands of rows at a time.
 _RUN_TOKENS = 1024
+# The more text is encoded at once, the less often the same word is merged again.
+_ENCODED_BYTES = 1 << 20
 
 
 def write_training_shards(
     documents: DataFrame,
-    bpe: ByteBpe,
+    bpe: Bpe,
     folder: str,
     key: str,
     end_id: int,
@@ -63,14 +65,14 @@ def write_training_shards(
 
 
 def _token_runs(
-    documents: DataFrame, bpe: ByteBpe, end_id: int, token_bytes: int
+    documents: DataFrame, bpe: Bpe, end_id: int, token_bytes: int
 ) -> tuple[DataFrame, int]:
-    """The corpus as runs of ``tokens``, each with its ``position``, and the number of all tokens."""
+    """The corpus as runs of ``tokens``, each with its ``position``, and the number of tokens."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _ENCODED_BYTES):
                 ids = bpe.encode(batch["text"][rows])
                 run = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
                 cuts = np.append(np.arange(0, len(run), _RUN_TOKENS), len(run))

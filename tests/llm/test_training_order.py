@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm.byte_bpe import RankedBpe
 from larder.llm.feistel import FeistelPermutation
-from larder.llm.queries import training_sequences
+from larder.llm.queries import BYTE_RANKS, training_sequences
 from larder.llm.shard_files import read_sequences, shard_name, stream_sequences
 from larder.llm.training_order import write_training_shards
 from tests.helpers import session_settings
@@ -31,7 +32,8 @@ def test_keys_give_unrelated_orders_even_of_huge_ranges():
     assert np.abs(np.corrcoef([numbers, one, other]) - np.eye(3)).max() < 0.05
 
 
-def test_odd_rows_come_back_token_for_token_from_any_slot_on(spark, bpe, library_bpe, tmp_path):
+def test_odd_rows_come_back_exactly_from_any_slot_on(spark, tokenizer_dir, library_bpe, tmp_path):
+    bpe = RankedBpe.from_file(tokenizer_dir / BYTE_RANKS)
     folder, rows = tmp_path / "token shards", documents(odd_rows())
     layout = write_training_shards(rows, bpe, str(folder), "key", END, 1500, 40)
     library_bpe.encode_special_tokens = True
