@@ -83,9 +83,10 @@ def _token_runs(
 
     texts = documents.select("doc_id", valid_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    # Equal rows may come in any order, so numbering them may split their range among tasks.
-    numbered = texts.withColumn("copy", F.monotonically_increasing_id())
-    ordered = numbered.repartitionByRange(*order, "copy").sortWithinPartitions(*order)
+    # The input partition splits the range of a much repeated row among tasks. Unlike a row number,
+    # it stays the same if a lost partition is computed again in another order.
+    salted = texts.withColumn("origin", F.spark_partition_id())
+    ordered = salted.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     schema = "part long, position long, length long, tokens binary"
     runs = stored(ordered.select("text").mapInArrow(encode, schema))
 
