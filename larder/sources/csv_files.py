@@ -16,7 +16,7 @@ from larder.operators.joins import lookup
 from larder.session import cached
 from larder.sources.extracts import FILE_COLUMNS, INGEST_COLUMNS
 from larder.sources.files import literal_path
-from larder.sources.hidden_files import hidden_files, read_hidden_lines
+from larder.sources.hidden_files import hidden_files, read_hidden_headers, read_hidden_lines
 
 # Quotes inside a quoted field are doubled, where Spark would expect a backslash.
 _DIALECT = {"escape": '"'}
@@ -116,7 +116,11 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     modified_at = utc_time(F.col("_metadata.file_modification_time")).alias("modified_at")
     lines = _numbered(file_lines(text, modified_at).where("in_first_split"))
     headers = _first_lines(lines, "file_path", "file_name", "modified_at")
-    return headers.select("file_name", "modified_at", "header")
+    headers = headers.select("file_name", "modified_at", "header")
+    if hidden := hidden_files(spark, folder, subfolders=True):
+        skipped = read_hidden_headers(spark, folder, hidden)
+        return headers.union(skipped.withColumn("value", _without_final_cr(F.col("value"))))
+    return headers
 
 
 def _folder_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

@@ -54,6 +54,28 @@ def read_hidden_lines(spark: SparkSession, folder: str, paths: Sequence[str]) ->
     return _as_rows(spark, paths).mapInArrow(read, "value string, file_path string, file_size long")
 
 
+def read_hidden_headers(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """Each file's ``file_name``, UTC ``modified_at`` and first line as ``value``."""
+    address = Location(spark, folder).arrow_uri()
+    fields = pa.struct({"file_name": "string", "modified_at": "timestamp[us]", "value": "string"})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = fs.FileSystem.from_uri(address)
+
+        def header(path: str) -> tuple:
+            info = storage.get_file_info(f"{base}/{path}")
+            with storage.open_input_file(info.path) as file:
+                line = io.BufferedReader(file).readline().decode(errors="replace")
+            return info.base_name, info.mtime_ns // 1000, line.removesuffix("\n")
+
+        for batch in batches:
+            headers = pa.array(map(header, batch["path"].to_pylist()), fields)
+            yield pa.RecordBatch.from_struct_array(headers)
+
+    schema = "file_name string, modified_at timestamp_ntz, value string"
+    return _as_rows(spark, paths).mapInArrow(read, schema)
+
+
 def read_hidden_parquet(
     spark: SparkSession, folder: str, paths: Sequence[str], arrow_schema: bytes
 ) -> DataFrame:

@@ -144,6 +144,20 @@ def test_drift_of_a_landing_folder_equals_that_of_its_table(spark, lake, data_di
     assert to_the_second(lake.home) == to_the_second(data_dirs["odd"])
 
 
+def test_drift_covers_files_with_hidden_names(spark, lake, data_dirs):
+    files = {"a.csv": "x\n1", "_b.csv": "y,X\r\n2,2", "in/.c.csv": "y"}
+    land(lake.landing(ORDERS), files)
+    for day, name in enumerate(files):
+        os.utime(f"{lake.landing(ORDERS)}/{name}", (86_400 * day + 1,) * 2)
+    drift = landing_schema_drift(spark, lake.adopt_extracts(data_dirs["empty"], ORDERS).home)
+    assert bag(drift.select("column_name", "file_count", "first_file", "last_seen")) == bag(
+        [
+            ("x", 2, "a.csv", datetime(1970, 1, 2, 0, 0, 1)),
+            ("y", 2, "_b.csv", datetime(1970, 1, 3, 0, 0, 1)),
+        ]
+    )
+
+
 def test_price_files_read_the_same_from_a_folder_as_from_a_table(spark, data_dirs, tmp_path):
     files = read_extract(spark, data_dirs["odd"], "price_files")
     land(tmp_path, dict(files.select("file_name", "content").collect()))
