@@ -27,6 +27,7 @@ _RATIOS = (
     ("n_punctuation", "word_chars", 0.01),
     ("n_plain_words", "n_words", 0.02),
 )
+_VERDICT_SCHEMA = "base_failed boolean, anomaly double, kept boolean"
 _SCORE_STEPS = 1000
 _ROWS_SCORED_AT_ONCE = 512
 
@@ -51,21 +52,24 @@ class QualityModel:
         parts = np.array_split(features, 1 + len(features) // _ROWS_SCORED_AT_ONCE)
         return np.concatenate([self.forest.anomaly(part) for part in parts])
 
-    def verdict(self, text: Column) -> Column:
-        """A non-null text's counts, ``base_failed``, ``anomaly`` and ``kept``, as a struct."""
+    def verdict(self, counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        failed, anomaly = self.fails_base_rules(counts), self.anomaly(counts)
+        kept = ~failed & (anomaly <= self.max_anomaly)
+        return {"base_failed": failed, "anomaly": anomaly, "kept": kept}
 
-        def judge(texts: pa.Array) -> pa.Array:
-            counts = count_statistics(texts)
-            failed, anomaly = self.fails_base_rules(counts), self.anomaly(counts)
-            kept = ~failed & (anomaly <= self.max_anomaly)
-            return structs(**counts, base_failed=failed, anomaly=anomaly, kept=kept)
 
-        schema = f"{COUNTS_SCHEMA}, base_failed boolean, anomaly double, kept boolean"
-        return per_text(judge, schema, text)
+def rule_statistics(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``COUNTS``. Once stored, they serve both fitting and judging."""
+    return documents.select("doc_id", fields_of(text_statistics(text_or_empty())))
 
 
-def fit_quality_model(
-    documents: DataFrame,
+def fit_quality_model(documents: DataFrame, labels: DataFrame, **options: object) -> QualityModel:
+    """Count the texts and then :func:`fit_to_statistics`."""
+    return fit_to_statistics(rule_statistics(documents), labels, **options)
+
+
+def fit_to_statistics(
+    statistics: DataFrame,
     labels: DataFrame,
     base: QualityModel = QualityModel(),
     sample_rows: int = 20_000,
@@ -80,8 +84,7 @@ def fit_quality_model(
     forest is grown, and without bad ones it rejects only what is odder than every good one.
     """
     votes = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    counted = documents.select("doc_id", fields_of(text_statistics(text_or_empty())))
-    passing = counted.where(~base.fails_base_rules(counted))
+    passing = statistics.where(~base.fails_base_rules(statistics)).select("doc_id", *COUNTS)
     labelled = stored(lookup(passing, votes, ["doc_id"], how="inner"))
 
     drawn = labelled.where("good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), *COUNTS)
@@ -96,13 +99,31 @@ def fit_quality_model(
 
 
 def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Each input row as the struct ``document``, with the fields of :meth:`QualityModel.verdict`.
+    """Each row as the struct ``document``, its counts, ``base_failed``, ``anomaly`` and ``kept``.
 
     Null and empty texts have no words and fail the base rules; long ones are counted whole. Rows
-    that repeat or lack an id are judged like any other. Nothing is shuffled.
+    that repeat or lack an id are judged like any other, and a score right at the threshold is
+    kept. Nothing is shuffled.
     """
-    verdict = fields_of(model.verdict(text_or_empty()))
-    return documents.select(F.struct("*").alias("document"), verdict)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        counts = count_statistics(texts)
+        return structs(**counts, **model.verdict(counts))
+
+    verdict = per_text(judge, f"{COUNTS_SCHEMA}, {_VERDICT_SCHEMA}", text_or_empty())
+    return documents.select(F.struct("*").alias("document"), fields_of(verdict))
+
+
+def judge_statistics(statistics: DataFrame, model: QualityModel) -> DataFrame:
+    """The verdicts of :func:`judge_quality` by ``doc_id``, without reading the texts again."""
+    return statistics.select("doc_id", *COUNTS, fields_of(_verdict_on_counts(model)))
+
+
+def _verdict_on_counts(model: QualityModel) -> Column:
+    def judge(*columns: pa.Array) -> pa.Array:
+        return structs(**model.verdict(dict(zip(COUNTS, map(np.asarray, columns), strict=True))))
+
+    return F.arrow_udf(judge, _VERDICT_SCHEMA)(*COUNTS)
 
 
 def _features(counts: Mapping[str, np.ndarray]) -> np.ndarray:
@@ -112,11 +133,7 @@ def _features(counts: Mapping[str, np.ndarray]) -> np.ndarray:
 
 def _calibrated_threshold(labelled: DataFrame, model: QualityModel) -> float:
     """The middle one of the thresholds that misjudge the fewest labelled documents."""
-
-    def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.anomaly(dict(zip(COUNTS, map(np.asarray, columns), strict=True))))
-
-    step = F.ceil(F.arrow_udf(score, "double")(*COUNTS) * _SCORE_STEPS).alias("step")
+    step = F.ceil(_verdict_on_counts(model)["anomaly"] * _SCORE_STEPS).alias("step")
     histogram = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for good, at, count in labelled.select("good", step).groupBy("good", "step").count().collect():
         histogram[int(good), at] = count

@@ -16,7 +16,7 @@ from larder.llm.languages import fit_language_model, identify_languages
 from larder.llm.mixing import Recipe, mix_sources
 from larder.llm.near_duplicates import Similarity, group_near_duplicates
 from larder.llm.passages import remove_repeated_passages
-from larder.llm.quality import fit_quality_model, judge_quality
+from larder.llm.quality import fit_to_statistics, judge_statistics, rule_statistics
 from larder.llm.shard_files import read_sequences
 from larder.llm.storage import read_table, stored
 from larder.llm.text_statistics import text_statistics
@@ -49,11 +49,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the base rules and the forest keep it."""
-    documents = read_table(spark, data_dir, "documents")
-    model = fit_quality_model(documents, read_table(spark, data_dir, "labels"))
+    statistics = stored(rule_statistics(read_table(spark, data_dir, "documents")))
+    model = fit_to_statistics(statistics, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(documents.select("doc_id", "text"), model)
-    return judged.select("document.doc_id", *counts, "base_failed", "kept", "anomaly")
+    judged = judge_statistics(statistics, model)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,14 @@ def test_forest_separates_documents_whose_labels_were_held_out(spark, data_root)
     assert counts[0, True] == 0 < counts[0, False]
 
 
+def test_stored_statistics_give_the_verdicts_of_the_texts(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    sample, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    judged = judge_quality(sample, fit_quality_model(sample, labels))
+    verdicts = quality_verdicts(spark, folder)
+    assert bag(verdicts) == bag(judged.select("document.doc_id", *verdicts.columns[1:]))
+
+
 def test_odd_labels_calibrate_alike_however_rows_are_partitioned():
     good = [(number, prose(80 + number, number)) for number in range(60)]
     junk = [(100 + number, prose(90, number).replace(" ", "### ")) for number in range(4)]
