@@ -6,7 +6,9 @@ vectors' lengths, so that lower bound on the distance is an upper bound on the i
 ``L * sum(mean * mean' + deviation * deviation')``. Shorter segments give tighter bounds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,13 @@ from larder.llm.storage import stored
 from larder.operators.ranking import top_k
 
 SEGMENT_LENGTHS = (16, 4, 2)
+BLOCK_COMPONENTS = 1 << 21
 
 _LONG = np.iinfo(np.int64)
 # Bounds are raised by this share of the vectors' lengths, which is far above any rounding error.
 _ROUNDING = 1e-9
-# Each level scores this many times k of its best bounds, to raise the score that others must reach.
-_PROBES = 4
+# The bounds of so many queries and candidates stay in the CPU's cache.
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 2048
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -34,23 +37,23 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    queries_per_block: int = 2048,
-    candidates_per_block: int = 8192,
+    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best matches.
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers; other columns are ignored. A query
     never finds its own id, and ties go to the smaller id. Rows with a null id, vector or component
     take no part, and an id that repeats stands for its greatest vector. Shorter vectors end in
-    zeros. Scores beyond 64 bits stop at the limit.
+    zeros. Scores beyond 64 bits stop at the limit. Without queries or candidates there are no rows.
 
     Every block of queries meets every block of candidates in one task, so nothing is broadcast.
+    A block holds about ``block_components`` numbers at most, however long the vectors are.
     """
-    queries, query_blocks = _in_blocks(queries, queries_per_block, "query_block")
-    candidates, candidate_blocks = _in_blocks(candidates, candidates_per_block, "candidate_block")
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    queries, query_blocks = _in_blocks(queries, "query_block", block_components, least=1)
+    candidates, candidate_blocks = _in_blocks(
+        candidates, "candidate_block", block_components, least=cores // query_blocks
+    )
 
     def repeated(rows: DataFrame, block: str, blocks: int) -> DataFrame:
         return rows.withColumn(block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -77,45 +80,91 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.column_stack([statistics, np.sqrt(_ROUNDING) * np.linalg.norm(padded, axis=1)])
 
 
+@dataclass(frozen=True)
+class Vectors:
+    """Rows of ``values`` with their ids, Euclidean ``norms`` and statistics at each level."""
+
+    ids: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
+    levels: list[np.ndarray]
+
+    @classmethod
+    def of(cls, ids: np.ndarray, values: np.ndarray) -> Self:
+        levels = [segment_statistics(values, length) for length in SEGMENT_LENGTHS]
+        return cls(ids, values, np.linalg.norm(values.astype(float), axis=1), levels)
+
+    def __len__(self) -> int:
+        return len(self.ids)
+
+    def __getitem__(self, rows: slice) -> Self:
+        levels = [level[rows] for level in self.levels]
+        return type(self)(self.ids[rows], self.values[rows], self.norms[rows], levels)
+
+
 def survivors(
-    query: np.ndarray,
-    vectors: np.ndarray,
-    levels: Sequence[tuple[np.ndarray, np.ndarray]],
-    alive: np.ndarray,
-    k: int,
-) -> np.ndarray:
-    """Those of the ``alive`` rows that no level of statistics rules out of the best ``k``."""
-    needed = -np.inf
-    for own, others in levels:
-        if len(alive) <= _PROBES * k:
-            break
-        bounds = np.maximum(others.take(alive, axis=0) @ own, _LONG.min)
-        probes = alive[np.argpartition(bounds, -_PROBES * k)[-_PROBES * k :]]
-        needed = max(needed, float(np.sort(_scores(vectors[probes], query))[-k]))
-        alive = alive[bounds >= needed]
-    return alive
-
-
-def _in_blocks(rows: DataFrame, size: int, block: str) -> tuple[DataFrame, int]:
+    queries: Vectors, candidates: Vectors, needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The query's and the candidate's row of each pair whose bounds all reach the needed score.
+
+    A finer level looks only at the candidates that the coarser ones have left to some query.
+    """
+    alive, left = queries.ids[:, None] != candidates.ids, np.arange(len(candidates))
+    for own, others in zip(queries.levels, candidates.levels, strict=True):
+        alive &= own @ others.take(left, axis=0).T >= needed[:, None]
+        wanted = np.flatnonzero(alive.any(axis=0))
+        alive, left = alive.take(wanted, axis=1), left[wanted]
+    asking, places = np.divmod(np.flatnonzero(alive), max(len(left), 1))
+    return asking, left[places]
+
+
+def best_matches(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
+    """Rows of query id, candidate id and score. The candidates must be sorted by id.
+
+    They are taken in tiles, and each query's k-th score so far is what the next tile must reach.
+    """
+    best, needed = np.empty((0, 3), np.int64), np.full(len(queries), -np.inf)
+    for rows in _growing_tiles(len(candidates), first_width=k + 1):
+        tile = candidates[rows]
+        asking, offered = survivors(queries, tile, needed)
+        scores = _scores(queries, asking, tile, offered)
+        good = np.flatnonzero(scores >= needed[asking])
+        found = np.column_stack([asking[good], tile.ids[offered[good]], scores[good]])
+        best = np.concatenate([best, found])
+        best = best[np.lexsort([best[:, 1], ~best[:, 2], best[:, 0]])]
+        rank = np.arange(1, len(best) + 1) - np.searchsorted(best[:, 0], best[:, 0])
+        needed[best[rank == k, 0]] = best[rank == k, 2]
+        best = best[rank <= k]
+    return np.column_stack([queries.ids[best[:, 0]], best[:, 1:]])
+
+
+def _growing_tiles(size: int, first_width: int) -> Iterator[slice]:
+    """The first tiles are narrow, because little can be pruned until some scores are known."""
+    first = 0
+    while first < size:
+        end = first + max(first_width, min(first, _CANDIDATES_AT_ONCE))
+        yield slice(first, end)
+        first = end
+
+
+def _in_blocks(rows: DataFrame, block: str, components: int, least: int) -> tuple[DataFrame, int]:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     complete = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
     rows = stored(complete.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    blocks = rows.count() // size + 1
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = max(count * (width or 1) // components + 1, least)
     return rows.withColumn(block, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 
 
-def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found = [np.empty((0, 3), np.int64)]
-    if len(queries) and len(candidates):
-        both = _matrix(pa.concat_arrays(queries["vector"].chunks + candidates["vector"].chunks))
-        statistics = [segment_statistics(both, length) for length in SEGMENT_LENGTHS]
-        ids, vectors = candidates["vec_id"].to_numpy(), both[len(queries) :]
-        for row, query_id in enumerate(queries["vec_id"].to_pylist()):
-            levels = [(level[row], level[len(queries) :]) for level in statistics]
-            alive = survivors(both[row], vectors, levels, np.flatnonzero(ids != query_id), k)
-            scores = _scores(vectors[alive], both[row])
-            best = np.lexsort([ids[alive], ~scores])[:k]
-            found.append(np.c_[np.full(len(best), query_id), ids[alive[best]], scores[best]])
+    if len(asking) and len(offered):
+        sides = (asking, offered.sort_by("vec_id"))
+        rows = pa.concat_tables([side.select(["vec_id", "vector"]) for side in sides])
+        both = Vectors.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
+        queries, candidates = both[: len(asking)], both[len(asking) :]
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            found.append(best_matches(queries[first : first + _QUERIES_AT_ONCE], candidates, k))
     return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
 
 
@@ -126,11 +175,16 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products; only rows that might overflow are computed in unbounded integers."""
-    scores = vectors @ query
-    large = np.abs(vectors, dtype=float) @ np.abs(query, dtype=float) > _LONG.max / 2
-    if large.any():
-        exact = vectors[large].astype(object) @ query.astype(object)
-        scores[large] = np.clip(exact, _LONG.min, _LONG.max)
+def _scores(
+    queries: Vectors, asking: np.ndarray, candidates: Vectors, offered: np.ndarray
+) -> np.ndarray:
+    """Exact inner products; only pairs that might overflow are computed in unbounded integers."""
+    by_query = np.split(offered, np.searchsorted(asking, np.arange(1, len(queries))))
+    pairs = zip(queries.values, by_query, strict=True)
+    scores = np.concatenate([candidates.values.take(own, axis=0) @ query for query, own in pairs])
+    large = np.flatnonzero(queries.norms[asking] * candidates.norms[offered] > _LONG.max / 2)
+    for pair in large:
+        query, candidate = queries.values[asking[pair]], candidates.values[offered[pair]]
+        exact = query.astype(object) @ candidate.astype(object)
+        scores[pair] = max(_LONG.min, min(exact, _LONG.max))
     return scores

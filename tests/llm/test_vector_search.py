@@ -4,12 +4,7 @@ import numpy as np
 import pytest
 
 from larder.llm.queries import nearest_embeddings
-from larder.llm.vector_search import (
-    SEGMENT_LENGTHS,
-    segment_statistics,
-    survivors,
-    top_inner_products,
-)
+from larder.llm.vector_search import Vectors, best_matches, survivors, top_inner_products
 from tests.comparison import assert_same_rows
 from tests.helpers import bag, frame
 from tests.llm.corpus import sql_result, with_clashing_columns, write_tables
@@ -39,7 +34,7 @@ def test_odd_vectors_in_many_blocks_equal_scoring_every_pair():
     ignored = [(None, [9] * 7), (300, None), (301, [9, None]), (200, [1] * 7), (201, [0, 9])]
     rows = frame("vec_id long, vector array<long>", [*vectors.items(), *ignored])
     rows = with_clashing_columns(rows)
-    found = top_inner_products(rows, rows, 3, queries_per_block=100, candidates_per_block=80)
+    found = top_inner_products(rows, rows, 3, block_components=80 * 9)
     assert bag(found) == bag(every_pair(vectors, 3))
 
 
@@ -53,11 +48,24 @@ def test_broken_embeddings_take_no_part_and_few_candidates_give_few_rows(spark,
 @pytest.mark.parametrize("dimensions", [64, 50])
 def test_bounds_hold_and_prune(dimensions):
     vectors = np.random.default_rng(1).integers(-9, 10, (3000, dimensions)).cumsum(axis=1)
-    levels = [(s[0], s) for s in (segment_statistics(vectors, n) for n in SEGMENT_LENGTHS)]
-    coarse, middle, fine = (others @ own for own, others in levels)
+    rows, scores = Vectors.of(np.arange(3000), vectors), vectors @ vectors[0]
+    coarse, middle, fine = (level @ level[0] for level in rows.levels)
     assert (coarse >= middle).all() and (middle >= fine).all()
-    assert (fine >= vectors @ vectors[0]).all()
-    assert len(survivors(vectors[0], vectors, levels, np.arange(3000), 10)) < 100
+    assert (fine >= scores).all()
+    best = np.argsort(scores[1:])[-10:] + 1
+    _, left = survivors(rows[:1], rows, needed=scores[best[:1]])
+    assert {*best} <= {*left} and len(left) < 100
+
+
+@pytest.mark.parametrize("k", [1, 10, 3000])
+def test_many_tiles_with_many_ties_equal_sorting_all_scores(k):
+    vectors = np.random.default_rng(2).integers(-1, 2, (7000, 6))
+    rows = Vectors.of(np.arange(7000), vectors)
+    expected = []
+    for query_id, scores in enumerate(vectors[:20] @ vectors.T):
+        order = np.argsort(-scores, kind="stable")
+        expected += [[query_id, other, scores[other]] for other in order[order != query_id][:k]]
+    assert best_matches(rows[:20], rows, k).tolist() == expected
 
 
 def test_no_embeddings_give_no_rows(spark, tmp_path):
