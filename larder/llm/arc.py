@@ -35,7 +35,7 @@ _CAPTURES = pa.schema(
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
-    """One row per record of some plain or gzipped files, given as ``path`` and ``content``.
+    """One row per record of some plain or gzipped files: ``path``, and ``content`` or ``uri``.
 
     A row has its ``archive`` and uncompressed ``offset``, the fields of the header line, the
     content split into ``http_head`` (empty if there is none) and ``payload``, and their digests.

@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.llm.batches import per_text
@@ -20,24 +22,35 @@ from larder.sources.files import Location, literal_path
 DAMAGE = (EOFError, ValueError, gzip.BadGzipFile, zlib.error)
 
 _BATCH_BYTES = 4 << 20
+_READ_BYTES = 1 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 def load_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path`` and ``content`` of a folder's matching files, each of which must fit a task."""
+    """The ``path`` of a folder's matching files, and the ``uri`` from which a task streams each.
+
+    Spark only lists the files and deals them to tasks by size, so none has to fit in memory.
+    """
+    location = Location(spark, folder)
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return reader.load(literal_path(folder)).select("path", "content")
+    within = F.substr("path", F.lit(len(f"{location}/") + 1))
+    escaped = F.replace(F.url_encode(within), F.lit("+"), F.lit("%20"))
+    uri = F.concat(F.lit(f"{location.arrow_uri()}/"), escaped)
+    return reader.load(literal_path(str(location))).select("path", uri.alias("uri"))
 
 
 def parse_archives(
     archives: DataFrame, parse: Callable[[BinaryIO], Iterator[dict]], fields: pa.Schema
 ) -> DataFrame:
-    """The records that ``parse`` finds in each ``archive``, which is unpacked bit by bit."""
+    """The records that ``parse`` finds in each ``archive``, which is unpacked bit by bit.
+
+    An archive is a ``path`` with either its ``content`` or the ``uri`` of a file.
+    """
     schema = fields.insert(0, pa.field("archive", pa.string()))
+    source = "content" if "content" in archives.columns else "uri"
 
-    def parse_one(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        stream = io.BytesIO(content)
-        if content.startswith(b"\x1f\x8b"):
+    def parse_one(path: str, stream: io.BufferedReader) -> Iterator[pa.RecordBatch]:
+        if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = gzip.GzipFile(fileobj=stream)
         records, passed = [], 0
         for record in parse(stream):
@@ -49,10 +62,18 @@ def parse_archives(
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                yield from parse_one(path.as_py(), content.as_py() or b"")
+            for path, archive in zip(batch["path"], batch[source], strict=True):
+                with _opened(archive.as_py()) as stream:
+                    yield from parse_one(path.as_py(), stream)
+
+    return archives.select("path", source).mapInArrow(parse_all, from_arrow_schema(schema))
+
 
-    return archives.select("path", "content").mapInArrow(parse_all, from_arrow_schema(schema))
+def _opened(uri_or_content: str | bytes | None) -> io.BufferedReader:
+    if isinstance(uri_or_content, str):
+        files, path = FileSystem.from_uri(uri_or_content)
+        return io.BufferedReader(files.open_input_file(path), _READ_BYTES)
+    return io.BufferedReader(io.BytesIO(uri_or_content or b""))
 
 
 def write_gzip_members(
@@ -81,7 +102,7 @@ def _member(record: bytes) -> bytes:
 def read_exactly(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, so that a wildly wrong length cannot claim that much memory."""
     content = bytearray()
-    while len(content) < length and (step := stream.read(min(length - len(content), 1 << 20))):
+    while len(content) < length and (step := stream.read(min(length - len(content), _READ_BYTES))):
         content += step
     if len(content) != length:
         raise EOFError(f"the file ends after {len(content)} of {length} declared bytes")

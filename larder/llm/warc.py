@@ -55,10 +55,11 @@ def convert_arc_to_warc(
 ) -> None:
     """Write one WARC record per ARC record to a new folder, and each payload only once.
 
-    ``archives`` has ``path`` and ``content``; other columns are ignored. A file's description
-    becomes ``warcinfo``, an HTTP or DNS capture ``response``, any other ``resource``, and damage a
-    ``metadata`` record that names it. Identifiers are hashed from file, offset and content, so
-    reruns agree. An impossible date becomes the start of 1970.
+    ``archives`` has ``path``, and ``content`` or ``uri``; other columns are ignored. A file's
+    description becomes ``warcinfo``, an HTTP or DNS capture ``response``, any other ``resource``,
+    and damage a ``metadata`` record that names it. Identifiers are hashed from file, offset and
+    content, so reruns agree. An impossible date becomes the start of 1970. Empty and long payloads
+    are kept whole, a null or empty file has no records, and a repeated one is written again.
 
     Of HTTP responses with equal payloads of ``min_revisit_bytes`` or more, the one with the
     greatest ``precedence`` stays, and the others become a ``revisit`` of it. That is an expression
@@ -83,7 +84,7 @@ def convert_arc_to_warc(
 
 
 def read_warc(archives: DataFrame) -> DataFrame:
-    """One row per record of some plain or gzipped files, given as ``path`` and ``content``.
+    """One row per record of some plain or gzipped files: ``path``, and ``content`` or ``uri``.
 
     ``payload_digest`` is the base32 SHA-1 of the payload; for a revisit, as it declares. A row
     names a ``problem`` if its content belies a declared SHA-1, or if the file breaks off there.

@@ -11,7 +11,7 @@ import pytest
 from larder.llm.arc import read_arc
 from larder.llm.archive_files import load_archives
 from larder.llm.warc import convert_arc_to_warc, read_warc
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan
 from tests.llm.corpus import with_clashing_columns
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: example\r\n\r\n"
@@ -62,6 +62,16 @@ def test_header_lines_are_read_by_their_version_and_content_by_its_length():
     )
 
 
+def test_files_with_odd_names_are_streamed_like_their_content(spark, tmp_path):
+    folder = tmp_path / "crawl [100%]"
+    folder.mkdir()
+    for name, content in FILES:
+        (folder / f"é +%20#?{name}").write_bytes(content)
+    files = load_archives(spark, str(folder), "*.arc*")
+    assert "content" not in physical_plan(read_arc(files))
+    assert bag(read_arc(files).drop("archive")) == bag(read_arc(archives(FILES)).drop("archive"))
+
+
 def test_records_get_types_dates_digests_and_lasting_identifiers(convert):
     records = convert(FILES)
     assert bag((r.record_type, r.url, r.date, r.problem) for r in records) == bag(
