@@ -1,12 +1,9 @@
 """Loading staged Parquet files into the warehouse's typed tables, each file once."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_now
@@ -15,7 +12,7 @@ from larder.operators.joins import without_keys
 from larder.session import materialize, run_together
 from larder.sources.extracts import EXTRACT_SCHEMAS
 from larder.sources.files import Location, literal_path
-from larder.sources.hidden_files import is_hidden, read_hidden_parquet
+from larder.sources.hidden_files import read_hidden_parquet
 from larder.sources.listing import inspect_parquet_files, list_parquet_files
 from larder.sources.tables import Table
 from larder.warehouse.history import with_load_state
@@ -84,13 +81,13 @@ class Loader:
         Columns match by name, ignoring case. Files are taken in steps of a bounded number, each
         published on its own, so that a stopped load of a large folder keeps what it has done.
         """
-        steps = batched(self._waiting_files(force).toLocalIterator(), self._files_per_step)
-        return sum(self._load_step(files, self.table.append, force) for files in steps)
+        steps = self._steps(_numbered(self._waiting_files(force)))
+        return sum(self._publish(files, [files], self.table.append, force) for files in steps)
 
     def replace(self) -> int:
         """Put all staged files in the place of the table's rows, which stay if that fails."""
-        files = [*self._waiting_files(force=True).toLocalIterator()]
-        return self._load_step(files, self.table.overwrite, forced=True)
+        files = _numbered(self._waiting_files(force=True))
+        return self._publish(files, self._steps(files), self.table.overwrite, forced=True)
 
     def _waiting_files(self, force: bool) -> DataFrame:
         """Content decides, but a file that was loaded at this size and time is not read again."""
@@ -107,41 +104,55 @@ class Loader:
         inspected = inspect_parquet_files(unknown, self._folder)
         return materialize(with_load_state(inspected, self.history()).where("must_load"))
 
-    def _load_step(self, files: Sequence[Row], write: Callable[..., None], forced: bool) -> int:
+    def _steps(self, files: DataFrame) -> list[DataFrame]:
+        size = self._files_per_step
+        firsts = range(1, files.count() + 1, size)
+        return [files.where(F.col("number").between(first, first + size - 1)) for first in firsts]
+
+    def _publish(
+        self, files: DataFrame, steps: list[DataFrame], write: Callable[..., None], forced: bool
+    ) -> int:
+        """Write one version. Each of several steps is stored first, so no plan names all files."""
         record = partial(self._record, files, forced=F.lit(forced))
+        empty = no_rows(self.table.spark, self.table.snapshot().schema)
         try:
-            write(self._typed_rows(files), record("loaded"))
+            parts = map(self._typed_rows, steps)
+            rows = union_all([empty, *(map(materialize, parts) if len(steps) > 1 else parts)])
+            write(rows, record("loaded"))
         except Exception as error:
             first_error = F.lit(str(error).strip().partition("\n\tat ")[0])
             failure = record("failed", row_count=F.lit(None), first_error=first_error)
             self.table.record_progress(failure)
             raise
-        return sum(file.row_count for file in files)
+        return files.agg(F.sum("row_count")).first()[0] or 0
 
-    def _typed_rows(self, files: Sequence[Row]) -> DataFrame:
+    def _typed_rows(self, files: DataFrame) -> DataFrame:
         """Files of one layout are read together, so Spark need not look at each one's schema."""
-        spark, schema, alike = self.table.spark, self.table.snapshot().schema, defaultdict(list)
-        for file in files:
-            if file.arrow_schema is None:
-                raise ValueError(f"{file.file_path} is not a Parquet file")
-            alike[bytes(file.arrow_schema), is_hidden(file.path)].append(file.path)
+        spark, schema = self.table.spark, self.table.snapshot().schema
+        by_layout = files.groupBy("arrow_schema", F.col("path").rlike("(^|/)[_.]"))
+        alike = by_layout.agg(F.collect_list("path")).collect()
+        if unreadable := [min(paths) for layout, _, paths in alike if layout is None]:
+            raise ValueError(f"{self._name}/{min(unreadable)} is not a Parquet file")
         parts = [
-            read_hidden_parquet(spark, self._folder, paths, layout)
+            read_hidden_parquet(spark, self._folder, paths, bytes(layout))
             if hidden
             else spark.read.parquet(*[literal_path(f"{self._folder}/{path}") for path in paths])
-            for (layout, hidden), paths in alike.items()
+            for layout, hidden, paths in alike
         ]
-        return union_all([no_rows(spark, schema), *[conform(part, schema) for part in parts]])
+        return union_all(conform(part, schema) for part in parts)
 
-    def _record(self, files: Sequence[Row], status: str, **details: Column) -> dict[str, int]:
+    def _record(self, files: DataFrame, status: str, **details: Column) -> dict[str, int]:
         """Log an attempt on each file, and return the progress that makes the entries count."""
         true_version = self.table.progress.get(_LOG_VERSION, 0)
         if self._log.version != true_version:
             self._log.restore(true_version)
-        if files:
-            numbered = enumerate(files, (self._log.version + 1 << 32) + 1)
-            attempts = pa.Table.from_pylist([f.asDict() | {"load_id": n} for n, f in numbered])
-            entries = self.table.spark.createDataFrame(attempts.drop_columns("arrow_schema"))
-            details |= {"loaded_at": F.lit(utc_now()), "status": F.lit(status)}
-            self._log.append(conform(entries.withColumns(details), _LOG_SCHEMA).coalesce(1))
-        return {_LOG_VERSION: self._log.version if files else true_version}
+        if files.isEmpty():
+            return {_LOG_VERSION: true_version}
+        load_id = F.lit(self._log.version + 1 << 32) + F.col("number")
+        details |= {"load_id": load_id, "loaded_at": F.lit(utc_now()), "status": F.lit(status)}
+        self._log.append(conform(files.withColumns(details), _LOG_SCHEMA).coalesce(1))
+        return {_LOG_VERSION: self._log.version}
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    return materialize(files.withColumn("number", F.row_number().over(Window.orderBy("path"))))

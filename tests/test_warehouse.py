@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from larder.sources.catalog import publish_table
 from larder.warehouse.export import export
@@ -100,6 +101,24 @@ def test_failed_replace_leaves_the_old_rows_and_an_export_spares_foreign_files(w
         export(warehouse, {"pricing": prices})
 
 
+def test_replace_reads_bounded_steps_and_publishes_once(warehouse, monkeypatch):
+    for name in "abc":
+        stage(warehouse, f"{name}.parquet", "product_id string", [(name,)])
+    read, sizes = DataFrameReader.parquet, []
+
+    def counting(reader, *paths):
+        sizes.append(len(paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    loader = Loader(warehouse, "pricing", files_per_step=2)
+    before = loader.table.version
+    assert loader.replace() == 3
+    assert (max(sizes), loader.table.version) == (2, before + 1)
+    assert bag(loader.table.read().select("product_id")) == bag("abc")
+    assert loader.history().select("load_id").distinct().count() == 3
+
+
 def test_scratch_mart_leaves_no_schema_behind(spark, data_dirs):
     assert dim_products(spark, data_dirs["odd"]).count() > 0
     assert not spark.catalog.listDatabases("scratch_*")
