@@ -78,7 +78,7 @@ def file_lines(text: DataFrame, *more_columns: Column) -> DataFrame:
     )
 
 
-def hidden_file_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+def hidden_file_lines(spark: SparkSession, folder: str, paths: DataFrame) -> DataFrame:
     """The same columns for files that Spark's text source would skip."""
     return read_hidden_lines(spark, folder, paths).select(
         _without_final_cr(F.col("value")).alias("line"),
@@ -117,7 +117,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     lines = _numbered(file_lines(text, modified_at).where("in_first_split"))
     headers = _first_lines(lines, "file_path", "file_name", "modified_at")
     headers = headers.select("file_name", "modified_at", "header")
-    if hidden := hidden_files(spark, folder, subfolders=True):
+    if not (hidden := hidden_files(spark, folder, subfolders=True)).isEmpty():
         skipped = read_hidden_headers(spark, folder, hidden)
         return headers.union(skipped.withColumn("value", _without_final_cr(F.col("value"))))
     return headers
@@ -126,8 +126,8 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 def _folder_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     options = {**LINE_OPTIONS, "recursiveFileLookup": "false", "pathGlobFilter": f"*{suffix}"}
     lines = file_lines(spark.read.options(**options).text(literal_path(folder)))
-    hidden = [p for p in hidden_files(spark, folder, subfolders=False) if p.endswith(suffix)]
-    return lines.union(hidden_file_lines(spark, folder, hidden)) if hidden else lines
+    hidden = hidden_files(spark, folder, subfolders=False).where(F.col("path").endswith(suffix))
+    return lines if hidden.isEmpty() else lines.union(hidden_file_lines(spark, folder, hidden))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

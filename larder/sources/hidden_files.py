@@ -8,36 +8,30 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from larder.sources.files import Location
+from larder.sources.listing import list_entries
 
 # Hadoop's own checksums and unfinished copies, which are not deliveries.
 _BY_PRODUCTS = (".crc", "._COPYING_")
 _ROWS_PER_BATCH = 10_000
 
 
-def is_hidden(path: str) -> bool:
-    """Whether Spark skips a file or folder, or one of the folders that its path names."""
-    return any(name.startswith(("_", ".")) for name in path.split("/"))
-
-
-def hidden_files(spark: SparkSession, folder: str, subfolders: bool) -> list[str]:
-    """The paths within ``folder`` of the hidden files that have content.
+def hidden_files(spark: SparkSession, folder: str, subfolders: bool) -> DataFrame:
+    """The ``path`` within ``folder`` of each hidden file that has content.
 
     Hidden folders, where writers keep their unfinished work, are left out.
     """
-    storage, base = fs.FileSystem.from_uri(Location(spark, folder).arrow_uri())
-    entries = storage.get_file_info(fs.FileSelector(base, recursive=subfolders))
-    hidden = (info for info in entries if info.size and is_hidden(info.base_name))
-    return sorted(
-        path
-        for path in (info.path[len(base) + 1 :] for info in hidden)
-        if not path.endswith(_BY_PRODUCTS) and not is_hidden(path.rpartition("/")[0])
-    )
+    path = F.col("path")
+    wanted = path.rlike("(^|/)[_.]") & ~path.rlike("(^|/)[_.][^/]*/") & (F.col("file_size") > 0)
+    for ending in _BY_PRODUCTS:
+        wanted &= ~path.endswith(ending)
+    return list_entries(spark, folder, subfolders=subfolders).where(wanted).select("path")
 
 
-def read_hidden_lines(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+def read_hidden_lines(spark: SparkSession, folder: str, paths: DataFrame) -> DataFrame:
     """Each line as ``value``, with ``file_path`` and ``file_size``. Tasks stream the files."""
     address = Location(spark, folder).arrow_uri()
 
@@ -51,10 +45,10 @@ def read_hidden_lines(spark: SparkSession, folder: str, paths: Sequence[str]) ->
                     columns = [values, [path] * len(values), [size] * len(values)]
                     yield pa.record_batch(columns, ["value", "file_path", "file_size"])
 
-    return _as_rows(spark, paths).mapInArrow(read, "value string, file_path string, file_size long")
+    return _spread(paths).mapInArrow(read, "value string, file_path string, file_size long")
 
 
-def read_hidden_headers(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+def read_hidden_headers(spark: SparkSession, folder: str, paths: DataFrame) -> DataFrame:
     """Each file's ``file_name``, UTC ``modified_at`` and first line as ``value``."""
     address = Location(spark, folder).arrow_uri()
     fields = pa.struct({"file_name": "string", "modified_at": "timestamp[us]", "value": "string"})
@@ -73,7 +67,7 @@ def read_hidden_headers(spark: SparkSession, folder: str, paths: Sequence[str])
             yield pa.RecordBatch.from_struct_array(headers)
 
     schema = "file_name string, modified_at timestamp_ntz, value string"
-    return _as_rows(spark, paths).mapInArrow(read, schema)
+    return _spread(paths).mapInArrow(read, schema)
 
 
 def read_hidden_parquet(
@@ -94,5 +88,11 @@ def read_hidden_parquet(
     return _as_rows(spark, paths).mapInArrow(read, schema)
 
 
+def _spread(paths: DataFrame) -> DataFrame:
+    """Share files among the tasks, in an order that is the same on every attempt."""
+    tasks = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(tasks, "path").sortWithinPartitions("path")
+
+
 def _as_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -23,7 +23,9 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, file_size bigint, modified_at t
 _ENTRIES_PER_BATCH = 5_000
 
 
-def list_entries(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+def list_entries(
+    spark: SparkSession, root: str, folder: str = "", subfolders: bool = True
+) -> DataFrame:
     """The ``path`` within ``root``, ``file_size`` and ``modified_at`` of each file in a folder.
 
     The tree is listed level by level, and the folders of a level are shared among the tasks. A
@@ -56,7 +58,7 @@ def list_entries(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     while True:
         levels.append(materialize(folders.mapInArrow(expand, _ENTRY_SCHEMA)))
         folders = levels[-1].where("is_folder").select("path")
-        if not (count := folders.count()):
+        if not subfolders or not (count := folders.count()):
             return union_all(levels).where("NOT is_folder").drop("is_folder")
         folders = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.dates import utc_now
 from larder.functions.text import quoted
+from larder.operators.joins import without_keys
 from larder.session import overriding
 from larder.sources.csv_files import (
     LINE_OPTIONS,
@@ -22,6 +23,7 @@ from larder.streaming.sinks import drain, unwritten_batch
 
 _OPEN_RUN = "open ingest run"
 _HIDDEN_FILES = "hidden files"
+_TAKEN_VERSION = "hidden files version"
 
 # By default Spark ignores a file that is a week older than the newest, as a copied one may be.
 _LANDING_OPTIONS = {**LINE_OPTIONS, "maxFileAge": "36500d"}
@@ -46,7 +48,7 @@ def ingest_landing(
     which columns each row's file had, which tells a missing value from a null.
 
     The stream cannot see names that start with ``_`` or ``.``. Those files are taken after it, and
-    their names are published together with their rows.
+    their names go to a table of their own, whose valid version is published with their rows.
 
     All rows of a run get one ``read_timestamp``. A run in several batches keeps it even if it is
     stopped and resumed, since it decides which version of a line wins.
@@ -55,10 +57,12 @@ def ingest_landing(
     bronze.create(f"{text_schema(columns)}, {INGEST_SCHEMA}")
     _store_as_text(bronze)
     Location(spark, folder).make_folder()
-    taken = bronze.progress.get(_HIDDEN_FILES, [])
-    hidden = sorted({*hidden_files(spark, folder, subfolders=True)} - {*taken})
+    taken, hidden = _taken_names(bronze), hidden_files(spark, folder, subfolders=True)
+    if taken.exists():
+        hidden = without_keys(hidden, taken.read(), ["path"])
+    any_hidden = not hidden.isEmpty()
     read_at = bronze.progress.get(_OPEN_RUN) or utc_now()
-    open_run = {_OPEN_RUN: read_at} if max_files_per_batch or hidden else {}
+    open_run = {_OPEN_RUN: read_at} if max_files_per_batch or any_hidden else {}
 
     def append(lines: DataFrame, progress: Progress) -> None:
         with parsed_by_header(lines, columns, read_at) as rows:
@@ -76,12 +80,28 @@ def ingest_landing(
     with overriding(spark, {_LOOKUP_TASKS: lookup_tasks}):
         landed = file_lines(reader.text(literal_path(folder)))
         drain(landed, "ingest", [bronze], write_batch, repeatable=False)
-    if hidden:
-        append(hidden_file_lines(spark, folder, hidden), {_HIDDEN_FILES: [*taken, *hidden]})
+    if any_hidden:
+        taken.append(hidden)
+        append(hidden_file_lines(spark, folder, hidden), {_TAKEN_VERSION: taken.version})
     if bronze.progress.get(_OPEN_RUN):
         bronze.record_progress({_OPEN_RUN: None})
 
 
+def _taken_names(bronze: Table) -> Table:
+    """The ``path`` of each hidden file whose rows are in ``bronze``.
+
+    Names left by a stopped run are taken back, and those listed in an older manifest move here.
+    """
+    taken, progress = Table(bronze.spark, f"{bronze.path}/hidden_files"), bronze.progress
+    valid = progress.get(_TAKEN_VERSION, 0)
+    if taken.snapshot().folders != taken.snapshot(valid).folders:
+        taken.restore(valid)
+    if listed := progress.get(_HIDDEN_FILES):
+        taken.append(bronze.spark.createDataFrame(zip(listed), "path string"))
+        bronze.record_progress({_HIDDEN_FILES: None, _TAKEN_VERSION: taken.version})
+    return taken
+
+
 def _store_as_text(bronze: Table) -> None:
     """Rewrite an adopted table with typed columns once, since a landed value need not fit them."""
     rows = bronze.read()

@@ -87,6 +87,17 @@ def test_hidden_names_and_colons_are_read_once_also_across_a_restart(lake, inges
     assert bag(rows.where("a = '3'").select("file_name", "file_size")) == bag([(".c.csv", 3)])
 
 
+def test_hidden_names_stay_out_of_the_manifest_and_count_only_with_their_rows(lake, ingest):
+    bronze = lake.bronze("feed")
+    ingest({})
+    bronze.record_progress({"hidden files": ["_listed.csv"]})
+    ingest({"_listed.csv": "a\n0", "_first.csv": "a\n1"})
+    assert ".csv" not in bronze.snapshot().to_json()
+    with stopped_before_publishing(bronze, after_writes=1):
+        ingest({"_second.csv": "a\n2"})
+    assert bag(ingest({}).select("a")) == bag("12")
+
+
 def test_wide_headers_stop_nothing_and_a_file_without_one_adds_no_column(ingest):
     wide = ",".join(f"c{number}" for number in range(1_004))
     rows = ingest({"wide.csv": f"a,{wide}\n", "headless.csv": "o7,17\no8,18", "good.csv": "a\n1"})
