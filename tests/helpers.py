@@ -1,6 +1,7 @@
 """Building small inputs and reading results."""
 
 import itertools
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -74,6 +75,26 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def finished_stages() -> Iterator[list]:
+    """A list that gets Spark's figures for each stage that the block runs, once it has ended."""
+    context, group, stages = SparkSession.active().sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, ids))
+
+
+def shuffled_bytes(stages: Iterable) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def session_settings(settings: Mapping[str, object]) -> AbstractContextManager[None]:
     return overriding(SparkSession.active(), settings)
 
