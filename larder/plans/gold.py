@@ -7,6 +7,7 @@ from larder.operators.dedup import first_by
 from larder.operators.joins import lookup
 from larder.plans.customers import UNKNOWN
 from larder.plans.orders import ORDER_COLUMNS, ORDER_KEY
+from larder.session import materialize
 
 # The attributes that gold takes from each dimension, and what it shows where one is missing.
 UNASSIGNED = "Unassigned"
@@ -44,15 +45,26 @@ def wide_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def outdated_lines(gold: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The gold rows whose attributes no longer agree with the dimensions, with the new values."""
+    """The gold rows whose attributes no longer agree with the dimensions, with the new values.
+
+    The ids with outdated attributes are found first, so that only their lines meet the dimensions.
+    """
 
     def changed(attributes: dict[str, str]) -> Column:
         stored = F.struct(*[F.col("_stored")[name].alias(name) for name in attributes])
         return ~F.struct(*attributes).eqNullSafe(stored)
 
     stored = F.struct(*CUSTOMER_DEFAULTS, *PRODUCT_DEFAULTS).alias("_stored")
+    lines = gold.select(*ORDER_COLUMNS, stored)
+    for key, dimension, defaults in (
+        ("customer_id", customers, CUSTOMER_DEFAULTS),
+        ("product_id", products, PRODUCT_DEFAULTS),
+    ):
+        ids = materialize(_outdated_ids(gold, dimension, key, defaults))
+        lines = lookup(lines, ids.withColumn(f"_old_{key}", F.lit(True)), [key])
+    suspect = "_old_customer_id OR _old_product_id OR customer_id IS NULL OR product_id IS NULL"
     return (
-        _with_attributes(gold.select(*ORDER_COLUMNS, stored), customers, products)
+        _with_attributes(lines.where(suspect), customers, products)
         .select(
             *GOLD_COLUMNS,
             changed(CUSTOMER_DEFAULTS).alias("customer_changed"),
@@ -62,6 +74,14 @@ def outdated_lines(gold: DataFrame, customers: DataFrame, products: DataFrame) -
     )
 
 
+def _outdated_ids(
+    gold: DataFrame, dimension: DataFrame, key: str, defaults: dict[str, str]
+) -> DataFrame:
+    stored = gold.select(key, *defaults).distinct().select(key, F.struct(*defaults).alias("_old"))
+    both = lookup(stored, dimension.select(key, *defaults), [key], defaults)
+    return both.where(~F.struct(*defaults).eqNullSafe(F.col("_old"))).select(key).distinct()
+
+
 def _with_attributes(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     lines = with_customer(lines, customers, *CUSTOMER_DEFAULTS)
     return with_product(lines, products, *PRODUCT_DEFAULTS)
