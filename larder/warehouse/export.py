@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.lakehouse import Lakehouse
 from larder.layers import Layers, open_layers
 from larder.operators.profile import describe_tables
-from larder.session import run_together
+from larder.session import compact_writer, run_together
 from larder.sources.files import Location, literal_path
 from larder.warehouse.settings import SOURCE_SCHEMAS, Warehouse
 
@@ -43,7 +43,7 @@ def export(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
         archive = Location(warehouse.spark, warehouse.export_archive(name))
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         written = archive / f"unfinished-{stamp}"
-        rows.write.parquet(str(written))
+        compact_writer(rows).parquet(str(written))
         (written / _MARKER).write_text("")
         staged.parent.make_folder()
         if staged.exists():

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.lakehouse import BY_ORDER_MONTH
+from larder.lakehouse import BY_MONTH_AS_COMPUTED
 from larder.layers import open_layers
 from larder.operators.columns import conform, union_all
 from larder.operators.layout import Layout
@@ -32,7 +32,7 @@ FACT = "mart_fact_orders"
 MART_MODELS = {
     "dim_customers": Mart(("customers",), build_dimension),
     "dim_products": Mart(("products",), build_dimension),
-    FACT: Mart(("orders", "pricing"), build_fact, BY_ORDER_MONTH),
+    FACT: Mart(("orders", "pricing"), build_fact, BY_MONTH_AS_COMPUTED),
 }
 
 

@@ -1,9 +1,12 @@
 """How much the jobs shuffle and write, and how much one task takes on."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.gold import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS, outdated_lines
+from larder.warehouse.export import export
+from larder.warehouse.models import FACT, mart_table
 from tests.helpers import bag, finished_stages, session_settings, shuffled_bytes
 
 LINES = 40_000
@@ -41,3 +44,20 @@ def test_only_the_lines_of_outdated_ids_are_shuffled(lines):
         [("8", False, True), *[(str(order), True, False) for order in range(506, LINES, 499)]]
     )
     assert sum(stage.shuffleWriteRecords() for stage in stages) < LINES / 4
+
+
+def test_tables_and_exports_are_written_in_zstandard(lines, lake, warehouse, tmp_path):
+    lake.silver_orders().overwrite(lines.limit(3))
+    export(warehouse, {"orders": lines.limit(3)})
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_mart_fact_is_written_without_a_shuffle_and_gathered_by_compaction(lines, warehouse):
+    fact = mart_table(warehouse, FACT)
+    with finished_stages() as stages:
+        fact.overwrite(lines.where("customer_id = '7'"))
+    assert stages and shuffled_bytes(stages) == 0
+    fact.compact(max_writes=0)
+    assert len(fact.read().inputFiles()) == 2
+    assert bag(fact.read()) == bag(lines.where("customer_id = '7'"))
