@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.gold import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS, outdated_lines
+from larder.sources.tables import Table
 from larder.warehouse.export import export
 from larder.warehouse.models import FACT, mart_table
 from tests.helpers import bag, finished_stages, session_settings, shuffled_bytes
@@ -12,6 +13,7 @@ from tests.helpers import bag, finished_stages, session_settings, shuffled_bytes
 LINES = 40_000
 # The dimensions are too large for this, but a few of their ids are not.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture
@@ -61,3 +63,15 @@ def test_mart_fact_is_written_without_a_shuffle_and_gathered_by_compaction(lines
     fact.compact(max_writes=0)
     assert len(fact.read().inputFiles()) == 2
     assert bag(fact.read()) == bag(lines.where("customer_id = '7'"))
+
+
+def test_replacing_keys_shuffles_only_the_keys_of_the_rows_that_stay(spark, lines, tmp_path):
+    rows = lines.selectExpr("nullif(order_id, '7') AS id", "sha2(order_id, 512) AS _file")
+    is_stale = F.expr("id IS NULL OR int(id) % 63 = 0")
+    stale, added = rows.where(is_stale), rows.where("id = '63'").withColumn("_file", F.lit("new"))
+    table = Table(spark, str(tmp_path / "odd name"))
+    table.overwrite(rows)
+    with session_settings(NO_BROADCASTS), finished_stages() as stages:
+        table.replace_keys(stale, ["id"], added)
+    assert bag(table.read()) == bag(rows.where(~is_stale).union(added))
+    assert shuffled_bytes(stages) < 50 * LINES
