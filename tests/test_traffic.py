@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.gold import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS, outdated_lines
+from larder.plans.orders import LINE_KEY
 from larder.sources.tables import Table
 from larder.warehouse.export import export
 from larder.warehouse.models import FACT, mart_table
@@ -75,3 +76,14 @@ def test_replacing_keys_shuffles_only_the_keys_of_the_rows_that_stay(spark, line
         table.replace_keys(stale, ["id"], added)
     assert bag(table.read()) == bag(rows.where(~is_stale).union(added))
     assert shuffled_bytes(stages) < 50 * LINES
+
+
+def test_merge_into_the_mart_fact_does_not_shuffle_the_lines_that_stay(lines, warehouse):
+    before = lines.select(*LINE_KEY, "order_qty", F.sha2("order_id", 512).alias("note"))
+    after = before.withColumn("order_qty", F.expr("if(int(order_id) % 100 = 0, 2D, 1D)"))
+    fact = mart_table(warehouse, FACT)
+    fact.overwrite(before.where("order_id != '100'"))
+    with session_settings(NO_BROADCASTS), finished_stages() as stages:
+        fact.merge(after.where("order_qty = 2"), LINE_KEY)
+    assert bag(fact.read()) == bag(after)
+    assert shuffled_bytes(stages) < 60 * LINES
