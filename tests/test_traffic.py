@@ -87,3 +87,11 @@ def test_merge_into_the_mart_fact_does_not_shuffle_the_lines_that_stay(lines, wa
         fact.merge(after.where("order_qty = 2"), LINE_KEY)
     assert bag(fact.read()) == bag(after)
     assert shuffled_bytes(stages) < 60 * LINES
+
+
+def test_silver_stores_the_lines_of_an_order_together(lines, lake, tmp_path):
+    orders = lines.select(*LINE_KEY).withColumn("order_id", F.expr("string(int(order_id) % 1000)"))
+    lake.silver_orders().overwrite(orders)
+    files = [pq.read_table(path).to_pydict() for path in tmp_path.rglob("part-*.parquet")]
+    stored = [[*zip(file["order_placement_date"], file["order_id"])] for file in files]
+    assert sum(map(len, stored)) == LINES and all(keys == sorted(keys) for keys in stored)
