@@ -95,3 +95,10 @@ def test_silver_stores_the_lines_of_an_order_together(lines, lake, tmp_path):
     files = [pq.read_table(path).to_pydict() for path in tmp_path.rglob("part-*.parquet")]
     stored = [[*zip(file["order_placement_date"], file["order_id"])] for file in files]
     assert sum(map(len, stored)) == LINES and all(keys == sorted(keys) for keys in stored)
+
+
+def test_gold_lines_are_written_where_they_got_their_attributes(lines, lake):
+    with finished_stages() as stages:
+        lake.gold_lines().merge(lines, LINE_KEY, known_unique=True)
+    assert stages and shuffled_bytes(stages) == 0
+    assert lake.gold_lines().read().count() == LINES
