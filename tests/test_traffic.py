@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.plans.gold import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS, outdated_lines
 from larder.plans.orders import LINE_KEY
+from larder.sources.extracts import extract_path, read_extract
 from larder.sources.tables import Table
 from larder.warehouse.export import export
 from larder.warehouse.models import FACT, mart_table
@@ -102,3 +103,29 @@ def test_gold_lines_are_written_where_they_got_their_attributes(lines, lake):
         lake.gold_lines().merge(lines, LINE_KEY, known_unique=True)
     assert stages and shuffled_bytes(stages) == 0
     assert lake.gold_lines().read().count() == LINES
+
+
+@pytest.fixture(scope="module")
+def large_extracts(spark, tmp_path_factory):
+    """A folder with over 32 MB of made-up order ids."""
+    folder = str(tmp_path_factory.mktemp("large"))
+    ids = spark.range(280_000, numPartitions=8).selectExpr("sha2(string(id), 512) AS order_id")
+    ids.write.parquet(extract_path(folder, "raw_orders"), compression="none")
+    return folder
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own sizes, which does not split files merely to fill its cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
+def test_extract_is_read_in_small_tasks_unless_the_user_says_so(plain_session, large_extracts):
+    def tasks():
+        return read_extract(plain_session, large_extracts, "raw_orders").rdd.getNumPartitions()
+
+    assert tasks() > 4
+    plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert tasks() == 1
