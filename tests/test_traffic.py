@@ -8,6 +8,7 @@ from larder.plans.gold import CUSTOMER_DEFAULTS, PRODUCT_DEFAULTS, outdated_line
 from larder.plans.orders import LINE_KEY
 from larder.sources.extracts import extract_path, read_extract
 from larder.sources.tables import Table
+from larder.streaming.sinks import drain
 from larder.warehouse.export import export
 from larder.warehouse.models import FACT, mart_table
 from tests.helpers import bag, finished_stages, session_settings, shuffled_bytes
@@ -129,3 +130,14 @@ def test_extract_is_read_in_small_tasks_unless_the_user_says_so(plain_session, l
     assert tasks() > 4
     plain_session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert tasks() == 1
+
+
+def test_stream_of_a_table_is_read_in_small_tasks(plain_session, large_extracts, tmp_path):
+    table, tasks = Table(plain_session, str(tmp_path)), []
+    table.adopt(extract_path(large_extracts, "raw_orders"), "order_id string")
+
+    def count_tasks(batch, _):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    drain(table.read_stream(), "sizes", [table], count_tasks)
+    assert len(tasks) == 1 and tasks[0] > 4
