@@ -121,13 +121,18 @@ def encode(
         blocks = _gather_blocks(batches, model, block_bytes)
         for number, parts in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield _block_rows(number, parts, shards)
+            parts.clear()
+            _return_freed_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _answers(batches, model)
+        yield from _answers(batches, model)
+        _return_freed_memory()
 
     def assemble(layout: pa.Table, answered: pa.Table) -> pa.Table:
         rows = _ids_by_position(layout, answered)
-        return rows.append_column("decoded", model.decode(rows["ids"])) if decode else rows
+        rows = rows.append_column("decoded", model.decode(rows["ids"])) if decode else rows
+        _return_freed_memory()
+        return rows
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     blocks = stored_in_buckets(texts.mapInArrow(split, from_arrow_schema(_BLOCK_ROWS)), "block")
@@ -148,6 +153,11 @@ def decoded(ids: Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _return_freed_memory() -> None:
+    """Spark reuses its workers, and Arrow would keep a block's work space through later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def _gather_blocks(
     batches: Iterable[pa.RecordBatch], model: PieceModel, block_bytes: int
 ) -> Iterator[list[tuple[list, pa.Array, np.ndarray]]]:
