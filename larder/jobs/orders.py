@@ -15,7 +15,8 @@ from larder.plans.orders import (
     clean_orders,
     distinct_orders,
     route,
-    validated_lines,
+    validated_rows,
+    version_order,
 )
 from larder.session import cached, materialize, run_together
 from larder.sources.extracts import INGEST_COLUMNS, REPLAY_CUTOFF, read_before
@@ -44,9 +45,10 @@ def refresh_silver_orders(lake: Lakehouse, source: str = ORDERS) -> None:
     tables = (lake.silver_orders(source), lake.quarantine(source))
     covered = [table.progress.get(bronze.name, 0) for table in tables]
     added = lake.without_withdrawn(bronze.read_added(min(covered), version), source)
-    with cached(validated_lines(added)) as lines:
+    progress = {bronze.name: version}
+    with cached(validated_rows(added)) as lines:
         merges = [
-            partial(table.merge, rows, LINE_KEY, known_unique=True, progress={bronze.name: version})
+            partial(table.merge_versions, rows, LINE_KEY, version_order(added), progress)
             for table, rows, table_covers in zip(tables, route(lines), covered)
             if table_covers < version
         ]
