@@ -3,7 +3,7 @@
 from datetime import date
 
 from larder.jobs.orders import refresh_silver_orders
-from larder.lakehouse import ORDERS, Lakehouse
+from larder.lakehouse import LAYERS, ORDERS, Lakehouse
 from larder.operators.dedup import without_crowds
 from larder.plans.orders import ORDER_KEY
 from tests.helpers import bag, bronze, finished_stages, frame
@@ -43,3 +43,17 @@ def test_only_crowded_keys_lose_their_older_rows(spark):
     rows = spark.range(5000).selectExpr("if(id < 100, id % 50, NULL) AS key", "id")
     left = without_crowds(rows, ["key"], ["id"], crowd=1000)
     assert bag(left) == bag(rows.where("id < 100 OR id = 4999"))
+
+
+def test_corrections_reach_the_catalog_name_in_the_shuffle_that_rewrites_them(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path), environment="corrected")
+    try:
+        lake.bronze(ORDERS).append(sent(2))
+        refresh_silver_orders(lake)
+        lake.bronze(ORDERS).append(sent(1, day=1))
+        assert rows_shuffled_to_refresh(lake) < 2.1 * LINES
+        named = spark.table(f"{lake.schema('silver')}.{ORDERS}")
+        assert bag(named.select("order_qty")) == bag([(1.0,)] * LINES)
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP SCHEMA IF EXISTS {lake.schema(layer)} CASCADE")
