@@ -22,7 +22,7 @@ from larder.layers import open_layers
 from larder.operators.dedup import require_unique
 from larder.operators.layout import ROWS_PER_FILE
 from larder.plans.customers import clean_customers
-from larder.plans.gold import GOLD_COLUMNS, outdated_lines, wide_lines, wide_orders
+from larder.plans.gold import GOLD_COLUMNS, LINE_RANKING, outdated_lines, wide_lines, wide_orders
 from larder.plans.orders import LINE_KEY, ORDER_KEY
 from larder.plans.products import clean_products
 from larder.session import materialize, run_together
@@ -47,7 +47,7 @@ def refresh_gold_inputs(lake: Lakehouse) -> None:
 
 def run_gold_job(lake: Lakehouse, source: str = ORDERS) -> None:
     """Build the orders that have changed, and merge them in Z-order into the order-grain fact."""
-    _refresh_fact(lake, source, lake.gold_orders(source), ORDER_KEY, wide_orders)
+    _refresh_fact(lake, source, lake.gold_orders(source), ORDER_KEY, wide_orders, LINE_RANKING)
 
 
 def run_gold_lines_job(lake: Lakehouse, source: str = ORDERS) -> None:
@@ -72,10 +72,15 @@ def repair_gold_lines(gold: Table, customers: DataFrame, products: DataFrame) ->
 
 
 def _refresh_fact(
-    lake: Lakehouse, source: str, gold: Table, grain: Sequence[str], build: Callable[..., DataFrame]
+    lake: Lakehouse,
+    source: str,
+    gold: Table,
+    grain: Sequence[str],
+    build: Callable[..., DataFrame],
+    least_of: Sequence[str] = (),
 ) -> None:
     dimensions = {"customer_id": lake.silver_customers(), "product_id": lake.silver_products()}
-    if refresh := pending_refresh(gold, grain, lake.silver_orders(source), **dimensions):
+    if refresh := pending_refresh(gold, grain, lake.silver_orders(source), least_of, **dimensions):
         _require_unique_dimensions(*refresh.dimensions)
         refresh.write(build(refresh.facts, *refresh.dimensions))
     gold.compact(MAX_WRITES_PER_MONTH)

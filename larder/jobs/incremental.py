@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators.columns import union_all
 from larder.operators.joins import lookup, with_keys
+from larder.operators.merge import keys_with_new_least
 from larder.session import materialize
 from larder.sources.extracts import INGEST_COLUMNS
 from larder.sources.tables import Table
@@ -29,13 +30,20 @@ class Refresh:
 
 
 def pending_refresh(
-    target: Table, grain: Sequence[str], facts: Table, **dimensions: Table
+    target: Table,
+    grain: Sequence[str],
+    facts: Table,
+    least_of: Sequence[str] = (),
+    **dimensions: Table,
 ) -> Refresh | None:
     """What ``target`` must recompute, or ``None`` if it is current.
 
     That is the values of ``grain`` whose facts changed since the target last read them, or refer to
     a dimension row that changed. Each dimension is passed under the name of the key that joins it.
     The inputs are fixed at their present versions.
+
+    A target that shows only the least fact of each key names in ``least_of`` all the other columns
+    that it takes from the facts, in the order that ranks them. Greater facts make nothing stale.
     """
     inputs, seen = (facts, *dimensions.values()), target.progress
     now = {table.name: table.version for table in inputs}
@@ -48,7 +56,13 @@ def pending_refresh(
         def changes(table: Table) -> DataFrame:
             return table.changes(seen[table.name], view=_attributes, until=now[table.name])
 
-        affected = [changes(facts)] + [
+        if least_of:
+            # The files that both versions share cannot make their least facts differ.
+            differing = facts.read_differing(seen[facts.name], now[facts.name])
+            changed = keys_with_new_least(*differing, grain, least_of)
+        else:
+            changed = changes(facts)
+        affected = [changed] + [
             lookup(rows, changes(table).select(key), [key], how="left_semi")
             for key, table in dimensions.items()
             if seen[table.name] != now[table.name]

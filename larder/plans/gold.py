@@ -16,6 +16,9 @@ PRODUCT_DEFAULTS = {"product": UNASSIGNED, "category": UNASSIGNED, "division": U
 
 GOLD_COLUMNS = (*ORDER_COLUMNS, *CUSTOMER_DEFAULTS, *PRODUCT_DEFAULTS)
 
+# An order is shown by the least of its lines, compared by these columns.
+LINE_RANKING = ("product_id", "customer_id", "order_qty")
+
 
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of each row's customer, with defaults for unknown customers and nulls."""
@@ -40,7 +43,7 @@ def wide_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     An order's other lines are left out, so quantities must be summed from :func:`wide_lines`.
     """
-    first_lines = first_by(orders.select(*ORDER_COLUMNS), ORDER_KEY, ["product_id"])
+    first_lines = first_by(orders.select(*ORDER_COLUMNS), ORDER_KEY, LINE_RANKING)
     return wide_lines(first_lines, customers, products)
 
 
