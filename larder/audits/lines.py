@@ -7,7 +7,7 @@ from larder.functions.dates import parse_date, strip_weekday
 from larder.functions.text import unpadded
 from larder.layers import open_layers
 from larder.operators.columns import with_opaque_columns
-from larder.operators.dedup import latest_by
+from larder.operators.dedup import latest_after_shuffle, latest_by
 from larder.operators.joins import lookup
 from larder.operators.periods import validity_periods
 from larder.operators.ranking import exact_median
@@ -29,7 +29,8 @@ _TIME_OF_DAY = r"[ T][0-9]{1,2}(:[0-9]{2}){1,2}\z"
 
 def find_corrections(bronze: DataFrame) -> DataFrame:
     """Each change that a later ingest run made to the customer or quantity of a valid line."""
-    sent = latest_by(valid_rows(bronze), [*LINE_KEY, "read_timestamp"], version_order(bronze))
+    line_in_run = [*LINE_KEY, "read_timestamp"]
+    sent = latest_after_shuffle(bronze, line_in_run, version_order(bronze), valid_rows)
     versions = validity_periods(sent, LINE_KEY, "read_timestamp", ["customer_id", "order_qty"])
     return versions.where("version > 1").select(
         *LINE_KEY,
