@@ -29,7 +29,8 @@ def withdraw_order_files(lake: Lakehouse, files: DataFrame, source: str = ORDERS
         for table in tables
     ]
     remaining = lake.without_withdrawn(lake.bronze(source).read(), source)
-    lines = materialize(validated_lines(with_keys(remaining, union_all(stale), ["order_id"])))
+    affected = materialize(with_keys(remaining, union_all(stale), ["order_id"]))
+    lines = materialize(validated_lines(affected))
     repairs = [
         partial(table.replace_keys, keys, LINE_KEY, with_keys(rows, keys, LINE_KEY))
         for table, keys, rows in zip(tables, stale, route(lines))

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from larder.jobs.orders import lake_with_silver_orders
+from larder.jobs.withdrawal import withdraw_order_files
 from larder.operators.dedup import latest_after_shuffle, latest_by
 from larder.plans.orders import clean_orders, distinct_orders, validated_lines
 from larder.queries import find_queries
 from larder.sources.extracts import read_extract
-from tests.helpers import bag, executed_plan, finished_stages, ingested
+from tests.helpers import bag, executed_plan, finished_stages, frame, ingested
 from tests.odd_extracts import odd_extracts, write_extracts
 from tests.test_shuffle_width import STAGED_LOADS
 
@@ -62,3 +64,16 @@ def test_key_that_is_crowded_once_parsed_shrinks_before_the_shuffle(spark):
         latest = bag(latest_after_shuffle(rows, ["key"], ["id"], parse))
     assert latest == bag(latest_by(parse(rows), ["key"], ["id"]))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+
+
+def test_withdrawal_reads_bronze_once(spark, tmp_path):
+    orders = [
+        (f"SO{number}", "2025/05/01", "1", "10", "2", *ingested(day, f"{day}.csv"))
+        for number in range(50)
+        for day in range(3)
+    ]
+    lake = lake_with_silver_orders(spark, write_extracts(tmp_path, {"raw_orders": orders}))
+    with finished_stages() as stages:
+        withdraw_order_files(lake, frame("file_name string", [("2.csv",)]))
+    assert bag(lake.silver_orders().read().select("file_name")) == bag([("1.csv",)] * 50)
+    assert [stage.inputRecords() for stage in stages].count(len(orders)) == 1
