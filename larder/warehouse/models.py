@@ -12,7 +12,7 @@ from larder.layers import open_layers
 from larder.operators.columns import conform, union_all
 from larder.operators.layout import Layout
 from larder.plans.marts import STAGED_COLUMNS, build_dimension, build_fact
-from larder.session import run_together
+from larder.session import run_together, small_tasks
 from larder.sources.catalog import publish_table, publish_view
 from larder.sources.tables import Table
 from larder.warehouse.export import warehouse_sources
@@ -84,7 +84,10 @@ def stage_directly(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> di
 
 
 def build_marts(warehouse: Warehouse, views: Mapping[str, str], names: Iterable[str]) -> None:
-    """Replace the named marts from the staging views, and publish them in the catalog."""
+    """Replace the named marts from the staging views, and publish them in the catalog.
+
+    Each task sorts its lines of the fact by month, so it is given a bounded share of the orders.
+    """
 
     def build(name: str) -> None:
         mart, table = MART_MODELS[name], mart_table(warehouse, name)
@@ -92,7 +95,8 @@ def build_marts(warehouse: Warehouse, views: Mapping[str, str], names: Iterable[
         publish_table(table)
 
     warehouse.create_namespace(MARTS)
-    run_together(warehouse.spark, [partial(build, name) for name in names])
+    with small_tasks(warehouse.spark):
+        run_together(warehouse.spark, [partial(build, name) for name in names])
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:

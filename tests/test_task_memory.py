@@ -1,5 +1,6 @@
 """The tasks that read orders hold none of them, so large file splits need no more memory."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from larder.operators.dedup import latest_after_shuffle, latest_by
 from larder.plans.orders import clean_orders, distinct_orders, validated_lines
 from larder.queries import find_queries
 from larder.sources.extracts import read_extract
-from tests.helpers import bag, executed_plan, finished_stages, frame, ingested
+from larder.warehouse.models import FACT, build_marts, mart_table, stage_directly
+from tests.helpers import bag, executed_plan, finished_stages, frame, ingested, session_settings
 from tests.odd_extracts import odd_extracts, write_extracts
 from tests.test_shuffle_width import STAGED_LOADS
 
@@ -66,6 +68,33 @@ def test_key_that_is_crowded_once_parsed_shrinks_before_the_shuffle(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
 
 
+def many_lines(spark):
+    """Order lines that are made up for the test: one partition of some 20 MB in Parquet."""
+    return spark.range(300_000, numPartitions=1).selectExpr(
+        "sha2(string(id), 512) AS order_id",
+        "date_from_unix_date(int(id % 50)) AS order_placement_date",
+        "'1' AS customer_id",
+        "'10' AS product_id",
+        "2D AS order_qty",
+    )
+
+
+def test_fact_is_sorted_in_small_parts_in_a_session_with_large_splits(spark, warehouse, tmp_path):
+    (orders := warehouse.source("orders")).overwrite(many_lines(spark))
+    (stored,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(stored).num_row_groups > 1
+    schema = "product_id string, product_code string, year string, price_inr double"
+    sources = {"orders": orders.read(), "pricing": frame(schema, [("10", "a", "1970", 3.0)])}
+    large = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.minPartitionNum": 1}
+    with session_settings(large):
+        build_marts(warehouse, stage_directly(warehouse, sources), [FACT])
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    task = F.substring_index("_metadata.file_name", "-", 2)
+    by_task = mart_table(warehouse, FACT).read().where("revenue = 6").groupBy(task).count()
+    counts = [count for _, count in by_task.collect()]
+    assert sum(counts) == 300_000 and max(counts) < 200_000
+
+
 def test_withdrawal_reads_bronze_once(spark, tmp_path):
     orders = [
         (f"SO{number}", "2025/05/01", "1", "10", "2", *ingested(day, f"{day}.csv"))
